@@ -23,7 +23,7 @@ from halfstar.operators.effects import (
 )
 from halfstar.operators.joins import lookup, lookup_all
 from halfstar.operators.rows import append_rows
-from halfstar.runtime import literal_table, map_concurrently, materialize, materialize_all
+from halfstar.runtime import literal_table, map_concurrently, materialize, materialize_all, spread
 
 MAX_ITERATIONS = 500
 
@@ -99,7 +99,7 @@ def learning_curve(models: Sequence[EffectsModel], train: DataFrame, test: DataF
 
 def _centered_cells(rows: DataFrame, lam: float) -> tuple[EffectsModel, DataFrame]:
     """The model of the mean alone, and the keys of the rows with what it leaves over."""
-    cells = materialize(with_finite_label(rows, "rating").select(*EFFECT_KEYS, "rating"))
+    cells = materialize(spread(with_finite_label(rows, "rating").select(*EFFECT_KEYS, "rating")))
     mu, n = cells.agg(F.avg("rating"), F.count("*")).first()
     start = EffectsModel(mu, float(lam), n, {})
     return start, start.residuals(cells)

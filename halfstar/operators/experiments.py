@@ -17,7 +17,7 @@ from halfstar.operators.sampling import Lottery, draw_numbers
 from halfstar.operators.splitting import covered_split
 from halfstar.operators.tuning import GRID, first_minimum, sweep_penalty, try_variants
 from halfstar.operators.variants import Variant, fit_variants
-from halfstar.runtime import literal_table, map_concurrently, materialize
+from halfstar.runtime import literal_table, map_concurrently, materialize, spread
 
 FOLD_HEX_DIGITS = 8
 
@@ -101,7 +101,7 @@ def backtest_by_year(rows: DataFrame, lam: float = PENALTY) -> DataFrame:
     and not once for every later year.
     """
     dated = rows.withColumn("year", F.year(epoch_to_date(F.col("ts")))).dropna(subset=["year"])
-    dated = materialize(dated.drop("ts"))
+    dated = materialize(spread(dated.drop("ts")))
     years = sorted(row.year for row in dated.select("year").distinct().collect())[1:]
     results = []
     for start in range(0, len(years), YEARS_PER_FIT):

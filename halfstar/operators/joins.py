@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
-import functools
 import math
-import operator
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.runtime import fits_broadcast, literal_table, materialize_all, shuffle_partitions
+from halfstar.runtime import (
+    estimated_bytes,
+    fits_broadcast,
+    literal_table,
+    materialize_all,
+    shuffle_partitions,
+)
 
 Key = str | Sequence[str]
 
 KEY_BUCKETS = 1 << 15
 
+# How many times larger than the keys a table must be for a semi-join with them to pay.
+WORTH_CUTTING_DOWN = 100
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Key) -> DataFrame:
-    """Add to `rows` the other columns of `table`, which has at most one row per key.
+    """Add to `rows` the other columns of `table`, which has one row per key, or a few.
 
-    Every row is kept once, with nulls if its key is absent. A null key matches a null key.
+    A row is kept once per match, or with nulls if its key is absent. Null keys match each other.
     The join depends on the sizes of its sides, so `table` is best stored or materialised:
 
     - a table within the broadcast threshold is broadcast;
@@ -34,8 +41,7 @@ def lookup_all(rows: DataFrame, tables: Iterable[tuple[DataFrame, Key]]) -> Data
     """Several lookups, each of a `(table, key)` whose key columns are in `rows`."""
     joined = rows
     for table, on in tables:
-        keys = rows.select(on if isinstance(on, str) else list(on))
-        joined = _join_one(joined, table, keys)
+        joined = _join_one(joined, table, [on] if isinstance(on, str) else list(on), rows)
     return joined
 
 
@@ -70,30 +76,27 @@ def _mark_present(left: DataFrame, right: DataFrame) -> DataFrame:
     return lookup(left, present, shared)
 
 
-def _join_one(rows: DataFrame, table: DataFrame, keys: DataFrame) -> DataFrame:
-    """One lookup. `keys` holds the key columns of `rows`, without the cost of earlier lookups."""
-    added = table.drop(*keys.columns).columns
-    aliases = [f"_table_{name}" for name in keys.columns]
-    typed = [F.col(key.name).cast(key.dataType).alias(a) for key, a in zip(keys.schema, aliases)]
-    table = table.select(*typed, *added)
-    same_key = functools.reduce(
-        operator.and_, (F.col(k).eqNullSafe(F.col(a)) for k, a in zip(keys.columns, aliases))
-    )
+def _join_one(rows: DataFrame, table: DataFrame, key: list[str], source: DataFrame) -> DataFrame:
+    """One lookup. `source` is `rows` before earlier lookups, where its keys are cheaper to read."""
+    aliases = [f"_table_{name}" for name in key]
+    table = table.withColumnsRenamed(dict(zip(key, aliases)))
+    same_key = F.expr(" AND ".join(f"`{name}` <=> `{alias}`" for name, alias in zip(key, aliases)))
     if fits_broadcast(table):
-        joined = rows.join(F.broadcast(table), same_key, "left")
-    elif fits_broadcast(keys):
-        needed = table.join(F.broadcast(keys.distinct()), same_key, "left_semi")
-        joined = rows.join(needed, same_key, "left")
-    elif (hot := _hot_buckets(keys)) is None:
-        joined = rows.join(table, same_key, "left")
-    else:
+        return rows.join(F.broadcast(table), same_key, "left").drop(*aliases)
+
+    keys = source.select(key)
+    if fits_broadcast(keys):
+        if estimated_bytes(table) > WORTH_CUTTING_DOWN * estimated_bytes(keys):
+            table = table.join(F.broadcast(keys.distinct()), same_key, "left_semi")
+    elif (hot := _hot_buckets(keys)) is not None:
         # Salting by input partition also divides identical rows, and is the same on a retry.
         salt = F.pmod(F.spark_partition_id(), F.col("_tasks"))
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_tasks") - 1))
-        salted = _with_tasks(rows, keys.columns, hot).withColumn("_salt", salt)
-        copies = _with_tasks(table, aliases, hot).withColumn("_table_salt", every_salt)
-        joined = salted.join(copies, same_key & (F.col("_salt") == F.col("_table_salt")), "left")
-    return joined.select(*rows.columns, *added)
+        table_key = [F.col(alias).cast(field.dataType) for alias, field in zip(aliases, keys.schema)]
+        rows = _salted(rows, key, hot, salt.alias("_salt"))
+        table = _salted(table, table_key, hot, every_salt.alias("_table_salt"))
+        same_key &= F.col("_salt") == F.col("_table_salt")
+    return rows.join(table, same_key, "left").drop(*aliases, "_salt", "_table_salt")
 
 
 def _hot_buckets(keys: DataFrame) -> DataFrame | None:
@@ -110,6 +113,7 @@ def _hot_buckets(keys: DataFrame) -> DataFrame | None:
     return literal_table(spark, hot, "_bucket BIGINT, _tasks INT") if hot else None
 
 
-def _with_tasks(df: DataFrame, key: Sequence[str], hot: DataFrame) -> DataFrame:
+def _salted(df: DataFrame, key: Sequence[Column | str], hot: DataFrame, salt: Column) -> DataFrame:
     bucketed = df.withColumn("_bucket", key_bucket(*key))
-    return bucketed.join(F.broadcast(hot), "_bucket", "left").fillna({"_tasks": 1})
+    with_tasks = bucketed.join(F.broadcast(hot), "_bucket", "left").fillna({"_tasks": 1})
+    return with_tasks.select(*df.columns, salt)

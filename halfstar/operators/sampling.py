@@ -19,7 +19,7 @@ from halfstar.functions.numbers import clamp
 from halfstar.operators.ordering import running_totals
 from halfstar.operators.quantiles import QUARTILES, Span, exact_quantiles, order_statistics
 from halfstar.operators.rows import partition_rows, repeat_rows
-from halfstar.runtime import materialize
+from halfstar.runtime import materialize, spread
 
 ROW_KEY = ("user_id", "movie_id", "ts")
 SAMPLE_FRACTION = 0.1
@@ -70,7 +70,8 @@ class Bands:
 
 def draw_numbers(rows: DataFrame, *lotteries: Lottery) -> DataFrame:
     """Store the rows with their lottery numbers, so that later scans need not hash again."""
-    return materialize(rows.withColumns({each.column: each.number() for each in lotteries}))
+    numbers = {lottery.column: lottery.number() for lottery in lotteries}
+    return materialize(spread(rows).withColumns(numbers))
 
 
 def quartile_bands(rows: DataFrame, label: str = "rating") -> Bands:

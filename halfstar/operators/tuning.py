@@ -63,10 +63,7 @@ def try_variants(
     scores, banks = [], []
     for start in range(0, len(variants), VARIANTS_PER_FIT):
         bank = fit_variants(train, variants[start : start + VARIANTS_PER_FIT], keys, label)
-        predictions = F.posexplode(bank.predictions(cold_start)).alias("slot", "prediction")
-        scored = bank.attach(test).select(label, predictions)
-        by_slot = dict(scored.groupBy("slot").agg(rmse(F.col(label), F.col("prediction"))).collect())
-        scores += [by_slot.get(slot) for slot in range(len(bank.variants))]
+        scores += bank.scores(test, label, cold_start)
         banks.append(bank)
     return Trials(scores, banks)
 

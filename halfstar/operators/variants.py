@@ -8,6 +8,7 @@ The expressions are written as SQL text because there are hundreds of them.
 from __future__ import annotations
 
 import dataclasses
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -26,6 +27,9 @@ from halfstar.operators.effects import (
 from halfstar.operators.joins import lookup_all
 from halfstar.runtime import materialize
 
+# Up to this many variants per subset, a row of sums is no wider than the row that it comes from.
+NARROW_BANK = 4
+
 
 class Variant(NamedTuple):
     """One penalty per key, and the SQL condition that selects the rows to learn from."""
@@ -58,6 +62,20 @@ class ModelBank:
         check_cold_start(cold_start)
         return _array([self._prediction(slot, cold_start) for slot in range(len(self.variants))])
 
+    def scores(
+        self, rows: DataFrame, label: str = "rating", cold_start: ColdStart = "null"
+    ) -> list[float | None]:
+        """Every variant's RMSE on `rows`; None if there are none or it cannot predict them all."""
+        check_cold_start(cold_start)
+        errors = [
+            f"pow(`{label}` - ({self._prediction(slot, cold_start)}), 2)"
+            for slot in range(len(self.variants))
+        ]
+        # NaN, unlike null, carries through a sum.
+        sums = [f"sum(coalesce({error}, double('NaN')))" for error in errors]
+        n, *totals = self.attach(rows).selectExpr("count(*)", *sums).first()
+        return [math.sqrt(total / n) if n and not math.isnan(total) else None for total in totals]
+
     def effects(self, key: str) -> Column:
         """On attached rows, the array of every variant's effect of `key`; null where unseen."""
         stage = self.keys.index(key)
@@ -103,7 +121,12 @@ class ModelBank:
         for slot, (_, subset) in enumerate(self.variants):
             residual = f"`{label}` - ({self._prediction(slot)})"
             columns.append(f"sum(if({subset}, {residual}, NULL)) AS _sum_{slot}")
-        sums = self.attach(train).groupBy(self.keys[stage]).agg(*map(F.expr, columns))
+        attached = self.attach(train)
+        if stage == 1 and len(self.variants) > NARROW_BANK * len(self.means):
+            # A task sees most users once, so partial sums would only widen the rows. Gather the
+            # narrow rows first; unlike a repartition, a rebalance splits a hot key over tasks.
+            attached = attached.hint("rebalance", self.keys[stage])
+        sums = attached.groupBy(self.keys[stage]).agg(*map(F.expr, columns))
         effects = [
             f"try_divide(_sum_{slot}, {self._count(stage, subset)} + {_double(penalties[stage])}) "
             f"AS {self._effect(stage, slot)}"

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators.facts import attach_catalogue, is_usable
 from halfstar.operators.splitting import Splits, nested_split
-from halfstar.runtime import spread
 from halfstar.sources.tables import read_table
 
 
@@ -17,7 +16,7 @@ def catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usable_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the rating log that can be modelled."""
-    return spread(read_table(spark, data_dir, "ratings").where(is_usable()))
+    return read_table(spark, data_dir, "ratings").where(is_usable())
 
 
 def usable_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import denoise
-from halfstar.operators.effects import PENALTY, TERMS, EffectsModel, fit_effects
-from halfstar.operators.facts import attach_catalogue
+from halfstar.operators.effects import PENALTY, TERMS, EffectsModel
 from halfstar.operators.joins import rows_not_in
 from halfstar.operators.rows import append_rows
 from halfstar.operators.serving import (
+    fit_on_log,
     fold_in,
     load_model,
     model_changes,
@@ -21,7 +21,7 @@ from halfstar.operators.serving import (
     save_model,
     score_pairs,
 )
-from halfstar.plans.inputs import catalogue, ratings_with_year, usable_feed, usable_ratings
+from halfstar.plans.inputs import catalogue, usable_feed, usable_ratings
 from halfstar.runtime import materialize, output_dir
 from halfstar.sources.store import Table, TableSet
 from halfstar.sources.tables import RATING_COLUMNS, read_table
@@ -31,17 +31,16 @@ def publish_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, lam: float = PENALTY
 ) -> DataFrame:
     """Fit the regularised model on all ratings, store it, and list what was stored."""
-    path = _model_path(output_dir(spark, out_dir))
-    save_model(spark, fit_effects(ratings_with_year(spark, data_dir), lam=lam), path)
-    return model_rows(load_model(spark, path))
+    log, movies = usable_ratings(spark, data_dir), catalogue(spark, data_dir)
+    return model_rows(_publish(spark, fit_on_log(log, movies, lam), output_dir(spark, out_dir)))
 
 
 def published_model(spark: SparkSession, data_dir: str, out_dir: str) -> EffectsModel:
     """Load the model from `out_dir`, after fitting and storing it if there is none yet."""
-    path = _model_path(out_dir)
-    if not TableSet(spark, path).exists():
-        save_model(spark, fit_effects(ratings_with_year(spark, data_dir)), path)
-    return load_model(spark, path)
+    if TableSet(spark, _model_path(out_dir)).exists():
+        return load_model(spark, _model_path(out_dir))
+    log, movies = usable_ratings(spark, data_dir), catalogue(spark, data_dir)
+    return _publish(spark, fit_on_log(log, movies), out_dir)
 
 
 def refresh_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -54,9 +53,8 @@ def refresh_model(spark: SparkSession, data_dir: str, out_dir: str | None = None
     old = published_model(spark, data_dir, out_dir)
     log = usable_ratings(spark, data_dir)
     added = materialize(rows_not_in(_distinct_feed(spark, data_dir), log))
-    rows = attach_catalogue(log.unionByName(added), catalogue(spark, data_dir), "movie_year")
-    save_model(spark, fit_effects(rows, lam=old.lam), _model_path(out_dir))
-    return model_changes(old, load_model(spark, _model_path(out_dir)))
+    new = fit_on_log(log.unionByName(added), catalogue(spark, data_dir), old.lam)
+    return model_changes(old, _publish(spark, new, out_dir))
 
 
 def fold_in_newcomers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -90,5 +88,10 @@ def _model_path(out_dir: str) -> str:
     return f"{out_dir}/model"
 
 
+def _publish(spark: SparkSession, model: EffectsModel, out_dir: str) -> EffectsModel:
+    save_model(spark, model, _model_path(out_dir))
+    return load_model(spark, _model_path(out_dir))
+
+
 def _distinct_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_feed(spark, data_dir).select(*RATING_COLUMNS).distinct()

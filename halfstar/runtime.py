@@ -10,6 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -18,7 +19,10 @@ from pyspark.sql.types import StructType
 from halfstar.files import Folder
 
 MAX_CONCURRENT_ACTIONS = 5
+
+# In bytes: the least that Spark gives one task of a file, and the least that repays a shuffle.
 SMALLEST_FILE_SPLIT = 4 << 20
+WORTH_SPREADING = 1 << 18
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
@@ -60,7 +64,11 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def estimated_bytes(df: DataFrame) -> int:
     """The optimiser's size estimate: from file sizes for a scan, pessimistic after a join."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return _bytes_of(df._jdf.queryExecution().optimizedPlan())
+
+
+def _bytes_of(plan: JavaObject) -> int:
+    return int(str(plan.stats().sizeInBytes()))
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -74,12 +82,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Share a scan among all cores if it is too small to be split; leave a large one alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(scan) >= cores * SMALLEST_FILE_SPLIT // 2:
-        return scan
-    return scan.repartition(cores, *scan.columns)
+def spread(df: DataFrame) -> DataFrame:
+    """Ahead of costly work per row, share among all cores an input too small to be split."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    scans = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    scanned = sum(_bytes_of(scans.apply(i)) for i in range(scans.size()))
+    if WORTH_SPREADING <= scanned < cores * SMALLEST_FILE_SPLIT // 2:
+        return df.repartition(cores, *df.columns)
+    return df
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
