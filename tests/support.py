@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime
+import io
 import math
-from collections.abc import Iterable, Sequence
+import zipfile
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
@@ -12,6 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from halfstar.sources.archives import CATALOGUE_MEMBER, RATINGS_MEMBER
 from halfstar.sources.tables import SCHEMAS
 
 ARROW_TYPES = {
@@ -46,6 +50,38 @@ def table_rows(data_dir: str, table: str) -> list[tuple]:
     return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()]
 
 
+def deliver_lines(data_dir: str, table: str, folder: Path) -> str:
+    """Write a table of delivered lines as the text files that it describes."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for _, file_name, line in table_rows(data_dir, table):
+        with (folder / file_name).open("a", encoding="utf-8") as file:
+            file.write(f"{line}\n")
+    return str(folder)
+
+
+def zipped(
+    ratings: bytes,
+    catalogue: bytes | None,
+    extra: Mapping[str, bytes] | None = None,
+    method: int = zipfile.ZIP_DEFLATED,
+) -> bytes:
+    """An export volume with the given members."""
+    members = {**(extra or {}), RATINGS_MEMBER: ratings, CATALOGUE_MEMBER: catalogue}
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", method) as archive:
+        for name, content in members.items():
+            if content is not None:
+                archive.writestr(name, content)
+    return buffer.getvalue()
+
+
+def physical_plan(df: DataFrame) -> str:
+    """What `explain` prints."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over the input tables. A runaway statement fails instead of spilling."""
     with duckdb.connect(config={"memory_limit": "6GB", "temp_directory": ""}) as connection:
