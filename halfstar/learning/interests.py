@@ -46,8 +46,9 @@ def recommend_by_interest(
         lambda: rank_movies(lists, F.col("draw"), ["genre"]),
         lambda: _learn_interests(pairs, movies, n_interests, prior_ratings),
     )
-    readers = users.select("user_id", F.explode(_with_site(F.col("interests.genre"))).alias("genre"))
-    candidates = first_unseen(ranking, materialize(readers), pairs, k, ["genre"])
+    followed = F.explode(_with_site(F.col("interests.genre")))
+    readers = materialize(users.select("user_id", followed.alias("genre")))
+    candidates = first_unseen(ranking, readers, pairs, k, ["genre"])
 
     def pull(position: int) -> Column:
         interest = F.get("interests", position)
@@ -70,7 +71,7 @@ def _with_site(genres: Column) -> Column:
 def _learn_interests(
     pairs: DataFrame, movies: DataFrame, n_interests: int, prior_ratings: float
 ) -> DataFrame:
-    """Per user: their total `mass`, and what a unit of draw is worth in each interest and overall."""
+    """Per user: their `mass`, and what a unit of draw is worth in each interest and overall."""
     share = F.try_divide(F.lit(1.0), F.array_size("genre_list"))
 
     def by_genre(rows: DataFrame) -> DataFrame:
@@ -81,10 +82,11 @@ def _learn_interests(
     weights = rated.agg(F.round(F.sum(share), 6).alias("weight"))
     strongest = top_k(weights, ["user_id"], [F.desc("weight"), "genre"], n_interests)
     interest = F.struct("genre", (F.col("weight") / F.col("genre_draw")).alias("pull"))
+    listed = F.sort_array(F.collect_list(interest))
     interests = (
         lookup(strongest, materialize(genres), "genre")
         .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list(interest)).alias("interests"), F.sum("weight").alias("own"))
+        .agg(listed.alias("interests"), F.sum("weight").alias("own"))
     )
     site_draw = movies.agg(F.sum("draw")).first()[0]
     site_pull = (F.col("mass") - F.coalesce("own", F.lit(0.0))) / F.lit(site_draw)

@@ -73,7 +73,7 @@ def _genre_vectors(ratings: DataFrame, movie_axes: DataFrame, n_axes: int) -> Da
 def _cluster(vectors: DataFrame, k: int, seed: int) -> DataFrame:
     """Add `segment`. The rare start that leaves a segment empty is followed by a wider one."""
     if vectors.isEmpty():
-        return vectors.withColumn("segment", F.lit(0))
+        return materialize(vectors.withColumn("segment", F.lit(0)))
     for start in range(MAX_STARTS):
         kmeans = KMeans(k=k, seed=seed + start, initSteps=2 + start, maxIter=100, tol=5e-3)
         model = kmeans.setPredictionCol("segment").fit(vectors)

@@ -92,7 +92,7 @@ def _join_one(rows: DataFrame, table: DataFrame, key: list[str], source: DataFra
         # Salting by input partition also divides identical rows, and is the same on a retry.
         salt = F.pmod(F.spark_partition_id(), F.col("_tasks"))
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_tasks") - 1))
-        table_key = [F.col(alias).cast(field.dataType) for alias, field in zip(aliases, keys.schema)]
+        table_key = [F.col(alias).cast(kind) for alias, (_, kind) in zip(aliases, keys.dtypes)]
         rows = _salted(rows, key, hot, salt.alias("_salt"))
         table = _salted(table, table_key, hot, every_salt.alias("_table_salt"))
         same_key &= F.col("_salt") == F.col("_table_salt")

@@ -34,11 +34,9 @@ def running_totals(
     total along. With no `group_by`, the table is one group.
     """
     slices = shuffle_partitions(df.sparkSession)
-    sliced = materialize(
-        df.repartitionByRange(slices, *group_by, *order_by).withColumn(
-            "_slice", F.spark_partition_id()
-        )
-    ).withColumn("_group", F.struct(F.lit(0), *group_by))
+    # As a struct, a group with null keys or with none at all still equals itself in a join.
+    labels = {"_slice": F.spark_partition_id(), "_group": F.struct(F.lit(True), *group_by)}
+    sliced = materialize(df.repartitionByRange(slices, *group_by, *order_by).withColumns(labels))
 
     earlier = Window.partitionBy("_group").orderBy("_slice")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)

@@ -147,7 +147,7 @@ def _last_winners(banded: DataFrame, number: Column, bands: Bands, fraction: flo
 def _settle_ties(tied: DataFrame, order_by: Sequence[Column | str], places: Column) -> DataFrame:
     """Give a band's last `places` to the first of the rows that share its last winning number."""
     columns = tied.drop("picked").columns
-    distinct = materialize(tied.groupBy(*columns).agg(F.count("*").alias("_copies")))
+    distinct = tied.groupBy(*columns).agg(F.count("*").alias("_copies"))
     counted = running_totals(
         distinct, ["stratum"], [*order_by, *columns], {"_through": F.col("_copies")}
     )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.effects import EFFECT_KEYS
-from halfstar.runtime import literal_table, map_concurrently, materialize
+from halfstar.runtime import literal_table, map_concurrently, materialize, materialize_all
 
 COMPONENTS = ("movie", "user", "year", "noise")
 
@@ -27,31 +27,17 @@ def variance_components(rows: DataFrame) -> DataFrame:
     A negative estimate is reported as 0. The penalty is null for the noise, and for an effect
     without variance, which is best left out of the model.
     """
-    spark, n = rows.sparkSession, F.col("n")
-    cells = materialize(
-        rows.groupBy(*EFFECT_KEYS).agg(
-            F.count("*").cast("double").alias("n"),
-            F.sum("rating").alias("total"),
-            F.sum(F.pow("rating", 2)).alias("squares"),
-        )
-    )
-    sums = [F.sum(name).alias(name) for name in ("n", "total", "squares")]
-    movies = materialize(
-        cells.groupBy("movie_id", "movie_year").agg(*sums, F.sum(n * n).alias("same_pair"))
-    )
-    users = (
-        cells.groupBy("user_id", "movie_year")
-        .agg(*sums, F.sum(n * n).alias("same_pair"))
-        .groupBy("user_id")
-        .agg(*sums, F.sum("same_pair").alias("same_pair"), F.sum(n * n).alias("same_year"))
-    )
+    movies, users = _group_sums(rows)
+    n = F.col("n")
     same_pair, one = F.col("same_pair") / (n * n), F.lit(1.0)
     movie_means = _group_means(movies, movie=one, user=same_pair, year=one)
     user_means = _group_means(users, movie=same_pair, user=one, year=F.col("same_year") / (n * n))
 
+    spark, years = rows.sparkSession, movies.groupBy("movie_year").agg(F.sum(n).alias("n"))
+    of_movies, of_users, of_years = map_concurrently(spark, _concentration, [movies, users, years])
     equations = [
-        _between(movie_means),
-        _between(user_means),
+        _between(movie_means, user=of_users),
+        _between(user_means, movie=of_movies, year=of_years),
         _between(_year_means(movie_means)),
         _within(movies),
     ]
@@ -75,6 +61,30 @@ def variance_components(rows: DataFrame) -> DataFrame:
     return literal_table(spark, result, schema)
 
 
+def _group_sums(rows: DataFrame) -> list[DataFrame]:
+    """Sums per movie and per user, with the squared sizes of the cells that each one spans."""
+    squared_size = F.sum(F.pow("n", 2))
+    cells = materialize(
+        rows.groupBy(*EFFECT_KEYS).agg(
+            F.count("*").cast("double").alias("n"),
+            F.sum("rating").alias("total"),
+            F.sum(F.pow("rating", 2)).alias("squares"),
+            F.pow(F.count("*"), 2).alias("same_pair"),
+        )
+    )
+    sums = [F.sum(name).alias(name) for name in ("n", "total", "squares", "same_pair")]
+    user_years = cells.groupBy("user_id", "movie_year").agg(*sums)
+    return materialize_all(
+        cells.groupBy("movie_id", "movie_year").agg(*sums),
+        user_years.groupBy("user_id").agg(*sums, squared_size.alias("same_year")),
+    )
+
+
+def _concentration(groups: DataFrame) -> float:
+    """The chance that two rows of the whole table fall in the same group."""
+    return groups.agg(F.sum(F.pow("n", 2)) / F.pow(F.sum("n"), 2)).first()[0] or 0.0
+
+
 def _group_means(groups: DataFrame, **concentration: Column) -> DataFrame:
     """Add each group's `weight`, its `mean`, and its concentration on each of the components."""
     n = F.col("n")
@@ -97,15 +107,21 @@ def _year_means(movie_means: DataFrame) -> DataFrame:
     )
 
 
-def _between(groups: DataFrame) -> DataFrame:
-    """The weighted sum of squares among group means, and what each unit of variance adds to it."""
+def _between(groups: DataFrame, **shared: float) -> DataFrame:
+    """The weighted sum of squares among group means, and what each unit of variance adds to it.
+
+    What moves the overall mean spreads nothing. For a component whose levels the groups share,
+    such as a movie that every user rates, that part is its `shared` concentration.
+    """
     weight, mean = F.col("weight"), F.col("mean")
+
+    def expected(name: str) -> Column:
+        apart = F.sum(weight * weight * F.col(name)) / F.sum(weight)
+        in_overall_mean = F.sum(weight) * shared[name] if name in shared else apart
+        return F.sum(weight * F.col(name)) - in_overall_mean
+
     observed = F.sum(weight * mean * mean) - F.pow(F.sum(weight * mean), 2) / F.sum(weight)
-    expected = [
-        F.sum(weight * F.col(name)) - F.sum(weight * weight * F.col(name)) / F.sum(weight)
-        for name in COMPONENTS
-    ]
-    return groups.agg(F.count("*").alias("n_levels"), observed, *expected)
+    return groups.agg(F.count("*").alias("n_levels"), observed, *map(expected, COMPONENTS))
 
 
 def _within(movies: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from halfstar.plans.inputs_sql import FACTS
 
 def _number(position: int, pattern: str, sql_type: str) -> str:
     field = f"trim(fields[{position}], ' ')"
-    return f"CASE WHEN regexp_full_match({field}, '{pattern}') THEN try_cast({field} AS {sql_type}) END"
+    return f"if(regexp_full_match({field}, '{pattern}'), try_cast({field} AS {sql_type}), NULL)"
 
 
 _INTEGER = "[+-]?[0-9]+"

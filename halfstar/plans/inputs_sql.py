@@ -55,7 +55,8 @@ def covered_split(rows: str, kept: str, held_out: str, salt: str, seed: int = 1)
         ORDER BY md5(concat('{seed}:{salt}:', user_id, '|', movie_id, '|', ts)), rating
     ) <= (count(*) OVER (PARTITION BY stratum) + 9) // 10 AS picked
     FROM (
-        SELECT *, greatest((SELECT count(*) FROM {kept}_breaks WHERE cut < rating) - 1, 0) AS stratum
+        SELECT *,
+            greatest((SELECT count(*) FROM {kept}_breaks WHERE cut < rating) - 1, 0) AS stratum
         FROM {rows}
     )
 ),
@@ -105,7 +106,8 @@ def fitted(
 ),
 {model}_years AS (
     SELECT variant, coalesce(movie_year, 'none') AS year_level, count(*) AS year_n,
-        sum(rating - mu - movie_effect - user_effect) / (count(*) + {lam_year or lam}) AS year_effect
+        sum(rating - mu - movie_effect - user_effect) / (count(*) + {lam_year or lam})
+            AS year_effect
     FROM {rows} LEFT JOIN {model}_mean USING (variant)
     LEFT JOIN {model}_movies USING (variant, movie_id)
     LEFT JOIN {model}_users USING (variant, user_id)

@@ -45,7 +45,8 @@ _MISSING_COUNTS = " UNION ALL ".join(
     for name in _TYPES
 )
 
-CHECK_MISSING_VALUES = f"SELECT *, max(n_missing) OVER () > 0 AS any_missing FROM ({_MISSING_COUNTS})"
+CHECK_MISSING_VALUES = f"""
+SELECT *, max(n_missing) OVER () > 0 AS any_missing FROM ({_MISSING_COUNTS})"""
 
 RATINGS_PER_RELEASE_YEAR = f"""
 WITH {DEV_HOLDOUT} SELECT movie_year, count(*) AS n FROM dev GROUP BY movie_year"""

@@ -6,14 +6,16 @@ _CANDIDATES = """
 candidates AS (
     SELECT variant, movie_id, movie_n, movie_effect + year_effect AS appeal
     FROM model_movies
-    JOIN (SELECT movie_id, coalesce(movie_year, 'none') AS year_level FROM catalogue) USING (movie_id)
+    JOIN (SELECT movie_id, coalesce(movie_year, 'none') AS year_level FROM catalogue)
+        USING (movie_id)
     JOIN model_years USING (variant, year_level)
 )"""
 
 RECOMMEND_UNSEEN_MOVIES = f"""
 WITH {PUBLISHED}, {_CANDIDATES}
 SELECT user_id,
-    (row_number() OVER (PARTITION BY user_id ORDER BY round(appeal, 9) DESC, movie_id))::INT AS rank,
+    (row_number() OVER (PARTITION BY user_id ORDER BY round(appeal, 9) DESC, movie_id))::INT
+        AS rank,
     movie_id, mu + appeal + user_effect AS prediction
 FROM model_users JOIN model_mean USING (variant) JOIN candidates USING (variant)
 ANTI JOIN facts USING (user_id, movie_id)
@@ -31,7 +33,8 @@ favourites AS (
     ) = 1
 )
 SELECT user_id, genre,
-    (row_number() OVER (PARTITION BY user_id ORDER BY round(appeal, 9) DESC, movie_id))::INT AS rank,
+    (row_number() OVER (PARTITION BY user_id ORDER BY round(appeal, 9) DESC, movie_id))::INT
+        AS rank,
     movie_id
 FROM favourites JOIN movie_genres USING (genre) JOIN candidates USING (movie_id)
 ANTI JOIN facts USING (user_id, movie_id)
@@ -55,8 +58,9 @@ pairs AS (
     GROUP BY a.movie_id, b.movie_id
 )
 SELECT movie_id,
-    (row_number() OVER (PARTITION BY movie_id ORDER BY round(similarity, 9) DESC, neighbour_id))::INT
-        AS rank,
+    (row_number() OVER (
+        PARTITION BY movie_id ORDER BY round(similarity, 9) DESC, neighbour_id
+    ))::INT AS rank,
     neighbour_id, n_common, similarity
 FROM pairs
 WHERE n_common >= 5 AND round(similarity, 9) > 0

@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from halfstar.operators.joins import lookup
-from halfstar.runtime import materialize, shuffle_partitions
+from halfstar.runtime import literal_table, materialize, shuffle_partitions
 
 # The task code below travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -93,19 +93,6 @@ class Archives:
         return Archives(manifest, blocks.drop("reason"))
 
 
-def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Scan delivered files, of up to 2 GB each, as `[archive_id, path, content]`.
-
-    `archive_id` is the delivery number that ends the name, as in `export-0042.zip`. A name without
-    one is hashed instead, which identifies the file but says nothing about the order of delivery.
-    """
-    name = F.col("_metadata.file_name")
-    number = F.regexp_extract(name, _DELIVERY_NUMBER, 1).try_cast("bigint")
-    return _binary_files(spark, folder).select(
-        F.coalesce(number, F.xxhash64(name)).alias("archive_id"), "path", "content"
-    )
-
-
 def folder_fingerprint(spark: SparkSession, folder: str, members: Sequence[str] = MEMBERS) -> str:
     """A short text that changes with the folder's files or the members wanted. Reads no content."""
     identity = F.xxhash64("path", "length", "modificationTime", F.lit(list(members)))
@@ -141,8 +128,25 @@ def unpack_archives(files: DataFrame, members: Sequence[str] = MEMBERS) -> Archi
 
 
 def read_archives(spark: SparkSession, folder: str, members: Sequence[str] = MEMBERS) -> Archives:
-    """Unpack the named members of every zip file in a folder."""
-    return unpack_archives(read_archive_files(spark, folder), members)
+    """Unpack the named members of every zip file, of up to 2 GB each, in a folder.
+
+    `archive_id` is the delivery number that ends a file's name, as in `export-0042.zip`. A name
+    without one is hashed instead, which says nothing about the order of delivery.
+    """
+    scan = _binary_files(spark, folder)
+    files = scan.select(F.input_file_name().alias("path"), "content")
+    unpacked = unpack_archives(_with_archive_id(files), members)
+    # A scan passes over empty files, so those show up in the folder's listing only.
+    listing = literal_table(spark, zip(scan.inputFiles()), "path STRING")
+    empty = listing.join(unpacked.manifest, "path", "left_anti")
+    empty = _with_archive_id(empty).withColumn("reason", F.lit("empty file"))
+    return Archives(unpacked.manifest.unionByName(empty, allowMissingColumns=True), unpacked.blocks)
+
+
+def _with_archive_id(files: DataFrame) -> DataFrame:
+    name = F.url_decode(F.substring_index("path", "/", -1))
+    number = F.regexp_extract(name, _DELIVERY_NUMBER, 1).try_cast("bigint")
+    return files.withColumn("archive_id", F.coalesce(number, F.xxhash64(name)))
 
 
 def _binary_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,12 +70,9 @@ class _Versioned:
         self._folder.touch(f"{name}/{MARKER}")
         return f"{self.path}/{name}"
 
-    def _add_once(self, rows: DataFrame, tag: str | None) -> DataFrame:
-        """Store `rows` as a version unless `tag` has one already; return a scan of that version."""
-        if tag and (earlier := next(self._committed(tag), None)):
-            path = f"{self.path}/{earlier.name}"
-        else:
-            path = self._commit("changes" if self.exists() else "snapshot", tag, rows.write.parquet)
+    def _store(self, rows: DataFrame, kind: str, tag: str | None = None) -> DataFrame:
+        """Store `rows` as a new version, a snapshot if it is the first, and return a scan of it."""
+        path = self._commit(kind if self.exists() else "snapshot", tag, rows.write.parquet)
         return self.spark.read.schema(rows.schema).parquet(path)
 
 
@@ -88,12 +85,13 @@ class Table(_Versioned):
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's content, and return a scan of what was stored."""
-        path = self._commit("snapshot", None, rows.write.parquet)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return self._store(rows, "snapshot")
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add `rows`, at most once per `tag`, and return a scan of the added rows."""
-        return self._add_once(rows, tag)
+        if tag and (earlier := next(self._committed(tag), None)):
+            return self.spark.read.parquet(f"{self.path}/{earlier.name}")
+        return self._store(rows, "changes", tag)
 
 
 class KeyedTable(_Versioned):
@@ -121,14 +119,14 @@ class KeyedTable(_Versioned):
             changes = top_k(changes, self.key, [F.desc("_version")], 1, "_recency")
         return changes.select(*snapshot.columns).unionByName(untouched)
 
-    def upsert(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Insert or replace `rows`, one per key and at most once per `tag`; return a scan of them.
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Insert or replace `rows`, one per key, and return a scan of them. Repeats do no harm.
 
         Now and then the changes are folded into a new snapshot, which keeps reading cheap.
         """
-        stored = self._add_once(rows, tag)
+        stored = self._store(rows, "changes")
         if len(self._live_paths()) > UPSERTS_PER_SNAPSHOT:
-            self._commit("snapshot", None, self.read().write.parquet)
+            self._store(self.read(), "snapshot")
         return stored
 
 

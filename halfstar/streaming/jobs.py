@@ -17,7 +17,7 @@ from halfstar.operators.rows import partition_rows
 from halfstar.operators.serving import score_pairs
 from halfstar.plans.inputs import catalogue
 from halfstar.plans.serving import published_model
-from halfstar.runtime import materialize, output_dir
+from halfstar.runtime import concurrently, materialize, output_dir
 from halfstar.sources.delimited import parse_rating_lines, stream_lines
 from halfstar.sources.store import KeyedTable, Table
 from halfstar.sources.tables import RATING_COLUMNS, stream_table
@@ -42,9 +42,12 @@ def stream_ingest_rating_files(
     def write(lines: DataFrame, tag: str) -> None:
         accepted, rejected = parse_rating_lines(lines)
         incomplete, usable = partition_rows(accepted, is_usable())
-        rejected_lines.append(rejected, tag)
-        incomplete_rows.append(incomplete, tag)
-        facts.append(enrich(usable.select(*RATING_COLUMNS), movies), tag)
+        concurrently(
+            spark,
+            lambda: facts.append(enrich(usable.select(*RATING_COLUMNS), movies), tag),
+            lambda: rejected_lines.append(rejected, tag),
+            lambda: incomplete_rows.append(incomplete, tag),
+        )
 
     return run_stream(stream_lines(spark, text_dir), write, facts, every)
 
@@ -55,7 +58,7 @@ def stream_first_deliveries(
     """Reduce the live feed, which may send an event several times, to one row per event."""
     events = KeyedTable(spark, f"{output_dir(spark, out_dir)}/first_deliveries", ["event_id"])
     updates = aggregates.first_deliveries(_live_feed(spark, data_dir))
-    return run_stream(updates, events.upsert, events, every)
+    return run_stream(updates, lambda changed, _: events.upsert(changed), events, every)
 
 
 def stream_daily_histogram(
@@ -64,7 +67,7 @@ def stream_daily_histogram(
     """Keep a half-star histogram per day of rating, with the number of late arrivals."""
     bins = KeyedTable(spark, f"{output_dir(spark, out_dir)}/daily_histogram", ["day", "center"])
     updates = aggregates.daily_histogram(_live_feed(spark, data_dir))
-    return run_stream(updates, bins.upsert, bins, every)
+    return run_stream(updates, lambda changed, _: bins.upsert(changed), bins, every)
 
 
 def stream_movie_effects(
@@ -79,8 +82,8 @@ def stream_movie_effects(
     totals = KeyedTable(spark, f"{out_dir}/live_movie_totals", ["movie_id"])
     effects = Table(spark, f"{out_dir}/live_movie_effects")
 
-    def write(changed: DataFrame, tag: str) -> None:
-        totals.upsert(changed, tag)
+    def write(changed: DataFrame, _: str) -> None:
+        totals.upsert(changed)
         effects.replace(aggregates.effects_from_totals(totals.read()))
 
     ratings = stream_table(spark, data_dir, "ratings").where(is_usable())
@@ -98,9 +101,9 @@ def stream_current_movie_means(
     current = KeyedTable(spark, f"{out_dir}/live_current_ratings", PAIR)
     means = KeyedTable(spark, f"{out_dir}/live_movie_means", ["movie_id"])
 
-    def write(batch: DataFrame, tag: str) -> None:
-        changed = current.upsert(batch, tag).select("movie_id")
-        means.upsert(aggregates.movie_means(rows_in(current.read(), changed)), tag)
+    def write(batch: DataFrame, _: str) -> None:
+        changed = current.upsert(batch).select("movie_id")
+        means.upsert(aggregates.movie_means(rows_in(current.read(), changed)))
 
     return run_stream(current_ratings(_live_feed(spark, data_dir)), write, means, every)
 
@@ -135,7 +138,7 @@ def stream_error_monitor(
 
     def write(ratings: DataFrame, tag: str) -> None:
         added = sums.append(aggregates.daily_error_sums(score_pairs(model, ratings, movies)), tag)
-        days.upsert(aggregates.daily_errors(rows_in(sums.read(), added.select("day"))), tag)
+        days.upsert(aggregates.daily_errors(rows_in(sums.read(), added.select("day"))))
 
     return run_stream(_live_feed(spark, data_dir), write, days, every)
 
@@ -156,7 +159,7 @@ def stream_request_outcomes(
         touched = history.append(events, tag).select(*PAIR)
         affected = materialize(rows_in(history.read(), touched))
         ratings, requests = partition_rows(affected, F.col("request_id").isNotNull())
-        outcomes.upsert(match_outcomes(requests, ratings), tag)
+        outcomes.upsert(match_outcomes(requests, ratings))
 
     requests = stream_table(spark, data_dir, "score_requests").dropna(subset=list(PAIR))
     ratings = _live_feed(spark, data_dir).select(*RATING_COLUMNS)

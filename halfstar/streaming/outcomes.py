@@ -2,7 +2,7 @@
 
 A join on user and movie would pair every request of a busy account with every one of its ratings.
 Instead, requests and ratings are laid on one timeline per pair and period, where each request
-takes the next rating. A timeline has a few rows per second of its period at most, whatever the skew.
+takes the next rating. A timeline has at most three rows per second of a period, whatever the skew.
 """
 
 from __future__ import annotations

@@ -1,7 +1,8 @@
 """Running a stream into stored tables, exactly once.
 
-Spark hands a micro-batch over again if it stopped before recording it as done. Each batch has a
-tag, and a table ignores a write whose tag it has completed, so the repeat changes nothing.
+Spark hands a micro-batch over again if it stopped before recording it as done. An append carries
+the batch's tag and is skipped the second time. An upsert is simply made again: it changes nothing,
+and a stateful batch has to be computed in any case, or its state would be lost.
 """
 
 from __future__ import annotations

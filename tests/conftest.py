@@ -1,11 +1,19 @@
 """The shared Spark session and the input folders."""
 
+import collections
 import contextlib
+import functools
+import itertools
 import os
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from halfstar.cli import JOB_MODULES
+from halfstar.operators.splitting import covered_split, nested_split
+from halfstar.plans import inputs
 from halfstar.session import build_session
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
@@ -17,18 +25,52 @@ TEST_SETTINGS = {
     "spark.sql.crossJoin.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "4g",
-    # Tests run thousands of tiny tasks, for which the optimising compiler costs more than it saves.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.shuffle.partitions": "2",
+    "spark.default.parallelism": "2",
 }
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(local_cores=4, settings=TEST_SETTINGS)
+    session = build_session(local_cores=os.cpu_count(), settings=TEST_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture(scope="module")
+def shared_splits():
+    """Let the jobs of one test module share each split instead of computing it over and over."""
+    results, locks = {}, collections.defaultdict(threading.Lock)
+
+    def shared(split, rows, *arguments):
+        key = split, tuple(rows.inputFiles()), tuple(rows.columns), arguments
+        with locks[key]:
+            if key not in results:
+                results[key] = split(rows, *arguments)
+        return results[key]
+
+    users = itertools.product([inputs, *JOB_MODULES], [covered_split, nested_split])
+    with pytest.MonkeyPatch.context() as patch:
+        for module, split in users:
+            if hasattr(module, split.__name__):
+                patch.setattr(module, split.__name__, functools.partial(shared, split))
+        yield
+
+
+@pytest.fixture(scope="module")
+def in_background(request):
+    """Start `work(name)` now for each selected test of the module that has a `name` parameter.
+
+    A job on tiny tables spends its time planning and leaves most cores idle.
+    """
+    tests = [test for test in request.session.items if test.module is request.module]
+    parameters = [test.callspec.params for test in tests if hasattr(test, "callspec")]
+    names = dict.fromkeys(each["name"] for each in parameters if "name" in each)
+    pool = ThreadPoolExecutor(3)
+    yield lambda work: {name: pool.submit(work, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def setting(spark):
     """Change session settings for the length of one test."""

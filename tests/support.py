@@ -106,7 +106,7 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     actual, expected = rows_of(actual), rows_of(expected)
     assert len(actual) == len(expected), f"{len(actual)} rows, but expected {len(expected)}"
     for got, wanted in zip(actual, expected):
-        same = len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in zip(got, wanted))
+        same = all(_close(*pair, tolerance) for pair in zip(got, wanted, strict=True))
         assert same, f"got {got}, but expected {wanted}"
 
 

@@ -25,17 +25,30 @@ JOBS = {
 }
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_ordinary_odd_and_empty_tables(spark, sample_dir, odd_dir, empty_dir, name):
-    def check(data_dir):
-        assert_matches_sql(JOBS[name](spark, data_dir), data_dir, statement_of(JOBS[name]))
+@pytest.fixture(scope="module")
+def comparisons(spark, shared_splits, in_background, sample_dir, odd_dir, empty_dir):
+    def compare(name):
+        def on(data_dir):
+            assert_matches_sql(JOBS[name](spark, data_dir), data_dir, statement_of(JOBS[name]))
+
+        map_concurrently(spark, on, [sample_dir, odd_dir, empty_dir])
+
+    return in_background(compare)
 
-    map_concurrently(spark, check, [sample_dir, odd_dir, empty_dir])
+
+@pytest.mark.parametrize("name", JOBS)
+def test_on_ordinary_odd_and_empty_tables(comparisons, name):
+    comparisons[name].result()
 
 
 def test_when_no_table_is_small_enough_to_broadcast(spark, odd_dir, no_broadcast):
     def check(name):
         assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, statement_of(JOBS[name]))
 
-    names = ["compare_models", "refresh_model", "recommend_by_genre_taste", "movie_score_history"]
+    names = [
+        "yearly_backtest",
+        "score_request_batch",
+        "recommend_by_genre_taste",
+        "movie_score_history",
+    ]
     map_concurrently(spark, check, names)

@@ -13,7 +13,7 @@ from tests.support import assert_same_rows, run_sql, table_rows, write_tables
 
 @pytest.fixture
 def run(spark, larger_dir, odd_dir, empty_dir):
-    """A job's results on the ordinary and the odd tables; on the empty ones it must give no rows."""
+    """A job's results on the ordinary and the odd tables; the empty ones must give no rows."""
 
     def on_all(job):
         folders = [larger_dir, odd_dir, empty_dir]
@@ -70,8 +70,8 @@ def test_learned_lists_are_valid_personal_and_find_more_than_popularity(run, lar
     recall = found["rank"].notna().groupby(found["user_id"]).mean().mean()
     plain_rankers = query(larger_dir, recommendations_sql.EVALUATE_RECOMMENDATIONS)
     assert recall > plain_rankers["recall_at_10"].max()
-    first, second = results[larger_dir].pivot(index="user_id", columns="rank")["movie_id"].values.T[:2]
-    assert set(zip(first, second)) & set(zip(second, first))
+    at_rank = results[larger_dir].pivot(index="user_id", columns="rank", values="movie_id")
+    assert set(zip(at_rank[1], at_rank[2])) & set(zip(at_rank[2], at_rank[1]))
 
 
 def test_titles_and_genres_predict_a_movie_better_than_the_mean(run, larger_dir):

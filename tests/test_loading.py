@@ -63,7 +63,7 @@ def test_unusable_archives_give_a_reason_and_no_lines(spark, tmp_path):
     assert ingest.read_archive_lines(spark, str(tmp_path / "in"), tmp_path / "out").isEmpty()
 
     listed = Table(spark, tmp_path / "out/unusable_archives").read()
-    reasons = [*["not a zip file"] * 3, f"missing member {CATALOGUE_MEMBER}"]
+    reasons = ["empty file", *["not a zip file"] * 2, f"missing member {CATALOGUE_MEMBER}"]
     reasons.append(f"damaged member {CATALOGUE_MEMBER}")
     assert_same_rows(listed.select("archive_id", "reason"), enumerate(reasons))
 

@@ -76,7 +76,7 @@ def test_crowded_values_with_outliers_are_resolved(spark):
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.lists(st.floats(-1e150, 1e150), min_size=1, max_size=30), min_size=5, max_size=9))
+@given(st.lists(st.lists(st.floats(-1e150, 1e150), min_size=1), min_size=5, max_size=9))
 def test_quantiles_equal_numpy(spark, groups):
     found = quantiles_of(spark, groups)
     for group, values in enumerate(groups):

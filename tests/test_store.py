@@ -47,13 +47,10 @@ def test_upserts_keep_the_latest_row_across_snapshots(spark, tmp_path, rows, mon
     table, expected = KeyedTable(spark, tmp_path, ["id"]), {}
     for step, ids in enumerate([(1, 2, 9), (2, 3), (3,), (1, 4), (4,)]):
         changes = dict.fromkeys(ids, f"step{step}")
-        table.upsert(rows(*changes.items()), f"step{step}")
+        table.upsert(rows(*changes.items()))
         expected |= changes
         assert_same_rows(table.read(), expected.items())
 
-    table.upsert(rows((3, "replayed")), "step1")
-    assert_same_rows(table.read(), expected.items())
-
 
 def test_a_set_of_tables_changes_all_at_once(spark, tmp_path, rows, failing):
     tables = TableSet(spark, tmp_path).replace({"a": rows((1, "old")), "b": rows()})

@@ -36,9 +36,10 @@ def in_three_deliveries(monkeypatch):
         deliver(0)
         job()
         deliver(1)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
+        with monkeypatch.context() as patch:
             patch.setattr(jobs, "run_stream", run_then_crash)
-            job()
+            with pytest.raises(StreamingQueryException, match="crashed"):
+                job()
         deliver(2)
         return job()
 

@@ -23,8 +23,9 @@ def test_planted_variances_are_recovered_despite_hot_keys(spark):
         rating += rng.normal(0, spreads[name], key.max() + 1)[key]
     rows = pd.DataFrame({"movie_id": movie, "user_id": user, "movie_year": year, "rating": rating})
 
-    found = {row.component: row for row in variance_components(spark.createDataFrame(rows)).collect()}
+    components = variance_components(spark.createDataFrame(rows))
 
+    found = {row.component: row for row in components.collect()}
     assert {name: row.variance**0.5 for name, row in found.items()} == pytest.approx(spreads, 0.1)
     assert found["user"].penalty == pytest.approx(0.8**2 / 0.5**2, rel=0.2)
     assert sum(row.share for row in found.values()) == pytest.approx(1)
