@@ -37,9 +37,16 @@ class Folder:
         """Create an empty file at the relative path `name`; fail if there is one."""
         self._fs.create(self._resolve(name), False).close()
 
-    def create_temporary_child(self, prefix: str) -> Folder:
-        """Create a uniquely named subfolder that is removed when the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._resolve(name))
-        self._fs.deleteOnExit(self._resolve(name))
-        return Folder(self.spark, f"{self.path}/{name}")
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named subfolder of `parent`, which goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/halfstar-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._resolve())
+        self._fs.deleteOnExit(self._resolve())
+
+    def remove(self) -> None:
+        """Remove the folder and its content now."""
+        self._fs.delete(self._resolve(), True)
+        self._fs.cancelDeleteOnExit(self._resolve())

@@ -13,6 +13,11 @@ HIGHEST_RATING = 5.0
 SIGNIFICANT_DECIMALS = 9
 
 
+def sql_double(value: float | None) -> str:
+    """A double as SQL text, to the last bit."""
+    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+
+
 def is_finite(value: Column) -> Column:
     """False for null, NaN and the infinities."""
     return value.isNotNull() & (F.abs(value) < float("inf"))

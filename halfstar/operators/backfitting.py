@@ -1,7 +1,7 @@
 """Repeated fitting of movie, user and year effects, up to the penalised least-squares optimum.
 
 A movie determines its year, so movie and year effects both follow from per-movie sums. An
-iteration therefore scans the ratings twice, with one lookup each: once by user, once by movie.
+iteration therefore scans the ratings twice: once to sum by user, and once by movie.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 import dataclasses
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import rmse, shrunk_effect
@@ -21,7 +21,7 @@ from halfstar.operators.effects import (
     group_totals,
     with_finite_label,
 )
-from halfstar.operators.joins import lookup, lookup_all
+from halfstar.operators.joins import Lookup, lookup, lookup_all
 from halfstar.operators.rows import append_rows
 from halfstar.runtime import literal_table, map_concurrently, materialize, materialize_all, spread
 
@@ -35,16 +35,12 @@ def backfit(train: DataFrame, lam: float = PENALTY) -> Iterator[EffectsModel]:
     `fit_effects`.
     """
     start, cells = _centered_cells(train, lam)
-    sums = materialize(_movie_sums(cells)).withColumn("year_effect", F.lit(0.0))
+    sums = materialize(_movie_sums(cells))
+    years = sums.groupBy("movie_year").agg(F.sum("n").alias("n"), F.lit(0.0).alias("effect"))
     while True:
-        movies = _movie_effects(sums, lam)
-        users = _user_effects(cells, movies, lam)
-        sums = materialize(
-            _movie_sums(cells, users).join(movies.select("movie_id", "effect"), "movie_id")
-        )
+        users, sums = _refit_movies_and_users(cells, sums, years, lam)
         years = materialize(_year_effects(sums, lam))
-        yield _assemble(start, movies, users, years)
-        sums = _with_year_effect(sums, years)
+        yield _assemble(start, sums, users, years)
 
 
 def fit_jointly(rows: DataFrame, lam: float = PENALTY, tolerance: float = 2e-3) -> EffectsModel:
@@ -64,12 +60,9 @@ def fit_jointly(rows: DataFrame, lam: float = PENALTY, tolerance: float = 2e-3)
         years = materialize(
             sums.groupBy("movie_year").agg(F.sum(n).alias("n"), best_year_effect.alias("effect"))
         )
-        movies = _movie_effects(_with_year_effect(sums, years), lam)
-        users = _user_effects(cells, movies, lam)
-        fitted = movies.select("movie_id", "effect", "year_effect")
-        sums = materialize(_movie_sums(cells, users).join(fitted, "movie_id"))
+        users, sums = _refit_movies_and_users(cells, sums, years, lam)
         if _largest_gap(sums, lam) < tolerance:
-            return _assemble(start, movies, users, years)
+            return _assemble(start, sums, users, years)
     raise RuntimeError(f"the joint fit did not converge in {MAX_ITERATIONS} iterations")
 
 
@@ -80,7 +73,7 @@ def learning_curve(models: Sequence[EffectsModel], train: DataFrame, test: DataF
     offsets = ", ".join(" + ".join(f"{key}_{i}" for key in EFFECT_KEYS) for i in steps)
 
     def scores(rows: DataFrame) -> dict[int, float]:
-        attached = lookup_all(rows, zip(histories, EFFECT_KEYS))
+        attached = lookup_all(rows, map(Lookup, histories, EFFECT_KEYS))
         scored = attached.selectExpr("rating", f"posexplode(array({offsets})) AS (step, offset)")
         error = rmse(F.col("rating"), F.col("offset") + F.lit(models[0].mu))
         return dict(scored.groupBy("step").agg(error).collect())
@@ -105,30 +98,34 @@ def _centered_cells(rows: DataFrame, lam: float) -> tuple[EffectsModel, DataFram
     return start, start.residuals(cells)
 
 
-def _less(cells: DataFrame, offsets: DataFrame, key: str) -> DataFrame:
-    return lookup(cells, offsets, key).withColumn("residual", F.col("residual") - F.col("offset"))
-
-
-def _movie_sums(cells: DataFrame, users: DataFrame | None = None) -> DataFrame:
-    """Per movie: `n` and the `total` that the mean and the user effects leave over."""
-    if users is not None:
-        cells = _less(cells, users.select("user_id", F.col("effect").alias("offset")), "user_id")
+def _movie_sums(cells: DataFrame) -> DataFrame:
     return group_totals(cells, ["movie_id", "movie_year"], "residual")
 
 
-def _with_year_effect(sums: DataFrame, years: DataFrame) -> DataFrame:
-    offsets = years.select("movie_year", F.col("effect").alias("year_effect"))
-    return materialize(lookup(sums.drop("year_effect"), offsets, "movie_year"))
+def _movie_effect(lam: float) -> Column:
+    return shrunk_effect(F.col("total"), F.col("n"), F.col("year_effect"), lam)
 
 
-def _movie_effects(sums: DataFrame, lam: float) -> DataFrame:
-    effect = shrunk_effect(F.col("total"), F.col("n"), F.col("year_effect"), lam)
-    return sums.withColumn("effect", effect)
+def _refit_movies_and_users(
+    cells: DataFrame, sums: DataFrame, years: DataFrame, lam: float
+) -> tuple[DataFrame, DataFrame]:
+    """Fit the movies from their `sums` and the `years`, then the users, then sum by movie again.
 
-
-def _user_effects(cells: DataFrame, movies: DataFrame, lam: float) -> DataFrame:
-    offsets = movies.select("movie_id", (F.col("effect") + F.col("year_effect")).alias("offset"))
-    return materialize(group_effect(_less(cells, offsets, "movie_id"), ["user_id"], lam))
+    Returns the user effects and the new sums: per movie, the `total` that the mean and the users
+    leave over, beside the `effect` and `year_effect` that the users were fitted against.
+    """
+    of_year = Lookup(years.toDF("movie_year", "year_n", "year_effect"), "movie_year", "year_n")
+    of_movie = Lookup(sums.select("movie_id", "n", "total"), "movie_id", "n")
+    left_by_movies = F.col("residual") - _movie_effect(lam) - F.col("year_effect")
+    for_users = lookup_all(cells, [of_movie, of_year]).withColumn("residual", left_by_movies)
+    users = materialize(group_effect(for_users, ["user_id"], lam))
+
+    with_users = lookup(cells, users, "user_id", counts="n")
+    for_movies = with_users.withColumn("residual", F.col("residual") - F.col("effect"))
+    movies = lookup(sums.drop("year_effect"), of_year.table, "movie_year").select(
+        "movie_id", _movie_effect(lam).alias("effect"), "year_effect"
+    )
+    return users, materialize(_movie_sums(for_movies).join(movies, "movie_id"))
 
 
 def _year_effects(sums: DataFrame, lam: float, *also_by: str) -> DataFrame:
@@ -140,7 +137,7 @@ def _year_effects(sums: DataFrame, lam: float, *also_by: str) -> DataFrame:
 
 def _largest_gap(sums: DataFrame, lam: float) -> float:
     """How far any movie or year effect is from its own refit. User effects are up to date."""
-    movies = _movie_effects(sums.withColumnRenamed("effect", "old"), lam)
+    movies = sums.withColumnRenamed("effect", "old").withColumn("effect", _movie_effect(lam))
     years = _year_effects(sums.withColumnRenamed("year_effect", "old"), lam, "old")
     gaps = movies.select("effect", "old").union(years.select("effect", "old"))
     return gaps.agg(F.max(F.abs(F.col("effect") - F.col("old")))).first()[0] or 0.0

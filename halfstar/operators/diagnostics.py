@@ -9,29 +9,41 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.numbers import bin_center, clamp, power_of_two_floor, rmse, squared_error
+from halfstar.functions.numbers import (
+    bin_center,
+    clamp,
+    comparable,
+    denoise,
+    power_of_two_floor,
+    rmse,
+    squared_error,
+)
 from halfstar.operators.breakdowns import SIDES
-from halfstar.operators.effects import PENALTY
+from halfstar.operators.effects import PENALTY, TERMS, EffectsModel, effect_of, support_of
 from halfstar.operators.variants import Variant, fit_variants
 from halfstar.runtime import materialize, shuffle_partitions
 from halfstar.sources.tables import RATING_COLUMNS
 
 ROWS_PER_BOOTSTRAP_BLOCK = 4096
 
+# Standard errors that span the central 95% of a normal distribution.
+NORMAL_95 = 1.96
+
 
 def errors_by_support(train: DataFrame, test: DataFrame, lam: float = PENALTY) -> DataFrame:
     """Test RMSE with and without shrinkage, by the train rows of the user and of the movie."""
     bank = fit_variants(train, [Variant((0.0, 0.0, 0.0)), Variant((lam, lam, lam))])
     buckets = [power_of_two_floor(bank.support(key)).alias(side) for side, key in SIDES.items()]
-    scored = bank.attach(test).select("rating", bank.predictions().alias("predictions"), *buckets)
-    rating, predictions = F.col("rating"), F.col("predictions")
+    predictions = bank.prediction(0).alias("plain"), bank.prediction(1).alias("shrunk")
     return (
-        scored.unpivot(["rating", "predictions"], list(SIDES), "side", "bucket")
+        bank.attach(test)
+        .select("rating", *predictions, *buckets)
+        .unpivot(["rating", "plain", "shrunk"], list(SIDES), "side", "bucket")
         .groupBy("side", "bucket")
         .agg(
             F.count("*").alias("n"),
-            rmse(rating, predictions[0]).alias("plain_rmse"),
-            rmse(rating, predictions[1]).alias("shrunk_rmse"),
+            rmse(F.col("rating"), F.col("plain")).alias("plain_rmse"),
+            rmse(F.col("rating"), F.col("shrunk")).alias("shrunk_rmse"),
         )
     )
 
@@ -48,6 +60,40 @@ def calibration(scored: DataFrame) -> DataFrame:
     )
 
 
+def worst_predictions(model: EffectsModel, test: DataFrame, k: int) -> DataFrame:
+    """The `k` rows with the largest error, with their prediction and its effects and supports."""
+    attached = model.attach(test).withColumn("prediction", model.prediction())
+    miss = comparable(F.abs(F.col("rating") - F.col("prediction")))
+    worst = attached.orderBy(miss.desc(), *RATING_COLUMNS).limit(k)
+    effects = [denoise(effect_of(key)).alias(f"{term}_effect") for key, term in TERMS.items()]
+    supports = [support_of(key).alias(f"{side}_n") for side, key in SIDES.items()]
+    return materialize(worst.select(*RATING_COLUMNS, "prediction", *effects, *supports))
+
+
+def paired_gains(scored: DataFrame, methods: Sequence[str]) -> DataFrame:
+    """Whether each of several prediction columns really beats the one before it.
+
+    Gives `[step, method, n, gain, standard_error, significant]`, where `gain` is the fall in mean
+    squared error. Both models err on the same rows, so their difference is far less noisy than
+    either score, and a gain can be real although their confidence intervals overlap.
+    """
+    errors = [squared_error(F.col("rating"), F.col(method)) for method in methods]
+    steps = [
+        F.struct(F.lit(step), F.lit(method), old - new)
+        for step, (method, old, new) in enumerate(zip(methods[1:], errors, errors[1:]), start=2)
+    ]
+    return (
+        scored.select(F.inline(F.array(*steps)).alias("step", "method", "fall"))
+        .groupBy("step", "method")
+        .agg(
+            F.count("*").alias("n"),
+            denoise(F.avg("fall")).alias("gain"),
+            (F.stddev_samp("fall") / F.sqrt(F.count("*"))).alias("standard_error"),
+        )
+        .withColumn("significant", F.col("gain") > F.col("standard_error") * NORMAL_95)
+    )
+
+
 def bootstrap_rmse(
     scored: DataFrame,
     n_resamples: int = 500,
@@ -73,10 +119,10 @@ def bootstrap_rmse(
         totals = (weights * rows["e"].to_numpy()).sum(axis=1)
         return pd.DataFrame({"id": range(n_resamples), "n": weights.sum(axis=1), "total": totals})
 
-    block = F.pmod(F.xxhash64(*key), F.lit(n_distinct // ROWS_PER_BOOTSTRAP_BLOCK + 1))
+    n_blocks = n_distinct // ROWS_PER_BOOTSTRAP_BLOCK + 1
     resamples = (
-        errors.withColumn("block", block)
-        .repartition(shuffle_partitions(scored.sparkSession), "block")
+        errors.withColumn("block", F.pmod(F.xxhash64(*key), F.lit(n_blocks)))
+        .repartition(min(n_blocks, shuffle_partitions(scored.sparkSession)), "block")
         .groupBy("block")
         .applyInPandas(resample, "id INT, n BIGINT, total DOUBLE")
         .groupBy("id")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import is_finite, rmse, shrunk_effect
-from halfstar.operators.joins import lookup_all
+from halfstar.operators.joins import Lookup, lookup_all
 from halfstar.runtime import materialize
 
 # The keys in fitting order, with the names under which their effects are reported.
@@ -68,13 +68,16 @@ class EffectsModel:
     n: int
     effects: dict[str, DataFrame]
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Look up each row's `effect_of` and `support_of` every key; null for an unseen one."""
-        tables = [
-            (table.select(key, "effect", "n").toDF(key, f"{key}_effect", f"{key}_support"), key)
-            for key, table in self.effects.items()
-        ]
-        return lookup_all(rows, tables)
+    def attach(self, rows: DataFrame, trained_on: bool = False) -> DataFrame:
+        """Look up each row's `effect_of` and `support_of` every key; null for an unseen one.
+
+        If the model was `trained_on` these rows, it knows their hot keys and saves looking.
+        """
+        lookups = []
+        for key, table in self.effects.items():
+            named = table.withColumnsRenamed({"effect": f"{key}_effect", "n": f"{key}_support"})
+            lookups.append(Lookup(named, key, f"{key}_support" if trained_on else None))
+        return lookup_all(rows, lookups)
 
     def prediction(self, cold_start: ColdStart = "null") -> Column:
         """The mean plus the attached effects. An unseen key gives null, or else counts as zero."""
@@ -89,10 +92,12 @@ class EffectsModel:
         prediction = self.prediction(cold_start).alias("prediction")
         return self.attach(rows).select(*rows.columns, prediction)
 
-    def residuals(self, rows: DataFrame, label: str = "rating") -> DataFrame:
+    def residuals(
+        self, rows: DataFrame, label: str = "rating", trained_on: bool = False
+    ) -> DataFrame:
         """Add to every row the `residual`: what the model leaves over of its label."""
         residual = (F.col(label) - self.prediction()).alias("residual")
-        return self.attach(rows).select(*rows.columns, residual)
+        return self.attach(rows, trained_on).select(*rows.columns, residual)
 
     def evaluate(self, rows: DataFrame, label: str = "rating") -> DataFrame:
         """One row: the `rmse` on `rows`, their number `n`, and the `n_missing` predictions."""
@@ -108,7 +113,8 @@ class EffectsModel:
 
     def extended(self, train: DataFrame, key: str, label: str = "rating") -> EffectsModel:
         """The model with one more effect, fitted on this model's residuals."""
-        table = materialize(group_effect(self.residuals(train, label), [key], self.lam))
+        residuals = self.residuals(train, label, trained_on=True)
+        table = materialize(group_effect(residuals, [key], self.lam))
         return dataclasses.replace(self, effects={**self.effects, key: table})
 
 

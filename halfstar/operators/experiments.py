@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import rmse, squared_error
 from halfstar.functions.times import epoch_to_date
-from halfstar.operators.effects import PENALTY, EffectsModel, fit_effects, group_effect
+from halfstar.operators.effects import PENALTY, EffectsModel, effect_of, fit_effects, group_effect
 from halfstar.operators.joins import lookup
 from halfstar.operators.sampling import Lottery, draw_numbers
 from halfstar.operators.splitting import covered_split
@@ -114,10 +114,14 @@ def _backtest(dated: DataFrame, years: list[int], lam: float) -> list[tuple]:
     variants = {year: Variant((lam, lam, lam), f"year < {year}") for year in years}
     bank = fit_variants(dated.where(F.col("year") < years[-1]), list(variants.values()))
     slot = (F.array_position(F.lit(years), F.col("year")) - 1).cast("int")
-    scored = bank.attach(dated.where(F.col("year").between(years[0], years[-1]))).select(
-        "year",
-        squared_error(F.col("rating"), bank.predictions("zero")[slot]).alias("error"),
-        (bank.effects("movie_id")[slot] + bank.effects("user_id")[slot]).isNull().alias("cold"),
+    mu = F.lit(list(bank.means.values()))[slot]
+    effects = [bank.effects(key)[slot].alias(f"{key}_effect") for key in bank.keys]
+    offset = sum(F.zeroifnull(effect_of(key)) for key in bank.keys)
+    scored = (
+        bank.attach(dated.where(F.col("year").between(years[0], years[-1])))
+        .select("year", (F.col("rating") - mu).alias("centered"), *effects)
+        .withColumn("error", squared_error(F.col("centered"), offset))
+        .withColumn("cold", effect_of("movie_id").isNull() | effect_of("user_id").isNull())
     )
     by_year = scored.groupBy("year").agg(
         F.count("*"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,15 +17,26 @@ from halfstar.runtime import (
     shuffle_partitions,
 )
 
-Key = str | Sequence[str]
-
 KEY_BUCKETS = 1 << 15
 
 # How many times larger than the keys a table must be for a semi-join with them to pay.
 WORTH_CUTTING_DOWN = 100
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Key) -> DataFrame:
+class Lookup(NamedTuple):
+    """A table, its key, and optionally its column that counts the rows about to look each key up.
+
+    With such `counts`, hot keys are read off the table instead of being found by a scan.
+    """
+
+    table: DataFrame
+    on: str | Sequence[str]
+    counts: str | None = None
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], counts: str | None = None
+) -> DataFrame:
     """Add to `rows` the other columns of `table`, which has one row per key, or a few.
 
     A row is kept once per match, or with nulls if its key is absent. Null keys match each other.
@@ -34,14 +46,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: Key) -> DataFrame:
     - for few rows, the table is first cut down to their keys, so it is scanned but not shuffled;
     - otherwise both sides are shuffled, and hot keys are salted over several tasks.
     """
-    return lookup_all(rows, [(table, on)])
+    return lookup_all(rows, [Lookup(table, on, counts)])
 
 
-def lookup_all(rows: DataFrame, tables: Iterable[tuple[DataFrame, Key]]) -> DataFrame:
-    """Several lookups, each of a `(table, key)` whose key columns are in `rows`."""
+def lookup_all(rows: DataFrame, lookups: Iterable[Lookup]) -> DataFrame:
+    """Several lookups whose key columns are all in `rows`."""
     joined = rows
-    for table, on in tables:
-        joined = _join_one(joined, table, [on] if isinstance(on, str) else list(on), rows)
+    for each in lookups:
+        joined = _join_one(joined, each, source=rows)
     return joined
 
 
@@ -49,20 +61,20 @@ def keep_covered(candidates: DataFrame, known: DataFrame, keys: Sequence[str]) -
     """Keep the candidates whose value of each key, taken alone, occurs in `known`."""
     flags = {key: f"_known_{key}" for key in keys}
     values = materialize_all(
-        *(known.select(key, F.lit(True).alias(flag)).distinct() for key, flag in flags.items())
+        *(_distinct_keys(known, candidates.select(key), flag) for key, flag in flags.items())
     )
-    marked = lookup_all(candidates, zip(values, keys))
-    return marked.dropna(subset=list(flags.values())).select(*candidates.columns)
+    marked = lookup_all(candidates, map(Lookup, values, keys))
+    return marked.dropna(subset=list(flags.values())).drop(*flags.values())
 
 
 def rows_in(left: DataFrame, right: DataFrame) -> DataFrame:
     """The rows of `left`, repeats kept, that some row of `right` equals in all shared columns."""
-    return _mark_present(left, right).where(F.col("_present").isNotNull()).drop("_present")
+    return _mark_present(left, right).where("_present IS NOT NULL").drop("_present")
 
 
 def rows_not_in(left: DataFrame, right: DataFrame) -> DataFrame:
     """The rows of `left`, repeats kept, that no row of `right` equals in all shared columns."""
-    return _mark_present(left, right).where(F.col("_present").isNull()).drop("_present")
+    return _mark_present(left, right).where("_present IS NULL").drop("_present")
 
 
 def key_bucket(*key: Column | str) -> Column:
@@ -72,48 +84,62 @@ def key_bucket(*key: Column | str) -> Column:
 
 def _mark_present(left: DataFrame, right: DataFrame) -> DataFrame:
     shared = [column for column in left.columns if column in right.columns]
-    present = right.select(*shared).distinct().withColumn("_present", F.lit(True))
-    return lookup(left, present, shared)
+    return lookup(left, _distinct_keys(right, left.select(shared), "_present"), shared)
+
+
+def _distinct_keys(table: DataFrame, wanted: DataFrame, flag: str) -> DataFrame:
+    """The distinct keys of `table`, flagged; when few are `wanted`, the rest are not shuffled."""
+    keys = table.select(wanted.columns)
+    if fits_broadcast(wanted) and estimated_bytes(wanted) < estimated_bytes(keys):
+        keys = _cut_down(keys, wanted)
+    return keys.distinct().withColumn(flag, F.lit(True))
 
 
-def _join_one(rows: DataFrame, table: DataFrame, key: list[str], source: DataFrame) -> DataFrame:
+def _join_one(rows: DataFrame, each: Lookup, source: DataFrame) -> DataFrame:
     """One lookup. `source` is `rows` before earlier lookups, where its keys are cheaper to read."""
-    aliases = [f"_table_{name}" for name in key]
-    table = table.withColumnsRenamed(dict(zip(key, aliases)))
-    same_key = F.expr(" AND ".join(f"`{name}` <=> `{alias}`" for name, alias in zip(key, aliases)))
+    table, key = each.table, [each.on] if isinstance(each.on, str) else list(each.on)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), same_key, "left").drop(*aliases)
+        return _null_safe_join(rows, F.broadcast(table), key, "left")
 
     keys = source.select(key)
     if fits_broadcast(keys):
         if estimated_bytes(table) > WORTH_CUTTING_DOWN * estimated_bytes(keys):
-            table = table.join(F.broadcast(keys.distinct()), same_key, "left_semi")
-    elif (hot := _hot_buckets(keys)) is not None:
-        # Salting by input partition also divides identical rows, and is the same on a retry.
-        salt = F.pmod(F.spark_partition_id(), F.col("_tasks"))
-        every_salt = F.explode(F.sequence(F.lit(0), F.col("_tasks") - 1))
-        table_key = [F.col(alias).cast(kind) for alias, (_, kind) in zip(aliases, keys.dtypes)]
-        rows = _salted(rows, key, hot, salt.alias("_salt"))
-        table = _salted(table, table_key, hot, every_salt.alias("_table_salt"))
-        same_key &= F.col("_salt") == F.col("_table_salt")
-    return rows.join(table, same_key, "left").drop(*aliases, "_salt", "_table_salt")
-
-
-def _hot_buckets(keys: DataFrame) -> DataFrame | None:
+            table = _cut_down(table, keys)
+        return _null_safe_join(rows, table, key, "left")
+
+    table = table.withColumns({name: F.col(name).cast(kind) for name, kind in keys.dtypes})
+    hot = _hot_buckets(table, key, each.counts) if each.counts else _hot_buckets(keys, key, "1")
+    if hot is None:
+        return _null_safe_join(rows, table, key, "left")
+    # Salting by input partition also divides identical rows, and is the same on a retry.
+    rows = _salted(rows, key, hot, F.pmod(F.spark_partition_id(), F.col("_tasks")))
+    table = _salted(table, key, hot, F.explode(F.sequence(F.lit(0), F.col("_tasks") - 1)))
+    return _null_safe_join(rows, table, [*key, "_salt"], "left").drop("_salt")
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, key: list[str], how: str) -> DataFrame:
+    aliases = {name: f"_right_{name}" for name in key}
+    same_key = " AND ".join(f"`{name}` <=> `{alias}`" for name, alias in aliases.items())
+    joined = left.join(right.withColumnsRenamed(aliases), F.expr(same_key), how)
+    return joined.drop(*aliases.values())
+
+
+def _cut_down(table: DataFrame, few_keys: DataFrame) -> DataFrame:
+    return _null_safe_join(table, F.broadcast(few_keys.distinct()), few_keys.columns, "left_semi")
+
+
+def _hot_buckets(counted: DataFrame, key: list[str], n_rows: str) -> DataFrame | None:
     """The key buckets too large for one task and the tasks each needs; at most `KEY_BUCKETS`."""
-    spark = keys.sparkSession
-    sizes = keys.groupBy(key_bucket(*keys.columns).alias("bucket")).count().toArrow().to_pydict()
+    spark = counted.sparkSession
+    totals = counted.groupBy(key_bucket(*key)).agg(F.sum(F.expr(n_rows)))
+    buckets, sizes = totals.toArrow().to_pydict().values()
     shares = min(2 * shuffle_partitions(spark), KEY_BUCKETS // 4)
-    rows_per_task = max(1.0, sum(sizes["count"]) / shares)
-    hot = [
-        (bucket, math.ceil(size / rows_per_task))
-        for bucket, size in zip(sizes["bucket"], sizes["count"])
-        if size > rows_per_task
-    ]
+    rows_per_task = max(1.0, sum(sizes) / shares)
+    hot = [(b, math.ceil(n / rows_per_task)) for b, n in zip(buckets, sizes) if n > rows_per_task]
     return literal_table(spark, hot, "_bucket BIGINT, _tasks INT") if hot else None
 
 
-def _salted(df: DataFrame, key: Sequence[Column | str], hot: DataFrame, salt: Column) -> DataFrame:
+def _salted(df: DataFrame, key: list[str], hot: DataFrame, salt: Column) -> DataFrame:
     bucketed = df.withColumn("_bucket", key_bucket(*key))
     with_tasks = bucketed.join(F.broadcast(hot), "_bucket", "left").fillna({"_tasks": 1})
-    return with_tasks.select(*df.columns, salt)
+    return with_tasks.withColumn("_salt", salt).drop("_bucket", "_tasks")

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.runtime import materialize, shuffle_partitions
+from halfstar.runtime import materialize
 
 Order = Sequence[Column | str]
 
@@ -33,10 +33,9 @@ def running_totals(
     slices, each slice is summed alone, and a group that runs on into the next slice carries its
     total along. With no `group_by`, the table is one group.
     """
-    slices = shuffle_partitions(df.sparkSession)
     # As a struct, a group with null keys or with none at all still equals itself in a join.
     labels = {"_slice": F.spark_partition_id(), "_group": F.struct(F.lit(True), *group_by)}
-    sliced = materialize(df.repartitionByRange(slices, *group_by, *order_by).withColumns(labels))
+    sliced = materialize(df.repartitionByRange(*group_by, *order_by).withColumns(labels))
 
     earlier = Window.partitionBy("_group").orderBy("_slice")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)

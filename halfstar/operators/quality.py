@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.numbers import is_on_scale
 from halfstar.functions.text import year_candidates
 from halfstar.functions.times import LAST_SECOND_OF_9999
-from halfstar.operators.joins import lookup, lookup_all
+from halfstar.operators.joins import Lookup, lookup, lookup_all
 from halfstar.operators.rows import repeat_rows
 from halfstar.operators.splitting import Splits, label_splits
 from halfstar.runtime import materialize, materialize_all
@@ -106,7 +106,7 @@ def audit_split(splits: Splits) -> DataFrame:
         *(pairs.groupBy(key).agg(*(F.sum(part).alias(part) for part in parts)) for key in keys)
     )
     untrained = [
-        (table.where(F.col("train") == 0).select(key, F.lit(True).alias(f"new_{key}")), key)
+        Lookup(table.where(F.col("train") == 0).select(key, F.lit(True).alias(f"new_{key}")), key)
         for table, key in zip(per_key, keys)
     ]
     uncovered = F.col("new_user_id") | F.col("new_movie_id")

@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 from halfstar.functions.numbers import comparable
 from halfstar.operators.effects import EffectsModel, group_effect
 from halfstar.operators.facts import attach_catalogue, describe_movies
-from halfstar.operators.joins import lookup, rows_not_in
+from halfstar.operators.joins import lookup, rows_in, rows_not_in
 from halfstar.operators.ordering import number_rows, top_k
 from halfstar.runtime import materialize
 
-WORD_BITS = 64
 LIKED_RATING = 4.0
+WORD_BITS = 64
+
+# A user who has rated no more than this many of a list's best movies is served from its head.
+HEAD_MARGIN = 300
 
 
 def rank_movies(scored: DataFrame, score: Column, lists: Sequence[str] = ()) -> DataFrame:
@@ -41,14 +44,27 @@ def first_unseen(
     readers' `[user_id, movie_id]`. The result is `user_id`, `rank` and the ranking's columns.
     """
     owner = ["user_id", *lists]
-    rated = rated.select("user_id", "movie_id")
-    if lists:
-        rated = lookup(rated, readers.select(*owner), "user_id")
-    positions = lookup(rated, ranking.select(*lists, "movie_id", "position"), [*lists, "movie_id"])
-    free = _first_free_positions(readers, positions.dropna(subset=["position"]), owner, k)
-    # Positions beyond the end of a short list are free too, but name no movie.
-    listed = lookup(materialize(free), ranking, [*lists, "position"])
-    return listed.dropna(subset=["movie_id"]).drop("position")
+    readers, rated = readers.select(*owner), rated.select("user_id", "movie_id")
+
+    def free_positions(part: DataFrame, readers: DataFrame, rated: DataFrame) -> DataFrame:
+        placed = lookup(rated, part.select(*lists, "movie_id", "position"), "movie_id")
+        taken = placed.dropna(subset=["position"])
+        taken = rows_in(taken, readers) if lists else taken
+        return materialize(_first_free_positions(readers, taken, owner, k))
+
+    def movies_at(free: DataFrame, part: DataFrame) -> DataFrame:
+        # Positions beyond the end of a short list are free too, but name no movie.
+        return lookup(free, part, [*lists, "position"]).dropna(subset=["movie_id"]).drop("position")
+
+    # Nearly all readers fill their list from the head of the ranking, which is cheap to join.
+    in_head = F.col("position") <= k + HEAD_MARGIN
+    head = materialize(ranking.where(in_head))
+    free = free_positions(head, readers, rated)
+    if free.where(~in_head).isEmpty():
+        return movies_at(free, head)
+    well_read = materialize(free.where(~in_head).select(*owner).distinct())
+    deeper = free_positions(ranking, well_read, materialize(rows_in(rated, well_read)))
+    return movies_at(free, head).unionByName(movies_at(deeper.where(~in_head), ranking))
 
 
 def _first_free_positions(
@@ -107,7 +123,7 @@ def best_unseen(model: EffectsModel, rated: DataFrame, movies: DataFrame, k: int
 
 def favourite_genres(model: EffectsModel, rated: DataFrame, movies: DataFrame) -> DataFrame:
     """`[user_id, genre]`: where the user's shrunk mean residual is highest."""
-    residuals = attach_catalogue(model.residuals(rated), movies, "genre_list")
+    residuals = attach_catalogue(model.residuals(rated, trained_on=True), movies, "genre_list")
     by_genre = residuals.withColumn("genre", F.explode("genre_list"))
     tastes = group_effect(by_genre, ["user_id", "genre"], model.lam)
     order = [comparable(F.col("effect")).desc(), "genre"]

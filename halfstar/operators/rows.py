@@ -7,9 +7,7 @@ import functools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.runtime import shuffle_partitions
-
-COPIES_PER_TASK = 1 << 16
+COPIES_PER_RUN = 1 << 16
 
 
 def partition_rows(df: DataFrame, flag: Column) -> tuple[DataFrame, DataFrame]:
@@ -29,12 +27,12 @@ def repeat_rows(df: DataFrame, times: str, index: str) -> DataFrame:
     in one task: a large count is cut into runs, which are shuffled before they are expanded.
     """
     last = F.col(times) - 1
-    starts = F.sequence(F.lit(0).cast("bigint"), last, F.lit(COPIES_PER_TASK))
-    run = F.sequence("_start", F.least(last, F.col("_start") + (COPIES_PER_TASK - 1)))
+    starts = F.sequence(F.lit(0).cast("bigint"), last, F.lit(COPIES_PER_RUN))
+    run = F.sequence("_start", F.least(last, F.col("_start") + (COPIES_PER_RUN - 1)))
     return (
         df.where(last >= 0)
         .withColumn("_start", F.explode(starts))
-        .repartition(shuffle_partitions(df.sparkSession), *df.columns, "_start")
+        .repartition(df.sparkSession.sparkContext.defaultParallelism, *df.columns, "_start")
         .withColumn(index, F.explode(run))
         .drop("_start", times)
     )

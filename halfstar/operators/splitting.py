@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import lookup_all
+from halfstar.operators.joins import Lookup, lookup_all
 from halfstar.operators.rows import append_rows, partition_rows
 from halfstar.operators.sampling import (
     ROW_KEY,
@@ -67,13 +67,14 @@ def covered_split(
 
     # Unseen keys are far fewer than seen ones, and only the picked rows are joined with them.
     flags = [f"_unseen_{key}" for key in keys]
-    unseen = materialize_all(
+    picked, *unseen = materialize_all(
+        picked,
         *(
             sampled.groupBy(key).agg(F.bool_and("picked").alias(flag)).where(F.col(flag))
             for key, flag in zip(keys, flags)
-        )
+        ),
     )
-    judged = materialize(lookup_all(picked, zip(unseen, keys)))
+    judged = materialize(lookup_all(picked, map(Lookup, unseen, keys)))
     held_out, returned = partition_rows(judged, F.coalesce(*flags, F.lit(False)))
     return CoveredSplit(unpicked, returned.drop(*flags), held_out.drop(*flags))
 

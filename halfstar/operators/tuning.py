@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import rmse
@@ -122,18 +122,26 @@ class ModelScore(NamedTuple):
     ratio: float | None
 
 
+def build_steps(plain: EffectsModel) -> dict[str, Column]:
+    """On attached rows, the predictions of the mean and of each further effect, by method name."""
+    terms = [TERMS.get(key, key) for key in plain.effects]
+    return {
+        "_".join(terms[:size]) or "mean": plain.truncated(size).prediction()
+        for size in range(len(terms) + 1)
+    }
+
+
 def compare_steps(sweep: Sweep, test: DataFrame, label: str = "rating") -> list[ModelScore]:
     """Score the models in build order: the mean, one more plain effect per step, then shrinkage.
 
     The plain models are prefixes of the sweep's fit at penalty 0, so one scan scores them all.
     """
     plain = sweep.model(0.0)
-    terms = [TERMS.get(key, key) for key in plain.effects]
-    sizes = range(len(terms) + 1)
-    errors = [rmse(F.col(label), plain.truncated(size).prediction()) for size in sizes]
+    steps = build_steps(plain)
+    errors = [rmse(F.col(label), prediction) for prediction in steps.values()]
     scores = [*plain.attach(test).agg(*errors).first(), sweep.best_rmse]
-    methods = [*("_".join(terms[:size]) or "mean" for size in sizes), "regularized"]
-    penalties = [None, *[0.0] * len(terms), sweep.best_lam]
+    methods = [*steps, "regularized"]
+    penalties = [None, *[0.0] * len(plain.effects), sweep.best_lam]
     ratios = [
         score / previous if previous and score is not None else None
         for previous, score in zip([None, *scores], scores)

@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.numbers import sql_double
 from halfstar.operators.effects import (
     EFFECT_KEYS,
     ColdStart,
@@ -24,7 +25,7 @@ from halfstar.operators.effects import (
     check_penalties,
     with_finite_label,
 )
-from halfstar.operators.joins import lookup_all
+from halfstar.operators.joins import Lookup, lookup_all
 from halfstar.runtime import materialize
 
 # Up to this many variants per subset, a row of sums is no wider than the row that it comes from.
@@ -53,14 +54,16 @@ class ModelBank:
     sizes: dict[str, int]
     tables: Sequence[DataFrame]
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Look up what `predictions` and `effects` need."""
-        return lookup_all(rows, zip(self.tables, self.keys))
+    def attach(self, rows: DataFrame, trained_on: bool = False) -> DataFrame:
+        """Look up what `effects` and `support` need; see `EffectsModel.attach`."""
+        largest = max(self.sizes, key=self.sizes.get)
+        counts = [self._count(i, largest) if trained_on else None for i in range(len(self.tables))]
+        return lookup_all(rows, map(Lookup, self.tables, self.keys, counts))
 
-    def predictions(self, cold_start: ColdStart = "null") -> Column:
-        """On attached rows, the array of every variant's prediction."""
-        check_cold_start(cold_start)
-        return _array([self._prediction(slot, cold_start) for slot in range(len(self.variants))])
+    def prediction(self, slot: int) -> Column:
+        """On attached rows, one variant's prediction; null if a key is unseen."""
+        mu = self.means[self.variants[slot].subset]
+        return F.expr(f"{sql_double(mu)} + {self._offset(slot)}")
 
     def scores(
         self, rows: DataFrame, label: str = "rating", cold_start: ColdStart = "null"
@@ -68,18 +71,20 @@ class ModelBank:
         """Every variant's RMSE on `rows`; None if there are none or it cannot predict them all."""
         check_cold_start(cold_start)
         errors = [
-            f"pow(`{label}` - ({self._prediction(slot, cold_start)}), 2)"
-            for slot in range(len(self.variants))
+            f"pow({self._centered(subset)} - {self._offset(slot, cold_start)}, 2)"
+            for slot, (_, subset) in enumerate(self.variants)
         ]
         # NaN, unlike null, carries through a sum.
         sums = [f"sum(coalesce({error}, double('NaN')))" for error in errors]
-        n, *totals = self.attach(rows).selectExpr("count(*)", *sums).first()
+        attached = self.attach(self._center(rows, label, masked=False))
+        n, *totals = attached.selectExpr("count(*)", *sums).first()
         return [math.sqrt(total / n) if n and not math.isnan(total) else None for total in totals]
 
     def effects(self, key: str) -> Column:
         """On attached rows, the array of every variant's effect of `key`; null where unseen."""
         stage = self.keys.index(key)
-        return _array([self._effect(stage, slot) for slot in range(len(self.variants))])
+        effects = [self._effect(stage, slot) for slot in range(len(self.variants))]
+        return F.expr(f"array({', '.join(effects)})")
 
     def support(self, key: str, slot: int = 0) -> Column:
         """On attached rows, the number of training rows behind one variant's effect of `key`."""
@@ -106,31 +111,46 @@ class ModelBank:
             return f"_effect_{stage}_{slot}"
         penalties, subset = self.variants[slot]
         excess = f"_excess_{list(self.means).index(subset)}"
-        return f"try_divide({excess}, {self._count(0, subset)} + {_double(penalties[0])})"
+        return f"try_divide({excess}, {self._count(0, subset)} + {sql_double(penalties[0])})"
 
-    def _prediction(self, slot: int, cold_start: ColdStart = "null") -> str:
+    def _offset(self, slot: int, cold_start: ColdStart = "null") -> str:
+        """The sum of a variant's effects, as far as they are fitted."""
         terms = [self._effect(stage, slot) for stage in range(len(self.tables))]
         if cold_start == "zero":
             terms = [f"coalesce({term}, 0D)" for term in terms]
-        return " + ".join([_double(self.means[self.variants[slot].subset]), *terms])
+        return f"({' + '.join(terms)})"
+
+    def _centered(self, subset: str) -> str:
+        return f"_centered_{list(self.means).index(subset)}"
+
+    def _center(self, rows: DataFrame, label: str, masked: bool) -> DataFrame:
+        """The keys, and the label less each subset's mean; if `masked`, null outside the subset.
+
+        With the means out of the wide sums, Spark reuses their compiled code from fit to fit.
+        """
+        centered = [
+            f"if({subset if masked else 'true'}, `{label}` - {sql_double(mean)}, NULL) "
+            f"AS {self._centered(subset)}"
+            for subset, mean in self.means.items()
+        ]
+        return rows.select(*self.keys, *map(F.expr, centered))
 
     def _extended(self, train: DataFrame, label: str) -> ModelBank:
         """The bank with the next key's effects, fitted on every variant's own residuals."""
         stage = len(self.tables)
-        columns = [f"count_if({subset}) AS {self._count(stage, subset)}" for subset in self.means]
+        columns = [f"count({self._centered(s)}) AS {self._count(stage, s)}" for s in self.means]
         for slot, (_, subset) in enumerate(self.variants):
-            residual = f"`{label}` - ({self._prediction(slot)})"
-            columns.append(f"sum(if({subset}, {residual}, NULL)) AS _sum_{slot}")
-        attached = self.attach(train)
+            columns.append(f"sum({self._centered(subset)} - {self._offset(slot)}) AS _sum_{slot}")
+        attached = self.attach(self._center(train, label, masked=True), trained_on=True)
         if stage == 1 and len(self.variants) > NARROW_BANK * len(self.means):
             # A task sees most users once, so partial sums would only widen the rows. Gather the
             # narrow rows first; unlike a repartition, a rebalance splits a hot key over tasks.
             attached = attached.hint("rebalance", self.keys[stage])
         sums = attached.groupBy(self.keys[stage]).agg(*map(F.expr, columns))
         effects = [
-            f"try_divide(_sum_{slot}, {self._count(stage, subset)} + {_double(penalties[stage])}) "
+            f"try_divide(_sum_{slot}, {self._count(stage, subset)} + {sql_double(lams[stage])}) "
             f"AS {self._effect(stage, slot)}"
-            for slot, (penalties, subset) in enumerate(self.variants)
+            for slot, (lams, subset) in enumerate(self.variants)
         ]
         counts = [self._count(stage, subset) for subset in self.means]
         table = materialize(sums.selectExpr(f"`{self.keys[stage]}`", *counts, *effects))
@@ -162,17 +182,9 @@ def fit_variants(
         sizes[subset] = overall[f"_n_0_{i}"] or 0
         means[subset] = overall[f"_total_{i}"] / sizes[subset] if sizes[subset] else None
         first_stage.append(f"_n_0_{i}")
-        first_stage.append(f"_total_{i} - _n_0_{i} * {_double(means[subset])} AS _excess_{i}")
+        first_stage.append(f"_total_{i} - _n_0_{i} * {sql_double(means[subset])} AS _excess_{i}")
 
     bank = ModelBank(keys, variants, means, sizes, [totals.selectExpr(*first_stage)])
     for _ in keys[1:]:
         bank = bank._extended(train, label)
     return bank
-
-
-def _double(value: float | None) -> str:
-    return "CAST(NULL AS DOUBLE)" if value is None else f"({float(value)!r}D)"
-
-
-def _array(items: Sequence[str]) -> Column:
-    return F.expr(f"array({', '.join(items)})")

@@ -14,8 +14,9 @@ from halfstar.operators.effects import PENALTY, fit_effects
 from halfstar.operators.facts import attach_catalogue
 from halfstar.operators.serving import effect_rows, load_model, save_model
 from halfstar.operators.splitting import covered_split, nested_split
-from halfstar.operators.tuning import lambda_grid
+from halfstar.operators.tuning import build_steps, lambda_grid
 from halfstar.operators.variance import variance_components
+from halfstar.operators.variants import Variant, fit_variants
 from halfstar.plans.inputs import catalogue, ratings_with_year, study_splits, usable_ratings
 from halfstar.runtime import output_dir
 
@@ -66,6 +67,23 @@ def prediction_calibration(spark: SparkSession, data_dir: str, lam: float = PENA
     return diagnostics.calibration(fit_effects(train, lam=lam).predict(test))
 
 
+def model_gain_significance(spark: SparkSession, data_dir: str, lam: float = PENALTY) -> DataFrame:
+    """Test, row by row, whether each of the five models really improves on the one before."""
+    train, test, _ = study_splits(spark, data_dir)
+    bank = fit_variants(train, [Variant((0.0, 0.0, 0.0)), Variant((lam, lam, lam))])
+    plain, shrunk = bank.model(0), bank.model(1)
+    steps = {**build_steps(plain), "regularized": F.col("prediction")}
+    scored = plain.attach(shrunk.predict(test)).withColumns(steps)
+    return diagnostics.paired_gains(scored, list(steps))
+
+
+def largest_prediction_errors(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """List the test ratings that the model misses by most, with the effects behind each miss."""
+    train, test, _ = study_splits(spark, data_dir)
+    worst = diagnostics.worst_predictions(fit_effects(train), test, k)
+    return attach_catalogue(worst, catalogue(spark, data_dir), "title")
+
+
 def bootstrap_rmse_interval(spark: SparkSession, data_dir: str, lam: float = PENALTY) -> DataFrame:
     """Put a 95% confidence interval around the holdout RMSE, to tell a real gain from noise."""
     split = covered_split(ratings_with_year(spark, data_dir))

@@ -12,6 +12,7 @@ from halfstar.plans.inputs_sql import (
     half_star_bin,
     power_of_two_below,
     scored,
+    shown,
     variants,
 )
 
@@ -123,6 +124,33 @@ SELECT {half_star_bin("prediction")} AS center, count(*) AS n, avg(prediction) A
 FROM predicted
 GROUP BY center"""
 
+MODEL_GAIN_SIGNIFICANCE = f"""
+WITH {REGULARIZED}, {fitted("plain", variants("train"), lam="0")},
+shrunk AS (
+    SELECT variant, user_id, movie_id, movie_year, rating, prediction AS last FROM predicted
+),
+steps AS (
+    SELECT rating, unnest([2, 3, 4, 5]) AS step,
+        unnest(['movie', 'movie_user', 'movie_user_year', 'regularized']) AS method,
+        [mu, mu + movie_effect, mu + movie_effect + user_effect, prediction, last] AS guesses
+    FROM {scored("plain", "shrunk")}
+)
+SELECT step, method, count(*) AS n, {shown("avg(fall)")} AS gain,
+    stddev_samp(fall) / sqrt(count(*)) AS standard_error,
+    gain > 1.96 * standard_error AS significant
+FROM (
+    SELECT *, (rating - guesses[step - 1]) ** 2 - (rating - guesses[step]) ** 2 AS fall FROM steps
+)
+GROUP BY step, method"""
+
+LARGEST_PREDICTION_ERRORS = f"""
+WITH {REGULARIZED}
+SELECT user_id, movie_id, rating, ts, prediction, movie_effect, user_effect, year_effect,
+    user_n, movie_n, title
+FROM predicted
+ORDER BY round(abs(rating - prediction), 9) DESC, user_id, movie_id, rating, ts
+LIMIT 20"""
+
 
 def _backfit_pass(number: int) -> str:
     """`pass<number>`: the rows of the pass before, with their three effects refitted in order."""

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import contextlib
 import functools
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from halfstar.files import Folder
+from halfstar.files import TemporaryFolder
 
 MAX_CONCURRENT_ACTIONS = 5
 
@@ -24,26 +26,47 @@ MAX_CONCURRENT_ACTIONS = 5
 SMALLEST_FILE_SPLIT = 4 << 20
 WORTH_SPREADING = 1 << 18
 
+_application_scratch: dict[tuple[str, str], TemporaryFolder] = {}
+_scoped_scratch: ContextVar[TemporaryFolder | None] = ContextVar("scratch", default=None)
 
-def scratch_dir(spark: SparkSession, name: str) -> str:
-    """Name a new folder under `spark.checkpoint.dir`; it is removed when the application ends."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="halfstar-"))
-        shared = spark.sparkContext.getCheckpointDir()
-    return f"{_scratch_root(spark, shared)}/{name}-{uuid.uuid4().hex}"
-
-
-_scratch_roots: dict[tuple[str, str], str] = {}
 
+def scratch_dir(spark: SparkSession, name: str) -> str:
+    """Name a new folder under `spark.checkpoint.dir`.
 
-def _scratch_root(spark: SparkSession, shared: str) -> str:
+    It is removed when the application ends, or at the end of the enclosing `scratch_scope`.
+    """
+    parent = _scoped_scratch.get() or _scratch_of_application(spark)
+    return f"{parent.path}/{name}-{uuid.uuid4().hex}"
+
+
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch storage used inside the block at its end, for sessions that live long."""
+    folder = TemporaryFolder(spark, _shared_dir(spark))
+    outer = _scoped_scratch.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(outer)
+        folder.remove()
+
+
+def _shared_dir(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return shared
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="halfstar-"))
+    return context.getCheckpointDir()
+
+
+def _scratch_of_application(spark: SparkSession) -> TemporaryFolder:
+    shared = _shared_dir(spark)
     owner = (spark.sparkContext.applicationId, shared)
-    if owner not in _scratch_roots:
-        _scratch_roots[owner] = Folder(spark, shared).create_temporary_child("halfstar").path
-    return _scratch_roots[owner]
+    if owner not in _application_scratch:
+        _application_scratch[owner] = TemporaryFolder(spark, shared)
+    return _application_scratch[owner]
 
 
 def output_dir(spark: SparkSession, out_dir: str | None) -> str:
@@ -97,7 +120,8 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     if len(actions) < 2:
         return [action() for action in actions]
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = [inheritable_thread_target(spark)(action) for action in actions]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in futures]
 
 

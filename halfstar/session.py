@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Effect tables of a few million keys are worth broadcasting, and small partitions need no sort.
+    "spark.sql.autoBroadcastJoinThreshold": "24m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Iterative fits reuse generated code only if the cache holds more than one iteration of it.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording Python call sites triples the time it takes to build a wide expression.

@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from halfstar.operators.joins import lookup
-from halfstar.runtime import literal_table, materialize, shuffle_partitions
+from halfstar.runtime import literal_table, materialize
 
 # The task code below travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -70,9 +70,8 @@ class Archives:
     def lines(self, member: str | None = None) -> DataFrame:
         """`[archive_id, member, line_no, raw_line]` for one member or for all."""
         blocks = self.blocks.where(F.col("member") == member) if member else self.blocks
-        tasks = shuffle_partitions(blocks.sparkSession)
         return (
-            blocks.repartition(tasks, "archive_id", "member", "first_line")
+            blocks.repartition("archive_id", "member", "first_line")
             .select("*", F.posexplode(F.split("text", "\n")).alias("offset", "raw_line"))
             .withColumn("line_no", F.col("first_line") + F.col("offset"))
             .select("archive_id", "member", "line_no", "raw_line")

@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from halfstar.runtime import literal_table
+from halfstar.runtime import literal_table, scratch_scope
 from halfstar.sources.store import KeyedTable, Table
 
 BatchWriter = Callable[[DataFrame, str], object]
@@ -26,10 +26,15 @@ def run_stream(
     and again. With `every`, such as `"1 minute"`, it keeps running until it is stopped. Its
     progress is kept beside the result table, so either way it resumes where it left off.
     """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            write(batch, f"batch{batch_id}")
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: write(batch, f"batch{batch_id}"))
+        .foreachBatch(write_batch)
         .option("checkpointLocation", f"{result.path}/_progress")
         .trigger(**trigger)
         .start()

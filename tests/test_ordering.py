@@ -18,6 +18,7 @@ from tests.support import assert_same_rows, physical_plan
 
 def test_running_totals_carry_across_slices(spark, setting):
     setting("spark.sql.shuffle.partitions", "9")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rng = random.Random(1)
     groups = {None: range(300), "few": range(3), "hot": range(700), "one": range(1)}
     values = {group: [rng.randint(-9, 9) for _ in steps] for group, steps in groups.items()}
@@ -45,7 +46,7 @@ def test_top_k_prunes_before_the_shuffle(spark):
 
 
 def test_repeated_rows_are_numbered_across_runs(spark, monkeypatch):
-    monkeypatch.setattr(row_operators, "COPIES_PER_TASK", 4)
+    monkeypatch.setattr(row_operators, "COPIES_PER_RUN", 4)
     counts = {"none": 0, "one": 1, "run": 4, "runs": 11}
     table = literal_table(spark, counts.items(), "name STRING, n BIGINT")
     expected = [(name, copy) for name, n in counts.items() for copy in range(n)]

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.operators import similarity
+from halfstar.operators import recommending, similarity
 from halfstar.operators.recommending import first_unseen, rank_movies
 from halfstar.runtime import literal_table
 from tests.support import assert_same_rows
@@ -15,7 +15,8 @@ N_MOVIES = 330
 
 
 @pytest.mark.parametrize("k", [10, 70])
-def test_users_get_their_first_unrated_movies_however_many_they_rated(spark, k):
+def test_users_get_their_first_unrated_movies_however_many_they_rated(spark, monkeypatch, k):
+    monkeypatch.setattr(recommending, "HEAD_MARGIN", 62)
     everything = set(range(N_MOVIES))
     histories = [
         set(),

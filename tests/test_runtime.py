@@ -1,10 +1,18 @@
 """Scratch storage follows the session's checkpoint folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
-from halfstar.runtime import fits_broadcast, materialize, scratch_dir
+from halfstar.runtime import (
+    fits_broadcast,
+    materialize,
+    materialize_all,
+    scratch_dir,
+    scratch_scope,
+)
 
 
 def test_materialised_tables_lie_in_the_checkpoint_folder(spark):
@@ -14,6 +22,17 @@ def test_materialised_tables_lie_in_the_checkpoint_folder(spark):
     assert table.count() == 3
 
 
+def test_a_scope_frees_its_own_tables_and_no_others(spark):
+    kept = materialize(spark.range(3))
+    with scratch_scope(spark):
+        freed = materialize_all(spark.range(3), spark.range(4))
+
+    def is_stored(table):
+        return any(Path(urlparse(file).path).exists() for file in table.inputFiles())
+
+    assert is_stored(kept) and not any(map(is_stored, freed))
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(conf={}, sparkContext=context)
