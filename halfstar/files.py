@@ -1,10 +1,24 @@
-"""Folder operations on whatever file system Spark is configured for (local, HDFS, S3, ...)."""
+"""Files and folders on whatever file system Spark is configured for (local, HDFS, S3, ...)."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def scan_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """One row for each non-empty file under the paths. Its `content` is read only if it is used."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+
+
+def fingerprint(spark: SparkSession, paths: Sequence[str], settings: str = "") -> str:
+    """A short text that changes with `settings` and when a file is added, removed or rewritten."""
+    identity = F.xxhash64("path", "length", "modificationTime", F.lit(settings))
+    n_files, digest = scan_files(spark, paths).agg(F.count("*"), F.hex(F.bit_xor(identity))).first()
+    return f"{n_files}-{digest or 0}"
 
 
 class Folder:

@@ -1,9 +1,9 @@
-"""Personal suggestions from a mixture of genres.
+"""Personal suggestions from each user's interest in genres.
 
-A user picks a genre according to their interests, and then a movie in proportion to how well that
-genre's audience likes it. A suggestion's score is the probability of that pick. Interests are
-learned from the genres a user has rated. Their strongest few are kept apart; the others, and a
-prior for users with little history, follow the taste of the whole site.
+A user picks a genre according to their interests, and then a movie in proportion to its draw: how
+many liked it. Interests are learned from the genres that a user has rated. The strongest few are
+kept apart; the others, and a prior for users with little history, follow the site's overall taste.
+A movie's score is the chance of reaching it through that taste or its best-fitting interest.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ def recommend_by_interest(
 ) -> DataFrame:
     """`[user_id, rank, movie_id, score]`: `k` listed movies that each user has not rated.
 
-    The mixture ranks the best `k` unrated movies of each of a user's interests and of the site.
+    Within one interest the score follows the draw. So a user's best `k` movies are certain to be
+    among the first `k` unrated ones of their interests and of the site, and no others are scored.
     """
     vote = F.when(F.max("rating") >= LIKED_RATING, 1.0).otherwise(VIEW_WEIGHT)
     pairs = materialize(train.groupBy("user_id", "movie_id").agg(vote.alias("vote")))
@@ -53,9 +54,9 @@ def recommend_by_interest(
     def pull(position: int) -> Column:
         interest = F.get("interests", position)
         matches = F.array_contains("genre_list", interest["genre"])
-        return F.when(matches, interest["pull"] / F.array_size("genre_list")).otherwise(0.0)
+        return F.when(matches, interest["pull"])
 
-    pulls = F.col("site_pull") + sum(map(pull, range(n_interests)))
+    pulls = F.col("site_pull") + F.greatest(F.lit(0.0), *map(pull, range(n_interests)))
     scored = candidates.join(users, "user_id").select(
         "user_id", "movie_id", (F.col("draw") * pulls / F.col("mass")).alias("score")
     )
@@ -77,7 +78,7 @@ def _learn_interests(
     def by_genre(rows: DataFrame) -> DataFrame:
         return rows.withColumn("genre", F.explode("genre_list"))
 
-    genres = by_genre(movies).groupBy("genre").agg(F.sum(share * F.col("draw")).alias("genre_draw"))
+    genres = by_genre(movies).groupBy("genre").agg(F.sum("draw").alias("genre_draw"))
     rated = by_genre(lookup(pairs, movies, "movie_id")).groupBy("user_id", "genre")
     weights = rated.agg(F.round(F.sum(share), 6).alias("weight"))
     strongest = top_k(weights, ["user_id"], [F.desc("weight"), "genre"], n_interests)

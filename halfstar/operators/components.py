@@ -13,7 +13,7 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import lookup, lookup_all
+from halfstar.operators.joins import Lookup, lookup, lookup_all
 from halfstar.runtime import materialize, materialize_all
 
 
@@ -61,8 +61,8 @@ def _label_nodes(edges: DataFrame) -> DataFrame:
         offers = edges.select(F.explode(F.array("node", "other")).alias("node"), first.alias("to"))
         merge = materialize(offers.groupBy("node").agg(F.min("to").alias("to")))
         merges.append(merge)
-        renamed = lookup_all(edges, [(merge, "node"), (merge.toDF("other", "other_to"), "other")])
-        edges = renamed.select("to", "other_to").toDF("node", "other")
+        both_ends = [Lookup(merge, "node"), Lookup(merge.toDF("other", "other_to"), "other")]
+        edges = lookup_all(edges, both_ends).select("to", "other_to").toDF("node", "other")
 
     labels = edges.select("node", F.lit(0).alias("step"), F.col("other").alias("label"))
     for step, merge in reversed(list(enumerate(merges, start=1))):

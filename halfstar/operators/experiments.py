@@ -77,15 +77,16 @@ def try_extra_effects(
 ) -> DataFrame:
     """`[extra, n_groups, rmse, ratio]` for each named grouping, added to `model` on its own."""
 
-    def by_extra(rows: DataFrame) -> DataFrame:
+    def by_extra(residuals: DataFrame) -> DataFrame:
         levels = [level.cast("string").alias(name) for name, level in extras.items()]
-        residuals = model.residuals(rows).select("residual", *levels)
-        return residuals.unpivot("residual", list(extras), "extra", "level")
+        return residuals.select("residual", *levels).unpivot("residual", list(extras), *group)
 
-    effects = materialize(group_effect(by_extra(train), ["extra", "level"], model.lam))
+    group = ["extra", "level"]
+    left_over = by_extra(model.residuals(train, trained_on=True))
+    effects = materialize(group_effect(left_over, group, model.lam))
     with_extra = rmse(F.col("residual"), F.coalesce("effect", F.lit(0.0)))
     ratio = F.try_divide(with_extra, rmse(F.col("residual"), F.lit(0.0)))
-    scores = lookup(by_extra(test), effects, ["extra", "level"]).groupBy("extra")
+    scores = lookup(by_extra(model.residuals(test)), effects, group).groupBy("extra")
     names = literal_table(train.sparkSession, zip(extras), "extra STRING")
     return (
         names.join(effects.groupBy("extra").agg(F.count("*").alias("n_groups")), "extra", "left")

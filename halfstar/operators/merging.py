@@ -7,6 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.joins import lookup
+from halfstar.runtime import materialize
+
 PAIR = ("user_id", "movie_id")
 
 
@@ -43,7 +46,7 @@ def find_changes(
     action = F.when(F.col("_old").isNull(), "inserted").when(
         replaces(F.struct(*values), F.col("_old")), "updated"
     )
-    compared = incoming.join(old, list(key), "left").withColumn("action", action)
+    compared = lookup(materialize(incoming), old, key).withColumn("action", action)
     return compared.where(F.col("action").isNotNull()).select(*stored.columns, "action")
 
 

@@ -15,18 +15,18 @@ from pyspark.sql.types import FractionalType, NumericType, StructField
 
 from halfstar.functions.numbers import HALF_STAR, bin_center, is_finite
 from halfstar.operators.effects import group_totals
-from halfstar.operators.facts import attach_catalogue
+from halfstar.operators.facts import attach_catalogue, describe_movies
 from halfstar.operators.joins import lookup
 from halfstar.operators.quantiles import exact_quantiles
 from halfstar.operators.rows import append_rows
-from halfstar.runtime import literal_table, materialize
+from halfstar.runtime import literal_table, materialize, spread
 
 WEIGHT = "_weight"
 INNER_QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 SUMMARY_COLUMNS = ("n", "n_missing", "min_value", "q1", "median", "mean", "q3", "max_value")
 
-# An approximate quartile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 5000
+# The share of the rows by which an approximate quartile's rank may be off.
+RANK_ERROR = 0.0002
 
 
 def with_catalogue_part(ratings: DataFrame, movies: DataFrame) -> list[DataFrame]:
@@ -71,27 +71,25 @@ def summarize_columns(*parts: DataFrame) -> DataFrame:
         missing = F.when(_is_missing(field), weight)
         return [_count(weight).alias("n"), _count(missing).alias("n_missing"), *_moments(field)]
 
-    schema = "column_name STRING, " + ", ".join(f"{name} DOUBLE" for name in INNER_QUARTILES)
-    rows = [row for part in parts for row in _exact_quartiles(part)]
-    quartiles = literal_table(parts[0].sparkSession, rows, schema)
-    summary = _per_column(parts, summarize).join(quartiles, "column_name", "left")
-    return summary.select("column_name", *SUMMARY_COLUMNS)
+    quartiles = [row for part in parts for row in _exact_quartiles(part)]
+    return _with_quartiles(_per_column(parts, summarize), quartiles)
 
 
 def approximate_summary(df: DataFrame) -> DataFrame:
-    """In one scan, per numeric column: `n` finite values, `n_missing` others and their summary."""
+    """Per numeric column: `n` finite values, `n_missing` others and their six-number summary.
+
+    The quartiles come from one scan. Each is a value of the column, of nearly the right rank.
+    """
 
     def summarize(field: StructField, _: Column) -> list[Column]:
-        value = _finite_value(field)
-        quartiles = F.percentile_approx(value, list(INNER_QUARTILES.values()), QUANTILE_ACCURACY)
-        return [
-            F.count(value).alias("n"),
-            (F.count("*") - F.count(value)).alias("n_missing"),
-            *_moments(field),
-            *(quartiles[i].alias(name) for i, name in enumerate(INNER_QUARTILES)),
-        ]
+        n = F.count(_finite_value(field))
+        return [n.alias("n"), (F.count("*") - n).alias("n_missing"), *_moments(field)]
 
-    return _per_column([df], summarize).select("column_name", *SUMMARY_COLUMNS)
+    # Unlike `percentile_approx`, this merges the tasks' sketches in a tree and not in one task.
+    finite = spread(df).select(*(_finite_value(field).alias(field.name) for field in df.schema))
+    found = finite.approxQuantile(df.columns, list(INNER_QUARTILES.values()), RANK_ERROR)
+    quartiles = [(name, *values) for name, values in zip(df.columns, found) if values]
+    return _with_quartiles(_per_column([df], summarize), quartiles)
 
 
 def preview(df: DataFrame, order_by: Sequence[str], n: int = 6) -> DataFrame:
@@ -104,9 +102,20 @@ def category_counts(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(F.count("*").alias("n"))
 
 
-def with_group_size(df: DataFrame, key: str) -> DataFrame:
-    """Add `n`, the size of each row's group, without moving a group's rows together."""
-    return lookup(df, materialize(category_counts(df, key)), key)
+def year_counts(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """`[movie_year, n]`, counted per movie first, so that no rating is joined to the catalogue."""
+    per_movie = category_counts(ratings, "movie_id")
+    with_years = per_movie.join(describe_movies(movies), "movie_id", "left")
+    return with_years.groupBy("movie_year").agg(F.sum("n").alias("n"))
+
+
+def with_group_size(df: DataFrame, key: str, counts: DataFrame | None = None) -> DataFrame:
+    """Add `n`, the size of each row's group, without moving a group's rows together.
+
+    Pass the `category_counts` of `key` as `counts` if they can be had more cheaply than from `df`.
+    """
+    counts = category_counts(df, key) if counts is None else counts
+    return lookup(df, materialize(counts), key, counts="n")
 
 
 def histogram(df: DataFrame, column: str, width: float = HALF_STAR) -> DataFrame:
@@ -170,6 +179,12 @@ def _moments(field: StructField) -> list[Column]:
     ]
 
 
+def _with_quartiles(summary: DataFrame, quartiles: list[tuple]) -> DataFrame:
+    schema = "column_name STRING, " + ", ".join(f"{name} DOUBLE" for name in INNER_QUARTILES)
+    table = literal_table(summary.sparkSession, quartiles, schema)
+    return summary.join(table, "column_name", "left").select("column_name", *SUMMARY_COLUMNS)
+
+
 def _exact_quartiles(part: DataFrame) -> list[tuple]:
     """`(column name, q1, median, q3)` for each numeric column that has a finite value."""
     numeric = [field for field in _fields(part) if isinstance(field.dataType, NumericType)]

@@ -38,15 +38,18 @@ class Validated:
 
 def validate(ratings: DataFrame, movies: DataFrame) -> Validated:
     """Sort ratings into clean and faulty. Of identical rows, all but one break the `copy` rule."""
-    distinct = materialize(ratings.groupBy(*RATING_COLUMNS).agg(F.count("*").alias("_copies")))
+    rated = ratings.select("movie_id").dropna().distinct()
+    distinct, unlisted = materialize_all(
+        ratings.groupBy(*RATING_COLUMNS).agg(F.count("*").alias("_copies")),
+        rated.join(movies, "movie_id", "left_anti").withColumn("_unlisted", F.lit(True)),
+    )
     repeated = F.col("_copies") > 1
     numbered = (
         distinct.where(~repeated)
         .select(*RATING_COLUMNS, F.lit(0).alias("_copy"))
         .unionByName(repeat_rows(distinct.where(repeated), "_copies", "_copy"))
     )
-    listed = movies.select("movie_id", F.lit(True).alias("_listed"))
-    judged = lookup(numbered, listed, "movie_id").select(*RATING_COLUMNS, _broken_rules())
+    judged = lookup(numbered, unlisted, "movie_id").select(*RATING_COLUMNS, _broken_rules())
     is_clean = F.col("rules") == ""
     return Validated(
         judged.where(is_clean).drop("rules"),
@@ -61,7 +64,7 @@ def _broken_rules() -> Column:
         "missing": any_null | F.isnan(rating),
         "off_scale": ~F.isnan(rating) & ~is_on_scale(rating),
         "bad_time": ~ts.between(1, LAST_SECOND_OF_9999),
-        "unlisted": F.col("movie_id").isNotNull() & F.col("_listed").isNull(),
+        "unlisted": F.col("_unlisted"),
         "copy": F.col("_copy") > 0,
     }
     return F.concat_ws(",", *(F.when(broken[rule], rule) for rule in RULES)).alias("rules")

@@ -23,6 +23,7 @@ from halfstar.runtime import materialize, spread
 
 ROW_KEY = ("user_id", "movie_id", "ts")
 SAMPLE_FRACTION = 0.1
+SEED = 1
 
 _HEX_DIGITS_IN_A_DOUBLE = 13
 _CELLS_PER_DEVIATION = 1 << 13
@@ -33,7 +34,7 @@ _DEVIATIONS_SEARCHED = 4
 class Lottery:
     """A reproducible random order of rows: that of the MD5 of `<seed>:<salt>:<a|b|c>`."""
 
-    seed: int = 1
+    seed: int = SEED
     salt: str = "outer"
     row_key: Sequence[str] = ROW_KEY
 

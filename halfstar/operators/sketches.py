@@ -2,29 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.breakdowns import SIDES, by_side
 from halfstar.operators.facts import attach_catalogue
 from halfstar.operators.joins import key_bucket
 from halfstar.operators.rows import append_rows
-from halfstar.runtime import materialize
+from halfstar.runtime import materialize, materialize_all
 
 # 2^15 registers per sketch: a relative standard error of about 0.6%.
 SKETCH_BITS = 15
 
+# Every task sketches a large group; this many tasks share the merging of those sketches.
+MERGE_LANES = 64
+
 
 def audience_sizes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """`[scope, label, n, n_users]` per release year, per genre and overall, by HyperLogLog."""
     rows = attach_catalogue(ratings, movies, "movie_year", "genre_list")
-    measures = F.count("*").alias("n"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("users")
-    years = rows.groupBy(F.coalesce("movie_year", F.lit("none")).alias("label")).agg(*measures)
-    genres = rows.withColumn("label", F.explode("genre_list")).groupBy("label").agg(*measures)
-    # The years divide the ratings among them, so their sketches merge into the overall one.
-    overall = years.groupBy(F.lit("all").alias("label")).agg(
-        F.sum("n").alias("n"), F.hll_union_agg("users").alias("users")
+    merged = F.sum("n").alias("n"), F.hll_union_agg("users").alias("users")
+
+    def sketch(label: Column) -> DataFrame:
+        lane = F.spark_partition_id() % MERGE_LANES
+        in_lanes = rows.withColumn("lane", lane).withColumn("label", label).groupBy("label", "lane")
+        users = F.hll_sketch_agg("user_id", SKETCH_BITS).alias("users")
+        return in_lanes.agg(F.count("*").alias("n"), users).groupBy("label").agg(*merged)
+
+    years, genres = materialize_all(
+        sketch(F.coalesce("movie_year", F.lit("none"))), sketch(F.explode("genre_list"))
     )
+    # The years divide the ratings among them, so their sketches merge into the overall one.
+    overall = years.groupBy(F.lit("all").alias("label")).agg(*merged)
     scopes = {"year": years, "genre": genres, "all": overall}
     stacked = append_rows(*(df.withColumn("scope", F.lit(name)) for name, df in scopes.items()))
     return stacked.select("scope", "label", "n", F.hll_sketch_estimate("users").alias("n_users"))

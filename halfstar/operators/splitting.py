@@ -14,6 +14,7 @@ from halfstar.operators.rows import append_rows, partition_rows
 from halfstar.operators.sampling import (
     ROW_KEY,
     SAMPLE_FRACTION,
+    SEED,
     Lottery,
     draw_numbers,
     stratified_sample,
@@ -81,7 +82,7 @@ def covered_split(
 
 def nested_split(
     rows: DataFrame,
-    seed: int = 1,
+    seed: int = SEED,
     row_key: Sequence[str] = ROW_KEY,
     keys: Sequence[str] = COVERED_KEYS,
     label: str = "rating",

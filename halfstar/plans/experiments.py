@@ -13,17 +13,16 @@ from halfstar.operators.backfitting import backfit, fit_jointly, learning_curve
 from halfstar.operators.effects import PENALTY, fit_effects
 from halfstar.operators.facts import attach_catalogue
 from halfstar.operators.serving import effect_rows, load_model, save_model
-from halfstar.operators.splitting import covered_split, nested_split
 from halfstar.operators.tuning import build_steps, lambda_grid
 from halfstar.operators.variance import variance_components
 from halfstar.operators.variants import Variant, fit_variants
-from halfstar.plans.inputs import catalogue, ratings_with_year, study_splits, usable_ratings
+from halfstar.plans.inputs import catalogue, dev_and_holdout, ratings_with_year, study_splits
 from halfstar.runtime import output_dir
 
 
 def cross_validate_lambda(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFrame:
     """Choose the penalty by cross-validation on dev, instead of by one test split."""
-    dev = covered_split(ratings_with_year(spark, data_dir)).kept
+    dev, _ = dev_and_holdout(spark, data_dir)
     return experiments.cross_validate(dev, n_folds=n_folds)
 
 
@@ -40,14 +39,15 @@ def split_seed_stability(spark: SparkSession, data_dir: str, n_seeds: int = 5) -
 
 def compare_extra_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether the genres, the month of rating or the movie's age helps as a fourth effect."""
-    ratings, movies = usable_ratings(spark, data_dir), catalogue(spark, data_dir)
-    train, test, _ = nested_split(attach_catalogue(ratings, movies, "movie_year", "genres"))
+    train, test, _ = study_splits(spark, data_dir)
+    model, movies = fit_effects(train), catalogue(spark, data_dir)
+    train, test = (attach_catalogue(rows, movies, "genres") for rows in (train, test))
     extras = {
         "genres": F.col("genres"),
         "month": F.unix_date(F.trunc(epoch_to_date(F.col("ts")), "month")),
         "age": movie_age(F.col("ts"), F.col("movie_year")),
     }
-    return experiments.try_extra_effects(fit_effects(train), train, test, extras)
+    return experiments.try_extra_effects(model, train, test, extras)
 
 
 def yearly_backtest(spark: SparkSession, data_dir: str, lam: float = PENALTY) -> DataFrame:
@@ -86,8 +86,8 @@ def largest_prediction_errors(spark: SparkSession, data_dir: str, k: int = 20) -
 
 def bootstrap_rmse_interval(spark: SparkSession, data_dir: str, lam: float = PENALTY) -> DataFrame:
     """Put a 95% confidence interval around the holdout RMSE, to tell a real gain from noise."""
-    split = covered_split(ratings_with_year(spark, data_dir))
-    return diagnostics.bootstrap_rmse(fit_effects(split.kept, lam=lam).predict(split.held_out))
+    dev, holdout = dev_and_holdout(spark, data_dir)
+    return diagnostics.bootstrap_rmse(fit_effects(dev, lam=lam).predict(holdout))
 
 
 def backfit_rounds(spark: SparkSession, data_dir: str, n_passes: int = 10) -> DataFrame:

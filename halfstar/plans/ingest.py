@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.files import fingerprint
 from halfstar.functions.text import replace_delimiter
 from halfstar.operators.facts import attach_catalogue, enrich, is_usable
 from halfstar.operators.merging import current_catalogue
@@ -14,7 +15,7 @@ from halfstar.operators.ordering import top_k
 from halfstar.operators.rows import partition_rows
 from halfstar.plans.inputs import catalogue
 from halfstar.runtime import materialize, output_dir, spread
-from halfstar.sources.archives import MEMBERS, folder_fingerprint, read_archives
+from halfstar.sources.archives import MEMBERS, read_archives
 from halfstar.sources.delimited import (
     DELIMITER,
     identify_catalogue_lines,
@@ -61,7 +62,7 @@ def load_export(
             "rejected_lines": ratings.rejected.unionByName(entries.rejected),
         }
 
-    delivery = folder_fingerprint(spark, archive_dir, members)
+    delivery = fingerprint(spark, [archive_dir], " ".join(members))
     return TableSet(spark, f"{out_dir}/export").ensure(delivery, build)
 
 

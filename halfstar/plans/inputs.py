@@ -1,12 +1,19 @@
-"""The row sets that many jobs start from."""
+"""The row sets that many jobs start from.
+
+Splitting is the larger part of most model jobs. Once `split_train_test_holdout` has stored its
+result beside the input tables, jobs read it from there for as long as those tables stay unchanged.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.files import fingerprint
 from halfstar.operators.facts import attach_catalogue, is_usable
-from halfstar.operators.splitting import Splits, nested_split
-from halfstar.sources.tables import read_table
+from halfstar.operators.sampling import SEED
+from halfstar.operators.splitting import Splits, covered_split, nested_split
+from halfstar.sources.store import TableSet
+from halfstar.sources.tables import read_table, table_path
 
 
 def catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +37,31 @@ def ratings_with_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_catalogue(ratings, catalogue(spark, data_dir), "movie_year")
 
 
-def study_splits(spark: SparkSession, data_dir: str) -> Splits:
-    """Train, test and holdout, with release years."""
-    return nested_split(ratings_with_year(spark, data_dir))
+def study_splits(spark: SparkSession, data_dir: str, need_years: bool = True) -> Splits:
+    """Train, test and holdout. Without `need_years`, the catalogue may be left out."""
+    source = ratings_with_year if need_years else usable_ratings
+    return _stored_splits(spark, data_dir) or nested_split(source(spark, data_dir))
+
+
+def dev_and_holdout(
+    spark: SparkSession, data_dir: str, need_years: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """The outer level of `study_splits`."""
+    if stored := _stored_splits(spark, data_dir):
+        return stored.dev, stored.holdout
+    source = ratings_with_year if need_years else usable_ratings
+    split = covered_split(source(spark, data_dir))
+    return split.kept, split.held_out
+
+
+def split_tag(spark: SparkSession, data_dir: str, seed: int = SEED) -> str:
+    """Names the present state of the tables that a split is made from, and its seed."""
+    paths = [table_path(data_dir, name) for name in ("ratings", "movies")]
+    return fingerprint(spark, paths, str(seed))
+
+
+def _stored_splits(spark: SparkSession, data_dir: str) -> Splits | None:
+    stored = TableSet(spark, f"{data_dir}/splits")
+    if stored.exists() and stored.tag() == split_tag(spark, data_dir):
+        return Splits(**stored.read_all())
+    return None

@@ -17,7 +17,7 @@ from halfstar.operators.merging import (
 )
 from halfstar.operators.quality import Validated, audit_years, validate
 from halfstar.plans.inputs import catalogue, usable_feed, usable_ratings
-from halfstar.runtime import materialize, output_dir, spread
+from halfstar.runtime import materialize, output_dir
 from halfstar.sources.delimited import identify_catalogue_lines
 from halfstar.sources.store import KeyedTable, Table, TableSet
 from halfstar.sources.tables import RATING_COLUMNS, read_table
@@ -25,7 +25,7 @@ from halfstar.sources.tables import RATING_COLUMNS, read_table
 
 def validate_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the log's clean rows, quarantine the faulty ones and count each fault."""
-    checked = validate(spread(read_table(spark, data_dir, "ratings")), catalogue(spark, data_dir))
+    checked = validate(read_table(spark, data_dir, "ratings"), catalogue(spark, data_dir))
     stored = TableSet(spark, f"{output_dir(spark, out_dir)}/validated_ratings")
     stored.replace({"clean": checked.clean, "faulty": checked.faulty})
     return Validated(**stored.read_all()).counts()

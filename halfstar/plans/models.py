@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from halfstar.functions.numbers import denoise, rmse
 from halfstar.operators.effects import EFFECT_KEYS, PENALTY, TARGET_RMSE, fit_effects
 from halfstar.operators.serving import load_model, save_model
-from halfstar.operators.splitting import Splits, covered_split, nested_split
+from halfstar.operators.splitting import Splits
 from halfstar.operators.tuning import (
     compare_steps,
     comparison_table,
     fit_final_model,
     sweep_penalty,
 )
-from halfstar.plans.inputs import ratings_with_year, study_splits, usable_ratings
+from halfstar.plans.inputs import dev_and_holdout, study_splits
 from halfstar.runtime import concurrently, literal_table, materialize, output_dir
 from halfstar.sources.store import Table, TableSet
 from halfstar.sources.tables import RATING_COLUMNS
@@ -25,7 +25,7 @@ from halfstar.sources.tables import RATING_COLUMNS
 
 def mean_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the train mean for every test rating: the score that other models must beat."""
-    train, test, _ = nested_split(usable_ratings(spark, data_dir))
+    train, test, _ = study_splits(spark, data_dir, need_years=False)
     model = fit_effects(train, keys=[])
     return model.evaluate(test).select(
         F.lit("mean").alias("method"),
@@ -38,12 +38,12 @@ def mean_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_effect_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the mean plus one plain effect per movie; list the effects with the test RMSE."""
-    return _last_effect(nested_split(usable_ratings(spark, data_dir)), EFFECT_KEYS[:1])
+    return _last_effect(study_splits(spark, data_dir, need_years=False), EFFECT_KEYS[:1])
 
 
 def user_effect_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add one plain effect per user to the movie model; list them with the test RMSE."""
-    return _last_effect(nested_split(usable_ratings(spark, data_dir)), EFFECT_KEYS[:2])
+    return _last_effect(study_splits(spark, data_dir, need_years=False), EFFECT_KEYS[:2])
 
 
 def year_effect_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,9 +97,8 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models_on_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the comparison of the five models on dev and holdout, to see if their order holds."""
-    split = covered_split(ratings_with_year(spark, data_dir))
-    sweep = sweep_penalty(split.kept, split.held_out)
-    return comparison_table(spark, compare_steps(sweep, split.held_out))
+    dev, holdout = dev_and_holdout(spark, data_dir)
+    return comparison_table(spark, compare_steps(sweep_penalty(dev, holdout), holdout))
 
 
 def final_evaluation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

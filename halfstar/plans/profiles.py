@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from halfstar.operators import profiling
-from halfstar.operators.facts import attach_catalogue, enrich
-from halfstar.operators.splitting import covered_split, label_splits
-from halfstar.plans.inputs import catalogue, ratings_with_year, usable_ratings
-from halfstar.runtime import map_concurrently, spread
+from halfstar.operators.facts import enrich
+from halfstar.operators.splitting import label_splits
+from halfstar.plans.inputs import catalogue, dev_and_holdout, ratings_with_year, usable_ratings
+from halfstar.runtime import map_concurrently
 from halfstar.sources.tables import RATING_COLUMNS, read_table
 
 PREVIEW_ORDER = ("user_id", "movie_id", "ts", "rating")
@@ -59,27 +58,27 @@ def check_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the whole rating log in one scan, with approximate quartiles."""
-    return profiling.approximate_summary(spread(read_table(spark, data_dir, "ratings")))
+    """Summarise the whole rating log quickly, with approximate quartiles."""
+    return profiling.approximate_summary(read_table(spark, data_dir, "ratings"))
 
 
 def ratings_per_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the dev ratings per release year: the table behind the year chart."""
     dev, _, movies = _sides(spark, data_dir)
-    per_movie = attach_catalogue(profiling.category_counts(dev, "movie_id"), movies, "movie_year")
-    return per_movie.groupBy("movie_year").agg(F.sum("n").alias("n"))
+    return profiling.year_counts(dev, movies)
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bin the dev ratings by half star and give their mean: the table behind the rating chart."""
-    return profiling.histogram(covered_split(usable_ratings(spark, data_dir)).kept, "rating")
+    dev, _ = dev_and_holdout(spark, data_dir, need_years=False)
+    return profiling.histogram(dev, "rating")
 
 
 def attach_year_group_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put on every rating the number of ratings that share its release year."""
-    return profiling.with_group_size(ratings_with_year(spark, data_dir), "movie_year")
+    counts = profiling.year_counts(usable_ratings(spark, data_dir), catalogue(spark, data_dir))
+    return profiling.with_group_size(ratings_with_year(spark, data_dir), "movie_year", counts)
 
 
 def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    split = covered_split(usable_ratings(spark, data_dir))
-    return split.kept, split.held_out, catalogue(spark, data_dir)
+    return *dev_and_holdout(spark, data_dir, need_years=False), catalogue(spark, data_dir)

@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.quality import audit_split
-from halfstar.operators.sampling import Lottery, stratified_sample
-from halfstar.operators.splitting import Splits, covered_split, label_splits, nested_split
-from halfstar.plans.inputs import ratings_with_year, usable_ratings
+from halfstar.operators.sampling import SEED, Lottery, stratified_sample
+from halfstar.operators.splitting import covered_split, label_splits, nested_split
+from halfstar.plans.inputs import ratings_with_year, split_tag, study_splits, usable_ratings
 from halfstar.runtime import output_dir
 from halfstar.sources.store import TableSet
 
 
-def sample_ratings(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
+def sample_ratings(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Mark a seeded sample of exactly a tenth of each quartile band of the rating."""
     return stratified_sample(usable_ratings(spark, data_dir), Lottery(seed))
 
 
 def split_dev_holdout(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 1
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
     """Store a stratified 90/10 split whose holdout has no user or movie that dev lacks."""
     split = covered_split(usable_ratings(spark, data_dir), Lottery(seed))
@@ -33,20 +33,18 @@ def split_dev_holdout(
 
 
 def split_train_test_holdout(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 1
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
-    """Store the ratings and their release years as 81% train, 9% test and 10% holdout."""
-    out_dir = output_dir(spark, out_dir)
-    splits = nested_split(ratings_with_year(spark, data_dir), seed)
-    TableSet(spark, f"{out_dir}/splits").replace(splits._asdict())
-    return label_splits(**load_splits(spark, out_dir)._asdict())
-
+    """Store the ratings and their release years as 81% train, 9% test and 10% holdout.
 
-def load_splits(spark: SparkSession, out_dir: str) -> Splits:
-    """Read back the splits that an earlier job stored in `out_dir`."""
-    return Splits(**TableSet(spark, f"{out_dir}/splits").read_all(Splits._fields))
+    With `data_dir` as the `out_dir`, later jobs use the stored splits instead of making their own.
+    """
+    tag = split_tag(spark, data_dir, seed)
+    splits = nested_split(ratings_with_year(spark, data_dir), seed)
+    stored = TableSet(spark, f"{output_dir(spark, out_dir)}/splits").replace(splits._asdict(), tag)
+    return label_splits(**stored.read_all())
 
 
 def audit_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check train, test and holdout for size, balance, coverage and pairs that leak from train."""
-    return audit_split(nested_split(usable_ratings(spark, data_dir)))
+    return audit_split(study_splits(spark, data_dir, need_years=False))

@@ -6,22 +6,27 @@ text on in blocks of whole lines, and cutting, parsing and joining are shared by
 
 from __future__ import annotations
 
+import hashlib
 import io
 import itertools
 import lzma
+import re
 import sys
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from halfstar.files import scan_files
 from halfstar.operators.joins import lookup
 from halfstar.runtime import literal_table, materialize
 
@@ -32,6 +37,7 @@ RATINGS_MEMBER = "export/ratings.dat"
 CATALOGUE_MEMBER = "export/movies.dat"
 MEMBERS = (RATINGS_MEMBER, CATALOGUE_MEMBER)
 
+LARGEST_FILE_IN_MEMORY = 512 << 20
 BLOCK_CHARACTERS = 1 << 18
 BLOCKS_PER_BATCH = 64
 
@@ -92,18 +98,12 @@ class Archives:
         return Archives(manifest, blocks.drop("reason"))
 
 
-def folder_fingerprint(spark: SparkSession, folder: str, members: Sequence[str] = MEMBERS) -> str:
-    """A short text that changes with the folder's files or the members wanted. Reads no content."""
-    identity = F.xxhash64("path", "length", "modificationTime", F.lit(list(members)))
-    listing = _binary_files(spark, folder).agg(F.count("*"), F.hex(F.bit_xor(identity))).first()
-    return "{}-{}".format(*listing)
-
-
 def unpack_archives(files: DataFrame, members: Sequence[str] = MEMBERS) -> Archives:
     """Unpack the named members of `[archive_id, path, content]` files.
 
     An archive is used whole or not at all: one that is no zip file, lacks a member or fails a
-    checksum is listed with its reason and gives no lines.
+    checksum is listed with its reason and gives no lines. A file without `content` is streamed
+    from its `path`.
     """
     schema = to_arrow_schema(StructType.fromDDL(_UNPACKED))
 
@@ -117,8 +117,7 @@ def unpack_archives(files: DataFrame, members: Sequence[str] = MEMBERS) -> Archi
         while chunk := list(itertools.islice(records, BLOCKS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, schema)
 
-    digested = files.select("archive_id", "path", F.sha2("content", 256).alias("digest"), "content")
-    unpacked = materialize(digested.mapInArrow(unpack, _UNPACKED))
+    unpacked = materialize(files.mapInArrow(unpack, _UNPACKED))
     is_block = F.col("member").isNotNull()
     return Archives(
         unpacked.where(~is_block).select("archive_id", "path", "digest", "reason"),
@@ -127,13 +126,15 @@ def unpack_archives(files: DataFrame, members: Sequence[str] = MEMBERS) -> Archi
 
 
 def read_archives(spark: SparkSession, folder: str, members: Sequence[str] = MEMBERS) -> Archives:
-    """Unpack the named members of every zip file, of up to 2 GB each, in a folder.
+    """Unpack the named members of every zip file in a folder.
 
     `archive_id` is the delivery number that ends a file's name, as in `export-0042.zip`. A name
     without one is hashed instead, which says nothing about the order of delivery.
     """
-    scan = _binary_files(spark, folder)
-    files = scan.select(F.input_file_name().alias("path"), "content")
+    scan, path = scan_files(spark, [folder]), F.input_file_name().alias("path")
+    small = scan.where(F.col("length") <= LARGEST_FILE_IN_MEMORY).select(path, "content")
+    large = scan.where(F.col("length") > LARGEST_FILE_IN_MEMORY).select(path)
+    files = small.unionByName(large, allowMissingColumns=True)
     unpacked = unpack_archives(_with_archive_id(files), members)
     # A scan passes over empty files, so those show up in the folder's listing only.
     listing = literal_table(spark, zip(scan.inputFiles()), "path STRING")
@@ -148,28 +149,38 @@ def _with_archive_id(files: DataFrame) -> DataFrame:
     return files.withColumn("archive_id", F.coalesce(number, F.xxhash64(name)))
 
 
-def _binary_files(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+def _open(path: str, content: bytes | None) -> BinaryIO:
+    """The bytes that Spark has read, or else a seekable stream straight from storage."""
+    if content is not None:
+        return io.BytesIO(content)
+    file_system, location = FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
+    return file_system.open_input_file(location)
 
 
 def _unpack_file(file: dict, members: Sequence[str]) -> Iterator[dict]:
     """One manifest record for the file, then its blocks of text if it is sound."""
-    content = io.BytesIO(file.pop("content"))
-    reason = _find_damage(content, members)
-    yield {**file, "reason": reason}
-    if reason:
-        return
-    with zipfile.ZipFile(content) as archive:
-        for member in members:
-            with io.TextIOWrapper(archive.open(member), "utf-8", errors="replace") as stream:
-                first_line = 1
-                while block := stream.read(BLOCK_CHARACTERS):
-                    text = (block + stream.readline()).removesuffix("\n")
-                    yield {**file, "member": member, "first_line": first_line, "text": text}
-                    first_line += text.count("\n") + 1
-
-
-def _find_damage(content: io.BytesIO, members: Sequence[str]) -> str | None:
+    with _open(file["path"], file.pop("content")) as content:
+        digest = hashlib.file_digest(content, "sha256").hexdigest()
+        reason = _find_damage(content, members)
+        yield {**file, "digest": digest, "reason": reason}
+        if reason is None:
+            with zipfile.ZipFile(content) as archive:
+                for member in members:
+                    for first_line, text in _blocks(archive.open(member)):
+                        yield {**file, "member": member, "first_line": first_line, "text": text}
+
+
+def _blocks(member: BinaryIO) -> Iterator[tuple[int, str]]:
+    """Runs of whole lines, joined by line feeds, each with the number of its first line."""
+    with io.TextIOWrapper(member, "utf-8", errors="replace") as stream:
+        first_line = 1
+        while block := stream.read(BLOCK_CHARACTERS):
+            text = (block + stream.readline()).removesuffix("\n")
+            yield first_line, text
+            first_line += text.count("\n") + 1
+
+
+def _find_damage(content: BinaryIO, members: Sequence[str]) -> str | None:
     """Why an archive cannot be used. Members are read to their end, where the checksum is."""
     try:
         archive = zipfile.ZipFile(content)

@@ -1,22 +1,19 @@
 """The shared Spark session and the input folders."""
 
-import collections
 import contextlib
 import functools
-import itertools
 import os
-import threading
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
-from halfstar.cli import JOB_MODULES
-from halfstar.operators.splitting import covered_split, nested_split
-from halfstar.plans import inputs
+from halfstar.plans.splits import split_train_test_holdout
+from halfstar.runtime import map_concurrently
 from halfstar.session import build_session
+from halfstar.sources.tables import SCHEMAS
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
+from tests.support import table_rows, write_tables
 
 TEST_SETTINGS = {
     # A zone with an odd offset shows up any result that depends on the session's time zone.
@@ -37,24 +34,19 @@ def spark():
     return session
 
 
-@pytest.fixture(scope="module")
-def shared_splits():
-    """Let the jobs of one test module share each split instead of computing it over and over."""
-    results, locks = {}, collections.defaultdict(threading.Lock)
-
-    def shared(split, rows, *arguments):
-        key = split, tuple(rows.inputFiles()), tuple(rows.columns), arguments
-        with locks[key]:
-            if key not in results:
-                results[key] = split(rows, *arguments)
-        return results[key]
-
-    users = itertools.product([inputs, *JOB_MODULES], [covered_split, nested_split])
-    with pytest.MonkeyPatch.context() as patch:
-        for module, split in users:
-            if hasattr(module, split.__name__):
-                patch.setattr(module, split.__name__, functools.partial(shared, split))
-        yield
+@pytest.fixture(scope="session")
+def with_stored_splits(spark, tmp_path_factory):
+    """Copy input folders and store their splits in the copies, to spare every job the split."""
+    root = tmp_path_factory.mktemp("split")
+
+    @functools.cache
+    def prepare(data_dir):
+        copy = root / Path(data_dir).name
+        write_tables(copy, **{table: table_rows(data_dir, table) for table in SCHEMAS})
+        split_train_test_holdout(spark, str(copy), out_dir=str(copy))
+        return str(copy)
+
+    return lambda *folders: map_concurrently(spark, prepare, folders)
 
 
 @pytest.fixture(scope="module")

@@ -26,12 +26,14 @@ JOBS = {
 
 
 @pytest.fixture(scope="module")
-def comparisons(spark, shared_splits, in_background, sample_dir, odd_dir, empty_dir):
+def comparisons(spark, with_stored_splits, in_background, sample_dir, odd_dir, empty_dir):
+    folders = with_stored_splits(sample_dir, odd_dir, empty_dir)
+
     def compare(name):
         def on(data_dir):
             assert_matches_sql(JOBS[name](spark, data_dir), data_dir, statement_of(JOBS[name]))
 
-        map_concurrently(spark, on, [sample_dir, odd_dir, empty_dir])
+        map_concurrently(spark, on, folders)
 
     return in_background(compare)
 
@@ -41,12 +43,13 @@ def test_on_ordinary_odd_and_empty_tables(comparisons, name):
     comparisons[name].result()
 
 
-def test_when_no_table_is_small_enough_to_broadcast(spark, odd_dir, no_broadcast):
+def test_without_broadcasts_and_without_stored_splits(spark, odd_dir, no_broadcast):
     def check(name):
         assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, statement_of(JOBS[name]))
 
     names = [
-        "yearly_backtest",
+        "compare_models_on_holdout",
+        "movie_effect_model",
         "score_request_batch",
         "recommend_by_genre_taste",
         "movie_score_history",

@@ -12,14 +12,14 @@ from tests.support import assert_same_rows, run_sql, table_rows, write_tables
 
 
 @pytest.fixture
-def run(spark, larger_dir, odd_dir, empty_dir):
+def run(spark, with_stored_splits, larger_dir, odd_dir, empty_dir):
     """A job's results on the ordinary and the odd tables; the empty ones must give no rows."""
 
     def on_all(job):
-        folders = [larger_dir, odd_dir, empty_dir]
+        folders = with_stored_splits(larger_dir, odd_dir, empty_dir)
         *results, nothing = map_concurrently(spark, lambda f: job(spark, f).toPandas(), folders)
         assert nothing.empty
-        return dict(zip(folders, results))
+        return dict(zip([larger_dir, odd_dir], results))
 
     return on_all
 

@@ -41,13 +41,16 @@ def test_lines_end_at_lf_crlf_or_cr_only(spark, tmp_path):
     assert_same_rows(ingest.read_archive_lines(spark, str(tmp_path)), expected)
 
 
-def test_a_long_member_is_cut_into_blocks_without_changing_a_line(spark, tmp_path, monkeypatch):
+def test_a_large_archive_is_streamed_and_cut_into_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "LARGEST_FILE_IN_MEMORY", 10)
     monkeypatch.setattr(archives, "BLOCK_CHARACTERS", 7)
     text = "".join("é" * (i % 13) + ("\n", "\r\n", "\r")[i % 3] for i in range(400))
-    (tmp_path / "1.zip").write_bytes(zipped(text.encode(), b""))
+    (tmp_path / "volume 1.zip").write_bytes(zipped(text.encode(), b""))
+    (tmp_path / "notes.txt").write_bytes(b"too short a zip")
 
     unpacked = read_archives(spark, str(tmp_path))
 
+    assert unpacked.set_aside().select("reason").collect() == [("not a zip file",)]
     assert unpacked.blocks.count() > 100
     lines = enumerate(re.split("\r\n|\r|\n", text)[:-1], start=1)
     assert_same_rows(unpacked.lines().select("line_no", "raw_line"), lines)

@@ -12,9 +12,9 @@ from halfstar.operators.rows import append_rows, partition_rows
 from halfstar.operators.sampling import Lottery, quartile_bands, stratified_sample
 from halfstar.operators.splitting import covered_split
 from halfstar.plans import splits, splits_sql
-from halfstar.plans.inputs import usable_ratings
+from halfstar.plans.inputs import study_splits, usable_ratings
 from halfstar.runtime import literal_table, map_concurrently
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_tables
+from tests.support import add_rows, assert_matches_sql, assert_same_rows, rows_of, write_tables
 
 
 @pytest.mark.parametrize(
@@ -81,10 +81,18 @@ def test_quotas_that_end_inside_a_run_of_copies(spark, tmp_path):
     map_concurrently(spark, check, logs)
 
 
-def test_a_rerun_replaces_the_stored_splits(spark, odd_dir, tmp_path):
-    first = rows_of(splits.split_train_test_holdout(spark, odd_dir, tmp_path))
-    second = rows_of(splits.split_train_test_holdout(spark, odd_dir, tmp_path, seed=2))
+def test_stored_splits_are_used_until_the_ratings_change(spark, tmp_path):
+    ratings = [(i % 7, i % 5, i % 10 / 2, i) for i in range(100)]
+    data_dir = write_tables(tmp_path, ratings=ratings[:60])
 
-    assert len(first) == len(second) and first != second
-    expected = [row[:-1] for row in second if row[-1] == "test"]
-    assert_same_rows(splits.load_splits(spark, tmp_path).test, expected)
+    def source_and_size():
+        found = study_splits(spark, data_dir)
+        is_stored = all("/splits/" in file for file in found.train.inputFiles())
+        return is_stored, append_rows(*found).count()
+
+    splits.split_train_test_holdout(spark, data_dir, out_dir=data_dir)
+    assert source_and_size() == (True, 60)
+    add_rows(data_dir, "ratings", ratings[60:])
+    assert source_and_size() == (False, 100)
+    splits.split_train_test_holdout(spark, data_dir, out_dir=data_dir)
+    assert source_and_size() == (True, 100)
