@@ -16,16 +16,20 @@ from halfstar.sources.tables import RATING_COLUMNS, read_table
 PREVIEW_ORDER = ("user_id", "movie_id", "ts", "rating")
 
 
-def profile_sides(
-    profile: Callable[..., DataFrame], dev: DataFrame, holdout: DataFrame, movies: DataFrame
-) -> DataFrame:
-    """Apply a profile operator to dev and to holdout, each with its titles and genres."""
+class SplitProfile:
+    """Profiles of dev and holdout side by side, each with its titles and genres."""
 
-    def profile_side(rows: DataFrame) -> DataFrame:
-        return profile(*profiling.with_catalogue_part(rows.select(*RATING_COLUMNS), movies))
+    def __init__(self, dev: DataFrame, holdout: DataFrame, movies: DataFrame):
+        def join(rows: DataFrame) -> list[DataFrame]:
+            return profiling.with_catalogue_part(rows.select(*RATING_COLUMNS), movies)
 
-    of_dev, of_holdout = map_concurrently(dev.sparkSession, profile_side, [dev, holdout])
-    return label_splits(dev=of_dev, holdout=of_holdout).select("split", *of_dev.columns)
+        self._spark = movies.sparkSession
+        self._sides = map_concurrently(self._spark, join, [dev, holdout])
+
+    def by(self, profile: Callable[..., DataFrame]) -> DataFrame:
+        """The rows of a profile operator for both sides, after a `split` column."""
+        dev, holdout = map_concurrently(self._spark, lambda parts: profile(*parts), self._sides)
+        return label_splits(dev=dev, holdout=holdout).select("split", *dev.columns)
 
 
 def first_rows(dev: DataFrame, holdout: DataFrame, movies: DataFrame) -> DataFrame:
@@ -37,12 +41,12 @@ def first_rows(dev: DataFrame, holdout: DataFrame, movies: DataFrame) -> DataFra
 
 def describe_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the columns, types, row counts and distinct values of dev and holdout."""
-    return profile_sides(profiling.describe_structure, *_sides(spark, data_dir))
+    return SplitProfile(*_sides(spark, data_dir)).by(profiling.describe_structure)
 
 
 def summarize_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact six-number summary of every numeric column of dev and holdout."""
-    return profile_sides(profiling.summarize_columns, *_sides(spark, data_dir))
+    return SplitProfile(*_sides(spark, data_dir)).by(profiling.summarize_columns)
 
 
 def preview_splits(spark: SparkSession, data_dir: str) -> DataFrame:

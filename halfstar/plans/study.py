@@ -20,7 +20,7 @@ from halfstar.operators.tuning import (
 )
 from halfstar.plans.ingest import load_export
 from halfstar.plans.inputs import catalogue, study_splits
-from halfstar.plans.profiles import first_rows, profile_sides
+from halfstar.plans.profiles import SplitProfile, first_rows
 from halfstar.runtime import concurrently, literal_table, output_dir
 from halfstar.sources.archives import MEMBERS
 from halfstar.sources.store import TableSet
@@ -69,7 +69,6 @@ def publish_study_report(
         lambda: _score_on_holdout(splits),
         lambda: _compare_on_test(splits),
         lambda: _describe_data(splits, movies),
-        lambda: _check_sides(splits, movies),
     )
     tables = {name: table for chapter in chapters for name, table in chapter.items()}
     year_step = tables["comparison"].where(F.col("method") == "movie_user_year")
@@ -84,18 +83,19 @@ def _split_export(ratings: DataFrame) -> Tables:
 
 
 def _check_sides(splits: Splits, movies: DataFrame) -> Tables:
-    missing = profile_sides(profiling.missing_values, splits.dev, splits.holdout, movies)
-    return {"missing_values": missing}
+    profile = SplitProfile(splits.dev, splits.holdout, movies)
+    return {"missing_values": profile.by(profiling.missing_values)}
 
 
 def _describe_data(splits: Splits, movies: DataFrame) -> Tables:
-    sides = splits.dev, splits.holdout, movies
+    profile = SplitProfile(splits.dev, splits.holdout, movies)
     sizes = {name: rows.agg(F.count("*").alias("n")) for name, rows in splits._asdict().items()}
     return {
         "split_rows": label_splits(**sizes),
-        "structure": profile_sides(profiling.describe_structure, *sides),
-        "first_rows": first_rows(*sides),
-        "column_summary": profile_sides(profiling.summarize_columns, *sides),
+        "structure": profile.by(profiling.describe_structure),
+        "first_rows": first_rows(splits.dev, splits.holdout, movies),
+        "column_summary": profile.by(profiling.summarize_columns),
+        "missing_values": profile.by(profiling.missing_values),
         "year_counts": profiling.category_counts(splits.dev, "movie_year"),
         "histogram": profiling.histogram(splits.dev, "rating"),
     }

@@ -81,7 +81,9 @@ def materialize(df: DataFrame) -> DataFrame:
     Parquet copy supports column pruning and has a true size, which `fits_broadcast` relies on.
     """
     path = scratch_dir(df.sparkSession, "stage")
-    df.write.parquet(path)
+    # Ids, times and effects rarely repeat, so building dictionaries pays for texts only.
+    texts = {f"parquet.enable.dictionary#{name}": True for name, t in df.dtypes if t == "string"}
+    df.write.option("parquet.enable.dictionary", False).options(**texts).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

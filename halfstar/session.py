@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 # No result depends on these settings; the jobs also run in any session of the caller's own.
 SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # Effect tables of a few million keys are worth broadcasting, and small partitions need no sort.
     "spark.sql.autoBroadcastJoinThreshold": "24m",

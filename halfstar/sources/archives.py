@@ -46,16 +46,8 @@ _UNPACKED = (
     "archive_id BIGINT, path STRING, digest STRING, reason STRING, "
     "member STRING, first_line BIGINT, text STRING"
 )
-_DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    lzma.LZMAError,
-    EOFError,
-    OSError,
-    OverflowError,
-    RuntimeError,
-    ValueError,
-)
+_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError)
+_DAMAGE += (EOFError, OverflowError, RuntimeError, ValueError)
 
 
 @dataclass(frozen=True)
@@ -182,9 +174,11 @@ def _blocks(member: BinaryIO) -> Iterator[tuple[int, str]]:
 
 def _find_damage(content: BinaryIO, members: Sequence[str]) -> str | None:
     """Why an archive cannot be used. Members are read to their end, where the checksum is."""
+    # On a stream, an OSError may be a passing fault of the storage, and must fail the task instead.
+    damage = (*_DAMAGE, OSError) if isinstance(content, io.BytesIO) else _DAMAGE
     try:
         archive = zipfile.ZipFile(content)
-    except _DAMAGE:
+    except damage:
         return "not a zip file"
     with archive:
         for member in members:
@@ -194,6 +188,6 @@ def _find_damage(content: BinaryIO, members: Sequence[str]) -> str | None:
                 with archive.open(member) as stream:
                     while stream.read(BLOCK_CHARACTERS):
                         pass
-            except _DAMAGE:
+            except damage:
                 return f"damaged member {member}"
     return None
