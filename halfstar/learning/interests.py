@@ -8,7 +8,7 @@ A movie's score is the chance of reaching it through that taste or its best-fitt
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.operators.facts import describe_movies
@@ -40,56 +40,61 @@ def recommend_by_interest(
         .agg(F.round(F.sum("vote"), 3).alias("draw"))
         .join(describe_movies(catalogue).select("movie_id", "genre_list"), "movie_id")
     )
-    # The list of the whole site goes by the null genre.
-    lists = movies.withColumn("genre", F.explode(_with_site(F.col("genre_list"))))
-    ranking, users = concurrently(
+    lists = movies.select("movie_id", "draw", _each_list().alias("genre"))
+    ranking, readers = concurrently(
         train.sparkSession,
         lambda: rank_movies(lists, F.col("draw"), ["genre"]),
         lambda: _learn_interests(pairs, movies, n_interests, prior_ratings),
     )
-    followed = F.explode(_with_site(F.col("interests.genre")))
-    readers = materialize(users.select("user_id", followed.alias("genre")))
     candidates = first_unseen(ranking, readers, pairs, k, ["genre"])
-
-    def pull(position: int) -> Column:
-        interest = F.get("interests", position)
-        matches = F.array_contains("genre_list", interest["genre"])
-        return F.when(matches, interest["pull"])
-
-    pulls = F.col("site_pull") + F.greatest(F.lit(0.0), *map(pull, range(n_interests)))
-    scored = candidates.join(users, "user_id").select(
-        "user_id", "movie_id", (F.col("draw") * pulls / F.col("mass")).alias("score")
+    # A user has few rows on either side, so this join and all that follows need one shuffle.
+    scored = (
+        candidates.join(readers.withColumnRenamed("genre", "followed"), "user_id")
+        .withColumn("pull", F.when(F.col("genre").eqNullSafe(F.col("followed")), F.col("pull")))
+        .groupBy("user_id", "movie_id")
+        .agg(F.max(F.col("draw") * F.col("pull")).alias("score"))
     )
-    distinct = scored.repartition("user_id").distinct()
-    best = top_k(distinct, ["user_id"], [F.desc("score"), "movie_id"], k)
+    best = top_k(scored, ["user_id"], [F.desc("score"), "movie_id"], k)
     return best.select("user_id", "rank", "movie_id", "score")
 
 
-def _with_site(genres: Column) -> Column:
-    return F.array_append(F.coalesce(genres, F.array()), F.lit(None).cast("string"))
+def _each_list() -> Column:
+    """One row for each genre of a movie, and one of the null genre for the whole site."""
+    site = F.lit(None).cast("string")
+    return F.explode(F.array_append(F.coalesce("genre_list", F.array()), site))
 
 
 def _learn_interests(
     pairs: DataFrame, movies: DataFrame, n_interests: int, prior_ratings: float
 ) -> DataFrame:
-    """Per user: their `mass`, and what a unit of draw is worth in each interest and overall."""
-    share = F.try_divide(F.lit(1.0), F.array_size("genre_list"))
-
-    def by_genre(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("genre", F.explode("genre_list"))
-
-    genres = by_genre(movies).groupBy("genre").agg(F.sum("draw").alias("genre_draw"))
-    rated = by_genre(lookup(pairs, movies, "movie_id")).groupBy("user_id", "genre")
-    weights = rated.agg(F.round(F.sum(share), 6).alias("weight"))
-    strongest = top_k(weights, ["user_id"], [F.desc("weight"), "genre"], n_interests)
-    interest = F.struct("genre", (F.col("weight") / F.col("genre_draw")).alias("pull"))
-    listed = F.sort_array(F.collect_list(interest))
-    interests = (
-        lookup(strongest, materialize(genres), "genre")
-        .groupBy("user_id")
-        .agg(listed.alias("interests"), F.sum("weight").alias("own"))
-    )
+    """`[user_id, genre, pull]`: the lists that a user follows, and what their draw is worth."""
     site_draw = movies.agg(F.sum("draw")).first()[0]
-    site_pull = (F.col("mass") - F.coalesce("own", F.lit(0.0))) / F.lit(site_draw)
-    masses = pairs.groupBy("user_id").agg((F.count("*") + prior_ratings).alias("mass"))
-    return materialize(masses.join(interests, "user_id", "left").withColumn("site_pull", site_pull))
+    by_list = movies.withColumn("genre", _each_list()).groupBy("genre")
+    list_draws = materialize(by_list.agg(F.sum("draw").alias("list_draw")))
+    is_site = F.col("genre").isNull()
+
+    # A rating is shared among its movie's genres, and counts in full for the site.
+    share = F.when(is_site, 1.0).otherwise(1 / F.array_size("genre_list"))
+    weights = (
+        lookup(pairs, movies, "movie_id")
+        .withColumn("genre", _each_list())
+        .groupBy("user_id", "genre")
+        .agg(F.round(F.sum(share), 6).alias("weight"))
+    )
+    order = [is_site.desc(), F.desc("weight"), "genre"]
+    followed = top_k(weights, ["user_id"], order, n_interests + 1)
+
+    of_user = Window.partitionBy("user_id")
+    in_genre = F.when(is_site, 0.0).otherwise(F.col("weight"))
+    mass = F.max("weight").over(of_user) + prior_ratings
+    mixture = materialize(
+        followed.select(
+            "user_id",
+            "genre",
+            (in_genre / mass).alias("via_genre"),
+            (1 - F.sum(in_genre).over(of_user) / mass).alias("via_site"),
+        )
+    )
+    pull = F.col("via_site") / site_draw + F.col("via_genre") / F.col("list_draw")
+    weighed = lookup(mixture, list_draws, "genre").withColumn("pull", pull)
+    return materialize(weighed.select("user_id", "genre", "pull"))

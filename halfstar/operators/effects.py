@@ -68,16 +68,23 @@ class EffectsModel:
     n: int
     effects: dict[str, DataFrame]
 
-    def attach(self, rows: DataFrame, trained_on: bool = False) -> DataFrame:
-        """Look up each row's `effect_of` and `support_of` every key; null for an unseen one.
+    def lookups(self, trained_on: bool = False) -> list[Lookup]:
+        """The lookups that give rows their `effect_of` and `support_of` every key.
 
-        If the model was `trained_on` these rows, it knows their hot keys and saves looking.
+        For the rows that the model was `trained_on`, it knows the hot keys and saves looking.
         """
-        lookups = []
-        for key, table in self.effects.items():
-            named = table.withColumnsRenamed({"effect": f"{key}_effect", "n": f"{key}_support"})
-            lookups.append(Lookup(named, key, f"{key}_support" if trained_on else None))
-        return lookup_all(rows, lookups)
+        return [
+            Lookup(
+                table.withColumnsRenamed({"effect": f"{key}_effect", "n": f"{key}_support"}),
+                on=key,
+                counts=f"{key}_support" if trained_on else None,
+            )
+            for key, table in self.effects.items()
+        ]
+
+    def attach(self, rows: DataFrame, trained_on: bool = False) -> DataFrame:
+        """Make the `lookups`. An unseen key gets nulls."""
+        return lookup_all(rows, self.lookups(trained_on))
 
     def prediction(self, cold_start: ColdStart = "null") -> Column:
         """The mean plus the attached effects. An unseen key gives null, or else counts as zero."""

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from halfstar.functions.numbers import rmse, squared_error
 from halfstar.functions.times import epoch_to_date
 from halfstar.operators.effects import PENALTY, EffectsModel, effect_of, fit_effects, group_effect
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import Lookup, lookup, lookup_all
 from halfstar.operators.sampling import Lottery, draw_numbers
 from halfstar.operators.splitting import covered_split
 from halfstar.operators.tuning import GRID, first_minimum, sweep_penalty, try_variants
 from halfstar.operators.variants import Variant, fit_variants
-from halfstar.runtime import literal_table, map_concurrently, materialize, spread
+from halfstar.runtime import literal_table, map_concurrently, materialize, materialize_all, spread
 
 FOLD_HEX_DIGITS = 8
 
@@ -115,13 +115,13 @@ def _backtest(dated: DataFrame, years: list[int], lam: float) -> list[tuple]:
     variants = {year: Variant((lam, lam, lam), f"year < {year}") for year in years}
     bank = fit_variants(dated.where(F.col("year") < years[-1]), list(variants.values()))
     slot = (F.array_position(F.lit(years), F.col("year")) - 1).cast("int")
-    mu = F.lit(list(bank.means.values()))[slot]
-    effects = [bank.effects(key)[slot].alias(f"{key}_effect") for key in bank.keys]
-    offset = sum(F.zeroifnull(effect_of(key)) for key in bank.keys)
+    rows = dated.where(F.col("year").between(years[0], years[-1])).withColumn("slot", slot)
+    tables = materialize_all(*map(bank.effects_by_slot, bank.keys))
+    mu = F.lit(list(bank.means.values()))[F.col("slot")]
+    prediction = sum((F.zeroifnull(effect_of(key)) for key in bank.keys), mu)
     scored = (
-        bank.attach(dated.where(F.col("year").between(years[0], years[-1])))
-        .select("year", (F.col("rating") - mu).alias("centered"), *effects)
-        .withColumn("error", squared_error(F.col("centered"), offset))
+        lookup_all(rows, (Lookup(table, [key, "slot"]) for table, key in zip(tables, bank.keys)))
+        .withColumn("error", squared_error(F.col("rating"), prediction))
         .withColumn("cold", effect_of("movie_id").isNull() | effect_of("user_id").isNull())
     )
     by_year = scored.groupBy("year").agg(

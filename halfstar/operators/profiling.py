@@ -17,16 +17,16 @@ from halfstar.functions.numbers import HALF_STAR, bin_center, is_finite
 from halfstar.operators.effects import group_totals
 from halfstar.operators.facts import attach_catalogue, describe_movies
 from halfstar.operators.joins import lookup
-from halfstar.operators.quantiles import exact_quantiles
+from halfstar.operators.quantiles import approximate_quantiles, exact_quantiles
 from halfstar.operators.rows import append_rows
-from halfstar.runtime import literal_table, materialize, spread
+from halfstar.runtime import literal_table, materialize
 
 WEIGHT = "_weight"
 INNER_QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 SUMMARY_COLUMNS = ("n", "n_missing", "min_value", "q1", "median", "mean", "q3", "max_value")
 
 # The share of the rows by which an approximate quartile's rank may be off.
-RANK_ERROR = 0.0002
+RANK_ERROR = 0.0005
 
 
 def with_catalogue_part(ratings: DataFrame, movies: DataFrame) -> list[DataFrame]:
@@ -71,24 +71,27 @@ def summarize_columns(*parts: DataFrame) -> DataFrame:
         missing = F.when(_is_missing(field), weight)
         return [_count(weight).alias("n"), _count(missing).alias("n_missing"), *_moments(field)]
 
-    quartiles = [row for part in parts for row in _exact_quartiles(part)]
+    quartiles = [
+        (part.columns[position], *map(found.quantile, INNER_QUARTILES.values()))
+        for part in parts
+        if WEIGHT not in part.columns
+        for position, found in exact_quantiles(_stacked(part)).items()
+    ]
     return _with_quartiles(_per_column(parts, summarize), quartiles)
 
 
 def approximate_summary(df: DataFrame) -> DataFrame:
     """Per numeric column: `n` finite values, `n_missing` others and their six-number summary.
 
-    The quartiles come from one scan. Each is a value of the column, of nearly the right rank.
+    Each quartile is a value of the column and of nearly the right rank, which takes fewer scans.
     """
 
     def summarize(field: StructField, _: Column) -> list[Column]:
         n = F.count(_finite_value(field))
         return [n.alias("n"), (F.count("*") - n).alias("n_missing"), *_moments(field)]
 
-    # Unlike `percentile_approx`, this merges the tasks' sketches in a tree and not in one task.
-    finite = spread(df).select(*(_finite_value(field).alias(field.name) for field in df.schema))
-    found = finite.approxQuantile(df.columns, list(INNER_QUARTILES.values()), RANK_ERROR)
-    quartiles = [(name, *values) for name, values in zip(df.columns, found) if values]
+    found = approximate_quantiles(_stacked(df), list(INNER_QUARTILES.values()), RANK_ERROR)
+    quartiles = [(df.columns[position], *values) for position, values in found.items()]
     return _with_quartiles(_per_column([df], summarize), quartiles)
 
 
@@ -185,15 +188,7 @@ def _with_quartiles(summary: DataFrame, quartiles: list[tuple]) -> DataFrame:
     return summary.join(table, "column_name", "left").select("column_name", *SUMMARY_COLUMNS)
 
 
-def _exact_quartiles(part: DataFrame) -> list[tuple]:
-    """`(column name, q1, median, q3)` for each numeric column that has a finite value."""
-    numeric = [field for field in _fields(part) if isinstance(field.dataType, NumericType)]
-    if not numeric:
-        return []
-    if WEIGHT in part.columns:
-        raise ValueError("a weighted part cannot hold numeric columns")
-    stacked = F.posexplode(F.array(*map(_finite_value, numeric))).alias("group", "value")
-    return [
-        (numeric[position].name, *map(found.quantile, INNER_QUARTILES.values()))
-        for position, found in exact_quantiles(part.select(stacked).dropna()).items()
-    ]
+def _stacked(df: DataFrame) -> DataFrame:
+    """All finite numbers of a table as `[group, value]`, grouped by their column's position."""
+    stacked = F.posexplode(F.array(*map(_finite_value, df.schema)))
+    return df.select(stacked.alias("group", "value")).dropna()

@@ -43,9 +43,9 @@ class Variant(NamedTuple):
 class ModelBank:
     """Fitted variants, addressed by their slot in `variants`.
 
-    The first key's table holds a count and a total per subset, from which any penalty's effect
-    follows; that keeps its join with the training rows narrow. Later tables hold one effect column
-    per variant.
+    The first key's table holds a count and the total above the mean per subset, from which any
+    penalty's effect follows; that keeps its join with the training rows narrow. Later tables hold
+    one effect column per variant.
     """
 
     keys: Sequence[str]
@@ -55,7 +55,7 @@ class ModelBank:
     tables: Sequence[DataFrame]
 
     def attach(self, rows: DataFrame, trained_on: bool = False) -> DataFrame:
-        """Look up what `effects` and `support` need; see `EffectsModel.attach`."""
+        """Look up what `prediction` and `support` need; see `EffectsModel.lookups`."""
         largest = max(self.sizes, key=self.sizes.get)
         counts = [self._count(i, largest) if trained_on else None for i in range(len(self.tables))]
         return lookup_all(rows, map(Lookup, self.tables, self.keys, counts))
@@ -80,11 +80,12 @@ class ModelBank:
         n, *totals = attached.selectExpr("count(*)", *sums).first()
         return [math.sqrt(total / n) if n and not math.isnan(total) else None for total in totals]
 
-    def effects(self, key: str) -> Column:
-        """On attached rows, the array of every variant's effect of `key`; null where unseen."""
-        stage = self.keys.index(key)
-        effects = [self._effect(stage, slot) for slot in range(len(self.variants))]
-        return F.expr(f"array({', '.join(effects)})")
+    def effects_by_slot(self, key: str) -> DataFrame:
+        """`[key, slot, <key>_effect]`: one row for each variant that has seen a value of `key`."""
+        stage, name = self.keys.index(key), f"{key}_effect"
+        effects = F.array(*(F.expr(self._effect(stage, i)) for i in range(len(self.variants))))
+        stacked = self.tables[stage].select(key, F.posexplode(effects).alias("slot", name))
+        return stacked.dropna(subset=[name])
 
     def support(self, key: str, slot: int = 0) -> Column:
         """On attached rows, the number of training rows behind one variant's effect of `key`."""

@@ -4,7 +4,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from halfstar.learning.interests import recommend_by_interest
 from halfstar.plans import learned, models_sql, recommendations_sql
+from halfstar.plans.inputs import catalogue, usable_ratings
 from halfstar.plans.inputs_sql import FACTS, SPLITS
 from halfstar.runtime import map_concurrently
 from halfstar.sources.store import TableSet
@@ -74,6 +76,14 @@ def test_learned_lists_are_valid_personal_and_find_more_than_popularity(run, lar
     assert set(zip(at_rank[1], at_rank[2])) & set(zip(at_rank[2], at_rank[1]))
 
 
+def test_short_lists_are_the_head_of_a_ranking_of_all_movies(spark, odd_dir):
+    ratings, movies = usable_ratings(spark, odd_dir), catalogue(spark, odd_dir)
+    short, whole = map_concurrently(
+        spark, lambda k: recommend_by_interest(ratings, movies, k), [3, movies.count()]
+    )
+    assert_same_rows(short, whole.where("rank <= 3"))
+
+
 def test_titles_and_genres_predict_a_movie_better_than_the_mean(run, larger_dir):
     results = run(learned.cold_start_movie_model)
 
