@@ -74,7 +74,7 @@ def _learn_interests(
     is_site = F.col("genre").isNull()
 
     # A rating is shared among its movie's genres, and counts in full for the site.
-    share = F.when(is_site, 1.0).otherwise(1 / F.array_size("genre_list"))
+    share = F.when(is_site, 1.0).otherwise(F.try_divide(F.lit(1), F.array_size("genre_list")))
     weights = (
         lookup(pairs, movies, "movie_id")
         .withColumn("genre", _each_list())

@@ -70,13 +70,10 @@ class ModelBank:
     ) -> list[float | None]:
         """Every variant's RMSE on `rows`; None if there are none or it cannot predict them all."""
         check_cold_start(cold_start)
-        errors = [
-            f"pow({self._centered(subset)} - {self._offset(slot, cold_start)}, 2)"
-            for slot, (_, subset) in enumerate(self.variants)
-        ]
+        residuals = [self._residual(slot, cold_start) for slot in range(len(self.variants))]
         # NaN, unlike null, carries through a sum.
-        sums = [f"sum(coalesce({error}, double('NaN')))" for error in errors]
-        attached = self.attach(self._center(rows, label, masked=False))
+        sums = [f"sum(coalesce(pow({residual}, 2), double('NaN')))" for residual in residuals]
+        attached = self.attach(self._center(rows, label))
         n, *totals = attached.selectExpr("count(*)", *sums).first()
         return [math.sqrt(total / n) if n and not math.isnan(total) else None for total in totals]
 
@@ -121,28 +118,29 @@ class ModelBank:
             terms = [f"coalesce({term}, 0D)" for term in terms]
         return f"({' + '.join(terms)})"
 
-    def _centered(self, subset: str) -> str:
-        return f"_centered_{list(self.means).index(subset)}"
-
-    def _center(self, rows: DataFrame, label: str, masked: bool) -> DataFrame:
-        """The keys, and the label less each subset's mean; if `masked`, null outside the subset.
+    def _center(self, rows: DataFrame, label: str) -> DataFrame:
+        """Take the first subset's mean off the label before any join.
 
-        With the means out of the wide sums, Spark reuses their compiled code from fit to fit.
+        That keeps the mean out of the wide sums, whose compiled code Spark can then use again.
         """
-        centered = [
-            f"if({subset if masked else 'true'}, `{label}` - {sql_double(mean)}, NULL) "
-            f"AS {self._centered(subset)}"
-            for subset, mean in self.means.items()
-        ]
-        return rows.select(*self.keys, *map(F.expr, centered))
+        return rows.withColumn("_centered", F.col(label) - self._pivot())
+
+    def _pivot(self) -> float:
+        return next(iter(self.means.values())) or 0.0
+
+    def _residual(self, slot: int, cold_start: ColdStart = "null") -> str:
+        """On centred and attached rows, what a variant leaves over of the label."""
+        mu = self.means[self.variants[slot].subset]
+        rest_of_mu = sql_double(None if mu is None else mu - self._pivot())
+        return f"_centered - {rest_of_mu} - {self._offset(slot, cold_start)}"
 
     def _extended(self, train: DataFrame, label: str) -> ModelBank:
         """The bank with the next key's effects, fitted on every variant's own residuals."""
         stage = len(self.tables)
-        columns = [f"count({self._centered(s)}) AS {self._count(stage, s)}" for s in self.means]
+        columns = [f"count_if({subset}) AS {self._count(stage, subset)}" for subset in self.means]
         for slot, (_, subset) in enumerate(self.variants):
-            columns.append(f"sum({self._centered(subset)} - {self._offset(slot)}) AS _sum_{slot}")
-        attached = self.attach(self._center(train, label, masked=True), trained_on=True)
+            columns.append(f"sum(if({subset}, {self._residual(slot)}, NULL)) AS _sum_{slot}")
+        attached = self.attach(self._center(train, label), trained_on=True)
         if stage == 1 and len(self.variants) > NARROW_BANK * len(self.means):
             # A task sees most users once, so partial sums would only widen the rows. Gather the
             # narrow rows first; unlike a repartition, a rebalance splits a hot key over tasks.
