@@ -73,6 +73,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, n_shown, save_to = (options.pop(name) for name in ("job", "show", "save"))
     spark = build_session()
+    spark.sparkContext.setLogLevel("WARN")
     result = job(spark, **options)
     if save_to:
         result = Table(spark, save_to).replace(result)

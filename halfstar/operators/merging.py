@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.joins import lookup
 from halfstar.runtime import materialize
-
-PAIR = ("user_id", "movie_id")
+from halfstar.sources.tables import PAIR
 
 
 def latest_per_key(

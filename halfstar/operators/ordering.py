@@ -31,7 +31,7 @@ def running_totals(
 
     A plain window would give a whole group to one task. Here the sorted rows are cut into even
     slices, each slice is summed alone, and a group that runs on into the next slice carries its
-    total along. With no `group_by`, the table is one group.
+    total along. With no `group_by`, the table is one group. `order_by` must leave no ties.
     """
     # As a struct, a group with null keys or with none at all still equals itself in a join.
     labels = {"_slice": F.spark_partition_id(), "_group": F.struct(F.lit(True), *group_by)}

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from halfstar.functions.numbers import is_on_scale
 from halfstar.functions.text import year_candidates
 from halfstar.functions.times import LAST_SECOND_OF_9999
-from halfstar.operators.joins import Lookup, lookup, lookup_all
-from halfstar.operators.rows import repeat_rows
+from halfstar.operators.effects import group_totals
+from halfstar.operators.joins import keep_covered, lookup
+from halfstar.operators.rows import partition_rows, repeat_rows
 from halfstar.operators.splitting import Splits, label_splits
 from halfstar.runtime import materialize, materialize_all
-from halfstar.sources.tables import RATING_COLUMNS
+from halfstar.sources.tables import PAIR, RATING_COLUMNS
 
 RULES = ("missing", "off_scale", "bad_time", "unlisted", "copy")
 
@@ -94,42 +95,28 @@ def audit_years(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def audit_split(splits: Splits) -> DataFrame:
     """Per non-empty part: size, share, reach, mean, and the rows that train misses or repeats."""
-    parts = splits._fields
-    in_part = {part: F.col("split") == part for part in parts}
-    pairs = materialize(
-        label_splits(**splits._asdict())
-        .groupBy("user_id", "movie_id")
-        .agg(
-            *(F.count_if(in_part[part]).alias(part) for part in parts),
-            *(F.sum(F.when(in_part[p], F.col("rating"))).alias(f"{p}_total") for p in parts),
-        )
-    )
-    keys = {"user_id": "n_users", "movie_id": "n_movies"}
-    per_key = materialize_all(
-        *(pairs.groupBy(key).agg(*(F.sum(part).alias(part) for part in parts)) for key in keys)
+    pairs = materialize(group_totals(label_splits(**splits._asdict()), ["split", *PAIR]))
+    held_out, train = partition_rows(pairs, F.col("split") == "train")
+    n = F.sum("n")
+    sizes = pairs.groupBy("split").agg(
+        n.alias("n"),
+        F.count_distinct("user_id").alias("n_users"),
+        F.count_distinct("movie_id").alias("n_movies"),
+        (F.sum("total") / n).alias("mean_rating"),
     )
-    untrained = [
-        Lookup(table.where(F.col("train") == 0).select(key, F.lit(True).alias(f"new_{key}")), key)
-        for table, key in zip(per_key, keys)
-    ]
-    uncovered = F.col("new_user_id") | F.col("new_movie_id")
-
-    def measures(part: str) -> Column:
-        leaked = (F.col("train") > 0) & F.lit(part != "train")
-        return F.struct(
-            F.lit(part).alias("split"),
-            F.sum(part).alias("n"),
-            F.try_divide(F.sum(part), sum(F.sum(each) for each in parts)).alias("share"),
-            F.try_divide(F.sum(f"{part}_total"), F.sum(part)).alias("mean_rating"),
-            F.sum(F.when(uncovered, F.col(part)).otherwise(0)).alias("n_uncovered"),
-            F.sum(F.when(leaked, F.col(part)).otherwise(0)).alias("n_leaked"),
+    covered = keep_covered(held_out, train, PAIR).unionByName(train)
+    leaked = held_out.join(train, list(PAIR), "left_semi")
+    return (
+        sizes.join(covered.groupBy("split").agg(n.alias("covered")), "split", "left")
+        .join(leaked.groupBy("split").agg(n.alias("leaked")), "split", "left")
+        .select(
+            "split",
+            "n",
+            (F.col("n") / pairs.agg(n).scalar()).alias("share"),
+            "n_users",
+            "n_movies",
+            "mean_rating",
+            (F.col("n") - F.zeroifnull("covered")).alias("n_uncovered"),
+            F.zeroifnull("leaked").alias("n_leaked"),
         )
-
-    totals = lookup_all(pairs, untrained).agg(F.array(*map(measures, parts)).alias("parts"))
-    audit = totals.select(F.inline("parts")).where(F.col("n") > 0)
-    for table, name in zip(per_key, keys.values()):
-        reach = table.agg(*(F.count_if(F.col(part) > 0).alias(part) for part in parts))
-        audit = audit.join(reach.unpivot([], list(parts), "split", name), "split")
-    return audit.select(
-        "split", "n", "share", "n_users", "n_movies", "mean_rating", "n_uncovered", "n_leaked"
     )

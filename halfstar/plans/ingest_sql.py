@@ -30,12 +30,6 @@ parsed_catalogue AS (
     FROM (SELECT *, string_split(raw_line, '::') AS fields FROM movie_lines)
 )"""
 
-LOAD_RATING_FILES = f"""
-WITH {PARSED_RATINGS} SELECT user_id, movie_id, rating, ts FROM parsed_ratings"""
-
-LOAD_CATALOGUE_FILES = f"""
-WITH {PARSED_CATALOGUE} SELECT movie_id, title, genres FROM parsed_catalogue"""
-
 PREVIEW_RATING_FILES = f"""
 WITH {PARSED_RATINGS}
 SELECT file_name, (row_number() OVER (PARTITION BY file_name ORDER BY line_id))::INT AS position,

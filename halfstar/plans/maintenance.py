@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.joins import keep_covered, rows_not_in
 from halfstar.operators.merging import (
-    PAIR,
     current_catalogue,
     current_ratings,
     find_changes,
@@ -20,7 +19,7 @@ from halfstar.plans.inputs import catalogue, usable_feed, usable_ratings
 from halfstar.runtime import materialize, output_dir
 from halfstar.sources.delimited import identify_catalogue_lines
 from halfstar.sources.store import KeyedTable, Table, TableSet
-from halfstar.sources.tables import RATING_COLUMNS, read_table
+from halfstar.sources.tables import PAIR, RATING_COLUMNS, read_table
 
 
 def validate_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

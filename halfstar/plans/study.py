@@ -53,7 +53,7 @@ def run_rating_study(
         lambda: stage("model_comparison", lambda: _compare_on_test(splits)),
         lambda: stage("final_score", lambda: _score_on_holdout(splits)),
     )
-    return stage("result", lambda: _tabulate(inner, outer, splits)).read("scores")
+    return stage("result", lambda: _tabulate(inner, outer, splits)).read("scores").orderBy("step")
 
 
 def publish_study_report(

@@ -1,4 +1,7 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for.
+
+No result depends on them; the jobs also run in any session of the caller's own.
+"""
 
 from __future__ import annotations
 
@@ -6,18 +9,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No result depends on these settings; the jobs also run in any session of the caller's own.
-SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.ui.explainMode": "simple",
-    "spark.sql.session.timeZone": "UTC",
-    # Effect tables of a few million keys are worth broadcasting, and small partitions need no sort.
-    "spark.sql.autoBroadcastJoinThreshold": "24m",
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Iterative fits reuse generated code only if the cache holds more than one iteration of it.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # Recording Python call sites triples the time it takes to build a wide expression.
+    # Recording Python call sites adds several calls into the JVM to every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply unless the cluster's configuration, `spark-submit` or the caller says otherwise.
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ui.explainMode": "simple",
+    # Effect tables of a million keys are worth broadcasting, and small partitions need no sort.
+    "spark.sql.autoBroadcastJoinThreshold": "24m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streams keep state for every key, which has to spill to disk rather than fill the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,8 +36,14 @@ def build_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session: on `local_cores` threads, or wherever `spark-submit` points."""
-    builder = SparkSession.builder.appName("halfstar").config(map=SETTINGS)
+    builder = SparkSession.builder.appName("halfstar").config(map=STARTUP_SETTINGS)
     if local_cores:
         builder = builder.master(f"local[{local_cores}]")
-        builder = builder.config("spark.sql.shuffle.partitions", local_cores)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+
+    context, defaults = spark.sparkContext, dict(DEFAULT_SETTINGS)
+    if context.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    for name in defaults.keys() - dict(context.getConf().getAll()).keys() - set(settings or ()):
+        spark.conf.set(name, defaults[name])
+    return spark

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from halfstar.operators.effects import group_totals
 from halfstar.operators.facts import enrich, is_usable
 from halfstar.operators.joins import rows_in
-from halfstar.operators.merging import PAIR, current_ratings
+from halfstar.operators.merging import current_ratings
 from halfstar.operators.rows import partition_rows
 from halfstar.operators.serving import score_pairs
 from halfstar.plans.inputs import catalogue
@@ -20,7 +20,7 @@ from halfstar.plans.serving import published_model
 from halfstar.runtime import concurrently, materialize, output_dir
 from halfstar.sources.delimited import parse_rating_lines, stream_lines
 from halfstar.sources.store import KeyedTable, Table
-from halfstar.sources.tables import RATING_COLUMNS, stream_table
+from halfstar.sources.tables import PAIR, RATING_COLUMNS, stream_table
 from halfstar.streaming import aggregates
 from halfstar.streaming.outcomes import match_outcomes
 from halfstar.streaming.runner import run_stream

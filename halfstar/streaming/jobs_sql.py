@@ -1,10 +1,7 @@
 """What the streaming jobs hold after the last row, in DuckDB SQL."""
 
-from halfstar.plans.ingest_sql import PARSED_RATINGS
 from halfstar.plans.inputs_sql import (
-    CATALOGUE,
     FACTS,
-    IS_USABLE,
     PUBLISHED,
     RATING_TIME,
     half_star_bin,
@@ -14,12 +11,6 @@ from halfstar.plans.inputs_sql import (
 )
 from halfstar.plans.serving_sql import SCORED_REQUESTS
 
-STREAM_INGEST_RATING_FILES = f"""
-WITH {CATALOGUE}, {PARSED_RATINGS}
-SELECT user_id, movie_id, rating, ts, title, genres, {RATING_TIME} AS rating_time, movie_year
-FROM parsed_ratings LEFT JOIN catalogue USING (movie_id)
-WHERE {IS_USABLE}"""
-
 STREAM_FIRST_DELIVERIES = f"""
 WITH {FACTS}
 SELECT * REPLACE (make_timestamp(epoch_us(received_at)) AS received_at),

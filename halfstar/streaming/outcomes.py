@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY
 from halfstar.operators.joins import lookup
-from halfstar.operators.merging import PAIR
 from halfstar.runtime import materialize
+from halfstar.sources.tables import PAIR
 
 ONE_WEEK = 7 * SECONDS_PER_DAY
 

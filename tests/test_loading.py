@@ -3,7 +3,8 @@
 import re
 import zipfile
 
-from halfstar.plans import ingest, ingest_sql
+from halfstar.plans import ingest
+from halfstar.plans.ingest_sql import PARSED_CATALOGUE, PARSED_RATINGS
 from halfstar.sources import archives
 from halfstar.sources.archives import CATALOGUE_MEMBER, RATINGS_MEMBER, read_archives
 from halfstar.sources.store import Table, TableSet
@@ -15,7 +16,8 @@ def test_rating_files_are_split_into_rows_and_rejected_lines(spark, odd_dir, tmp
     folder = deliver_lines(odd_dir, "rating_lines", tmp_path / "in")
     loaded = ingest.load_rating_files(spark, folder, tmp_path / "out")
 
-    assert_matches_sql(loaded, odd_dir, ingest_sql.LOAD_RATING_FILES)
+    parsed = f"WITH {PARSED_RATINGS} SELECT user_id, movie_id, rating, ts FROM parsed_ratings"
+    assert_matches_sql(loaded, odd_dir, parsed)
     rejected = TableSet(spark, tmp_path / "out/rating_files").read("rejected_lines").collect()
     assert loaded.count() + len(rejected) == 2 * len(RATING_LINES)
     assert ("r0.dat", "3::4", "expected 4 fields, found 2") in rejected
@@ -24,7 +26,8 @@ def test_rating_files_are_split_into_rows_and_rejected_lines(spark, odd_dir, tmp
 def test_catalogue_files_give_one_row_per_line(spark, odd_dir, tmp_path):
     loaded = ingest.load_catalogue_files(spark, deliver_lines(odd_dir, "movie_lines", tmp_path))
 
-    assert_matches_sql(loaded, odd_dir, ingest_sql.LOAD_CATALOGUE_FILES)
+    parsed = f"WITH {PARSED_CATALOGUE} SELECT movie_id, title, genres FROM parsed_catalogue"
+    assert_matches_sql(loaded, odd_dir, parsed)
     expected = {(1, '"Q" t (1999)', "A"), (2, "x", "y::z"), (3, "short", ""), (None, "", "")}
     assert expected <= set(map(tuple, loaded.collect()))
 

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import keep_covered, rows_not_in
+from halfstar.operators.quality import audit_split
 from halfstar.operators.rows import append_rows, partition_rows
 from halfstar.operators.sampling import Lottery, quartile_bands, stratified_sample
-from halfstar.operators.splitting import covered_split
+from halfstar.operators.splitting import Splits, covered_split
 from halfstar.plans import splits, splits_sql
 from halfstar.plans.inputs import study_splits, usable_ratings
 from halfstar.runtime import literal_table, map_concurrently
@@ -81,6 +82,16 @@ def test_quotas_that_end_inside_a_run_of_copies(spark, tmp_path):
     map_concurrently(spark, check, logs)
 
 
+def test_the_audit_finds_uncovered_and_leaked_rows(spark):
+    def part(*pairs):
+        rows = [(*pair, 3.0) for pair in pairs]
+        return literal_table(spark, rows, "user_id INT, movie_id INT, rating DOUBLE")
+
+    faulty = Splits(part((1, 10), (2, 20)), part((1, 10), (1, 20), (3, 10), (3, 30)), part())
+    audit = audit_split(faulty).select("split", "n", "n_uncovered", "n_leaked")
+    assert_same_rows(audit, [("train", 2, 0, 0), ("test", 4, 2, 1)])
+
+
 def test_stored_splits_are_used_until_the_ratings_change(spark, tmp_path):
     ratings = [(i % 7, i % 5, i % 10 / 2, i) for i in range(100)]
     data_dir = write_tables(tmp_path, ratings=ratings[:60])

@@ -5,10 +5,13 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from halfstar.operators.facts import enrich, is_usable
+from halfstar.plans.inputs import catalogue
+from halfstar.sources.delimited import read_ratings
 from halfstar.sources.store import Table
 from halfstar.streaming import jobs, jobs_sql, runner
 from tests.odd_tables import odd_tables
-from tests.support import add_rows, assert_matches_sql, write_tables
+from tests.support import add_rows, assert_matches_sql, assert_same_rows, write_tables
 
 STREAMED_TABLES = {
     "stream_first_deliveries": ["rating_feed"],
@@ -79,6 +82,7 @@ def test_landing_files_are_ingested_exactly_once(spark, odd_dir, tmp_path, in_th
     assert job().isEmpty()
     facts = in_three_deliveries(deliver, job)
 
-    assert_matches_sql(facts, odd_dir, jobs_sql.STREAM_INGEST_RATING_FILES)
+    in_one_go = read_ratings(spark, str(landing)).accepted.where(is_usable())
+    assert_same_rows(facts, enrich(in_one_go, catalogue(spark, odd_dir)))
     names = ["live_facts", "live_rejected_lines", "live_incomplete_rows"]
     assert sum(Table(spark, out / name).read().count() for name in names) == len(lines)
