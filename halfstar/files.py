@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from py4j.java_collections import JavaArray
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +15,17 @@ def scan_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
 
 
+def input_files(df: DataFrame) -> list[str]:
+    """`df.inputFiles()`, which includes the empty files that a scan passes over."""
+    return _to_texts(df.sparkSession, df._jdf.inputFiles())
+
+
+def _to_texts(spark: SparkSession, array: JavaArray) -> list[str]:
+    """Fetch a JVM array of paths in one call; iterating over it would take two calls per item."""
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(array).mkString("\n")
+    return joined.split("\n") if joined else []
+
+
 def fingerprint(spark: SparkSession, paths: Sequence[str], settings: str = "") -> str:
     """A short text that changes with `settings` and when a file is added, removed or rewritten."""
     identity = F.xxhash64("path", "length", "modificationTime", F.lit(settings))
@@ -45,7 +57,9 @@ class Folder:
         """The sorted names of what the folder holds."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._resolve()))
+        file_util = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        paths = _to_texts(self.spark, file_util.stat2Paths(self._fs.listStatus(self._resolve())))
+        return sorted(path.rpartition("/")[2] for path in paths)
 
     def touch(self, name: str) -> None:
         """Create an empty file at the relative path `name`; fail if there is one."""

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from halfstar.files import scan_files
+from halfstar.files import input_files, scan_files
 from halfstar.operators.joins import lookup
 from halfstar.runtime import literal_table, materialize
 
@@ -38,8 +38,10 @@ CATALOGUE_MEMBER = "export/movies.dat"
 MEMBERS = (RATINGS_MEMBER, CATALOGUE_MEMBER)
 
 LARGEST_FILE_IN_MEMORY = 512 << 20
-BLOCK_CHARACTERS = 1 << 18
-BLOCKS_PER_BATCH = 64
+
+# Spark reads Parquet in batches of 4096 rows, which must fit in memory when each row is a block.
+BLOCK_CHARACTERS = 1 << 14
+BLOCKS_PER_BATCH = 256
 
 _DELIVERY_NUMBER = r"((?:^-)?[0-9]+)(?:\.[^.]*)?\z"
 _UNPACKED = (
@@ -128,8 +130,7 @@ def read_archives(spark: SparkSession, folder: str, members: Sequence[str] = MEM
     large = scan.where(F.col("length") > LARGEST_FILE_IN_MEMORY).select(path)
     files = small.unionByName(large, allowMissingColumns=True)
     unpacked = unpack_archives(_with_archive_id(files), members)
-    # A scan passes over empty files, so those show up in the folder's listing only.
-    listing = literal_table(spark, zip(scan.inputFiles()), "path STRING")
+    listing = literal_table(spark, zip(input_files(scan)), "path STRING")
     empty = listing.join(unpacked.manifest, "path", "left_anti")
     empty = _with_archive_id(empty).withColumn("reason", F.lit("empty file"))
     return Archives(unpacked.manifest.unionByName(empty, allowMissingColumns=True), unpacked.blocks)

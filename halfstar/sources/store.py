@@ -7,6 +7,7 @@ Nothing is overwritten or deleted. A table has one writer at a time.
 
 from __future__ import annotations
 
+import abc
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
@@ -20,7 +21,7 @@ from halfstar.operators.rows import append_rows
 from halfstar.runtime import map_concurrently
 
 MARKER = "_COMMITTED"
-UPSERTS_PER_SNAPSHOT = 16
+CHANGES_PER_SNAPSHOT = 16
 
 _VERSION_NAME = re.compile(r"v(\d{8})-(snapshot|changes)(?:-(.+))?")
 
@@ -70,17 +71,30 @@ class _Versioned:
         self._folder.touch(f"{name}/{MARKER}")
         return f"{self.path}/{name}"
 
+
+class _Rows(_Versioned, abc.ABC):
+    """One table, stored as a snapshot and the changes since."""
+
+    @abc.abstractmethod
+    def read(self) -> DataFrame:
+        """The rows as of the last completed write."""
+
+    def compact(self) -> None:
+        """Fold the changes into a new snapshot if there are many, which keeps reading cheap."""
+        if len(self._live_paths()) > CHANGES_PER_SNAPSHOT:
+            self._store(self.read(), "snapshot")
+
     def _store(self, rows: DataFrame, kind: str, tag: str | None = None) -> DataFrame:
         """Store `rows` as a new version, a snapshot if it is the first, and return a scan of it."""
         path = self._commit(kind if self.exists() else "snapshot", tag, rows.write.parquet)
         return self.spark.read.schema(rows.schema).parquet(path)
 
 
-class Table(_Versioned):
+class Table(_Rows):
     """A table that is replaced as a whole or grows by appends."""
 
     def read(self) -> DataFrame:
-        """The rows as of the last completed write."""
+        """The rows of the last replacement and of all appends since."""
         return self.spark.read.parquet(*self._live_paths())
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -94,7 +108,7 @@ class Table(_Versioned):
         return self._store(rows, "changes", tag)
 
 
-class KeyedTable(_Versioned):
+class KeyedTable(_Rows):
     """A table with one row per non-null key. An upsert writes the changed rows only."""
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
@@ -120,13 +134,9 @@ class KeyedTable(_Versioned):
         return changes.select(*snapshot.columns).unionByName(untouched)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
-        """Insert or replace `rows`, one per key, and return a scan of them. Repeats do no harm.
-
-        Now and then the changes are folded into a new snapshot, which keeps reading cheap.
-        """
+        """Insert or replace `rows`, one per key, and return a scan of them. Repeats do no harm."""
         stored = self._store(rows, "changes")
-        if len(self._live_paths()) > UPSERTS_PER_SNAPSHOT:
-            self._store(self.read(), "snapshot")
+        self.compact()
         return stored
 
 

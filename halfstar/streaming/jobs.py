@@ -139,6 +139,7 @@ def stream_error_monitor(
     def write(ratings: DataFrame, tag: str) -> None:
         added = sums.append(aggregates.daily_error_sums(score_pairs(model, ratings, movies)), tag)
         days.upsert(aggregates.daily_errors(rows_in(sums.read(), added.select("day"))))
+        sums.compact()
 
     return run_stream(_live_feed(spark, data_dir), write, days, every)
 
@@ -160,6 +161,7 @@ def stream_request_outcomes(
         affected = materialize(rows_in(history.read(), touched))
         ratings, requests = partition_rows(affected, F.col("request_id").isNotNull())
         outcomes.upsert(match_outcomes(requests, ratings))
+        history.compact()
 
     requests = stream_table(spark, data_dir, "score_requests").dropna(subset=list(PAIR))
     ratings = _live_feed(spark, data_dir).select(*RATING_COLUMNS)

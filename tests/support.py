@@ -34,8 +34,10 @@ def add_rows(data_dir: Path, table: str, rows: Iterable[Sequence]) -> None:
     folder = Path(data_dir) / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    file = folder / f"part-{len(list(folder.iterdir()))}.parquet"
-    pq.write_table(pa.Table.from_pylist(records, schema), file)
+    name = f"part-{len(list(folder.iterdir()))}.parquet"
+    # The file gets its visible name only when it is whole, since a stream may be watching.
+    pq.write_table(pa.Table.from_pylist(records, schema), folder / f"_{name}")
+    (folder / f"_{name}").rename(folder / name)
 
 
 def write_tables(data_dir: Path, **tables: Iterable[Sequence]) -> str:

@@ -35,15 +35,17 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, rows, failin
     assert_same_rows(table.read(), [(2, "new")])
 
 
-def test_an_append_counts_once_per_tag(spark, tmp_path, rows):
+def test_an_append_counts_once_per_tag_even_after_compaction(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(store, "CHANGES_PER_SNAPSHOT", 1)
     table = Table(spark, tmp_path)
     for tag in ("batch1", "batch10", "batch1"):
         table.append(rows((1, tag)), tag)
+        table.compact()
     assert_same_rows(table.read(), [(1, "batch1"), (1, "batch10")])
 
 
 def test_upserts_keep_the_latest_row_across_snapshots(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(store, "UPSERTS_PER_SNAPSHOT", 3)
+    monkeypatch.setattr(store, "CHANGES_PER_SNAPSHOT", 3)
     table, expected = KeyedTable(spark, tmp_path, ["id"]), {}
     for step, ids in enumerate([(1, 2, 9), (2, 3), (3,), (1, 4), (4,)]):
         changes = dict.fromkeys(ids, f"step{step}")

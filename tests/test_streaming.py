@@ -1,6 +1,8 @@
 """Streams end in the same tables whatever the order and batching, and across a crash."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -86,3 +88,26 @@ def test_landing_files_are_ingested_exactly_once(spark, odd_dir, tmp_path, in_th
     assert_same_rows(facts, enrich(in_one_go, catalogue(spark, odd_dir)))
     names = ["live_facts", "live_rejected_lines", "live_incomplete_rows"]
     assert sum(Table(spark, out / name).read().count() for name in names) == len(lines)
+
+
+def test_a_running_stream_keeps_its_table_current(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", ratings=[(1, 10, 5.0, 1)])
+    effects = Table(spark, tmp_path / "out/live_movie_effects")
+
+    def wait_for_movies(n):
+        deadline = time.monotonic() + 120
+        while not (effects.exists() and effects.read().count() == n):
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        pool.submit(jobs.stream_movie_effects, spark, data_dir, tmp_path / "out", "1 second")
+        try:
+            wait_for_movies(1)
+            add_rows(data_dir, "ratings", [(1, 20, 2.0, 2)])
+            wait_for_movies(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+    assert_same_rows(effects.read(), [(10, 1, 3.5, 0.25), (20, 1, 3.5, -0.25)])
