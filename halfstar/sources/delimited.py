@@ -13,7 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from halfstar.functions.text import parse_decimal, parse_integer, split_fields, split_fixed
+from halfstar.functions.text import (
+    parse_decimal,
+    parse_integer,
+    replace_delimiter,
+    split_fields,
+    split_fixed,
+)
 from halfstar.sources.tables import RATING_COLUMNS, SCHEMAS
 
 DELIMITER = "::"
@@ -49,7 +55,9 @@ def apply_schema(fields: Column, schema: str) -> list[Column]:
 def parse_rating_lines(lines: DataFrame, delimiter: str = DELIMITER) -> ParsedLines:
     """Parse `user_id::movie_id::rating::ts` lines. No value is checked for its range."""
     carried = lines.drop("raw_line").columns
-    split = lines.withColumn("_fields", split_fields("raw_line", delimiter))
+    # Splitting at a single character needs no regular expression, and no line holds a line feed.
+    fields = split_fields(replace_delimiter("raw_line", delimiter, "\n"), "\n")
+    split = lines.withColumn("_fields", fields)
     n_fields = F.size("_fields")
     complete = n_fields == len(RATING_COLUMNS)
     reason = F.format_string(f"expected {len(RATING_COLUMNS)} fields, found %d", n_fields)
