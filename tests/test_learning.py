@@ -13,17 +13,23 @@ from halfstar.sources.store import TableSet
 from tests.support import assert_same_rows, run_sql, table_rows, write_tables
 
 
-@pytest.fixture
-def run(spark, with_stored_splits, larger_dir, odd_dir, empty_dir):
-    """A job's results on the ordinary and the odd tables; the empty ones must give no rows."""
+@pytest.fixture(scope="module")
+def outcomes(spark, with_stored_splits, in_background, larger_dir, odd_dir, empty_dir):
+    folders = with_stored_splits(larger_dir, odd_dir, empty_dir)
+
+    def run(name):
+        job = getattr(learned, name)
+        return map_concurrently(spark, lambda folder: job(spark, folder).toPandas(), folders)
 
-    def on_all(job):
-        folders = with_stored_splits(larger_dir, odd_dir, empty_dir)
-        *results, nothing = map_concurrently(spark, lambda f: job(spark, f).toPandas(), folders)
-        assert nothing.empty
-        return dict(zip([larger_dir, odd_dir], results))
+    return in_background(run)
 
-    return on_all
+
+@pytest.fixture
+def results(outcomes, name, larger_dir, odd_dir):
+    """The named job's results on the ordinary and the odd tables; empty ones must give no rows."""
+    ordinary, odd, nothing = outcomes[name].result()
+    assert nothing.empty
+    return {larger_dir: ordinary, odd_dir: odd}
 
 
 def query(data_dir, statement):
@@ -36,12 +42,9 @@ def error_ratio(rows, label):
 
 
 @pytest.mark.parametrize(
-    ("job", "worst_ratio"),
-    [(learned.residual_factor_model, 0.98), (learned.feature_rating_model, 0.998)],
+    ("name", "worst_ratio"), [("residual_factor_model", 0.98), ("feature_rating_model", 0.998)]
 )
-def test_rating_models_improve_on_the_additive_one(run, larger_dir, job, worst_ratio):
-    results = run(job)
-
+def test_rating_models_improve_on_the_additive_one(results, larger_dir, worst_ratio):
     assert error_ratio(results[larger_dir], "rating") < worst_ratio
     for data_dir, rows in results.items():
         assert np.isfinite(rows["prediction"]).all()
@@ -49,9 +52,8 @@ def test_rating_models_improve_on_the_additive_one(run, larger_dir, job, worst_r
         assert_same_rows(rows.drop(columns="prediction").itertuples(index=False), additive)
 
 
-def test_learned_lists_are_valid_personal_and_find_more_than_popularity(run, larger_dir):
-    results = run(learned.learned_recommendations)
-
+@pytest.mark.parametrize("name", ["learned_recommendations"])
+def test_learned_lists_are_valid_personal_and_find_more_than_popularity(results, larger_dir):
     for data_dir, lists in results.items():
         train = query(data_dir, f"WITH {SPLITS} SELECT user_id, movie_id FROM train")
         candidates = set(train["movie_id"]) & {row[0] for row in table_rows(data_dir, "movies")}
@@ -84,9 +86,8 @@ def test_short_lists_are_the_head_of_a_ranking_of_all_movies(spark, odd_dir):
     assert_same_rows(short, whole.where("rank <= 3"))
 
 
-def test_titles_and_genres_predict_a_movie_better_than_the_mean(run, larger_dir):
-    results = run(learned.cold_start_movie_model)
-
+@pytest.mark.parametrize("name", ["cold_start_movie_model"])
+def test_titles_and_genres_predict_a_movie_better_than_the_mean(results, larger_dir):
     assert error_ratio(results[larger_dir].dropna(), "mean_rating") < 0.98
     for data_dir, rows in results.items():
         expected = query(
@@ -110,8 +111,9 @@ def test_a_movie_is_predicted_from_other_folds_only(spark, tmp_path):
     assert_same_rows(learned.cold_start_movie_model(spark, data_dir), expected)
 
 
-def test_users_lie_in_the_segment_with_the_nearest_mean(run):
-    for data_dir, members in run(learned.user_taste_segments).items():
+@pytest.mark.parametrize("name", ["user_taste_segments"])
+def test_users_lie_in_the_segment_with_the_nearest_mean(results):
+    for data_dir, members in results.items():
         rated = f"WITH {FACTS} SELECT user_id, genre FROM facts JOIN movie_genres USING (movie_id)"
         counts = query(data_dir, rated).value_counts().unstack(fill_value=0)
         vectors = counts.div(np.linalg.norm(counts, axis=1), axis=0)
