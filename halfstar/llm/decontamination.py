@@ -21,15 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import lists_of, offsets_of, small_batches
+from halfstar.llm.bloom import bloom_filter, passing
 from halfstar.llm.columns import let, packed, row_key, text_digest, unpacked, whole_text
 from halfstar.llm.words import Words, split_words
 from halfstar.operators.joins import lookup
 from halfstar.runtime import materialize
 
-# The filter has between 2 ** 17 and 2 ** 23 cells of 64 bits, which is 1 to 64 MB.
-FEWEST_CELL_BITS, MOST_CELL_BITS = 17, 23
-BIT_SHIFTS = (16, 22, 28, 34)
-
 SEEDS_PER_BATCH = 1 << 14
 SEEDS = "seed LONG, word LONG, span LONG, start LONG, end LONG, n_words LONG, context ARRAY<INT>"
 
@@ -103,7 +100,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, family: SeedFamily) -> Data
     tests = materialize(tests.agg(F.min(F.struct("item_id", "word")).alias("item")))
 
     texts = docs.select("doc_id", row_key(text_digest()).alias("key"), text)
-    hits = _seeds(texts, family, _bloom_filter(tests)).join(tests, "seed")
+    hits = _seeds(texts, family, bloom_filter(tests.select("seed"))).join(tests, "seed")
     # A generator keeps the optimiser from repeating the comparison inside the filter.
     agreeing = F.explode(F.array(_agreement(family.window))).alias("agreeing")
     verified = hits.select("*", agreeing).where(F.col("agreeing") >= F.col("needed"))
@@ -138,7 +135,7 @@ def _seeds(texts: DataFrame, family: SeedFamily, cells: np.ndarray | None) -> Da
             words = split_words(batch["text"])
             for picks in masks:
                 first, seeds = words.grams(picks)
-                passed = np.arange(len(seeds)) if cells is None else _passing(seeds, cells)
+                passed = np.arange(len(seeds)) if cells is None else passing(seeds, cells)
                 for at in range(0, len(passed), SEEDS_PER_BATCH):
                     some = passed[at : at + SEEDS_PER_BATCH]
                     owners = batch.drop_columns("text").take(words.text[first[some]])
@@ -166,22 +163,3 @@ def _describe(
         "n_words": np.diff(bounds)[text],
         "context": lists_of(context, np.full(len(first), len(around))),
     }
-
-
-def _bloom_filter(tests: DataFrame) -> np.ndarray:
-    """A seed's highest bits choose a cell, and lower ones the bits that it sets there."""
-    cell_bits = min(max((4 * tests.count()).bit_length(), FEWEST_CELL_BITS), MOST_CELL_BITS)
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {by}) & 63))" for by in BIT_SHIFTS)
-    used = tests.groupBy(F.shiftrightunsigned("seed", 64 - cell_bits)).agg(F.bit_or(F.expr(bits)))
-    numbers, values = (column.to_numpy() for column in used.toArrow().columns)
-    cells = np.zeros(1 << cell_bits, np.uint64)
-    cells[numbers] = values.view(np.uint64)
-    return cells
-
-
-def _passing(seeds: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    cell = cells[(seeds >> (65 - len(cells).bit_length())).view(np.int64)]
-    passed = np.flatnonzero(cell)
-    for by in BIT_SHIFTS:
-        passed = passed[(cell[passed] >> ((seeds[passed] >> by) & 63)) & 1 == 1]
-    return passed

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import lists_of, ranges, scramble, small_batches
+from halfstar.llm.bloom import may_be_in
 from halfstar.llm.columns import packed, row_key, text_digest, unpacked, whole_text
 from halfstar.llm.components import LINKS, connected_components, stars
 from halfstar.llm.shingles import RARE_SHARE, ShingleWeights, WeightedSampler, fit_weights
@@ -131,8 +132,8 @@ def _link(
 
     key = row_key(F.col("digest")).alias("key")
     wanted = materialize(nodes.join(members, "node", "left_semi").select("node", key))
-    texts = docs.select(key, "text").join(wanted, "key").select("node", "text")
-    texts = materialize(texts.dropDuplicates(["node"]))
+    texts = docs.select(key, "text").where(may_be_in(wanted, "key")).dropDuplicates(["key"])
+    texts = materialize(texts.join(wanted, "key").select("node", "text"))
 
     def verified(sliced: DataFrame) -> DataFrame:
         return _verify(_tiles(sliced).join(texts, "node"), weights, settings.threshold)
