@@ -18,9 +18,9 @@ def text_digest() -> Column:
     return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
 
 
-def row_key(digest: Column) -> Column:
+def row_key(digest: Column, doc_id: str = "doc_id") -> Column:
     """What identifies a document even where ids are null or repeated: its text and its id."""
-    return F.concat(digest, F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
+    return F.concat(digest, F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary"))
 
 
 def packed(df: DataFrame, **columns: Column) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import lists_of, offsets_of, small_batches
-from halfstar.llm.bloom import bloom_filter, passing
+from halfstar.llm.bloom import bloom_filter, may_be_in, passing
 from halfstar.llm.columns import let, packed, row_key, text_digest, unpacked, whole_text
 from halfstar.llm.words import Words, split_words
 from halfstar.operators.joins import lookup
@@ -87,7 +87,9 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of `docs` whose own text overlaps no item, unchanged and repeats included."""
     leaks = materialize(_overlaps(docs, benchmark, family).select("key").distinct())
-    return unpacked(packed(docs, key=row_key(text_digest())).join(leaks, "key", "left_anti"))
+    rows, in_doubt = packed(docs, key=row_key(text_digest())), may_be_in(leaks, "key")
+    cleared = rows.where(in_doubt).join(leaks, "key", "left_anti")
+    return unpacked(rows.where(~in_doubt)).union(unpacked(cleared))
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, family: SeedFamily) -> DataFrame:

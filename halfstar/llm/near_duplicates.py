@@ -61,9 +61,7 @@ def near_duplicate_classes(docs: DataFrame, settings: Settings = Settings()) ->
     other documents. Null and empty texts form one class; other texts without words join only
     their exact copies. A repeated row gives repeated results. Further columns are ignored.
     """
-    rows, texts, leaders = _classify(docs, settings)
-    classes = lookup(texts, leaders, "root", counts="n_texts")
-    classes = materialize(classes.select("digest", "n_rows", "class_id", "class_size", "key"))
+    rows, classes = _classify(docs, settings)
     return lookup(rows, classes, "digest", counts="n_rows").select(
         "doc_id",
         "class_id",
@@ -74,13 +72,17 @@ def near_duplicate_classes(docs: DataFrame, settings: Settings = Settings()) ->
 
 def drop_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Exactly one unchanged row of each class: one that has the smallest id."""
-    leaders = _classify(docs, settings)[2].select("key")
-    rows = packed(docs, key=row_key(text_digest()))
-    return unpacked(rows.dropDuplicates(["key"]).join(leaders, "key"))
+    classes = _classify(docs, settings)[1]
+    rows = packed(docs, digest=text_digest())
+    # Most rows are alone in their class, and are passed on without a shuffle.
+    in_doubt = may_be_in(classes.where("class_size > 1"), "digest")
+    rivals = rows.where(in_doubt).select("row", row_key(F.col("digest"), "row.doc_id").alias("key"))
+    winners = rivals.dropDuplicates(["key"]).join(classes.where("leads"), "key", "left_semi")
+    return unpacked(rows.where(~in_doubt)).union(unpacked(winners))
 
 
-def _classify(docs: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The rows by digest, the distinct texts with the `root` of their class, and the classes."""
+def _classify(docs: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """The digest of each row, and for each digest its class and the `key` of the row that stays."""
     weights = fit_weights(docs, settings.shingle_words, settings.rare_share)
     docs = docs.select("doc_id", text_digest().alias("digest"), whole_text().alias("text"))
     rows = materialize(_band_keys(docs, weights, settings))
@@ -97,7 +99,10 @@ def _classify(docs: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame
         F.sum("n_rows").alias("class_size"),
         F.count("*").alias("n_texts"),
     )
-    return rows.select("doc_id", "digest"), texts, materialize(leaders)
+    classes = lookup(texts, materialize(leaders), "root", counts="n_texts")
+    leads = (row_key(F.col("digest")) == F.col("key")).alias("leads")
+    classes = classes.select("digest", "n_rows", "class_id", "class_size", "key", leads)
+    return rows.select("doc_id", "digest"), materialize(classes)
 
 
 def _band_keys(docs: DataFrame, weights: ShingleWeights, settings: Settings) -> DataFrame:

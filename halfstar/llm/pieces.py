@@ -7,6 +7,7 @@ searched only once for each distinct segment of a batch, and for all of them sid
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 from pathlib import Path
 from typing import NamedTuple
 
@@ -15,16 +16,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceNormalizer
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from halfstar.llm.arrays import lists_of, offsets_of, ranges, runs, struct_of, text_udf
+from halfstar.llm.arrays import lists_of, offsets_of, ranges, runs, small_batches
 from halfstar.llm.columns import packed, unpacked, whole_text
 from halfstar.llm.transducer import SPACE, Junctions, Lexicon, Normaliser, Trie
 from halfstar.llm.words import code_points
 
-BATCH_BYTES = 1 << 22
-LATTICE_CHARACTERS = 1 << 17
+BATCH_BYTES = 3 << 20
+LATTICE_CHARACTERS = 1 << 16
 
 # A unigram model scores an unknown character this much below its worst piece.
 UNKNOWN_PENALTY = 10.0
@@ -133,20 +135,23 @@ def compile_model(path: str | Path) -> PieceModel:
 
 
 def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Every row of `docs` with the `ids` of its whole text, and `round_trip`.
+    """Every row of `docs` with `ids` and `round_trip` instead of its `text`.
 
     `round_trip` tells whether decoding the ids gives the text back. It does unless the model's
     normaliser changes the text, or the text holds the model's own space mark. A null or empty
     text has no ids. The two columns replace any of the same names.
     """
 
-    def encode(texts: pa.Array) -> pa.Array:
-        ids = model.encode(texts)
-        return struct_of(ids=ids, round_trip=pc.equal(model.decode(ids), texts))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, BATCH_BYTES):
+            ids = model.encode(batch["text"])
+            round_trip = pc.equal(model.decode(ids), batch["text"])
+            yield pa.record_batch({"row": batch["row"], "ids": ids, "round_trip": round_trip})
 
-    encoded = text_udf(encode, "ids ARRAY<INT>, round_trip BOOLEAN", BATCH_BYTES)(whole_text())
-    fields = {name: F.col("encoded")[name] for name in ("ids", "round_trip")}
-    return unpacked(packed(docs, encoded=encoded), **fields)
+    rows = packed(docs, text=whole_text()).withColumn("row", F.col("row").dropFields("text"))
+    added = StructType.fromDDL("ids ARRAY<INT>, round_trip BOOLEAN")
+    encoded = rows.mapInArrow(encode, StructType([rows.schema["row"], *added]))
+    return unpacked(encoded, ids=F.col("ids"), round_trip=F.col("round_trip"))
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:

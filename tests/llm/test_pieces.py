@@ -76,7 +76,7 @@ def test_odd_rows_round_trip_through_spark(spark):
     rows = [*odd_rows(), (1, " " * 3000 + "a" * 3000 + "<s>")]
     encoded = encode_documents(with_clashes(documents(spark, rows)), model)
     assert "Exchange" not in physical_plan(encoded)
-    decoded = decode_documents(encoded.drop("text"), model)
+    decoded = decode_documents(encoded, model)
     expected = [(i, library.encode(text or ""), True, text or "") for i, text in rows]
     assert_same_rows(decoded.select("doc_id", "ids", "round_trip", "text"), expected)
 
