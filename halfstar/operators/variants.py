@@ -28,9 +28,6 @@ from halfstar.operators.effects import (
 from halfstar.operators.joins import Lookup, lookup_all
 from halfstar.runtime import materialize
 
-# Up to this many variants per subset, a row of sums is no wider than the row that it comes from.
-NARROW_BANK = 4
-
 
 class Variant(NamedTuple):
     """One penalty per key, and the SQL condition that selects the rows to learn from."""
@@ -141,10 +138,7 @@ class ModelBank:
         for slot, (_, subset) in enumerate(self.variants):
             columns.append(f"sum(if({subset}, {self._residual(slot)}, NULL)) AS _sum_{slot}")
         attached = self.attach(self._center(train, label), trained_on=True)
-        if stage == 1 and len(self.variants) > NARROW_BANK * len(self.means):
-            # A task sees most users once, so partial sums would only widen the rows. Gather the
-            # narrow rows first; unlike a repartition, a rebalance splits a hot key over tasks.
-            attached = attached.hint("rebalance", self.keys[stage])
+        # Each task sums its own rows first, so a hot key reaches the shuffle as one row per task.
         sums = attached.groupBy(self.keys[stage]).agg(*map(F.expr, columns))
         effects = [
             f"try_divide(_sum_{slot}, {self._count(stage, subset)} + {sql_double(lams[stage])}) "
