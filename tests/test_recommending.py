@@ -42,16 +42,17 @@ def test_users_get_their_first_unrated_movies_however_many_they_rated(spark, mon
     assert_same_rows(lists.select("user_id", "rank", "movie_id"), expected)
 
 
-@pytest.mark.parametrize("users_per_task", [1_000_000, 20])
-def test_neighbours_equal_a_dense_matrix_product(spark, monkeypatch, users_per_task):
+@pytest.mark.parametrize("users_per_task, products", [(1_000_000, 100), (20, 100), (20, 10**6)])
+def test_neighbours_equal_a_dense_matrix_product(spark, monkeypatch, users_per_task, products):
     monkeypatch.setattr(similarity, "USERS_PER_TASK", users_per_task)
-    monkeypatch.setattr(similarity, "PRODUCTS_PER_TILE", 100)
+    monkeypatch.setattr(similarity, "PRODUCTS_PER_TILE", products)
     rng = np.random.default_rng(4)
     rated = rng.random((60, 25)) < 0.15
-    rated[:3], rated[:, :2] = True, True
+    rated[:3], rated[:, :6] = rng.random((3, 25)) < 0.7, rng.random((60, 6)) < 0.9
     matrix = rng.normal(size=rated.shape) * rated
     matrix[:, 5] = 0
     cells = [(int(user), int(movie), matrix[user, movie]) for user, movie in np.argwhere(rated)]
+    random.Random(5).shuffle(cells)
     residuals = literal_table(spark, cells, "user_id BIGINT, movie_id BIGINT, residual DOUBLE")
 
     unit = matrix / np.maximum(np.linalg.norm(matrix, axis=0), 1e-300)
