@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import uuid
 from collections.abc import Sequence
 
@@ -15,9 +16,12 @@ def scan_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
 
 
-def input_files(df: DataFrame) -> list[str]:
-    """`df.inputFiles()`, which includes the empty files that a scan passes over."""
-    return _to_texts(df.sparkSession, df._jdf.inputFiles())
+def input_files(df: DataFrame) -> DataFrame:
+    """The `path` of every file that Spark has listed for `df`, the empty ones included."""
+    spark = df.sparkSession
+    paths = getattr(spark._jvm, "scala.Predef").genericWrapArray(df._jdf.inputFiles()).toList()
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark).toDF("path")
 
 
 def _to_texts(spark: SparkSession, array: JavaArray) -> list[str]:
@@ -61,6 +65,15 @@ class Folder:
         paths = _to_texts(self.spark, file_util.stat2Paths(self._fs.listStatus(self._resolve())))
         return sorted(path.rpartition("/")[2] for path in paths)
 
+    def find(self, pattern: str) -> list[str]:
+        """The paths, at any depth, whose last part matches a glob pattern."""
+        file_util, found = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil"), []
+        for above in itertools.accumulate(itertools.repeat("*/"), initial=""):
+            if not self._fs.globStatus(self._resolve(f"{above}*")):
+                return found
+            matches = self._fs.globStatus(self._resolve(above + pattern))
+            found += _to_texts(self.spark, file_util.stat2Paths(matches))
+
     def touch(self, name: str) -> None:
         """Create an empty file at the relative path `name`; fail if there is one."""
         self._fs.create(self._resolve(name), False).close()

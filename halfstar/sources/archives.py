@@ -21,12 +21,12 @@ from typing import BinaryIO
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from halfstar.files import input_files, scan_files
+from halfstar.files import Folder, input_files, scan_files
 from halfstar.operators.joins import lookup
 from halfstar.runtime import literal_table, materialize
 
@@ -49,7 +49,46 @@ _UNPACKED = (
     "member STRING, first_line BIGINT, text STRING"
 )
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError)
-_DAMAGE += (EOFError, OverflowError, RuntimeError, ValueError)
+_DAMAGE += (EOFError, OSError, OverflowError, RuntimeError, ValueError)
+
+# Spark's readers pass over such names, which by convention mark a file that is still being written.
+_HIDDEN_ARCHIVE = "[_.]*.[zZ][iI][pP]"
+
+
+class StorageFault(Exception):
+    """The storage failed, which says nothing about the archive. The task fails and is retried."""
+
+
+class _StoredFile(io.RawIOBase):
+    """A file in storage that seeks and fails just like its bytes in memory would."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._size, self._at = file, file.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        if whence == io.SEEK_SET and offset < 0:
+            raise ValueError(f"negative seek value {offset}")
+        self._at = max((0, self._at, self._size)[whence] + offset, 0)
+        return self._at
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            data = self._file.read_at(len(buffer), min(self._at, self._size))
+        except (OSError, pa.ArrowException) as fault:
+            raise StorageFault(str(fault)) from fault
+        buffer[: len(data)] = data
+        self._at += len(data)
+        return len(data)
+
+    def close(self) -> None:
+        self._file.close()
+        super().close()
 
 
 @dataclass(frozen=True)
@@ -79,12 +118,18 @@ class Archives:
 
     def without_copies(self) -> Archives:
         """Of archives with identical bytes, keep the first delivery and set the others aside."""
-        delivery = F.struct("archive_id", "path")
-        firsts = self.manifest.groupBy("digest").agg(F.min(delivery).alias("first"))
-        copy_of = F.format_string("copy of archive %d", "first.archive_id")
+        return self._only_first("digest", F.format_string("copy of archive %d", "first.archive_id"))
+
+    def with_unique_ids(self) -> Archives:
+        """Of sound archives with the same id, keep the first path and set the others aside."""
+        return self._only_first("archive_id", F.concat(F.lit("same number as "), "first.path"))
+
+    def _only_first(self, key: str, reason: Column) -> Archives:
+        delivery, sound = F.struct("archive_id", "path"), self.manifest.where("reason IS NULL")
+        firsts = sound.groupBy(key).agg(F.min(delivery).alias("first"))
         manifest = materialize(
-            lookup(self.manifest, firsts, "digest")
-            .withColumn("reason", F.coalesce("reason", F.when(delivery != F.col("first"), copy_of)))
+            lookup(self.manifest, firsts, key)
+            .withColumn("reason", F.coalesce("reason", F.when(delivery != F.col("first"), reason)))
             .drop("first")
         )
         unwanted = manifest.where(F.col("reason").isNotNull()).select("path", "reason")
@@ -123,17 +168,20 @@ def read_archives(spark: SparkSession, folder: str, members: Sequence[str] = MEM
     """Unpack the named members of every zip file in a folder.
 
     `archive_id` is the delivery number that ends a file's name, as in `export-0042.zip`. A name
-    without one is hashed instead, which says nothing about the order of delivery.
+    without one is hashed instead, which says nothing about the order of delivery. An archive whose
+    id is taken, or whose name begins with `_` or `.`, is listed with that reason and not used.
     """
     scan, path = scan_files(spark, [folder]), F.input_file_name().alias("path")
     small = scan.where(F.col("length") <= LARGEST_FILE_IN_MEMORY).select(path, "content")
     large = scan.where(F.col("length") > LARGEST_FILE_IN_MEMORY).select(path)
     files = small.unionByName(large, allowMissingColumns=True)
     unpacked = unpack_archives(_with_archive_id(files), members)
-    listing = literal_table(spark, zip(input_files(scan)), "path STRING")
-    empty = listing.join(unpacked.manifest, "path", "left_anti")
-    empty = _with_archive_id(empty).withColumn("reason", F.lit("empty file"))
-    return Archives(unpacked.manifest.unionByName(empty, allowMissingColumns=True), unpacked.blocks)
+    empty = input_files(scan).join(unpacked.manifest, "path", "left_anti")
+    hidden = [(path, "hidden name") for path in Folder(spark, folder).find(_HIDDEN_ARCHIVE)]
+    unread = empty.withColumn("reason", F.lit("empty file"))
+    unread = unread.union(literal_table(spark, hidden, "path STRING, reason STRING"))
+    manifest = unpacked.manifest.unionByName(_with_archive_id(unread), allowMissingColumns=True)
+    return Archives(manifest, unpacked.blocks).with_unique_ids()
 
 
 def _with_archive_id(files: DataFrame) -> DataFrame:
@@ -147,7 +195,7 @@ def _open(path: str, content: bytes | None) -> BinaryIO:
     if content is not None:
         return io.BytesIO(content)
     file_system, location = FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
-    return file_system.open_input_file(location)
+    return io.BufferedReader(_StoredFile(file_system.open_input_file(location)), 1 << 22)
 
 
 def _unpack_file(file: dict, members: Sequence[str]) -> Iterator[dict]:
@@ -175,11 +223,9 @@ def _blocks(member: BinaryIO) -> Iterator[tuple[int, str]]:
 
 def _find_damage(content: BinaryIO, members: Sequence[str]) -> str | None:
     """Why an archive cannot be used. Members are read to their end, where the checksum is."""
-    # On a stream, an OSError may be a passing fault of the storage, and must fail the task instead.
-    damage = (*_DAMAGE, OSError) if isinstance(content, io.BytesIO) else _DAMAGE
     try:
         archive = zipfile.ZipFile(content)
-    except damage:
+    except _DAMAGE:
         return "not a zip file"
     with archive:
         for member in members:
@@ -189,6 +235,6 @@ def _find_damage(content: BinaryIO, members: Sequence[str]) -> str | None:
                 with archive.open(member) as stream:
                     while stream.read(BLOCK_CHARACTERS):
                         pass
-            except damage:
+            except _DAMAGE:
                 return f"damaged member {member}"
     return None

@@ -2,6 +2,9 @@
 
 import re
 import zipfile
+from unittest.mock import Mock
+
+import pytest
 
 from halfstar.plans import ingest
 from halfstar.plans.ingest_sql import PARSED_CATALOGUE, PARSED_RATINGS
@@ -59,9 +62,12 @@ def test_a_large_archive_is_streamed_and_cut_into_blocks(spark, tmp_path, monkey
     assert_same_rows(unpacked.lines().select("line_no", "raw_line"), lines)
 
 
-def test_unusable_archives_give_a_reason_and_no_lines(spark, tmp_path):
+@pytest.mark.parametrize("in_memory", [1 << 20, 1])
+def test_unusable_archives_give_a_reason_and_no_lines(spark, tmp_path, monkeypatch, in_memory):
+    monkeypatch.setattr(archives, "LARGEST_FILE_IN_MEMORY", in_memory)
     sound = zipped(b"1::2::3::4", b"2::Title::Drama", method=zipfile.ZIP_STORED)
     files = [b"", b"no zip", sound[:-30], zipped(b"1", None), sound.replace(b"Title", b"Titel")]
+    files.append(zipped(b"1::2::3::4", b"", method=zipfile.ZIP_BZIP2).replace(b"1AY&SY", b"broken"))
     (tmp_path / "in").mkdir()
     for number, content in enumerate(files):
         (tmp_path / f"in/{number}.zip").write_bytes(content)
@@ -70,7 +76,7 @@ def test_unusable_archives_give_a_reason_and_no_lines(spark, tmp_path):
 
     listed = Table(spark, tmp_path / "out/unusable_archives").read()
     reasons = ["empty file", *["not a zip file"] * 2, f"missing member {CATALOGUE_MEMBER}"]
-    reasons.append(f"damaged member {CATALOGUE_MEMBER}")
+    reasons += [f"damaged member {member}" for member in (CATALOGUE_MEMBER, RATINGS_MEMBER)]
     assert_same_rows(listed.select("archive_id", "reason"), enumerate(reasons))
 
 
@@ -100,3 +106,22 @@ def test_archives_form_one_export_and_load_once(spark, tmp_path):
     (folder / "4.zip").write_bytes(zipped(b"4::10::1::8", b""))
     expected.append((4, 1, 4, 10, 1.0, 8, "Newest", "C"))
     assert_same_rows(ingest.ingest_archives(spark, str(folder), out), expected)
+
+
+def test_a_fault_of_the_storage_is_not_taken_for_damage():
+    file = Mock(size=lambda: 100, read_at=Mock(side_effect=OSError("timed out")))
+    with pytest.raises(archives.StorageFault):
+        archives._find_damage(archives._StoredFile(file), archives.MEMBERS)
+
+
+def test_colliding_numbers_and_hidden_names_are_reported(spark, tmp_path):
+    for name in ("feb/export-1.zip", "jan/export-1.zip", "jan/_export-2.zip"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(zipped(name.encode(), b""))
+
+    unpacked = read_archives(spark, str(tmp_path))
+
+    assert_same_rows(unpacked.lines(), [(1, RATINGS_MEMBER, 1, "feb/export-1.zip")])
+    reasons = dict(unpacked.set_aside().select("archive_id", "reason").collect())
+    assert re.fullmatch("same number as .*feb/export-1.zip", reasons.pop(1))
+    assert reasons == {2: "hidden name"}
