@@ -15,13 +15,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.files import Folder
+from halfstar.files import Folder, scan_files
 from halfstar.operators.ordering import top_k
-from halfstar.operators.rows import append_rows
-from halfstar.runtime import map_concurrently
+from halfstar.runtime import estimated_bytes, map_concurrently
 
 MARKER = "_COMMITTED"
+
+# A snapshot is rewritten once it has this many changes, and they reach this share of its size.
 CHANGES_PER_SNAPSHOT = 16
+CHANGED_SHARE = 0.5
 
 _VERSION_NAME = re.compile(r"v(\d{8})-(snapshot|changes)(?:-(.+))?")
 
@@ -80,8 +82,12 @@ class _Rows(_Versioned, abc.ABC):
         """The rows as of the last completed write."""
 
     def compact(self) -> None:
-        """Fold the changes into a new snapshot if there are many, which keeps reading cheap."""
-        if len(self._live_paths()) > CHANGES_PER_SNAPSHOT:
+        """Fold large changes into a new snapshot. All folds together cost a few final sizes."""
+        snapshot, *changes = self._live_paths()
+        if len(changes) < CHANGES_PER_SNAPSHOT:
+            return
+        changed, kept = (estimated_bytes(scan_files(self.spark, p)) for p in (changes, [snapshot]))
+        if changed >= CHANGED_SHARE * kept:
             self._store(self.read(), "snapshot")
 
     def _store(self, rows: DataFrame, kind: str, tag: str | None = None) -> DataFrame:
@@ -121,13 +127,8 @@ class KeyedTable(_Rows):
         snapshot = self.spark.read.parquet(snapshot_path)
         if not change_paths:
             return snapshot
-        reader = self.spark.read.schema(snapshot.schema)
-        changes = append_rows(
-            *(
-                reader.parquet(path).withColumn("_version", F.lit(position))
-                for position, path in enumerate(change_paths)
-            )
-        )
+        changes = self.spark.read.schema(snapshot.schema).parquet(*change_paths)
+        changes = changes.withColumn("_version", F.col("_metadata.file_path"))
         untouched = snapshot.join(changes.select(*self.key), self.key, "left_anti")
         if len(change_paths) > 1:
             changes = top_k(changes, self.key, [F.desc("_version")], 1, "_recency")
@@ -147,6 +148,10 @@ class TableSet(_Versioned):
         """One table of the latest complete set."""
         return self.read_all([name])[name]
 
+    def path_of(self, name: str) -> str:
+        """The Parquet folder of one table of the latest complete set."""
+        return f"{self._live_paths()[0]}/{name}"
+
     def read_all(self, names: Sequence[str] | None = None) -> dict[str, DataFrame]:
         """Several tables, by default all, from one and the same set."""
         path = self._live_paths()[0]

@@ -75,19 +75,13 @@ def stream_movie_effects(
 ) -> DataFrame:
     """Keep the overall mean and every movie's shrunk effect current while the log grows.
 
-    The stream keeps a count and a total per movie. Any rating moves the mean and so all effects,
-    which are derived anew from those totals after each batch, without reading a rating twice.
+    Any rating moves the mean and so all effects. A batch therefore stores only the counts and
+    totals of the movies that it touches, and `effects_from_totals` derives the effects on reading.
     """
-    out_dir = output_dir(spark, out_dir)
-    totals = KeyedTable(spark, f"{out_dir}/live_movie_totals", ["movie_id"])
-    effects = Table(spark, f"{out_dir}/live_movie_effects")
-
-    def write(changed: DataFrame, _: str) -> None:
-        totals.upsert(changed)
-        effects.replace(aggregates.effects_from_totals(totals.read()))
-
-    ratings = stream_table(spark, data_dir, "ratings").where(is_usable())
-    return run_stream(group_totals(ratings, ["movie_id"]), write, effects, every)
+    totals = KeyedTable(spark, f"{output_dir(spark, out_dir)}/live_movie_totals", ["movie_id"])
+    updates = group_totals(stream_table(spark, data_dir, "ratings").where(is_usable()), ["movie_id"])
+    current = run_stream(updates, lambda changed, _: totals.upsert(changed), totals, every)
+    return aggregates.effects_from_totals(current)
 
 
 def stream_current_movie_means(

@@ -68,3 +68,12 @@ def test_a_set_is_built_once_per_tag(spark, tmp_path, rows):
     tables.ensure("first", lambda: {"a": rows((1, "built"))})
     tables.ensure("first", pytest.fail)
     assert_same_rows(tables.ensure("second", lambda: {"a": rows()}).read("a"), [])
+
+
+def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(store, "CHANGES_PER_SNAPSHOT", 1)
+    table = KeyedTable(spark, tmp_path, ["id"])
+    large = spark.range(5000).withColumn("text", F.md5(F.col("id").cast("string")))
+    for changes, n_snapshots in ((large, 1), (rows((1, "a")), 1), (rows((2, "b")), 1), (large, 2)):
+        table.upsert(changes)
+        assert len(list(tmp_path.glob("*-snapshot"))) == n_snapshots

@@ -10,8 +10,9 @@ from pyspark.errors import StreamingQueryException
 from halfstar.operators.facts import enrich, is_usable
 from halfstar.plans.inputs import catalogue
 from halfstar.sources.delimited import read_ratings
-from halfstar.sources.store import Table
+from halfstar.sources.store import KeyedTable, Table
 from halfstar.streaming import jobs, jobs_sql, runner
+from halfstar.streaming.aggregates import effects_from_totals
 from tests.odd_tables import odd_tables
 from tests.support import add_rows, assert_matches_sql, assert_same_rows, write_tables
 
@@ -92,11 +93,11 @@ def test_landing_files_are_ingested_exactly_once(spark, odd_dir, tmp_path, in_th
 
 def test_a_running_stream_keeps_its_table_current(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", ratings=[(1, 10, 5.0, 1)])
-    effects = Table(spark, tmp_path / "out/live_movie_effects")
+    totals = KeyedTable(spark, tmp_path / "out/live_movie_totals", ["movie_id"])
 
     def wait_for_movies(n):
         deadline = time.monotonic() + 120
-        while not (effects.exists() and effects.read().count() == n):
+        while not (totals.exists() and totals.read().count() == n):
             assert time.monotonic() < deadline
             time.sleep(0.2)
 
@@ -110,4 +111,5 @@ def test_a_running_stream_keeps_its_table_current(spark, tmp_path):
             for query in spark.streams.active:
                 query.stop()
 
-    assert_same_rows(effects.read(), [(10, 1, 3.5, 0.25), (20, 1, 3.5, -0.25)])
+    assert_same_rows(effects_from_totals(totals.read()), [(10, 1, 3.5, 0.25), (20, 1, 3.5, -0.25)])
+    assert spark.read.parquet(f"{totals.path}/v*").count() == 2
