@@ -5,27 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.numbers import clamp
 from halfstar.functions.text import calendar_year
-from halfstar.learning.ridge import fit_encoder, fit_ridge, tagged
+from halfstar.learning.ridge import encode, fit_ridge, tagged
 from halfstar.operators.effects import PENALTY
 from halfstar.operators.facts import describe_movies
 from halfstar.operators.rows import append_rows, partition_rows
 from halfstar.runtime import map_concurrently, materialize
 
-# Release years count in decades from the middle one; those outside the range are misread titles.
-EARLIEST_YEAR, TYPICAL_YEAR, LATEST_YEAR = 1880, 2000, 2050
+# A number outside this range is a misread title, and counts as no year.
+EARLIEST_YEAR, LATEST_YEAR = 1880, 2050
 
 
 def movie_features(movies: DataFrame) -> DataFrame:
-    """`[movie_id, decade, tokens]`: the release year as a trend, the genres and the title words."""
-    year = clamp(calendar_year("movie_year"), EARLIEST_YEAR, LATEST_YEAR)
-    words = F.array_distinct(F.regexp_extract_all(F.lower("title"), F.lit(r"\p{L}+"), 0))
-    return describe_movies(movies).select(
-        "movie_id",
-        F.coalesce((year - TYPICAL_YEAR) / 10, F.lit(0.0)).alias("decade"),
-        F.concat(tagged("genre", F.col("genre_list")), tagged("word", words)).alias("tokens"),
+    """`[movie_id, tokens]`: all genres, all title words and the release year.
+
+    The year is one token for every decade up to it, so that neighbouring decades share weights.
+    """
+    year = calendar_year("movie_year")
+    is_year = year.between(EARLIEST_YEAR, LATEST_YEAR)
+    decades = F.when(is_year, tagged("since", F.sequence(F.lit(EARLIEST_YEAR), year, F.lit(10))))
+    words = F.regexp_extract_all(F.lower("title"), F.lit(r"\p{L}+"), 0)
+    tokens = F.concat(
+        tagged("genre", F.col("genre_list")),
+        tagged("word", words),
+        decades.otherwise(F.lit(["undated"])),
     )
+    return describe_movies(movies).select("movie_id", tokens.alias("tokens"))
 
 
 def cross_predict_means(
@@ -44,7 +49,7 @@ def cross_predict_means(
         .withColumns({"n": n, "weight": n / (n + PENALTY)})
         .withColumn("fold", F.pmod("movie_id", F.lit(n_folds)).cast("int"))
     )
-    encoded = fit_encoder(described, ["decade"]).transform(described)
+    encoded = encode(described)
 
     def predict_fold(fold: int) -> DataFrame:
         others, own = partition_rows(encoded, F.col("fold") == fold)

@@ -1,9 +1,9 @@
 """Personal suggestions from each user's interest in genres.
 
 A user picks a genre according to their interests, and then a movie in proportion to its draw: how
-many liked it. Interests are learned from the genres that a user has rated. The strongest few are
-kept apart; the others, and a prior for users with little history, follow the site's overall taste.
-A movie's score is the chance of reaching it through that taste or its best-fitting interest.
+many liked it. Every genre that a user has rated is an interest, weaker the less history they have.
+A movie's score is the chance of reaching it through its best-fitting interest, with the site's
+overall taste standing in for the user's other ones.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ def recommend_by_interest(
     train: DataFrame,
     catalogue: DataFrame,
     k: int = 10,
-    n_interests: int = 2,
     prior_ratings: float = 10.0,
 ) -> DataFrame:
     """`[user_id, rank, movie_id, score]`: `k` listed movies that each user has not rated.
@@ -44,7 +43,7 @@ def recommend_by_interest(
     ranking, readers = concurrently(
         train.sparkSession,
         lambda: rank_movies(lists, F.col("draw"), ["genre"]),
-        lambda: _learn_interests(pairs, movies, n_interests, prior_ratings),
+        lambda: _learn_interests(pairs, movies, prior_ratings),
     )
     candidates = first_unseen(ranking, readers, pairs, k, ["genre"])
     # A user has few rows on either side, so this join and all that follows need one shuffle.
@@ -64,9 +63,7 @@ def _each_list() -> Column:
     return F.explode(F.array_append(F.coalesce("genre_list", F.array()), site))
 
 
-def _learn_interests(
-    pairs: DataFrame, movies: DataFrame, n_interests: int, prior_ratings: float
-) -> DataFrame:
+def _learn_interests(pairs: DataFrame, movies: DataFrame, prior_ratings: float) -> DataFrame:
     """`[user_id, genre, pull]`: the lists that a user follows, and what their draw is worth."""
     site_draw = movies.agg(F.sum("draw")).first()[0]
     by_list = movies.withColumn("genre", _each_list()).groupBy("genre")
@@ -81,20 +78,9 @@ def _learn_interests(
         .groupBy("user_id", "genre")
         .agg(F.round(F.sum(share), 6).alias("weight"))
     )
-    order = [is_site.desc(), F.desc("weight"), "genre"]
-    followed = top_k(weights, ["user_id"], order, n_interests + 1)
-
-    of_user = Window.partitionBy("user_id")
-    in_genre = F.when(is_site, 0.0).otherwise(F.col("weight"))
-    mass = F.max("weight").over(of_user) + prior_ratings
-    mixture = materialize(
-        followed.select(
-            "user_id",
-            "genre",
-            (in_genre / mass).alias("via_genre"),
-            (1 - F.sum(in_genre).over(of_user) / mass).alias("via_site"),
-        )
-    )
-    pull = F.col("via_site") / site_draw + F.col("via_genre") / F.col("list_draw")
+    mass = F.max("weight").over(Window.partitionBy("user_id")) + prior_ratings
+    interest = F.when(is_site, 0.0).otherwise(F.col("weight")) / mass
+    mixture = materialize(weights.select("user_id", "genre", interest.alias("interest")))
+    pull = (1 - F.col("interest")) / site_draw + F.col("interest") / F.col("list_draw")
     weighed = lookup(mixture, list_draws, "genre").withColumn("pull", pull)
     return materialize(weighed.select("user_id", "genre", "pull"))

@@ -5,10 +5,9 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from halfstar.operators.facts import describe_movies
 from halfstar.operators.joins import lookup
@@ -67,7 +66,7 @@ def _genre_vectors(ratings: DataFrame, movie_axes: DataFrame, n_axes: int) -> Da
         .withColumn("length", _length(F.map_values("mix")))
         .withColumn("mix", F.transform_values("mix", lambda _, value: value / F.col("length")))
     )
-    return users.select("user_id", "mix", _sparse_vector(F.col("mix"), n_axes).alias("features"))
+    return users.select("user_id", "mix", _vector(F.col("mix"), n_axes).alias("features"))
 
 
 def _cluster(vectors: DataFrame, k: int, seed: int) -> DataFrame:
@@ -91,13 +90,6 @@ def _length(values: Column) -> Column:
     return F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value))
 
 
-def _sparse_vector(weights: Column, size: int) -> Column:
-    """Spark ML converts only dense arrays to vectors, but it reads sparse ones from JSON."""
-    vector = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        F.map_keys(weights).alias("indices"),
-        F.map_values(weights).alias("values"),
-    )
-    schema = StructType().add("vector", VectorUDT())
-    return F.from_json(F.to_json(F.struct(vector.alias("vector"))), schema)["vector"]
+def _vector(weights: Column, size: int) -> Column:
+    axes = F.sequence(F.lit(0), F.lit(size - 1))
+    return array_to_vector(F.transform(axes, lambda at: F.zeroifnull(F.try_element_at(weights, at))))

@@ -5,10 +5,11 @@ import pandas as pd
 import pytest
 
 from halfstar.learning.interests import recommend_by_interest
+from halfstar.learning.ridge import encode, fit_ridge
 from halfstar.plans import learned, models_sql, recommendations_sql
 from halfstar.plans.inputs import catalogue, usable_ratings
 from halfstar.plans.inputs_sql import FACTS, SPLITS
-from halfstar.runtime import map_concurrently
+from halfstar.runtime import literal_table, map_concurrently
 from halfstar.sources.store import TableSet
 from tests.support import assert_same_rows, run_sql, table_rows, write_tables
 
@@ -139,3 +140,20 @@ def test_there_are_no_more_segments_than_different_vectors(spark, tmp_path):
     assert sorted(members.groupby("segment")["user_id"].agg(sorted)) == [[1, 3, 7], [8]]
     assert members["distance"].max() < 1e-12
     assert TableSet(spark, tmp_path / "out/taste_segments").read("centres").count() == 4
+
+
+def test_each_of_many_rare_tokens_affects_the_regression(spark):
+    rows = [([f"word:{i}"], float(i % 2), 1.0) for i in range(600)]
+    encoded = encode(literal_table(spark, rows, "tokens ARRAY<STRING>, label DOUBLE, weight DOUBLE"))
+    fitted = fit_ridge(encoded, penalty=1.0).transform(encoded).select("label", "prediction")
+    misses = [abs(prediction - (label / 2 + 0.25)) > 0.01 for label, prediction in fitted.collect()]
+    # A pair of tokens may share a hash.
+    assert sum(misses) <= 4
+
+
+def test_a_third_genre_decides_a_suggestion(spark, tmp_path):
+    movies = [(i, "t", genre) for i, genre in enumerate("AAABBCDC")]
+    ratings = [(1, movie, 5.0, 1) for movie in range(6)] + [(2, 6, 5.0, 1), (2, 7, 5.0, 1)]
+    data_dir = write_tables(tmp_path, movies=movies, ratings=ratings)
+    lists = recommend_by_interest(usable_ratings(spark, data_dir), catalogue(spark, data_dir))
+    assert_same_rows(lists.where("user_id = 1").select("rank", "movie_id"), [(1, 7), (2, 6)])
