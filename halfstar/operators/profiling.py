@@ -17,7 +17,7 @@ from halfstar.functions.numbers import HALF_STAR, bin_center, is_finite
 from halfstar.operators.effects import group_totals
 from halfstar.operators.facts import attach_catalogue, describe_movies
 from halfstar.operators.joins import lookup
-from halfstar.operators.quantiles import approximate_quantiles, exact_quantiles
+from halfstar.operators.quantiles import exact_quantiles
 from halfstar.operators.rows import append_rows
 from halfstar.runtime import literal_table, materialize
 
@@ -26,7 +26,7 @@ INNER_QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 SUMMARY_COLUMNS = ("n", "n_missing", "min_value", "q1", "median", "mean", "q3", "max_value")
 
 # The share of the rows by which an approximate quartile's rank may be off.
-RANK_ERROR = 0.0005
+RANK_ERROR = 0.0001
 
 
 def with_catalogue_part(ratings: DataFrame, movies: DataFrame) -> list[DataFrame]:
@@ -83,16 +83,17 @@ def summarize_columns(*parts: DataFrame) -> DataFrame:
 def approximate_summary(df: DataFrame) -> DataFrame:
     """Per numeric column: `n` finite values, `n_missing` others and their six-number summary.
 
-    Each quartile is a value of the column and of nearly the right rank, which takes fewer scans.
+    Each quartile is a value of the column and of nearly the right rank, so one scan is enough.
     """
 
     def summarize(field: StructField, _: Column) -> list[Column]:
-        n = F.count(_finite_value(field))
-        return [n.alias("n"), (F.count("*") - n).alias("n_missing"), *_moments(field)]
+        value = _finite_value(field)
+        n = F.count(value)
+        found = F.percentile_approx(value, list(INNER_QUARTILES.values()), round(1 / RANK_ERROR))
+        quartiles = [F.get(found, i).alias(name) for i, name in enumerate(INNER_QUARTILES)]
+        return [n.alias("n"), (F.count("*") - n).alias("n_missing"), *_moments(field), *quartiles]
 
-    found = approximate_quantiles(_stacked(df), list(INNER_QUARTILES.values()), RANK_ERROR)
-    quartiles = [(df.columns[position], *values) for position, values in found.items()]
-    return _with_quartiles(_per_column([df], summarize), quartiles)
+    return _per_column([df], summarize).select("column_name", *SUMMARY_COLUMNS)
 
 
 def preview(df: DataFrame, order_by: Sequence[str], n: int = 6) -> DataFrame:

@@ -62,29 +62,15 @@ def exact_quantiles(
     return order_statistics(values, neighbours)
 
 
-def approximate_quantiles(
-    values: DataFrame, probabilities: Sequence[float], rank_error: float
-) -> dict[int, list[float]]:
-    """Per group, values whose ranks miss the probabilities by less than the share `rank_error`."""
-
-    def nearest(n: int) -> list[int]:
-        return [max(math.ceil(n * p), 1) - 1 for p in probabilities]
-
-    groups = order_statistics(values, nearest, slack=rank_error)
-    return {g: [found.at[rank].low for rank in nearest(found.n)] for g, found in groups.items()}
-
-
 def order_statistics(
     values: DataFrame,
     ranks: Callable[[int], Iterable[int]],
     first_grid: Column | None = None,
-    slack: float = 0.0,
 ) -> dict[int, OrderStatistics]:
     """Find the values at `ranks(n)` in each of a few groups of `[group INT, value DOUBLE]` rows.
 
     Values must be finite. `first_grid` maps a value to its cell for the first scan and must never
-    decrease; a caller who knows roughly where the ranks lie saves scans by being fine there. With
-    `slack`, the search stops at a span that holds no more than that share of its group.
+    decrease; a caller who knows roughly where the ranks lie saves scans by being fine there.
     """
     value = F.col("value")
     if first_grid is None:
@@ -96,7 +82,7 @@ def order_statistics(
 
     def too_wide() -> set[tuple[int, Span]]:
         spans = ((group, span) for group in found for span in found[group].at.values())
-        return {(g, s) for g, s in spans if s.low < s.high and s.size > slack * found[g].n}
+        return {(g, s) for g, s in spans if s.low < s.high}
 
     while wide := sorted(too_wide()):
         finer = _count_cells(_zoom_in(values, wide))
