@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import ContextVar, copy_context
+from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
@@ -57,8 +58,7 @@ def _shared_dir(spark: SparkSession) -> str:
         return shared
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="halfstar-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def _scratch_of_application(spark: SparkSession) -> TemporaryFolder:

@@ -44,14 +44,6 @@ def build_session(
     context, defaults = spark.sparkContext, dict(DEFAULT_SETTINGS)
     if context.master.startswith("local"):
         defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-        _drop_yarn_settings(spark)
     for name in defaults.keys() - dict(context.getConf().getAll()).keys() - set(settings or ()):
         spark.conf.set(name, defaults[name])
     return spark
-
-
-def _drop_yarn_settings(spark: SparkSession) -> None:
-    """Every scan and write serialises the Hadoop configuration, half of which is about YARN."""
-    hadoop = spark._jsc.hadoopConfiguration()
-    for suffix in list(hadoop.getPropsWithPrefix("yarn.")):
-        hadoop.unset(f"yarn.{suffix}")

@@ -28,9 +28,14 @@ TEST_SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(local_cores=os.cpu_count(), settings=TEST_SETTINGS)
+def spark(tmp_path_factory):
+    scratch = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch"))}
+    session = build_session(local_cores=os.cpu_count(), settings=TEST_SETTINGS | scratch)
     session.sparkContext.setLogLevel("ERROR")
+    # Every scan and write serialises the Hadoop configuration, half of which is about YARN.
+    hadoop = session._jsc.hadoopConfiguration()
+    for suffix in list(hadoop.getPropsWithPrefix("yarn.")):
+        hadoop.unset(f"yarn.{suffix}")
     return session
 
 
