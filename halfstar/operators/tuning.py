@@ -29,7 +29,9 @@ def lambda_grid(start: float = 0.0, stop: float = 10.0, step: float = 0.25) -> t
     return tuple(float(first + i * stride) for i in range((last - first) // stride + 1))
 
 
-GRID = lambda_grid()
+# The default grid as jobs take it: start, stop and step.
+GRID_RANGE = (0.0, 10.0, 0.25)
+GRID = lambda_grid(*GRID_RANGE)
 
 
 def first_minimum(scores: Iterable[float | None]) -> int | None:
@@ -131,12 +133,15 @@ def build_steps(plain: EffectsModel) -> dict[str, Column]:
     }
 
 
-def compare_steps(sweep: Sweep, test: DataFrame, label: str = "rating") -> list[ModelScore]:
+def compare_steps(
+    sweep: Sweep, test: DataFrame, label: str = "rating", plain: EffectsModel | None = None
+) -> list[ModelScore]:
     """Score the models in build order: the mean, one more plain effect per step, then shrinkage.
 
-    The plain models are prefixes of the sweep's fit at penalty 0, so one scan scores them all.
+    The plain models are prefixes of the fit at penalty 0, so one scan scores them all. That fit
+    is taken from the sweep unless it is given as `plain`.
     """
-    plain = sweep.model(0.0)
+    plain = plain or sweep.model(0.0)
     steps = build_steps(plain)
     errors = [rmse(F.col(label), prediction) for prediction in steps.values()]
     scores = [*plain.attach(test).agg(*errors).first(), sweep.best_rmse]

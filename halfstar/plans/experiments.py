@@ -13,9 +13,8 @@ from halfstar.operators.backfitting import backfit, fit_jointly, learning_curve
 from halfstar.operators.effects import PENALTY, fit_effects
 from halfstar.operators.facts import attach_catalogue
 from halfstar.operators.serving import effect_rows, load_model, save_model
-from halfstar.operators.tuning import build_steps, lambda_grid
+from halfstar.operators.tuning import build_steps, lambda_grid, sweep_penalty
 from halfstar.operators.variance import variance_components
-from halfstar.operators.variants import Variant, fit_variants
 from halfstar.plans.inputs import catalogue, dev_and_holdout, ratings_with_year, study_splits
 from halfstar.runtime import output_dir
 
@@ -67,14 +66,15 @@ def prediction_calibration(spark: SparkSession, data_dir: str, lam: float = PENA
     return diagnostics.calibration(fit_effects(train, lam=lam).predict(test))
 
 
-def model_gain_significance(spark: SparkSession, data_dir: str, lam: float = PENALTY) -> DataFrame:
+def model_gain_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test, row by row, whether each of the five models really improves on the one before."""
     train, test, _ = study_splits(spark, data_dir)
-    bank = fit_variants(train, [Variant((0.0, 0.0, 0.0)), Variant((lam, lam, lam))])
-    plain, shrunk = bank.model(0), bank.model(1)
+    sweep = sweep_penalty(train, test)
+    plain, shrunk = sweep.model(0.0), sweep.model(sweep.best_lam or 0.0)
     steps = {**build_steps(plain), "regularized": F.col("prediction")}
     scored = plain.attach(shrunk.predict(test)).withColumns(steps)
-    return diagnostics.paired_gains(scored, list(steps))
+    lam = F.when(F.col("method") == "regularized", shrunk.lam).otherwise(0.0)
+    return diagnostics.paired_gains(scored, list(steps)).withColumn("lam", lam)
 
 
 def largest_prediction_errors(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

@@ -15,6 +15,7 @@ from halfstar.plans.inputs_sql import (
     shown,
     variants,
 )
+from halfstar.plans.models_sql import COMPARED
 
 _FALLBACK_RMSE = "sqrt(avg((rating - fallback) ** 2))"
 
@@ -125,9 +126,10 @@ FROM predicted
 GROUP BY center"""
 
 MODEL_GAIN_SIGNIFICANCE = f"""
-WITH {REGULARIZED}, {fitted("plain", variants("train"), lam="0")},
+WITH {COMPARED}, {fitted("refit", variants("train"), lam="(SELECT lam FROM tuned_best)")},
 shrunk AS (
-    SELECT variant, user_id, movie_id, movie_year, rating, prediction AS last FROM predicted
+    SELECT variant, user_id, movie_id, movie_year, rating, prediction AS last
+    FROM {scored("refit", variants("test"))}
 ),
 steps AS (
     SELECT rating, unnest([2, 3, 4, 5]) AS step,
@@ -137,7 +139,8 @@ steps AS (
 )
 SELECT step, method, count(*) AS n, {shown("avg(fall)")} AS gain,
     stddev_samp(fall) / sqrt(count(*)) AS standard_error,
-    gain > 1.96 * standard_error AS significant
+    gain > 1.96 * standard_error AS significant,
+    if(step = 5, (SELECT lam FROM tuned_best), 0) AS lam
 FROM (
     SELECT *, (rating - guesses[step - 1]) ** 2 - (rating - guesses[step]) ** 2 AS fall FROM steps
 )

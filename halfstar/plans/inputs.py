@@ -1,7 +1,8 @@
 """The row sets that many jobs start from.
 
 Splitting is the larger part of most model jobs. Once `split_train_test_holdout` has stored its
-result beside the input tables, jobs read it from there for as long as those tables stay unchanged.
+result beside the input tables, jobs read it from there, whatever its seed and fraction, for as long
+as those tables stay unchanged.
 """
 
 from __future__ import annotations
@@ -10,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.files import fingerprint
 from halfstar.operators.facts import attach_catalogue, is_usable
-from halfstar.operators.sampling import SEED
 from halfstar.operators.splitting import Splits, covered_split, nested_split
+from halfstar.runtime import literal_table
 from halfstar.sources.store import TableSet
-from halfstar.sources.tables import read_table, table_path
+from halfstar.sources.tables import locate_table, read_table
 
 
 def catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,14 +55,25 @@ def dev_and_holdout(
     return split.kept, split.held_out
 
 
-def split_tag(spark: SparkSession, data_dir: str, seed: int = SEED) -> str:
-    """Names the present state of the tables that a split is made from, and its seed."""
-    paths = [table_path(data_dir, name) for name in ("ratings", "movies")]
-    return fingerprint(spark, paths, str(seed))
+def store_splits(
+    spark: SparkSession, data_dir: str, out_dir: str, seed: int, fraction: float
+) -> Splits:
+    """Split anew, store the parts with the `options` that made them, and read them back."""
+    tag = _state_of_tables(spark, data_dir)
+    splits = nested_split(ratings_with_year(spark, data_dir), seed, fraction=fraction)
+    options = literal_table(spark, [(seed, fraction)], "seed BIGINT, fraction DOUBLE")
+    stored = TableSet(spark, f"{out_dir}/splits")
+    stored.replace(splits._asdict() | {"options": options}, tag)
+    return Splits(**stored.read_all(Splits._fields))
+
+
+def _state_of_tables(spark: SparkSession, data_dir: str) -> str:
+    paths = [locate_table(spark, data_dir, name) for name in ("ratings", "movies")]
+    return fingerprint(spark, paths)
 
 
 def _stored_splits(spark: SparkSession, data_dir: str) -> Splits | None:
     stored = TableSet(spark, f"{data_dir}/splits")
-    if stored.exists() and stored.tag() == split_tag(spark, data_dir):
-        return Splits(**stored.read_all())
+    if stored.exists() and stored.tag() == _state_of_tables(spark, data_dir):
+        return Splits(**stored.read_all(Splits._fields))
     return None

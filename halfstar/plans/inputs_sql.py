@@ -43,7 +43,9 @@ def power_of_two_below(count: str) -> str:
     return f"(1::BIGINT << (length(bin({count})) - 1))"
 
 
-def covered_split(rows: str, kept: str, held_out: str, salt: str, seed: int = 1) -> str:
+def covered_split(
+    rows: str, kept: str, held_out: str, salt: str, seed: int = 1, one_in: int = 10
+) -> str:
     """Divide the relation `rows` into `kept` and `held_out`; `<kept>_marked` has the verdicts."""
     return f"""
 {kept}_breaks AS (
@@ -53,7 +55,7 @@ def covered_split(rows: str, kept: str, held_out: str, salt: str, seed: int = 1)
     SELECT *, row_number() OVER (
         PARTITION BY stratum
         ORDER BY md5(concat('{seed}:{salt}:', user_id, '|', movie_id, '|', ts)), rating
-    ) <= (count(*) OVER (PARTITION BY stratum) + 9) // 10 AS picked
+    ) <= (count(*) OVER (PARTITION BY stratum) + {one_in - 1}) // {one_in} AS picked
     FROM (
         SELECT *,
             greatest((SELECT count(*) FROM {kept}_breaks WHERE cut < rating) - 1, 0) AS stratum

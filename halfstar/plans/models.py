@@ -12,12 +12,14 @@ from halfstar.operators.effects import EFFECT_KEYS, PENALTY, TARGET_RMSE, fit_ef
 from halfstar.operators.serving import load_model, save_model
 from halfstar.operators.splitting import Splits
 from halfstar.operators.tuning import (
+    GRID_RANGE,
     compare_steps,
     comparison_table,
     fit_final_model,
+    lambda_grid,
     sweep_penalty,
 )
-from halfstar.plans.inputs import dev_and_holdout, study_splits
+from halfstar.plans.inputs import study_splits
 from halfstar.runtime import concurrently, literal_table, materialize, output_dir
 from halfstar.sources.store import Table, TableSet
 from halfstar.sources.tables import RATING_COLUMNS
@@ -60,10 +62,12 @@ def regularized_model(spark: SparkSession, data_dir: str, lam: float = PENALTY)
     return scored.withColumn("rmse", score.scalar())
 
 
-def lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the tuning curve: the test RMSE at each of 41 penalties."""
+def lambda_sweep(
+    spark: SparkSession, data_dir: str, grid: Sequence[float] = GRID_RANGE
+) -> DataFrame:
+    """Compute the tuning curve: the test RMSE at each penalty of `(start, stop, step)`."""
     train, test, _ = study_splits(spark, data_dir)
-    return sweep_penalty(train, test).curve()
+    return sweep_penalty(train, test, lambda_grid(*grid)).curve()
 
 
 def tune_and_refit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -89,22 +93,40 @@ def tune_and_refit(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return literal_table(spark, [(model.lam, model.mu, *measures)], schema)
 
 
-def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_models(
+    spark: SparkSession, data_dir: str, grid: Sequence[float] = GRID_RANGE
+) -> DataFrame:
     """List the test RMSE of the five models in build order, each with its ratio to the last."""
     train, test, _ = study_splits(spark, data_dir)
-    return comparison_table(spark, compare_steps(sweep_penalty(train, test), test))
+    sweep = sweep_penalty(train, test, lambda_grid(*grid))
+    plain = None if 0 in sweep.grid else fit_effects(train, lam=0.0)
+    return comparison_table(spark, compare_steps(sweep, test, plain=plain))
 
 
 def compare_models_on_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeat the comparison of the five models on dev and holdout, to see if their order holds."""
-    dev, holdout = dev_and_holdout(spark, data_dir)
-    return comparison_table(spark, compare_steps(sweep_penalty(dev, holdout), holdout))
+    """Repeat the comparison of the five models on dev and holdout, to see if their order holds.
+
+    The fifth model keeps the penalty that was tuned on train and test, so it can lose here.
+    """
+    splits = study_splits(spark, data_dir)
+    lam = sweep_penalty(splits.train, splits.test).best_lam
+    shrunk, plain = concurrently(
+        spark,
+        lambda: sweep_penalty(splits.dev, splits.holdout, [] if lam is None else [lam]),
+        lambda: fit_effects(splits.dev, lam=0.0),
+    )
+    return comparison_table(spark, compare_steps(shrunk, splits.holdout, plain=plain))
 
 
-def final_evaluation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def final_evaluation(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    grid: Sequence[float] = GRID_RANGE,
+) -> DataFrame:
     """Give the unbiased final score: tune on test, refit on dev and score the holdout once."""
     out_dir = output_dir(spark, out_dir)
-    final = fit_final_model(study_splits(spark, data_dir))
+    final = fit_final_model(study_splits(spark, data_dir), grid=lambda_grid(*grid))
     model, rows = final.model, []
     if final.n_holdout:
         save_model(spark, model, f"{out_dir}/final_model")

@@ -1,7 +1,6 @@
 """What the model jobs return, in DuckDB SQL."""
 
 from halfstar.plans.inputs_sql import (
-    DEV_HOLDOUT,
     REGULARIZED,
     RMSE,
     SPLITS,
@@ -13,7 +12,7 @@ from halfstar.plans.inputs_sql import (
 )
 
 
-def comparison(train: str, test: str) -> str:
+def comparison(train: str, test: str, chosen: str = "tuned_best") -> str:
     """`comparison`: the five models, fitted on the relation `train` and scored on `test`."""
     return f"""{tuning_curve("tuned", train, test)}, {fitted("plain", variants(train), lam="0")},
 plain_scores AS (
@@ -29,7 +28,7 @@ comparison AS (
         UNION ALL SELECT 2, 'movie', 0, of_movie FROM plain_scores
         UNION ALL SELECT 3, 'movie_user', 0, of_user FROM plain_scores
         UNION ALL SELECT 4, 'movie_user_year', 0, of_year FROM plain_scores
-        UNION ALL SELECT 5, 'regularized', max(lam), max(rmse) FROM tuned_best
+        UNION ALL SELECT 5, 'regularized', max(lam), max(rmse) FROM {chosen}
     )
 )"""
 
@@ -91,8 +90,12 @@ FROM tuned_best"""
 
 COMPARE_MODELS = f"WITH {COMPARED} SELECT * FROM comparison"
 
+_AT_INNER_LAM = "tuned_curve WHERE lam = (SELECT lam FROM inner_best) AND rmse IS NOT NULL"
+
 COMPARE_MODELS_ON_HOLDOUT = f"""
-WITH {DEV_HOLDOUT}, {comparison("dev", "holdout")} SELECT * FROM comparison"""
+WITH {SPLITS}, {tuning_curve("inner", "train", "test")},
+{comparison("dev", "holdout", _AT_INNER_LAM)}
+SELECT * FROM comparison"""
 
 FINAL_EVALUATION = f"""
 WITH {COMPARED}, {fitted("refit", variants("dev"), lam=_INNER_LAM)}

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import denoise
 from halfstar.operators.effects import PENALTY, TERMS, EffectsModel
+from halfstar.operators.facts import attach_catalogue, is_usable
 from halfstar.operators.joins import rows_not_in
-from halfstar.operators.rows import append_rows
+from halfstar.operators.merging import current_catalogue, current_ratings
+from halfstar.operators.recommending import best_unseen
+from halfstar.operators.rows import append_rows, partition_rows
 from halfstar.operators.serving import (
     fit_on_log,
     fold_in,
@@ -23,8 +26,9 @@ from halfstar.operators.serving import (
 )
 from halfstar.plans.inputs import catalogue, usable_feed, usable_ratings
 from halfstar.runtime import materialize, output_dir
+from halfstar.sources.delimited import identify_catalogue_lines, read_ordered_lines, read_ratings
 from halfstar.sources.store import Table, TableSet
-from halfstar.sources.tables import RATING_COLUMNS, read_table
+from halfstar.sources.tables import RATING_COLUMNS, loaded_tables, read_table
 
 
 def publish_model(
@@ -35,6 +39,49 @@ def publish_model(
     return model_rows(_publish(spark, fit_on_log(log, movies, lam), output_dir(spark, out_dir)))
 
 
+def run_site_update(
+    spark: SparkSession,
+    rating_dir: str,
+    catalogue_dir: str,
+    data_dir: str,
+    out_dir: str | None = None,
+    k: int = 10,
+) -> DataFrame:
+    """Merge delivered files and live ratings, refit the model and store fresh suggestions.
+
+    A movie's last catalogue line wins, with files in the order of their paths, and so does each
+    user's latest rating of a movie. An update builds on the tables that the last one stored in
+    `out_dir`. Applying a delivery twice changes nothing, so a stopped update is simply run again.
+    """
+    out_dir = output_dir(spark, out_dir)
+    site = loaded_tables(spark, out_dir)
+    ratings, movies = (
+        site.read(name) if site.exists() else read_table(spark, data_dir, name)
+        for name in ("ratings", "movies")
+    )
+    imported = read_ratings(spark, rating_dir)
+    sources = ratings, read_table(spark, data_dir, "rating_feed"), imported.accepted
+    pooled = append_rows(*(rows.select(*RATING_COLUMNS) for rows in sources))
+    incomplete, usable = partition_rows(pooled, is_usable())
+    entries = identify_catalogue_lines(materialize(read_ordered_lines(spark, catalogue_dir)))
+    revised = materialize(current_catalogue(entries.accepted, ["position"]))
+    site.replace(
+        {
+            "ratings": current_ratings(usable),
+            "movies": append_rows(movies.join(revised, "movie_id", "left_anti"), revised),
+            "incomplete_rows": incomplete,
+            "rejected_rating_lines": imported.rejected,
+            "rejected_catalogue_lines": entries.rejected,
+        }
+    )
+
+    ratings, movies = site.read_all(["ratings", "movies"]).values()
+    model = _publish(spark, fit_on_log(ratings, movies), out_dir)
+    lists = attach_catalogue(materialize(best_unseen(model, ratings, movies, k)), movies, "title")
+    lists = lists.select("user_id", "rank", "movie_id", "title", "prediction")
+    return Table(spark, f"{out_dir}/recommendations").replace(lists)
+
+
 def published_model(spark: SparkSession, data_dir: str, out_dir: str) -> EffectsModel:
     """Load the model from `out_dir`, after fitting and storing it if there is none yet."""
     if TableSet(spark, _model_path(out_dir)).exists():

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.quality import audit_split
-from halfstar.operators.sampling import SEED, Lottery, stratified_sample
-from halfstar.operators.splitting import covered_split, label_splits, nested_split
-from halfstar.plans.inputs import ratings_with_year, split_tag, study_splits, usable_ratings
+from halfstar.operators.sampling import SAMPLE_FRACTION, SEED, Lottery, stratified_sample
+from halfstar.operators.splitting import covered_split, label_splits
+from halfstar.plans.inputs import store_splits, study_splits, usable_ratings
 from halfstar.runtime import output_dir
 from halfstar.sources.store import TableSet
 
@@ -33,16 +33,18 @@ def split_dev_holdout(
 
 
 def split_train_test_holdout(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seed: int = SEED,
+    fraction: float = SAMPLE_FRACTION,
 ) -> DataFrame:
     """Store the ratings and their release years as 81% train, 9% test and 10% holdout.
 
     With `data_dir` as the `out_dir`, later jobs use the stored splits instead of making their own.
     """
-    tag = split_tag(spark, data_dir, seed)
-    splits = nested_split(ratings_with_year(spark, data_dir), seed)
-    stored = TableSet(spark, f"{output_dir(spark, out_dir)}/splits").replace(splits._asdict(), tag)
-    return label_splits(**stored.read_all())
+    splits = store_splits(spark, data_dir, output_dir(spark, out_dir), seed, fraction)
+    return label_splits(**splits._asdict())
 
 
 def audit_splits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,22 +9,26 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.text import release_year
 from halfstar.operators import profiling
-from halfstar.operators.facts import is_usable
-from halfstar.operators.rows import append_rows
+from halfstar.operators.effects import fit_effects
+from halfstar.operators.facts import attach_catalogue, is_usable
+from halfstar.operators.rows import append_rows, partition_rows
+from halfstar.operators.sampling import SAMPLE_FRACTION, SEED
 from halfstar.operators.splitting import Splits, label_splits, nested_split
 from halfstar.operators.tuning import (
+    GRID_RANGE,
     compare_steps,
     comparison_table,
     fit_final_model,
+    lambda_grid,
     sweep_penalty,
 )
 from halfstar.plans.ingest import load_export
-from halfstar.plans.inputs import catalogue, study_splits
+from halfstar.plans.inputs import catalogue, store_splits, study_splits
 from halfstar.plans.profiles import SplitProfile, first_rows
 from halfstar.runtime import concurrently, literal_table, output_dir
 from halfstar.sources.archives import MEMBERS
 from halfstar.sources.store import TableSet
-from halfstar.sources.tables import RATING_COLUMNS
+from halfstar.sources.tables import RATING_COLUMNS, loaded_tables
 
 Tables = dict[str, DataFrame]
 
@@ -64,6 +68,90 @@ def publish_study_report(
     The tables replace those of an earlier report all at once.
     """
     splits, movies = study_splits(spark, data_dir), catalogue(spark, data_dir)
+    return _key_figures(_write_report(splits, movies, output_dir(spark, out_dir)))
+
+
+def report_from_archives(
+    spark: SparkSession,
+    archive_dir: str,
+    out_dir: str | None = None,
+    members: Sequence[str] = MEMBERS,
+) -> DataFrame:
+    """Go from a folder of zip archives to every table of the report, and list their figures.
+
+    The loaded ratings and catalogue are stored as well, so `out_dir` can be the input folder of
+    other jobs. Unusable archives, malformed lines and incomplete rows are set aside.
+    """
+    out_dir = output_dir(spark, out_dir)
+    export = load_export(spark, archive_dir, out_dir, members)
+    incomplete, usable = partition_rows(export.read("ratings"), is_usable())
+    tables = {"ratings": usable.select(*RATING_COLUMNS), "movies": export.read("catalogue")}
+    stored = loaded_tables(spark, out_dir).replace(tables | {"incomplete_rows": incomplete})
+    ratings, movies = stored.read_all(list(tables)).values()
+
+    splits = nested_split(attach_catalogue(ratings, movies, "movie_year"))
+    report = _write_report(splits, movies, out_dir)
+    return append_rows(
+        _key_figures(report),
+        _column_figures("structure", report.read("structure"), ("n_rows", "n_distinct")),
+        _column_figures("summary", report.read("column_summary"), profiling.SUMMARY_COLUMNS[1:]),
+    )
+
+
+def run_configured_study(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seed: int = SEED,
+    fraction: float = SAMPLE_FRACTION,
+    grid: Sequence[float] = GRID_RANGE,
+) -> DataFrame:
+    """Split, tune, compare and score with your own seed, hold-out fraction and penalty grid.
+
+    `grid` is `(start, stop, step)`. All stages read the splits that this run stores, and nothing
+    of an earlier run is used. Gives `[stage, step, lam, n_fit, n_scored, rmse]`.
+    """
+    out_dir, penalties = output_dir(spark, out_dir), lambda_grid(*grid)
+    splits = store_splits(spark, data_dir, out_dir, seed, fraction)
+    honest, classic, plain, n_train, n_test = concurrently(
+        spark,
+        lambda: fit_final_model(splits, "test", penalties),
+        lambda: fit_final_model(splits, "holdout", penalties),
+        lambda: None if 0 in penalties else fit_effects(splits.train, lam=0.0),
+        splits.train.count,
+        splits.test.count,
+    )
+    on_test = {
+        "lambda_sweep": zip(penalties, honest.sweep.trials.scores),
+        "compare_models": [
+            (line.lam, line.rmse) for line in compare_steps(honest.sweep, splits.test, plain=plain)
+        ],
+    }
+    rows = [
+        (stage, step, lam, n_train, n_test, rmse)
+        for stage, scores in on_test.items()
+        for step, (lam, rmse) in enumerate(scores, start=1)
+    ]
+    for stage, final in (("final_evaluation", honest), ("final_evaluation_holdout_tuned", classic)):
+        if final.n_holdout:
+            rows.append((stage, 1, final.model.lam, final.model.n, final.n_holdout, final.rmse))
+
+    schema = "stage STRING, step INT, lam DOUBLE, n_fit BIGINT, n_scored BIGINT, rmse DOUBLE"
+    tables = {
+        "inner_curve": honest.sweep.curve(),
+        "outer_curve": classic.sweep.curve(),
+        "scores": literal_table(spark, rows, schema),
+    }
+    return TableSet(spark, f"{out_dir}/configured_study").replace(tables).read("scores")
+
+
+def recheck_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """See if the findings hold with another seed, a fifth held out and penalties from 1 to 20."""
+    return run_configured_study(spark, data_dir, out_dir, seed=2, fraction=0.2, grid=(1, 20, 0.5))
+
+
+def _write_report(splits: Splits, movies: DataFrame, out_dir: str) -> TableSet:
+    spark = movies.sparkSession
     chapters = concurrently(
         spark,
         lambda: _score_on_holdout(splits),
@@ -73,8 +161,14 @@ def publish_study_report(
     tables = {name: table for chapter in chapters for name, table in chapter.items()}
     year_step = tables["comparison"].where(F.col("method") == "movie_user_year")
     tables["improvement"] = year_step.select(F.lit("year").alias("effect"), "ratio")
-    report = TableSet(spark, f"{output_dir(spark, out_dir)}/report").replace(tables)
-    return _key_figures(report)
+    return TableSet(spark, f"{out_dir}/report").replace(tables)
+
+
+def _column_figures(section: str, profile: DataFrame, measures: Sequence[str]) -> DataFrame:
+    numbers = profile.withColumns({name: F.col(name).cast("double") for name in measures})
+    stacked = numbers.unpivot(["split", "column_name"], list(measures), "measure", "value")
+    label = F.concat_ws("/", "split", "column_name", "measure")
+    return stacked.select(F.lit(section).alias("section"), label.alias("label"), "value")
 
 
 def _split_export(ratings: DataFrame) -> Tables:

@@ -96,3 +96,11 @@ def read_catalogue(spark: SparkSession, folder: str, delimiter: str = DELIMITER)
 
 def _name_lines(text: DataFrame) -> DataFrame:
     return text.select("_metadata.file_name", F.col("value").alias("raw_line"))
+
+
+def read_ordered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """`[position, raw_line]`, where `position` sorts the lines by file path and then as written."""
+    lines = spark.read.text(folder, recursiveFileLookup=True)
+    in_block = F.monotonically_increasing_id().alias("line")
+    position = F.struct("_metadata.file_path", "_metadata.file_block_start", in_block)
+    return lines.select(position.alias("position"), F.col("value").alias("raw_line"))

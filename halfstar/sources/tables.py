@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.files import Folder
+from halfstar.sources.store import TableSet
 
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "ts")
 PAIR = ("user_id", "movie_id")
@@ -28,9 +29,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def loaded_tables(spark: SparkSession, folder: str) -> TableSet:
+    """Where loading jobs store `ratings` and `movies`, which makes `folder` an input folder."""
+    return TableSet(spark, f"{folder}/tables")
+
+
+def locate_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The table's own path or, failing that, its place among the folder's `loaded_tables`."""
+    if Folder(spark, data_dir).contains(f"{name}.parquet"):
+        return table_path(data_dir, name)
+    loaded = loaded_tables(spark, data_dir)
+    return loaded.path_of(name) if loaded.exists() else table_path(data_dir, name)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan an input table, stored as one Parquet file or as a folder of them."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(locate_table(spark, data_dir, name))
 
 
 def stream_table(

@@ -2,9 +2,19 @@
 
 import pytest
 
-from halfstar.plans import models_sql, study
+from halfstar.plans import models_sql, profiles_sql, serving, study, study_sql
+from halfstar.plans.inputs import study_splits, usable_ratings
+from halfstar.plans.inputs_sql import FACTS, covered_split
+from halfstar.plans.recommendations_sql import RECOMMEND_UNSEEN_MOVIES
 from halfstar.sources.store import TableSet
-from tests.support import assert_matches_sql, table_rows, zipped
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    run_sql,
+    table_rows,
+    write_tables,
+    zipped,
+)
 
 SCORES = f"""
 WITH {models_sql.COMPARED}, {models_sql.HOLDOUT_TUNED}
@@ -51,3 +61,77 @@ def test_a_stopped_study_resumes_without_redoing_a_stage(spark, odd_dir, tmp_pat
 
 def test_a_study_of_no_archives_has_no_scores(spark, empty_dir, tmp_path):
     assert_matches_sql(study.run_rating_study(spark, str(tmp_path)), empty_dir, SCORES)
+
+
+def test_archives_lead_to_the_whole_report_and_to_input_tables(spark, odd_dir, tmp_path):
+    out = str(tmp_path / "out")
+    figures = study.report_from_archives(spark, export(odd_dir, tmp_path / "in"), out)
+
+    stored = TableSet(spark, f"{out}/tables").read_all(["ratings", "movies"])
+    loaded = write_tables(tmp_path / "loaded", **{name: df.collect() for name, df in stored.items()})
+    assert_same_rows(usable_ratings(spark, out), usable_ratings(spark, odd_dir))
+    expected = [tuple(row.values()) for row in run_sql(loaded, study_sql.PUBLISH_STUDY_REPORT).to_pylist()]
+    for section, statement, measures in (
+        ("structure", profiles_sql.DESCRIBE_SPLITS, "n_rows n_distinct"),
+        ("summary", profiles_sql.SUMMARIZE_SPLITS, "n_missing min_value q1 median mean q3 max_value"),
+    ):
+        for row in run_sql(loaded, statement).to_pylist():
+            for name in measures.split():
+                value = None if row[name] is None else float(row[name])
+                expected.append((section, f"{row['split']}/{row['column_name']}/{name}", value))
+    assert_same_rows(figures, expected)
+    report = TableSet(spark, f"{out}/report")
+    assert report.read("first_rows").count() == report.read("missing_values").count() == 12
+
+
+def test_a_configured_study_and_later_jobs_follow_its_options(spark, odd_dir, tmp_path):
+    tables = {name: table_rows(odd_dir, name) for name in ("ratings", "movies")}
+    data_dir = write_tables(tmp_path, **tables)
+    scores = study.recheck_study(spark, data_dir, out_dir=data_dir)
+
+    splits = f"""{FACTS}, {covered_split("facts", "dev", "holdout", "outer", 2, 5)},
+        {covered_split("dev", "train", "test", "inner", 2, 5)}"""
+    sizes = "(SELECT count(*) FROM train), (SELECT count(*) FROM test)"
+    honest = models_sql.FINAL_EVALUATION.replace(models_sql.SPLITS, splits)
+    statement = f"""
+        WITH {splits}, {models_sql.comparison("train", "test")}, {models_sql.HOLDOUT_TUNED}
+        SELECT 'lambda_sweep', (2 * lam - 1)::INT, lam, {sizes}, rmse FROM tuned_curve
+        UNION ALL SELECT 'compare_models', step, lam, {sizes}, rmse FROM comparison
+        UNION ALL SELECT 'final_evaluation', 1, lam, n_dev, n_holdout, rmse FROM ({honest})
+        UNION ALL SELECT 'final_evaluation_holdout_tuned', 1, lam, (SELECT count(*) FROM dev),
+            n_holdout, rmse FROM holdout_tuned"""
+    on_wider_grid = statement.replace("variant / 4", "(variant / 2 + 1)").replace("(41)", "(39)")
+    assert_same_rows(scores, run_sql(data_dir, on_wider_grid))
+
+    assert_same_rows(TableSet(spark, f"{data_dir}/splits").read("options"), [(2, 0.2)])
+    assert TableSet(spark, f"{data_dir}/configured_study").read("outer_curve").count() == 39
+    held_out = run_sql(data_dir, f"WITH {splits} SELECT user_id, movie_id FROM holdout")
+    assert_same_rows(study_splits(spark, data_dir).holdout.select("user_id", "movie_id"), held_out)
+
+
+def test_a_site_update_merges_all_sources_and_can_be_repeated(spark, tmp_path):
+    log = [(1, 10, 2.0, 5), (1, 10, 2.0, 5), (2, 11, 4.0, 5), (2, None, 4.0, 5), (3, 99, 1.0, 5)]
+    feed = [(7, 1, 10, 5.0, 4, None), (8, 2, 11, 4.5, 5, None)]
+    movies = [(10, "Old (1990)", "A"), (11, "Kept (1991)", "B")]
+    data_dir = write_tables(tmp_path / "in", ratings=log, movies=movies, rating_feed=feed)
+    files = {
+        "ratings/a.dat": "4::12::3.5::9\n1::10::3::6\nbroken\n",
+        "movies/a.dat": "10::First (1992)::A\n12::New (1991)::C\nno id::x::y\n",
+        "movies/b.dat": "10::Wrong (1993)::A\n10::Last (1994)::A\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+
+    current = [(1, 10, 3.0, 6), (2, 11, 4.5, 5), (3, 99, 1.0, 5), (4, 12, 3.5, 9)]
+    revised = [(10, "Last (1994)", "A"), movies[1], (12, "New (1991)", "C")]
+    merged = write_tables(tmp_path / "merged", ratings=current, movies=revised)
+    statement = f"""SELECT user_id, rank, movie_id, title, prediction
+        FROM ({RECOMMEND_UNSEEN_MOVIES}) JOIN movies USING (movie_id)"""
+    folders = str(tmp_path / "ratings"), str(tmp_path / "movies"), data_dir, tmp_path / "out"
+    for _ in range(2):
+        assert_matches_sql(serving.run_site_update(spark, *folders), merged, statement)
+    stored = TableSet(spark, tmp_path / "out/tables").read_all()
+    assert_same_rows(stored["ratings"], current)
+    assert_same_rows(stored["movies"], revised)
+    assert stored["rejected_rating_lines"].count() == stored["rejected_catalogue_lines"].count() == 1
