@@ -27,6 +27,11 @@ def small_batches(
             yield batch.slice(start, stop - start)
 
 
+def in_slices(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches into ones of at most `n_rows`."""
+    return (batch.slice(at, n_rows) for batch in batches for at in range(0, len(batch), n_rows))
+
+
 def text_udf(
     work: Callable[..., pa.Array], returns: str, limit: int = BATCH_BYTES
 ) -> Callable[..., Column]:

@@ -53,7 +53,8 @@ def hilbert_keys(cells: np.ndarray) -> np.ndarray:
             axes[0] ^= np.where(reflects, bit - 1, swapped)
             axis ^= swapped
     axes = np.bitwise_xor.accumulate(axes)
-    axes ^= np.bitwise_xor.reduce([np.where(axes[-1] & bit, bit - 1, np.uint8(0)) for bit in levels])
+    flips = [np.where(axes[-1] & bit, bit - 1, np.uint8(0)) for bit in levels]
+    axes ^= np.bitwise_xor.reduce(flips)
     by_level = np.unpackbits(axes.T[:, None, :], axis=1)
     return np.packbits(by_level.reshape(len(cells), -1), axis=1)
 

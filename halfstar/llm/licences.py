@@ -97,7 +97,8 @@ def match_passages(
     """
     rows = [(number, *template) for number, template in enumerate(templates)]
     n_licences = len({licence for _, licence, _ in rows})
-    wordings = literal_table(passages.sparkSession, rows, "template INT, licence STRING, text STRING")
+    schema = "template INT, licence STRING, text STRING"
+    wordings = literal_table(passages.sparkSession, rows, schema)
     wordings = _term_counts(wordings.coalesce(1), "template", "licence")
     frequencies = materialize(wordings.groupBy("term").agg(F.count_distinct("licence").alias("df")))
 

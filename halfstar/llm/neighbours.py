@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import ranges
+from halfstar.llm.arrays import in_slices, ranges
 from halfstar.llm.curves import Curves
 from halfstar.operators.joins import lookup
 from halfstar.runtime import literal_table, materialize
@@ -30,6 +30,7 @@ from halfstar.runtime import literal_table, materialize
 SAMPLE_VECTORS, SAMPLE_QUERIES = 2048, 256
 
 VALUES_PER_TASK = 1 << 21
+VECTORS_PER_PROJECTION = 2048
 QUERIES_PER_PRODUCT = 64
 
 POINT = ["is_query", "vec_id"]
@@ -114,7 +115,7 @@ def _places(points: DataFrame, curves: Curves, width: int, n_stored: int) -> Dat
     """`[curve, is_query, vec_id, place]`: how many stored vectors come before each point."""
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in (batch.slice(at, 2048) for batch in batches for at in range(0, len(batch), 2048)):
+        for some in in_slices(batches, VECTORS_PER_PROJECTION):
             keys = curves.keys(_matrix(some, width), some["is_query"].to_numpy(False))
             for curve, own in enumerate(np.split(keys, len(curves.shifts))):
                 key = pa.array(map(bytes, own), pa.binary())
@@ -134,7 +135,8 @@ def _places(points: DataFrame, curves: Curves, width: int, n_stored: int) -> Dat
     ordered = ordered.select("curve", *POINT, F.spark_partition_id().alias("part"))
     numbered = materialize(ordered.mapInArrow(number, f"{point}, part INT, place LONG"))
 
-    parts, sizes = zip(*sorted(numbered.groupBy("part").agg(F.count_if(~F.col("is_query"))).collect()))
+    per_part = numbered.groupBy("part").agg(F.count_if(~F.col("is_query")))
+    parts, sizes = zip(*sorted(per_part.collect()))
     before = zip(parts, itertools.accumulate(sizes, initial=0))
     before = literal_table(points.sparkSession, before, "part INT, before LONG")
     place = F.col("before") + F.col("place") - F.col("curve") * n_stored
@@ -151,9 +153,9 @@ def _reach_of_true_neighbours(
         for batch in batches:
             yield from _best(sample, batch, width, k, None).to_batches()
 
-    truth = _ranked(points.where("NOT is_query").mapInArrow(brute_force, FOUND), k)
+    truth = materialize(_ranked(points.where("NOT is_query").mapInArrow(brute_force, FOUND), k))
     homes = places.where("is_query").select("curve", "vec_id", "place")
-    homes = homes.toDF("curve", "query_id", "home").join(F.broadcast(materialize(truth)), "query_id")
+    homes = homes.toDF("curve", "query_id", "home").join(F.broadcast(truth), "query_id")
     pairs = places.where("NOT is_query").join(F.broadcast(homes), ["curve", "vec_id"])
     reach = F.greatest(F.col("home") - F.col("place"), F.col("place") - F.col("home") + 1)
     nearest = pairs.groupBy("query_id", "vec_id").agg(F.min(reach)).collect()

@@ -67,7 +67,7 @@ class PieceModel(NamedTuple):
         """The text of each list of ids: the transducer run from its output side."""
         flat = ids.flatten()
         is_piece = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self.surfaces)))
-        flat = pc.if_else(is_piece.fill_null(False), flat, pa.scalar(self.lexicon.unknown, flat.type))
+        flat = pc.if_else(is_piece, flat, None).fill_null(self.lexicon.unknown)
         sizes = ids.value_lengths().fill_null(0).to_numpy()
         joined = pc.binary_join(lists_of(self.surfaces.take(flat), sizes), b"").to_pylist()
         prefix = " " if self.normaliser.adds_prefix or self.normaliser.squeezes else ""

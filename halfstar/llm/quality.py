@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import lists_of, tally, text_udf
+from halfstar.llm.arrays import in_slices, lists_of, tally, text_udf
 from halfstar.llm.columns import let, whole_text
 from halfstar.llm.supervision import Calibration, fit_isotonic
 from halfstar.llm.words import map_characters, split_words, stretches, text_origins
@@ -194,11 +194,9 @@ def _normal_equations(rows: DataFrame, features: FourierFeatures) -> np.ndarray:
 def _designs(
     batches: Iterator[pa.RecordBatch], features: FourierFeatures, n_rows: int = 2048
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for batch in batches:
+    for batch in in_slices(batches, n_rows):
         statistics = batch["statistics"].flatten().to_numpy().reshape(-1, len(STATISTICS))
-        label = batch["label"].to_numpy()
-        for at in range(0, len(batch), n_rows):
-            yield features.of(statistics[at : at + n_rows]), label[at : at + n_rows]
+        yield features.of(statistics), batch["label"].to_numpy()
 
 
 def _character_counts(texts: pa.Array) -> np.ndarray:

@@ -63,7 +63,8 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its probability of being good text, learned from four fifths of them."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
     scored = fit_quality(spark, docs, data_dir).score(docs)
-    return scored.select("doc_id", held_out(*QUALITY_HOLDOUT).alias("held_out"), "score", "predicted")
+    is_held_out = held_out(*QUALITY_HOLDOUT)
+    return scored.select("doc_id", is_held_out.alias("held_out"), "score", "predicted")
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ Steps 3 and 4 see each example with its own counts left out, as if it were a new
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -88,7 +89,8 @@ class Lexicon(NamedTuple):
         known = np.flatnonzero(entry >= 0)
         entry, label = entry[known], labels.to_numpy()[words.text[known]]
         gains = np.full(len(words.hashes), -round(GAP_COST * TICKS))
-        gains[known] = self.gains(self.toxic[entry] - (label == 1), self.clean[entry] - (label == 0))
+        toxic, clean = self.toxic[entry] - (label == 1), self.clean[entry] - (label == 0)
+        gains[known] = self.gains(toxic, clean)
 
         cues = np.flatnonzero(gains > 0)
         after = np.cumsum(gains)[cues]
@@ -125,7 +127,7 @@ class ChanceLaw(NamedTuple):
 
         def total(surprises: Column) -> Column:
             significant = F.filter(surprises, lambda surprise: surprise > -np.log(SIGNIFICANCE))
-            summed = F.aggregate(significant, F.lit(0.0), lambda a, b: a + b)
+            summed = F.aggregate(significant, F.lit(0.0), operator.add)
             return F.log1p(F.greatest(summed, F.array_max(surprises)))
 
         each = F.transform(scan["segments"], lambda s: self.surprise(s["score"], scan["n_words"]))
@@ -179,7 +181,7 @@ def train_toxicity_model(examples: DataFrame) -> ToxicityModel:
     scans = materialize(examples.select(scan.alias("scan"), "label"))
 
     scores = F.col("scan.segments.score")
-    sums = F.col("scan.n_words"), F.size(scores), F.aggregate(scores, F.lit(0.0), lambda a, b: a + b)
+    sums = F.col("scan.n_words"), F.size(scores), F.aggregate(scores, F.lit(0.0), operator.add)
     clean = scans.where("label = 0").agg(*map(F.sum, sums)).first()
     # One imagined segment of one nat keeps the law defined where clean texts have none.
     n_words, n_segments, total_score = ((value or 0) + 1 for value in clean)

@@ -29,6 +29,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from halfstar.files import scan_files
+from halfstar.llm.arrays import in_slices
 from halfstar.llm.columns import whole_text
 from halfstar.operators.joins import lookup
 from halfstar.runtime import materialize
@@ -101,8 +102,7 @@ def write_archives(
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (batch.slice(at, 64) for batch in batches for at in range(0, len(batch), 64))
-        rows = (row for some in slices for row in some.to_pylist())
+        rows = (row for some in in_slices(batches, 64) for row in some.to_pylist())
         if (first := next(rows, None)) is None:
             return
         storage, path = FileSystem.from_uri(folder)
@@ -220,7 +220,7 @@ def _headers(record: dict) -> bytes:
         "WARC-Page-ID": record["page_id"],
         "WARC-Refers-To": refers_to and f"<{refers_to}>",
         "WARC-Profile": REVISIT_PROFILE if record["record_type"] == "revisit" else None,
-        "WARC-Payload-Digest": digest and f"sha1:{base64.b32encode(bytes.fromhex(digest)).decode()}",
+        "WARC-Payload-Digest": digest and _labelled_digest(digest),
         "Content-Type": "application/http; msgtype=response" if is_http else None,
         "Content-Length": len(http) + record["payload_bytes"],
     }
@@ -279,6 +279,10 @@ def _read_record(stream: BinaryIO, archive: str, chunk_bytes: int) -> Iterator[d
         yield record | chunk | {"running_digest": digest.hexdigest()}
 
 
+def _labelled_digest(digest: str) -> str:
+    return f"sha1:{base64.b32encode(bytes.fromhex(digest)).decode()}"
+
+
 def _hex_digest(labelled: str) -> str | None:
     algorithm, _, value = labelled.lower().partition(":")
     if algorithm != "sha1":

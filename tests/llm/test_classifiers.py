@@ -36,7 +36,8 @@ QUALITY_ROWS = [(prose(i, 30 + 3 * i), 1) for i in range(120)] + [(junk(i), 0) f
 @pytest.fixture(scope="module")
 def quality(spark):
     ignored = [(None, 1), ("", 1), (junk(1), None)]
-    return train_quality_model(literal_table(spark, QUALITY_ROWS + ignored, EXAMPLES).repartition(3))
+    examples = literal_table(spark, QUALITY_ROWS + ignored, EXAMPLES)
+    return train_quality_model(examples.repartition(3))
 
 
 @pytest.fixture(scope="module")

@@ -53,7 +53,8 @@ def test_held_out_labels_are_met_but_never_seen(
     assert len(scored) == len(rows_in(larger_dir, "documents"))
     assert all(r.held_out == is_held_out(r) and r.predicted == (r.score >= 0.3) for r in scored)
     predicted = {row.doc_id: row.predicted for row in scored}
-    assert np.mean([predicted[r["doc_id"]] == r[label] for r in labels if is_held_out(r)]) > accuracy
+    hits = [predicted[row["doc_id"]] == row[label] for row in labels if is_held_out(row)]
+    assert np.mean(hits) > accuracy
 
 
 def test_archives_agree_with_sql(spark, larger_dir, tmp_path):

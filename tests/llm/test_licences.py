@@ -90,7 +90,7 @@ def test_odd_rows(spark):
     rows += [(4, None, None, "x"), (5, "r", None, "ISC License"), (6, None, "d/" * 500 + "f", "x")]
     files = with_clashes(literal_table(spark, rows, FILES))
     found = scan_licences(files)
-    expected = [(1, "MIT"), (1, "MIT"), (None, "MIT"), (3, "MIT"), (4, None), (5, "ISC"), (6, "MIT")]
+    expected = [(doc_id, "MIT") for doc_id in (1, 1, None, 3, 6)] + [(4, None), (5, "ISC")]
     assert_same_rows(found.select("doc_id", "licence"), expected)
     assert not re.search("Python|Arrow|Pandas|NestedLoop", physical_plan(found))
     assert scan_licences(files.limit(0)).isEmpty()

@@ -77,13 +77,15 @@ def test_classes_equal_brute_force_however_work_is_cut(spark, setting, slice_loa
     texts = [edited(1, draw.randrange(5), draw) for _ in range(90)]
     texts += [f"{text} tail" for text in texts[:30]]
     texts += [edited(seed, n, draw) for seed in range(2, 30) for n in (0, draw.randrange(8))]
-    found = near_duplicate_classes(documents(spark, enumerate(texts)), Settings(slice_load=slice_load))
+    docs = documents(spark, enumerate(texts))
+    found = near_duplicate_classes(docs, Settings(slice_load=slice_load))
     assert_same_rows(found, brute_force_classes(texts))
 
 
 def test_boilerplate_alone_links_nothing(spark):
     texts = [f"{prose(0, 200)} {prose(i, 20)}" for i in range(1, 40)]
-    assert near_duplicate_classes(documents(spark, enumerate(texts))).where("is_duplicate").isEmpty()
+    found = near_duplicate_classes(documents(spark, enumerate(texts)))
+    assert found.where("is_duplicate").isEmpty()
 
 
 def test_a_huge_group_of_near_copies_costs_about_its_size(spark, monkeypatch):
@@ -106,7 +108,8 @@ def test_odd_rows(spark):
     docs = with_clashes(documents(spark, rows))
     expected = [(9001, 9001, 2, False), (9002, 9001, 2, True), (None, None, 1, False)]
     expected += [(9005, 9005, 2, False), (9009, 9005, 2, True), (1, 1, 2, False), (2, 1, 2, True)]
-    expected += [(i, i, 1, False) for i in (9003, 9004, 9008, 2, 3)] + [(-9007, -9007, 2, False)] * 2
+    expected += [(i, i, 1, False) for i in (9003, 9004, 9008, 2, 3)]
+    expected += [(-9007, -9007, 2, False)] * 2
     assert_same_rows(near_duplicate_classes(docs), expected)
 
     kept = drop_near_duplicates(docs)

@@ -44,7 +44,8 @@ def test_the_curve_steps_from_cell_to_adjacent_cell(n_axes, side):
 
 def test_clustered_vectors_need_only_a_narrow_window(spark):
     draw = np.random.default_rng(1)
-    matrix = draw.normal(size=(60, 32))[draw.integers(60, size=3000)] + draw.normal(0, 0.2, (3000, 32))
+    matrix = draw.normal(size=(60, 32))[draw.integers(60, size=3000)]
+    matrix += draw.normal(0, 0.2, (3000, 32))
     matrix = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32)
     found = search(spark, matrix, 5)
     assert found.window < 60 and found.recall >= 0.95

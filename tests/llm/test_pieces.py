@@ -66,7 +66,8 @@ def test_other_models_and_normalisers(tmp_path, kind, fallback):
 
 
 def test_unsupported_models_are_refused(tmp_path):
-    (path := tmp_path / "word.model").write_bytes(small_model(TrainerSpec.WORD, 0).SerializeToString())
+    path = tmp_path / "word.model"
+    path.write_bytes(small_model(TrainerSpec.WORD, 0).SerializeToString())
     with pytest.raises(ValueError, match="cannot be compiled"):
         compile_model(path)
 

@@ -89,10 +89,11 @@ def test_postings_are_intersected(spark):
 
 def test_spans_and_redaction_against_brute_force(spark):
     draw = random.Random(1)
-    texts = [draw.choice([" ", "\n", "f "]).join(draw.choices(FRAGMENTS, k=i % 6)) for i in range(150)]
+    gaps = [" ", "\n", "f "]
+    texts = [draw.choice(gaps).join(draw.choices(FRAGMENTS, k=i % 6)) for i in range(150)]
     docs = documents(spark, enumerate(texts))
     found = find_secrets(docs)
-    assert {row.doc_id: row.secrets for row in found.collect()} == dict(enumerate(map(spans, texts)))
+    assert [row.secrets for row in sorted(found.collect())] == list(map(spans, texts))
     assert {span[3] for text in texts for span in spans(text)} == {rule.kind for rule in RULES}
     assert not re.search("Python|Arrow|Pandas", physical_plan(found))
 

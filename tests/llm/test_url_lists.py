@@ -52,7 +52,8 @@ def replay(changes, host, path, today):
     covering = []
     for (name, entry), action in state.items():
         domain, _, below = f"{entry}/".partition("/")
-        if action != "remove" and f".{host}".endswith(f".{domain}") and f"{path}/"[1:].startswith(below):
+        covers = f".{host}".endswith(f".{domain}") and f"{path}/"[1:].startswith(below)
+        if covers and action != "remove":
             covering.append((-len(domain), -len(below), action != "block", name, entry))
     return (not min(covering)[2], *min(covering)[3:]) if covering else (False, None, None)
 
@@ -68,7 +69,8 @@ def test_against_brute_force_with_a_hot_host(spark, no_broadcast):
     ]
     visits = [(draw.choice(hosts), draw.choice(paths), draw.uniform(-2, 22)) for _ in range(400)]
     rows = [(i, f"http://{host}{path}?q=/x", moment(t)) for i, (host, path, t) in enumerate(visits)]
-    judged = judge_captures(literal_table(spark, rows, CAPTURES), literal_table(spark, changes, CHANGES))
+    captures = literal_table(spark, rows, CAPTURES)
+    judged = judge_captures(captures, literal_table(spark, changes, CHANGES))
     expected = [(i, *replay(changes, h, p, moment(t).date())) for i, (h, p, t) in enumerate(visits)]
     assert_same_rows(judged.select("page_id", "blocked", "list_name", "entry"), expected)
     assert not re.search("Python|Arrow|Pandas|NestedLoop", physical_plan(judged))

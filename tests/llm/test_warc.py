@@ -60,7 +60,8 @@ def test_records_are_well_formed_and_chunks_carry_running_digests(spark, tmp_pat
 
 def test_missing_or_altered_chunks_are_refused(spark, tmp_path):
     chunks = warc.chunk_pages(literal_table(spark, [(1, "u", "abcdef")], PAGES), chunk_bytes=2)
-    faulty = {"place": chunks.where("chunk_no != 1"), "declared": chunks.withColumn("data", F.lit(b"xx"))}
+    altered = chunks.withColumn("data", F.lit(b"xx"))
+    faulty = {"place": chunks.where("chunk_no != 1"), "declared": altered}
     for fault, table in faulty.items():
         with pytest.raises(PythonException, match=fault):
             warc.write_archives(table, str(tmp_path / fault))
