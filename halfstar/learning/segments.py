@@ -92,4 +92,4 @@ def _length(values: Column) -> Column:
 
 def _vector(weights: Column, size: int) -> Column:
     axes = F.sequence(F.lit(0), F.lit(size - 1))
-    return array_to_vector(F.transform(axes, lambda at: F.zeroifnull(F.try_element_at(weights, at))))
+    return array_to_vector(F.transform(axes, lambda i: F.zeroifnull(F.try_element_at(weights, i))))

@@ -79,7 +79,8 @@ def stream_movie_effects(
     totals of the movies that it touches, and `effects_from_totals` derives the effects on reading.
     """
     totals = KeyedTable(spark, f"{output_dir(spark, out_dir)}/live_movie_totals", ["movie_id"])
-    updates = group_totals(stream_table(spark, data_dir, "ratings").where(is_usable()), ["movie_id"])
+    ratings = stream_table(spark, data_dir, "ratings").where(is_usable())
+    updates = group_totals(ratings, ["movie_id"])
     current = run_stream(updates, lambda changed, _: totals.upsert(changed), totals, every)
     return aggregates.effects_from_totals(current)
 

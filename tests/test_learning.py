@@ -144,7 +144,8 @@ def test_there_are_no_more_segments_than_different_vectors(spark, tmp_path):
 
 def test_each_of_many_rare_tokens_affects_the_regression(spark):
     rows = [([f"word:{i}"], float(i % 2), 1.0) for i in range(600)]
-    encoded = encode(literal_table(spark, rows, "tokens ARRAY<STRING>, label DOUBLE, weight DOUBLE"))
+    schema = "tokens ARRAY<STRING>, label DOUBLE, weight DOUBLE"
+    encoded = encode(literal_table(spark, rows, schema))
     fitted = fit_ridge(encoded, penalty=1.0).transform(encoded).select("label", "prediction")
     misses = [abs(prediction - (label / 2 + 0.25)) > 0.01 for label, prediction in fitted.collect()]
     # A pair of tokens may share a hash.

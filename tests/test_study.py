@@ -10,6 +10,7 @@ from halfstar.sources.store import TableSet
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    rows_of,
     run_sql,
     table_rows,
     write_tables,
@@ -68,12 +69,14 @@ def test_archives_lead_to_the_whole_report_and_to_input_tables(spark, odd_dir, t
     figures = study.report_from_archives(spark, export(odd_dir, tmp_path / "in"), out)
 
     stored = TableSet(spark, f"{out}/tables").read_all(["ratings", "movies"])
-    loaded = write_tables(tmp_path / "loaded", **{name: df.collect() for name, df in stored.items()})
+    rows = {name: table.collect() for name, table in stored.items()}
+    loaded = write_tables(tmp_path / "loaded", **rows)
     assert_same_rows(usable_ratings(spark, out), usable_ratings(spark, odd_dir))
-    expected = [tuple(row.values()) for row in run_sql(loaded, study_sql.PUBLISH_STUDY_REPORT).to_pylist()]
+    expected = rows_of(run_sql(loaded, study_sql.PUBLISH_STUDY_REPORT))
+    summary = "n_missing min_value q1 median mean q3 max_value"
     for section, statement, measures in (
         ("structure", profiles_sql.DESCRIBE_SPLITS, "n_rows n_distinct"),
-        ("summary", profiles_sql.SUMMARIZE_SPLITS, "n_missing min_value q1 median mean q3 max_value"),
+        ("summary", profiles_sql.SUMMARIZE_SPLITS, summary),
     ):
         for row in run_sql(loaded, statement).to_pylist():
             for name in measures.split():
@@ -134,4 +137,4 @@ def test_a_site_update_merges_all_sources_and_can_be_repeated(spark, tmp_path):
     stored = TableSet(spark, tmp_path / "out/tables").read_all()
     assert_same_rows(stored["ratings"], current)
     assert_same_rows(stored["movies"], revised)
-    assert stored["rejected_rating_lines"].count() == stored["rejected_catalogue_lines"].count() == 1
+    assert [stored[f"rejected_{kind}_lines"].count() for kind in ("rating", "catalogue")] == [1, 1]
