@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import offsets_of, ranges, scramble, small_batches, tally
+from halfstar.llm.arrays import offsets_of, ranges, run_starts, scramble, small_batches, tally
 from halfstar.llm.columns import whole_text
 from halfstar.llm.words import split_words
 from halfstar.runtime import estimated_bytes, materialize
@@ -89,25 +89,21 @@ def _suspects(texts: DataFrame, size: int, slack: float) -> tuple[pd.Index, floa
     what it has read.
     """
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], bool]]:
         block = []
         for batch in small_batches(batches):
             block.append(count_shingles(batch["text"], size)[1])
             if sum(map(len, block)) * slack >= 1:
-                yield block
-                block = []
-        yield block
+                yield block, False
+                block.clear()
+        yield block, True
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept, credit, total = np.zeros(0, np.int64), np.zeros(0), 0
-        for block in blocks(batches):
+        for block, is_last in blocks(batches):
             total += (n := sum(map(len, block)))
-            shingles, counts = np.unique(np.concatenate([kept, *block]), return_counts=True)
-            counts = counts - n * slack
-            counts[np.searchsorted(shingles, kept)] += credit - 1
-            kept, credit = shingles[counts > 0], counts[counts > 0]
-        told = credit > total * slack
-        yield pa.record_batch({"shingle": kept[told], "n": credit[told]})
+            kept, credit = _recount(kept, credit, block, n * slack, total * slack * is_last)
+        yield pa.record_batch({"shingle": kept, "n": credit})
         yield pa.record_batch({"shingle": pa.nulls(1, pa.int64()), "n": [float(total)]})
 
     summary = materialize(texts.mapInArrow(summarise, "shingle BIGINT, n DOUBLE"))
@@ -117,6 +113,20 @@ def _suspects(texts: DataFrame, size: int, slack: float) -> tuple[pd.Index, floa
     return pd.Index(suspects["shingle"].to_numpy()), total
 
 
+def _recount(
+    kept: np.ndarray, credit: np.ndarray, block: list[np.ndarray], toll: float, floor: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Add a block to the counts, take `toll` off each, and keep those that stay above `floor`."""
+    seen = np.concatenate([kept[:0], *block])
+    seen.sort()
+    later = seen[int(toll + floor) :]
+    shingles = np.sort(np.concatenate([kept, later[later == seen[: len(later)]]]))
+    shingles = shingles[run_starts(shingles)]
+    counts = np.searchsorted(seen, shingles, "right") - np.searchsorted(seen, shingles) - toll
+    counts[np.searchsorted(shingles, kept)] += credit
+    return shingles[counts > floor], counts[counts > floor]
+
+
 class WeightedSampler:
     """Improved consistent weighted sampling (Ioffe, 2010).
 
