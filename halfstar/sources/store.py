@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.files import Folder, scan_files
+from halfstar.operators.joins import rows_in
 from halfstar.operators.ordering import top_k
 from halfstar.runtime import estimated_bytes, map_concurrently
 
@@ -91,13 +92,22 @@ class _Rows(_Versioned, abc.ABC):
             self._store(self.read(), "snapshot")
 
     def _store(self, rows: DataFrame, kind: str, tag: str | None = None) -> DataFrame:
-        """Store `rows` as a new version, a snapshot if it is the first, and return a scan of it."""
+        """Store `rows` as a new version, at most once per `tag`, and return a scan of it."""
+        if tag and (earlier := next(self._committed(tag), None)):
+            return self.spark.read.parquet(f"{self.path}/{earlier.name}")
         path = self._commit(kind if self.exists() else "snapshot", tag, rows.write.parquet)
         return self.spark.read.schema(rows.schema).parquet(path)
 
 
 class Table(_Rows):
-    """A table that is replaced as a whole or grows by appends."""
+    """A table that is replaced as a whole or grows by appends.
+
+    With `sorted_by`, every file is sorted by that column, so a filter on it skips the other rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, sorted_by: str | None = None):
+        super().__init__(spark, path)
+        self.sorted_by = sorted_by
 
     def read(self) -> DataFrame:
         """The rows of the last replacement and of all appends since."""
@@ -109,10 +119,12 @@ class Table(_Rows):
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add `rows`, at most once per `tag`, and return a scan of the added rows."""
-        if tag and (earlier := next(self._committed(tag), None)):
-            return self.spark.read.parquet(f"{self.path}/{earlier.name}")
         return self._store(rows, "changes", tag)
 
+    def _store(self, rows: DataFrame, kind: str, tag: str | None = None) -> DataFrame:
+        rows = rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows
+        return super()._store(rows, kind, tag)
+
 
 class KeyedTable(_Rows):
     """A table with one row per non-null key. An upsert writes the changed rows only."""
@@ -121,22 +133,34 @@ class KeyedTable(_Rows):
         super().__init__(spark, path)
         self.key = list(key)
 
-    def read(self) -> DataFrame:
-        """The latest row of every key."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The latest row of every key, or of those that agree with `only` in its key columns.
+
+        The other keys are left out before the versions are compared.
+        """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            if only is None:
+                return rows
+            return rows_in(rows, only.select([name for name in self.key if name in only.columns]))
+
         snapshot_path, *change_paths = self._live_paths()
-        snapshot = self.spark.read.parquet(snapshot_path)
+        snapshot = wanted(self.spark.read.parquet(snapshot_path))
         if not change_paths:
             return snapshot
         changes = self.spark.read.schema(snapshot.schema).parquet(*change_paths)
-        changes = changes.withColumn("_version", F.col("_metadata.file_path"))
+        changes = wanted(changes.withColumn("_version", F.col("_metadata.file_path")))
         untouched = snapshot.join(changes.select(*self.key), self.key, "left_anti")
         if len(change_paths) > 1:
             changes = top_k(changes, self.key, [F.desc("_version")], 1, "_recency")
         return changes.select(*snapshot.columns).unionByName(untouched)
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Insert or replace `rows`, one per key, and return a scan of them. Repeats do no harm."""
-        stored = self._store(rows, "changes")
+    def upsert(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+        """Insert or replace `rows`, one per key, and return a scan of them.
+
+        Rows that were derived from the table itself need a `tag`, under which they count only once.
+        """
+        stored = self._store(rows, "changes", tag)
         self.compact()
         return stored
 

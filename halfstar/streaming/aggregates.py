@@ -39,12 +39,26 @@ def effects_from_totals(totals: DataFrame, lam: float = PENALTY) -> DataFrame:
     return totals.select("movie_id", "n", mu.alias("mu"), effect.alias("effect"))
 
 
-def movie_means(current: DataFrame) -> DataFrame:
-    """Per movie, from one current rating per user: the raters, their mean and the latest time."""
-    return current.groupBy("movie_id").agg(
-        F.count("*").alias("n_users"),
-        F.avg("rating").alias("mean_rating"),
-        F.max("ts").alias("last_ts"),
+def votes(ratings: DataFrame, weight: int = 1) -> DataFrame:
+    """Current ratings as rows for `tally_votes`. A weight of -1 withdraws a replaced rating."""
+    n_users = F.lit(weight).cast("bigint").alias("n_users")
+    return ratings.select("movie_id", "rating", n_users, F.col("ts").alias("last_ts"))
+
+
+def tally_votes(cast: DataFrame) -> DataFrame:
+    """Add up `votes` and earlier tallies per movie and rating. Unlike sums, counts never drift."""
+    return cast.groupBy("movie_id", "rating").agg(
+        F.sum("n_users").alias("n_users"), F.max("last_ts").alias("last_ts")
+    )
+
+
+def movie_means(tallies: DataFrame) -> DataFrame:
+    """Per movie, from `tally_votes`: the raters, their mean and the latest time."""
+    n_users = F.sum("n_users")
+    return tallies.groupBy("movie_id").agg(
+        n_users.alias("n_users"),
+        (F.sum(F.col("rating") * F.col("n_users")) / n_users).alias("mean_rating"),
+        F.max("last_ts").alias("last_ts"),
     )
 
 

@@ -13,7 +13,7 @@ from halfstar.operators.effects import group_totals
 from halfstar.operators.facts import enrich, is_usable
 from halfstar.operators.joins import rows_in
 from halfstar.operators.merging import current_ratings
-from halfstar.operators.rows import partition_rows
+from halfstar.operators.rows import append_rows, partition_rows
 from halfstar.operators.serving import score_pairs
 from halfstar.plans.inputs import catalogue
 from halfstar.plans.serving import published_model
@@ -22,7 +22,7 @@ from halfstar.sources.delimited import parse_rating_lines, stream_lines
 from halfstar.sources.store import KeyedTable, Table
 from halfstar.sources.tables import PAIR, RATING_COLUMNS, stream_table
 from halfstar.streaming import aggregates
-from halfstar.streaming.outcomes import match_outcomes
+from halfstar.streaming.outcomes import match_outcomes, with_week, within_reach
 from halfstar.streaming.runner import run_stream
 
 
@@ -90,15 +90,25 @@ def stream_current_movie_means(
 ) -> DataFrame:
     """Keep each movie's mean over its users' current ratings; a changed rating replaces the old.
 
-    State is kept per user and movie, so a popular movie is spread over all tasks.
+    State is kept per user and movie, so a popular movie is spread over all tasks. A batch moves
+    its users' votes between their movies' tallies, and never counts a movie's other raters again.
     """
     out_dir = output_dir(spark, out_dir)
     current = KeyedTable(spark, f"{out_dir}/live_current_ratings", PAIR)
+    tallies = KeyedTable(spark, f"{out_dir}/live_rating_tallies", ["movie_id", "rating"])
     means = KeyedTable(spark, f"{out_dir}/live_movie_means", ["movie_id"])
-
-    def write(batch: DataFrame, _: str) -> None:
-        changed = current.upsert(batch).select("movie_id")
-        means.upsert(aggregates.movie_means(rows_in(current.read(), changed)))
+    if current.exists() and not tallies.exists():
+        tallies.upsert(aggregates.tally_votes(aggregates.votes(current.read())))
+
+    def write(batch: DataFrame, tag: str) -> None:
+        latest = materialize(batch)
+        movies, cast = latest.select("movie_id"), [aggregates.votes(latest)]
+        if current.exists():
+            cast += [aggregates.votes(current.read(latest), -1), tallies.read(movies)]
+        # The tallies go first: once `current` has moved on, the replaced ratings are out of sight.
+        tallied = tallies.upsert(aggregates.tally_votes(append_rows(*cast)), tag)
+        changed = aggregates.movie_means(tallied)
+        concurrently(spark, lambda: current.upsert(latest), lambda: means.upsert(changed))
 
     return run_stream(current_ratings(_live_feed(spark, data_dir)), write, means, every)
 
@@ -145,15 +155,17 @@ def stream_request_outcomes(
     """Match each prediction request with the rating that the user gave within the next week.
 
     Either may arrive first, and a late rating may be the better answer. So both are kept, and each
-    batch matches anew the pairs of user and movie that it touches.
+    batch matches anew the pairs of user and movie that it touches, in the weeks that it touches.
     """
     out_dir = output_dir(spark, out_dir)
-    history = Table(spark, f"{out_dir}/live_requests_and_ratings")
+    history = Table(spark, f"{out_dir}/live_requests_and_ratings", sorted_by="week")
     outcomes = KeyedTable(spark, f"{out_dir}/live_request_outcomes", ["request_id"])
+    if history.exists() and "week" not in history.read().columns:
+        history.replace(with_week(history.read()))
 
     def write(events: DataFrame, tag: str) -> None:
-        touched = history.append(events, tag).select(*PAIR)
-        affected = materialize(rows_in(history.read(), touched))
+        added = history.append(with_week(events), tag)
+        affected = materialize(rows_in(within_reach(history.read(), added), added.select(*PAIR)))
         ratings, requests = partition_rows(affected, F.col("request_id").isNotNull())
         outcomes.upsert(match_outcomes(requests, ratings))
         history.compact()

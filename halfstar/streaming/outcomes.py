@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.functions.numbers import clamp
 from halfstar.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY
 from halfstar.operators.joins import lookup
 from halfstar.runtime import materialize
@@ -17,6 +18,26 @@ from halfstar.sources.tables import PAIR
 
 ONE_WEEK = 7 * SECONDS_PER_DAY
 
+# Weeks count from 1970. Times outside this range are filed under its first or last week.
+LAST_WEEK = 1 << 13
+
+
+def with_week(events: DataFrame) -> DataFrame:
+    """Add to requests and ratings the `week` in which they happened."""
+    second = F.coalesce(F.unix_seconds("requested_at"), "ts")
+    return events.withColumn("week", clamp(F.floor(second / ONE_WEEK), 0, LAST_WEEK).cast("int"))
+
+
+def within_reach(history: DataFrame, added: DataFrame) -> DataFrame:
+    """The weeks of `history` that can answer the `added` requests or await the `added` ratings.
+
+    Weeks are taken whole, so any answer that is found among them is its request's earliest.
+    """
+    week = F.col("week")
+    adjacent = F.when(F.col("request_id").isNull(), week - 1).otherwise(week + 1)
+    weeks = with_week(added).select(F.explode(F.array(week, adjacent))).distinct().collect()
+    return history.where(week.isin([number for (number,) in weeks]))
+
 
 def match_outcomes(requests: DataFrame, ratings: DataFrame, horizon: int = ONE_WEEK) -> DataFrame:
     """`[request_id, user_id, movie_id, rating, ts]` for requests answered within `horizon` seconds.

@@ -77,3 +77,13 @@ def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path, rows, monke
     for changes, n_snapshots in ((large, 1), (rows((1, "a")), 1), (rows((2, "b")), 1), (large, 2)):
         table.upsert(changes)
         assert len(list(tmp_path.glob("*-snapshot"))) == n_snapshots
+
+
+def test_a_tagged_upsert_counts_once_and_keys_can_be_read_alone(spark, tmp_path, rows):
+    table = KeyedTable(spark, tmp_path, ["id"])
+    table.upsert(rows((1, "a"), (2, "b"), (3, "c")))
+    table.upsert(rows((2, "d"), (3, "e")))
+    table.upsert(rows((2, "f")), "once")
+
+    assert_same_rows(table.upsert(rows((2, "g")), "once"), [(2, "f")])
+    assert_same_rows(table.read(rows((1, "x"), (2, "x"), (2, "y"), (4, "x"))), [(1, "a"), (2, "f")])
