@@ -14,7 +14,7 @@ import re
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Generator, Iterator, Sequence
 from dataclasses import dataclass
 from typing import BinaryIO
 
@@ -96,7 +96,7 @@ class Archives:
     """Unpacked archives.
 
     `manifest` has one row per file: `archive_id`, `path`, `digest` and, for a file that gives no
-    lines, the `reason`. `blocks` holds the text of the others.
+    lines, the `reason`. `blocks` holds all text that was inflated, whatever became of its file.
     """
 
     manifest: DataFrame
@@ -110,7 +110,9 @@ class Archives:
         """`[archive_id, member, line_no, raw_line]` for one member or for all."""
         blocks = self.blocks.where(F.col("member") == member) if member else self.blocks
         return (
-            blocks.repartition("archive_id", "member", "first_line")
+            lookup(blocks, self.set_aside(), ["archive_id", "path"])
+            .where(F.col("reason").isNull())
+            .repartition("archive_id", "member", "first_line")
             .select("*", F.posexplode(F.split("text", "\n")).alias("offset", "raw_line"))
             .withColumn("line_no", F.col("first_line") + F.col("offset"))
             .select("archive_id", "member", "line_no", "raw_line")
@@ -132,9 +134,7 @@ class Archives:
             .withColumn("reason", F.coalesce("reason", F.when(delivery != F.col("first"), reason)))
             .drop("first")
         )
-        unwanted = manifest.where(F.col("reason").isNotNull()).select("path", "reason")
-        blocks = lookup(self.blocks, unwanted, "path").where(F.col("reason").isNull())
-        return Archives(manifest, blocks.drop("reason"))
+        return Archives(manifest, self.blocks)
 
 
 def unpack_archives(files: DataFrame, members: Sequence[str] = MEMBERS) -> Archives:
@@ -199,30 +199,17 @@ def _open(path: str, content: bytes | None) -> BinaryIO:
 
 
 def _unpack_file(file: dict, members: Sequence[str]) -> Iterator[dict]:
-    """One manifest record for the file, then its blocks of text if it is sound."""
+    """The file's blocks of text, as far as they can be read, and then its manifest record."""
     with _open(file["path"], file.pop("content")) as content:
         digest = hashlib.file_digest(content, "sha256").hexdigest()
-        reason = _find_damage(content, members)
+        reason = yield from _inflate(file, content, members)
         yield {**file, "digest": digest, "reason": reason}
-        if reason is None:
-            with zipfile.ZipFile(content) as archive:
-                for member in members:
-                    for first_line, text in _blocks(archive.open(member)):
-                        yield {**file, "member": member, "first_line": first_line, "text": text}
 
 
-def _blocks(member: BinaryIO) -> Iterator[tuple[int, str]]:
-    """Runs of whole lines, joined by line feeds, each with the number of its first line."""
-    with io.TextIOWrapper(member, "utf-8", errors="replace") as stream:
-        first_line = 1
-        while block := stream.read(BLOCK_CHARACTERS):
-            text = (block + stream.readline()).removesuffix("\n")
-            yield first_line, text
-            first_line += text.count("\n") + 1
-
-
-def _find_damage(content: BinaryIO, members: Sequence[str]) -> str | None:
-    """Why an archive cannot be used. Members are read to their end, where the checksum is."""
+def _inflate(
+    file: dict, content: BinaryIO, members: Sequence[str]
+) -> Generator[dict, None, str | None]:
+    """Yield the members' blocks and return why they cannot be used, which shows only at the end."""
     try:
         archive = zipfile.ZipFile(content)
     except _DAMAGE:
@@ -232,9 +219,18 @@ def _find_damage(content: BinaryIO, members: Sequence[str]) -> str | None:
             if member not in archive.namelist():
                 return f"missing member {member}"
             try:
-                with archive.open(member) as stream:
-                    while stream.read(BLOCK_CHARACTERS):
-                        pass
+                for first_line, text in _blocks(archive.open(member)):
+                    yield {**file, "member": member, "first_line": first_line, "text": text}
             except _DAMAGE:
                 return f"damaged member {member}"
     return None
+
+
+def _blocks(member: BinaryIO) -> Iterator[tuple[int, str]]:
+    """Runs of whole lines, joined by line feeds, each with the number of its first line."""
+    with io.TextIOWrapper(member, "utf-8", errors="replace") as stream:
+        first_line = 1
+        while block := stream.read(BLOCK_CHARACTERS):
+            text = (block + stream.readline()).removesuffix("\n")
+            yield first_line, text
+            first_line += text.count("\n") + 1

@@ -111,7 +111,7 @@ def test_archives_form_one_export_and_load_once(spark, tmp_path):
 def test_a_fault_of_the_storage_is_not_taken_for_damage():
     file = Mock(size=lambda: 100, read_at=Mock(side_effect=OSError("timed out")))
     with pytest.raises(archives.StorageFault):
-        archives._find_damage(archives._StoredFile(file), archives.MEMBERS)
+        list(archives._inflate({}, archives._StoredFile(file), archives.MEMBERS))
 
 
 def test_colliding_numbers_and_hidden_names_are_reported(spark, tmp_path):
