@@ -19,7 +19,7 @@ from halfstar.operators.sampling import (
     draw_numbers,
     stratified_sample,
 )
-from halfstar.runtime import materialize, materialize_all
+from halfstar.runtime import fits_broadcast, materialize, materialize_all
 
 COVERED_KEYS = ("movie_id", "user_id")
 
@@ -68,18 +68,22 @@ def covered_split(
 
     # Unseen keys are far fewer than seen ones, and only the picked rows are joined with them.
     flags = [f"_unseen_{key}" for key in keys]
-    picked, *unseen = materialize_all(
-        picked,
-        *(
-            sampled.groupBy(key).agg(F.bool_and("picked").alias(flag)).where(F.col(flag))
-            for key, flag in zip(keys, flags)
-        ),
-    )
+    unseen = _unseen_keys(sampled, keys, flags)
     judged = materialize(lookup_all(picked, map(Lookup, unseen, keys)))
     held_out, returned = partition_rows(judged, F.coalesce(*flags, F.lit(False)))
     return CoveredSplit(unpicked, returned.drop(*flags), held_out.drop(*flags))
 
 
+def _unseen_keys(sampled: DataFrame, keys: Sequence[str], flags: Sequence[str]) -> list[DataFrame]:
+    """For each key, `[key, flag]` of the values that only picked rows have, all in one scan."""
+    marks = [(F.grouping(key) == 0).alias(flag) for key, flag in zip(keys, flags)]
+    grouped = sampled.groupingSets([[key] for key in keys], *keys)
+    found = materialize(grouped.agg(F.bool_and("picked").alias("picked"), *marks).where("picked"))
+    tables = [found.where(F.col(flag)).select(key, flag) for key, flag in zip(keys, flags)]
+    # Stored apart, a short list can be broadcast even though another is long.
+    return tables if fits_broadcast(found) else materialize_all(*tables)
+
+
 def nested_split(
     rows: DataFrame,
     seed: int = SEED,
