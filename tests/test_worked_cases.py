@@ -5,11 +5,16 @@ prediction then lies `2 * (1 - (lam / (1 + lam)) ** 2)` from the mean. The test
 it, so the best penalty is 1.
 """
 
+import hashlib
+import itertools
+import statistics
+
 import pytest
 from pyspark.sql import functions as F
 
 from halfstar.operators.serving import load_model
 from halfstar.plans import experiments, ingest, learned, maintenance, models, profiles
+from halfstar.plans.recommendations import evaluate_recommendations
 from halfstar.plans.splits import split_train_test_holdout
 from halfstar.runtime import literal_table, map_concurrently
 from halfstar.sources.store import Table, TableSet
@@ -26,20 +31,34 @@ def apart(distance, ts):
 SPLITS = {"train": apart(2, 1), "test": apart(1.5, 2), "holdout": apart(2, 3)}
 
 
-@pytest.fixture(scope="module")
-def worked_dir(spark, tmp_path_factory):
-    ratings = [row for rows in SPLITS.values() for row in rows]
-    data_dir = write_tables(tmp_path_factory.mktemp("worked"), ratings=ratings, movies=MOVIES)
+def with_chosen_splits(spark, folder, splits, movies):
+    ratings = [row for rows in splits.values() for row in rows]
+    data_dir = write_tables(folder, ratings=ratings, movies=movies)
     split_train_test_holdout(spark, data_dir, data_dir)
     parts = {
         name: literal_table(spark, rows, SCHEMAS["ratings"]).withColumn("movie_year", F.lit("1999"))
-        for name, rows in SPLITS.items()
+        for name, rows in splits.items()
     }
     stored = TableSet(spark, f"{data_dir}/splits")
     stored.replace(parts, stored.tag())
     return data_dir
 
 
+@pytest.fixture(scope="module")
+def worked_dir(spark, tmp_path_factory):
+    return with_chosen_splits(spark, tmp_path_factory.mktemp("worked"), SPLITS, MOVIES)
+
+
+def learned_share(lam_movie, lam_user):
+    """How much of a pair's distance from the mean its two effects take up, from one rating."""
+    return 1 - lam_movie / (1 + lam_movie) * lam_user / (1 + lam_user)
+
+
+def backfitted(passes):
+    """Both effects tend to 2/7, and each pass leaves a 36th of what their sum is off by."""
+    return (4 + 10 / 36**passes) / 7
+
+
 # On dev the ratings lie 1.75 from the mean, and the penalty 1 leaves eight ninths of that.
 CASES = {
     experiments.model_gain_significance: (
@@ -54,6 +73,30 @@ CASES = {
         "user_id prediction movie_effect",
         [(1, 3 + 11 / 18, 1 / 3), (2, 3 - 11 / 18, -1 / 3)],
     ),
+    experiments.tune_separate_penalties: (
+        "lam_movie lam_user rmse is_best",
+        [
+            (*lams, abs(1.5 - 2 * learned_share(*lams)), lams == (0, 0))
+            for lams in itertools.product([0.0, 2.5, 5.0, 7.5, 10.0], repeat=2)
+        ],
+    ),
+    experiments.compare_extra_effects: (
+        "extra n_groups rmse ratio",
+        [("genres", 2, 71 / 108, 71 / 96), ("month", 1, 8 / 9, 1.0), ("age", 1, 8 / 9, 1.0)],
+    ),
+    experiments.error_by_support: (
+        "side bucket n plain_rmse shrunk_rmse",
+        [("user", 1, 2, 0.5, 8 / 9), ("movie", 1, 2, 0.5, 8 / 9)],
+    ),
+    experiments.prediction_calibration: (
+        "center n mean_prediction mean_rating rmse clamped_rmse",
+        [(3.5, 1, 3 + 11 / 18, 4.5, 8 / 9, 8 / 9), (2.5, 1, 3 - 11 / 18, 1.5, 8 / 9, 8 / 9)],
+    ),
+    experiments.backfit_rounds: (
+        "round train_rmse test_rmse",
+        [(n, 2 - backfitted(n), 1.5 - backfitted(n)) for n in range(1, 11)],
+    ),
+    profiles.attach_year_group_size: ("movie_year n", [("1999", 6)] * 6),
     profiles.ratings_per_release_year: ("movie_year n", [("1999", 4)]),
     profiles.preview_splits: ("split ts", [("dev", 1), ("dev", 2), ("holdout", 3)] * 2),
     profiles.describe_splits: (
@@ -71,6 +114,53 @@ def test_results_worked_out_by_hand(spark, worked_dir):
     map_concurrently(spark, check, CASES)
 
 
+def test_every_seed_picks_one_row_of_each_of_four_bands(spark, worked_dir):
+    seeds = experiments.split_seed_stability(spark, worked_dir)
+    picked = seeds.select("seed", F.col("n_holdout") + F.col("n_returned"))
+    assert_same_rows(picked, [(seed, 4) for seed in range(1, 6)])
+
+
+def plain_rmse(train, test, lam):
+    """The score of the additive model for ratings of one release year, worked out row by row."""
+    mu, effects = statistics.mean(row[2] for row in train), {}
+
+    def groups(row):
+        return ("movie", row[1]), ("user", row[0]), "year"
+
+    def residual(row):
+        return row[2] - mu - sum(effects.get(group, 0) for group in groups(row))
+
+    for of_one_key in zip(*map(groups, train)):
+        for group in set(of_one_key):
+            left = [residual(row) for row in train if group in groups(row)]
+            effects[group] = sum(left) / (len(left) + lam)
+    return statistics.mean(residual(row) ** 2 for row in test) ** 0.5
+
+
+def test_cross_validation_equals_one_fit_per_fold(spark, worked_dir):
+    dev, folds = SPLITS["train"] + SPLITS["test"], {}
+    for row in dev:
+        digest = hashlib.md5(f"1:fold:{row[0]}|{row[1]}|{row[3]}".encode()).hexdigest()
+        folds.setdefault(int(digest[:8], 16) % 5, []).append(row)
+
+    def expected(lam):
+        scores = [plain_rmse(set(dev) - set(fold), fold, lam) for fold in folds.values()]
+        return lam, statistics.mean(scores), statistics.stdev(scores)
+
+    curve = experiments.cross_validate_lambda(spark, worked_dir).drop("is_best")
+    assert_same_rows(curve, [expected(step / 4) for step in range(41)])
+
+
+def test_the_best_movie_is_found_by_its_effect_but_not_by_popularity(spark, tmp_path):
+    """Eleven movies are equally popular, and the last is the best. User 2 has seen a twelfth."""
+    train = [(1, movie, movie / 4, 1) for movie in range(1, 12)] + [(2, 12, 3.0, 1)]
+    test = [(2, 11, 4.0, 2), (2, 5, 5.0, 2), (2, 3, 3.5, 2), (2, 12, 5.0, 2)]
+    movies = [(movie, "Any (1999)", "A") for movie in range(1, 13)]
+    splits = {"train": train, "test": test, "holdout": []}
+    rates = evaluate_recommendations(spark, with_chosen_splits(spark, tmp_path, splits, movies))
+    assert_same_rows(rates, [("effects", 1, 2, 0.2, 1.0), ("popularity", 1, 1, 0.1, 0.5)])
+
+
 def test_tuning_jobs_store_their_curves_and_models(spark, worked_dir, tmp_path):
     jobs = models.tune_and_refit, models.final_evaluation, models.final_evaluation_holdout_tuned
     map_concurrently(spark, lambda job: job(spark, worked_dir, tmp_path), jobs)
