@@ -7,6 +7,7 @@ iteration therefore scans the ratings twice: once to sum by user, and once by mo
 from __future__ import annotations
 
 import dataclasses
+import itertools
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +24,14 @@ from halfstar.operators.effects import (
 )
 from halfstar.operators.joins import Lookup, lookup, lookup_all
 from halfstar.operators.rows import append_rows
-from halfstar.runtime import literal_table, map_concurrently, materialize, materialize_all, spread
+from halfstar.runtime import (
+    iterate,
+    literal_table,
+    map_concurrently,
+    materialize,
+    materialize_all,
+    spread,
+)
 
 MAX_ITERATIONS = 500
 
@@ -53,14 +61,17 @@ def fit_jointly(rows: DataFrame, lam: float = PENALTY, tolerance: float = 2e-3)
     if lam <= 0:
         raise ValueError("without a positive penalty the joint effects are not unique")
     start, cells = _centered_cells(rows, lam)
-    sums = materialize(_movie_sums(cells))
     n, total = F.col("n"), F.col("total")
     best_year_effect = F.sum(total / (n + lam)) / (1 + F.sum(n / (n + lam)))
-    for _ in range(MAX_ITERATIONS):
-        years = materialize(
-            sums.groupBy("movie_year").agg(F.sum(n).alias("n"), best_year_effect.alias("effect"))
-        )
-        users, sums = _refit_movies_and_users(cells, sums, years, lam)
+
+    def refit(tables: Sequence[DataFrame]) -> Sequence[DataFrame]:
+        by_year = tables[0].groupBy("movie_year")
+        years = materialize(by_year.agg(F.sum(n).alias("n"), best_year_effect.alias("effect")))
+        users, sums = _refit_movies_and_users(cells, tables[0], years, lam)
+        return sums, users, years
+
+    fits = iterate(rows.sparkSession, refit, [materialize(_movie_sums(cells))])
+    for sums, users, years in itertools.islice(fits, MAX_ITERATIONS):
         if _largest_gap(sums, lam) < tolerance:
             return _assemble(start, sums, users, years)
     raise RuntimeError(f"the joint fit did not converge in {MAX_ITERATIONS} iterations")

@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import ContextVar, copy_context
 from pathlib import Path
-from typing import Any
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
@@ -27,6 +27,8 @@ MAX_CONCURRENT_ACTIONS = 5
 SMALLEST_FILE_SPLIT = 4 << 20
 WORTH_SPREADING = 1 << 18
 
+State = TypeVar("State")
+
 _application_scratch: dict[tuple[str, str], TemporaryFolder] = {}
 _scoped_scratch: ContextVar[TemporaryFolder | None] = ContextVar("scratch", default=None)
 
@@ -44,12 +46,37 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch storage used inside the block at its end, for sessions that live long."""
     folder = TemporaryFolder(spark, _shared_dir(spark))
+    try:
+        with _scratch_in(folder):
+            yield
+    finally:
+        folder.remove()
+
+
+def iterate(spark: SparkSession, step: Callable[[State], State], state: State) -> Iterator[State]:
+    """Apply `step` again and again, keeping in scratch storage only what the last one wrote.
+
+    A step must materialise all that it returns. A state can be read until the next is asked for.
+    """
+    previous = None
+    while True:
+        parent = _scoped_scratch.get() or _scratch_of_application(spark)
+        folder = TemporaryFolder(spark, parent.path)
+        with _scratch_in(folder):
+            state = step(state)
+        if previous:
+            previous.remove()
+        previous = folder
+        yield state
+
+
+@contextlib.contextmanager
+def _scratch_in(folder: TemporaryFolder) -> Iterator[None]:
     outer = _scoped_scratch.set(folder)
     try:
         yield
     finally:
         _scoped_scratch.reset(outer)
-        folder.remove()
 
 
 def _shared_dir(spark: SparkSession) -> str:

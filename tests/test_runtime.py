@@ -1,5 +1,6 @@
 """Scratch storage follows the session's checkpoint folder."""
 
+import itertools
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -8,6 +9,7 @@ import pytest
 
 from halfstar.runtime import (
     fits_broadcast,
+    iterate,
     materialize,
     materialize_all,
     scratch_dir,
@@ -15,6 +17,10 @@ from halfstar.runtime import (
 )
 
 
+def is_stored(table):
+    return any(Path(urlparse(file).path).exists() for file in table.inputFiles())
+
+
 def test_materialised_tables_lie_in_the_checkpoint_folder(spark):
     table = materialize(spark.range(3))
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -27,12 +33,19 @@ def test_a_scope_frees_its_own_tables_and_no_others(spark):
     with scratch_scope(spark):
         freed = materialize_all(spark.range(3), spark.range(4))
 
-    def is_stored(table):
-        return any(Path(urlparse(file).path).exists() for file in table.inputFiles())
-
     assert is_stored(kept) and not any(map(is_stored, freed))
 
 
+def test_a_loop_keeps_only_its_latest_step(spark):
+    def doubled(table):
+        return materialize(table.selectExpr("id * 2 AS id"))
+
+    start = materialize(spark.range(1, 2))
+    *earlier, last = itertools.islice(iterate(spark, doubled, start), 3)
+    assert is_stored(start) and not any(map(is_stored, earlier))
+    assert last.first().id == 8
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(conf={}, sparkContext=context)
