@@ -36,15 +36,21 @@ def rank_movies(scored: DataFrame, score: Column, lists: Sequence[str] = ()) ->
 
 
 def first_unseen(
-    ranking: DataFrame, readers: DataFrame, rated: DataFrame, k: int, lists: Sequence[str] = ()
+    ranking: DataFrame,
+    readers: DataFrame,
+    rated: DataFrame,
+    k: int,
+    lists: Sequence[str] = (),
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """For each reader of a list, its first `k` movies that they have not rated.
 
     `ranking` comes from `rank_movies`, `readers` is `[user_id, *lists]`, and `rated` holds the
-    readers' `[user_id, movie_id]`. The result is `user_id`, `rank` and the ranking's columns.
+    readers' `[user_id, movie_id]`. The result is `user_id`, the readers' columns named in `carry`,
+    `rank` and the ranking's columns.
     """
     owner = ["user_id", *lists]
-    readers, rated = readers.select(*owner), rated.select("user_id", "movie_id")
+    readers, rated = readers.select(*owner, *carry), rated.select("user_id", "movie_id")
 
     def free_positions(part: DataFrame, readers: DataFrame, rated: DataFrame) -> DataFrame:
         placed = lookup(rated, part.select(*lists, "movie_id", "position"), "movie_id")
@@ -62,7 +68,7 @@ def first_unseen(
     free = free_positions(head, readers, rated)
     if free.where(~in_head).isEmpty():
         return movies_at(free, head)
-    well_read = materialize(free.where(~in_head).select(*owner).distinct())
+    well_read = materialize(free.where(~in_head).select(readers.columns).distinct())
     deeper = free_positions(ranking, well_read, materialize(rows_in(rated, well_read)))
     return movies_at(free, head).unionByName(movies_at(deeper.where(~in_head), ranking))
 
@@ -70,7 +76,7 @@ def first_unseen(
 def _first_free_positions(
     owners: DataFrame, taken: DataFrame, owner: Sequence[str], k: int
 ) -> DataFrame:
-    """`[*owner, rank, position]`: the `k` smallest positive integers an owner has not taken."""
+    """`owners` with `rank` and `position`: the `k` smallest positive integers not taken."""
     offset = F.col("position") - 1
     one = F.lit(1).cast("bigint")
     word = F.floor(offset / WORD_BITS)
@@ -89,14 +95,18 @@ def _first_free_positions(
     n_free = F.bit_count("free")
     free_before = F.sum(n_free).over(Window.partitionBy(*owner).orderBy("word")) - n_free
     needed = open_words.withColumn("before", free_before).where(F.col("before") < k)
+    if len(owners.columns) > len(owner):
+        needed = needed.join(owners, list(owner))
 
+    last_bit = F.least(k - F.col("before") + F.bit_count("taken"), F.lit(WORD_BITS)).cast("int") - 1
     # Shifting a bit to the top of its word drops the later bits and makes it the sign.
     up_to_bit = F.call_function("shiftleft", "free", WORD_BITS - 1 - F.col("bit"))
     return (
-        needed.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
+        needed.withColumn("bit", F.explode(F.sequence(F.lit(0), last_bit)))
         .withColumn("rank", (F.col("before") + F.bit_count(up_to_bit)).cast("int"))
         .where((up_to_bit < 0) & (F.col("rank") <= k))
-        .select(*owner, "rank", (F.col("word") * WORD_BITS + F.col("bit") + 1).alias("position"))
+        .withColumn("position", F.col("word") * WORD_BITS + F.col("bit") + 1)
+        .select(*owners.columns, "rank", "position")
     )
 
 
@@ -115,8 +125,7 @@ def movie_appeal(model: EffectsModel, movies: DataFrame) -> DataFrame:
 def best_unseen(model: EffectsModel, rated: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
     """`[user_id, rank, movie_id, prediction]`: each user's `k` best unrated movies."""
     ranking = rank_movies(movie_appeal(model, movies).select("movie_id", "appeal"), F.col("appeal"))
-    users = model.effects["user_id"]
-    picks = first_unseen(ranking, users, rated, k).join(users, "user_id")
+    picks = first_unseen(ranking, model.effects["user_id"], rated, k, carry=["effect"])
     prediction = F.lit(model.mu) + F.col("appeal") + F.col("effect")
     return picks.select("user_id", "rank", "movie_id", prediction.alias("prediction"))
 
