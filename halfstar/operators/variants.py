@@ -28,6 +28,9 @@ from halfstar.operators.effects import (
 from halfstar.operators.joins import Lookup, lookup_all
 from halfstar.runtime import materialize
 
+# Keys whose value follows from that of another: all ratings of a movie have one release year.
+FIXED_BY = {"movie_year": "movie_id"}
+
 
 class Variant(NamedTuple):
     """One penalty per key, and the SQL condition that selects the rows to learn from."""
@@ -53,9 +56,7 @@ class ModelBank:
 
     def attach(self, rows: DataFrame, trained_on: bool = False) -> DataFrame:
         """Look up what `prediction` and `support` need; see `EffectsModel.lookups`."""
-        largest = max(self.sizes, key=self.sizes.get)
-        counts = [self._count(i, largest) if trained_on else None for i in range(len(self.tables))]
-        return lookup_all(rows, map(Lookup, self.tables, self.keys, counts))
+        return lookup_all(rows, self._lookups(trained_on))
 
     def prediction(self, slot: int) -> Column:
         """On attached rows, one variant's prediction; null if a key is unseen."""
@@ -98,6 +99,14 @@ class ModelBank:
         }
         return EffectsModel(self.means[subset], penalties[-1], self.sizes[subset], effects)
 
+    def _lookups(self, trained_on: bool) -> list[Lookup]:
+        largest = max(self.sizes, key=self.sizes.get)
+        counts = [self._count(i, largest) if trained_on else None for i in range(len(self.tables))]
+        return list(map(Lookup, self.tables, self.keys, counts))
+
+    def _excess(self, subset: str) -> str:
+        return f"_excess_{list(self.means).index(subset)}"
+
     def _count(self, stage: int, subset: str) -> str:
         return f"_n_{stage}_{list(self.means).index(subset)}"
 
@@ -105,7 +114,7 @@ class ModelBank:
         if stage:
             return f"_effect_{stage}_{slot}"
         penalties, subset = self.variants[slot]
-        excess = f"_excess_{list(self.means).index(subset)}"
+        excess = self._excess(subset)
         return f"try_divide({excess}, {self._count(0, subset)} + {sql_double(penalties[0])})"
 
     def _offset(self, slot: int, cold_start: ColdStart = "null") -> str:
@@ -131,15 +140,35 @@ class ModelBank:
         rest_of_mu = sql_double(None if mu is None else mu - self._pivot())
         return f"_centered - {rest_of_mu} - {self._offset(slot, cold_start)}"
 
-    def _extended(self, train: DataFrame, label: str) -> ModelBank:
-        """The bank with the next key's effects, fitted on every variant's own residuals."""
+    def _sums_of_rows(self, train: DataFrame, label: str) -> DataFrame:
+        """For each value of the next key: its rows per subset, and every variant's residual sum."""
         stage = len(self.tables)
         columns = [f"count_if({subset}) AS {self._count(stage, subset)}" for subset in self.means]
         for slot, (_, subset) in enumerate(self.variants):
             columns.append(f"sum(if({subset}, {self._residual(slot)}, NULL)) AS _sum_{slot}")
         attached = self.attach(self._center(train, label), trained_on=True)
         # Each task sums its own rows first, so a hot key reaches the shuffle as one row per task.
-        sums = attached.groupBy(self.keys[stage]).agg(*map(F.expr, columns))
+        return attached.groupBy(self.keys[stage]).agg(*map(F.expr, columns))
+
+    def _sums_of_totals(self, train: DataFrame, totals: DataFrame) -> DataFrame:
+        """`_sums_of_rows` for a key that the first one fixes, whose table then needs no join."""
+        stage = len(self.tables)
+        key = self.keys[stage]
+        of_totals = [f"{self._count(0, each)} AS {self._count(stage, each)}" for each in self.means]
+        of_rows = [f"0L AS {self._count(stage, each)}" for each in self.means]
+        for slot, (_, subset) in enumerate(self.variants):
+            first = f"{self._count(0, subset)} * {self._effect(0, slot)}"
+            later = "".join(f" - {self._effect(earlier, slot)}" for earlier in range(1, stage))
+            of_totals.append(f"{self._excess(subset)} - {first} AS _sum_{slot}")
+            of_rows.append(f"if({subset}, 0D{later}, NULL) AS _sum_{slot}")
+        attached = lookup_all(train, self._lookups(trained_on=True)[1:])
+        terms = totals.selectExpr(key, *of_totals).union(attached.selectExpr(key, *of_rows))
+        sums = (F.expr(f"sum({name}) AS {name}") for name in terms.columns[1:])
+        return terms.groupBy(key).agg(*sums)
+
+    def _extended(self, sums: DataFrame) -> ModelBank:
+        """The bank with the next key's effects, fitted on every variant's own residual sums."""
+        stage = len(self.tables)
         effects = [
             f"try_divide(_sum_{slot}, {self._count(stage, subset)} + {sql_double(lams[stage])}) "
             f"AS {self._effect(stage, slot)}"
@@ -156,7 +185,10 @@ def fit_variants(
     keys: Sequence[str] = EFFECT_KEYS,
     label: str = "rating",
 ) -> ModelBank:
-    """Fit every variant with one scan of `train` per key. Each equals a separate `fit_effects`."""
+    """Fit every variant with one scan of `train` per key. Each equals a separate `fit_effects`.
+
+    The rows must keep to `FIXED_BY`, as they do after any join with the catalogue.
+    """
     if not keys or any(len(variant.penalties) != len(keys) for variant in variants):
         raise ValueError("every variant needs one penalty for each of at least one key")
     check_penalties(*(lam for variant in variants for lam in variant.penalties))
@@ -166,18 +198,24 @@ def fit_variants(
     for i, subset in enumerate(subsets):
         columns.append(f"count_if({subset}) AS _n_0_{i}")
         columns.append(f"sum(if({subset}, `{label}`, NULL)) AS _total_{i}")
-    grouped = with_finite_label(train, label).groupBy(keys[0])
+    fixed = [key for key in keys if FIXED_BY.get(key) == keys[0]]
+    grouped = with_finite_label(train, label).groupBy(keys[0], *fixed)
     totals = materialize(grouped.agg(*map(F.expr, columns)))
-    overall = totals.selectExpr(*(f"sum({name}) AS {name}" for name in totals.columns[1:])).first()
+    amounts = totals.columns[-len(columns) :]
+    overall = totals.selectExpr(*(f"sum({name}) AS {name}" for name in amounts)).first()
 
-    sizes, means, first_stage = {}, {}, [f"`{keys[0]}`"]
+    sizes, means, first_stage = {}, {}, [f"`{keys[0]}`", *fixed]
     for i, subset in enumerate(subsets):
         sizes[subset] = overall[f"_n_0_{i}"] or 0
         means[subset] = overall[f"_total_{i}"] / sizes[subset] if sizes[subset] else None
         first_stage.append(f"_n_0_{i}")
         first_stage.append(f"_total_{i} - _n_0_{i} * {sql_double(means[subset])} AS _excess_{i}")
 
-    bank = ModelBank(keys, variants, means, sizes, [totals.selectExpr(*first_stage)])
-    for _ in keys[1:]:
-        bank = bank._extended(train, label)
+    totals = totals.selectExpr(*first_stage)
+    bank = ModelBank(keys, variants, means, sizes, [totals.drop(*fixed) if fixed else totals])
+    for key in keys[1:]:
+        if key in fixed:
+            bank = bank._extended(bank._sums_of_totals(train, totals))
+        else:
+            bank = bank._extended(bank._sums_of_rows(train, label))
     return bank

@@ -8,6 +8,7 @@ from halfstar.operators.splitting import covered_split
 from halfstar.operators.tuning import sweep_penalty
 from halfstar.plans.inputs import ratings_with_year
 from halfstar.plans.maintenance import audit_release_years
+from halfstar.runtime import materialize
 from tests.support import physical_plan, write_tables
 
 
@@ -44,3 +45,9 @@ def test_a_sweep_writes_one_table_per_key_whatever_the_grid(spark, odd_dir, writ
     rows = ratings_with_year(spark, odd_dir)
     assert len(sweep_penalty(rows, rows).trials.scores) == 41
     assert len(written_plans) == 3
+
+
+def test_the_year_stage_of_a_sweep_joins_only_the_users(spark, odd_dir, written_plans):
+    rows = materialize(ratings_with_year(spark, odd_dir))
+    sweep_penalty(rows, rows, [0, 5])
+    assert written_plans[-1].count("Join ") == 1
