@@ -49,6 +49,10 @@ class Folder:
     def _resolve(self, name: str = ""):
         return self._new_path(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The full, percent-encoded address, which means the same outside Spark on any machine."""
+        return self._fs.makeQualified(self._resolve()).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether the path is a folder, as opposed to a plain file or nothing."""
         return self._fs.isDirectory(self._resolve())

@@ -11,12 +11,14 @@ import io
 import itertools
 import lzma
 import re
+import string
 import sys
 import zipfile
 import zlib
 from collections.abc import Generator, Iterator, Sequence
 from dataclasses import dataclass
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -184,6 +186,12 @@ def read_archives(spark: SparkSession, folder: str, members: Sequence[str] = MEM
     return Archives(manifest, unpacked.blocks).with_unique_ids()
 
 
+def storage_of(uri: str) -> tuple[FileSystem, str]:
+    """The file system through which a task streams a file that Spark names so, and its path."""
+    in_ascii = quote(uri, safe=string.punctuation)
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", in_ascii))
+
+
 def _with_archive_id(files: DataFrame) -> DataFrame:
     name = F.url_decode(F.substring_index("path", "/", -1))
     number = F.regexp_extract(name, _DELIVERY_NUMBER, 1).try_cast("bigint")
@@ -194,7 +202,7 @@ def _open(path: str, content: bytes | None) -> BinaryIO:
     """The bytes that Spark has read, or else a seekable stream straight from storage."""
     if content is not None:
         return io.BytesIO(content)
-    file_system, location = FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
+    file_system, location = storage_of(path)
     return io.BufferedReader(_StoredFile(file_system.open_input_file(location)), 1 << 22)
 
 
