@@ -22,17 +22,17 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from halfstar.files import scan_files
+from halfstar.files import Folder, scan_files
 from halfstar.llm.arrays import in_slices
 from halfstar.llm.columns import whole_text
 from halfstar.operators.joins import lookup
 from halfstar.runtime import materialize
+from halfstar.sources.archives import storage_of
 
 CHUNK_BYTES = 1 << 16
 BATCH_BYTES = 1 << 22
@@ -100,12 +100,14 @@ def write_archives(
     otherwise, or if they do not give the declared length and digest, the job fails. Every attempt
     of a task writes a file of its own, and only those of successful attempts are in the ranges.
     """
+    # A path without a scheme lies on Spark's default file system, not on each executor's disk.
+    uri = Folder(chunks.sparkSession, folder).uri()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for some in in_slices(batches, 64) for row in some.to_pylist())
         if (first := next(rows, None)) is None:
             return
-        storage, path = FileSystem.from_uri(folder)
+        storage, path = storage_of(uri)
         storage.create_dir(path)
         name, cuts = f"{uuid.uuid4().hex}.warc.gz", [0]
         with storage.open_output_stream(f"{path}/{name}", None, BATCH_BYTES) as file:
@@ -117,7 +119,7 @@ def write_archives(
                     file.write(packer.compress(piece))
                 file.write(packer.flush())
             cuts.append(file.tell())
-        archive = [f"{folder}/{name}"] * (len(cuts) - 1)
+        archive = [f"{uri}/{name}"] * (len(cuts) - 1)
         yield pa.record_batch({"archive": archive, "start": cuts[:-1], "end": cuts[1:]})
 
     chunks.mapInArrow(write, RANGES).write.parquet(f"{folder}/ranges")
@@ -132,7 +134,8 @@ def stored_ranges(spark: SparkSession, folder: str) -> DataFrame:
 def whole_archives(spark: SparkSession, folder: str) -> DataFrame:
     """`[archive, start, end]` for the `.warc` and `.warc.gz` files of any other folder."""
     files = scan_files(spark, [folder]).where(F.col("path").rlike(r"\.warc(\.gz)?$"))
-    return files.select("path", F.lit(0).cast("bigint"), "length").toDF("archive", "start", "end")
+    ranges = files.select(F.input_file_name(), F.lit(0).cast("bigint"), "length")
+    return ranges.toDF("archive", "start", "end")
 
 
 def read_chunks(ranges: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -229,7 +232,7 @@ def _headers(record: dict) -> bytes:
 
 
 def _read_range(archive: str, start: int, end: int, chunk_bytes: int) -> Iterator[dict]:
-    storage, path = FileSystem.from_uri(archive)
+    storage, path = storage_of(archive)
     with storage.open_input_file(path) as file:
         stream = io.BufferedReader(file.get_stream(start, end - start), 1 << 20)
         if stream.peek(2).startswith(b"\x1f\x8b"):

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import os
 import re
 
 import pytest
@@ -58,6 +59,13 @@ def test_records_are_well_formed_and_chunks_carry_running_digests(spark, tmp_pat
     assert_same_rows(chunks, [(i, data, digest.hexdigest()) for i, data, digest in digests])
 
 
+def test_a_folder_means_the_same_to_tasks_as_to_spark(spark, tmp_path):
+    folder = os.path.relpath(tmp_path / "crawl #1, été")
+    chunks = warc.chunk_pages(literal_table(spark, [(1, "u", "abc")], PAGES))
+    for ranges in (warc.write_archives(chunks, folder), warc.whole_archives(spark, folder)):
+        assert_same_rows(warc.read_chunks(ranges).select("page_id", "data"), [(1, b"abc")])
+
+
 def test_missing_or_altered_chunks_are_refused(spark, tmp_path):
     chunks = warc.chunk_pages(literal_table(spark, [(1, "u", "abcdef")], PAGES), chunk_bytes=2)
     altered = chunks.withColumn("data", F.lit(b"xx"))
