@@ -21,6 +21,9 @@ QUARTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
 CELLS_PER_SPAN = 1 << 13
 CELLS_PER_LOG_UNIT = 256
 
+# For each group, the `low`, `high` and `size` of its occupied cells, indexed by cell in order.
+Cells = dict[int, pd.DataFrame]
+
 
 class Span(NamedTuple):
     """`size` consecutive sorted values from `low` to `high`, with `below` values before them."""
@@ -52,31 +55,25 @@ class OrderStatistics:
 
 
 def exact_quantiles(
-    values: DataFrame, probabilities: Sequence[float] = QUARTILES
+    values: DataFrame, probabilities: Sequence[float] = QUARTILES, counted: Cells | None = None
 ) -> dict[int, OrderStatistics]:
-    """Prepare `quantile(p)` for each probability and group; `values` as in `order_statistics`."""
+    """Prepare `quantile(p)` for each probability and group; see `order_statistics`."""
 
     def neighbours(n: int) -> list[int]:
         return [side((n - 1) * p) for p in probabilities for side in (math.floor, math.ceil)]
 
-    return order_statistics(values, neighbours)
+    return order_statistics(values, neighbours, counted)
 
 
 def order_statistics(
-    values: DataFrame,
-    ranks: Callable[[int], Iterable[int]],
-    first_grid: Column | None = None,
+    values: DataFrame, ranks: Callable[[int], Iterable[int]], counted: Cells | None = None
 ) -> dict[int, OrderStatistics]:
     """Find the values at `ranks(n)` in each of a few groups of `[group INT, value DOUBLE]` rows.
 
-    Values must be finite. `first_grid` maps a value to its cell for the first scan and must never
-    decrease; a caller who knows roughly where the ranks lie saves scans by being fine there.
+    Values must be finite. If their cells are `counted` already, the first scan is saved.
     """
-    value = F.col("value")
-    if first_grid is None:
-        first_grid = F.floor(F.signum(value) * F.log1p(F.abs(value)) * CELLS_PER_LOG_UNIT)
     found = {}
-    for group, cells in _count_cells(values.withColumn("cell", first_grid)).items():
+    for group, cells in (count_cells(values) if counted is None else counted).items():
         n = int(cells["size"].sum())
         found[group] = OrderStatistics(n, {rank: _span_at(cells, 0, rank) for rank in ranks(n)})
 
@@ -85,7 +82,7 @@ def order_statistics(
         return {(g, s) for g, s in spans if s.low < s.high}
 
     while wide := sorted(too_wide()):
-        finer = _count_cells(_zoom_in(values, wide))
+        finer = count_cells(*_zoom_in(values, wide))
         for position, (group, span) in enumerate(wide):
             at = found[group].at
             for rank in [rank for rank in at if at[rank] == span]:
@@ -93,14 +90,34 @@ def order_statistics(
     return found
 
 
-def _count_cells(values: DataFrame) -> dict[int, pd.DataFrame]:
-    cells = values.groupBy("group", "cell").agg(
+def count_cells(values: DataFrame, grid: Column | None = None) -> Cells:
+    """Count `[group, value]` rows on a grid, by default a logarithmic one.
+
+    `grid` maps a value to its cell and must never decrease. A caller who knows roughly where the
+    wanted ranks lie saves scans by being fine there.
+    """
+    if grid is None:
+        grid = F.floor(F.signum("value") * F.log1p(F.abs("value")) * CELLS_PER_LOG_UNIT)
+    cells = values.groupBy("group", grid.alias("cell")).agg(
         F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size")
     )
-    ordered = cells.toArrow().to_pandas().sort_values("cell")
+    ordered = cells.toArrow().to_pandas().set_index("cell").sort_index()
     return {int(group): part for group, part in ordered.groupby("group")}
 
 
+def cells_without(whole: Cells, part: Cells) -> Cells:
+    """The cells of what is left when `part` of the values go. Both must be on the same grid.
+
+    A cell keeps its ends, which still enclose its values. That is all that a finer scan needs.
+    """
+    left = {}
+    for group, cells in whole.items():
+        gone = part[group]["size"].reindex(cells.index, fill_value=0) if group in part else 0
+        if (sizes := cells["size"] - gone).any():
+            left[group] = cells.assign(size=sizes)[sizes > 0]
+    return left
+
+
 def _span_at(cells: pd.DataFrame, below: int, rank: int) -> Span:
     """The cell that holds `rank`, given that `below` values precede the first cell."""
     sizes = cells["size"].to_numpy()
@@ -110,8 +127,8 @@ def _span_at(cells: pd.DataFrame, below: int, rank: int) -> Span:
     return Span(low, high, int(ends[hit] - sizes[hit]), int(sizes[hit]))
 
 
-def _zoom_in(values: DataFrame, spans: Sequence[tuple[int, Span]]) -> DataFrame:
-    """Keep the values inside the spans, with each span as a group on an even grid of its own."""
+def _zoom_in(values: DataFrame, spans: Sequence[tuple[int, Span]]) -> tuple[DataFrame, Column]:
+    """The values inside the spans, with each span as a group, and an even grid over each span."""
     value = F.col("value")
     position = F.coalesce(
         *(
@@ -122,4 +139,4 @@ def _zoom_in(values: DataFrame, spans: Sequence[tuple[int, Span]]) -> DataFrame:
     low = F.get(F.lit([span.low for _, span in spans]), "group")
     width = F.get(F.lit([span.high - span.low for _, span in spans]), "group")
     inside = values.select(position.alias("group"), "value").where(F.col("group").isNotNull())
-    return inside.withColumn("cell", F.floor((value - low) / width * CELLS_PER_SPAN))
+    return inside, F.floor((value - low) / width * CELLS_PER_SPAN)

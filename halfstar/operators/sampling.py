@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import clamp
 from halfstar.operators.ordering import running_totals
-from halfstar.operators.quantiles import QUARTILES, Span, exact_quantiles, order_statistics
+from halfstar.operators.quantiles import (
+    QUARTILES,
+    Cells,
+    Span,
+    count_cells,
+    exact_quantiles,
+    order_statistics,
+)
 from halfstar.operators.rows import partition_rows, repeat_rows
 from halfstar.runtime import materialize, spread
 
@@ -75,10 +82,14 @@ def draw_numbers(rows: DataFrame, *lotteries: Lottery) -> DataFrame:
     return materialize(spread(rows).withColumns(numbers))
 
 
-def quartile_bands(rows: DataFrame, label: str = "rating") -> Bands:
+def count_labels(rows: DataFrame, label: str = "rating") -> Cells:
+    """The labels counted on a grid. Given as `counted`, they spare the functions below a scan."""
+    return count_cells(_labels(rows, label))
+
+
+def quartile_bands(rows: DataFrame, label: str = "rating", counted: Cells | None = None) -> Bands:
     """Cut a finite label at its distinct quartiles. A constant label makes one band."""
-    values = rows.select(F.lit(0).alias("group"), F.col(label).cast("double").alias("value"))
-    found = exact_quantiles(values).get(0)
+    found = exact_quantiles(_labels(rows, label), QUARTILES, counted).get(0)
     if found is None:
         return Bands([], [0])
     rows_up_to = {found.quantile(p): found.count_up_to(p) for p in QUARTILES}
@@ -92,6 +103,7 @@ def stratified_sample(
     lottery: Lottery = Lottery(),
     label: str = "rating",
     fraction: float = SAMPLE_FRACTION,
+    counted: Cells | None = None,
 ) -> DataFrame:
     """Add `stratum` and `picked`; a band of n rows has exactly `ceil(n * fraction)` picked.
 
@@ -100,7 +112,7 @@ def stratified_sample(
     if not 0 < fraction < 1:
         raise ValueError(f"the fraction to sample must lie between 0 and 1, not {fraction}")
     drawn = rows if lottery.column in rows.columns else draw_numbers(rows, lottery)
-    bands = quartile_bands(drawn, label)
+    bands = quartile_bands(drawn, label, counted)
     banded = drawn.withColumn("stratum", bands.stratum(F.col(label)))
     number = F.col(lottery.column)
 
@@ -117,6 +129,10 @@ def stratified_sample(
     return sampled.drop(lottery.column)
 
 
+def _labels(rows: DataFrame, label: str) -> DataFrame:
+    return rows.select(F.lit(0).alias("group"), F.col(label).cast("double").alias("value"))
+
+
 def _quota(size: int, fraction: float) -> int:
     return math.ceil(size * Fraction(str(fraction)))
 
@@ -134,11 +150,9 @@ def _last_winners(banded: DataFrame, number: Column, bands: Bands, fraction: flo
     deviations = [math.sqrt(fraction * (1 - fraction) / max(size, 1)) for size in bands.sizes]
     distance = (F.col("value") - fraction) / F.get(F.lit(deviations), "group")
     near = clamp(distance, -_DEVIATIONS_SEARCHED, _DEVIATIONS_SEARCHED)
-    found = order_statistics(
-        banded.select(F.col("stratum").alias("group"), number.alias("value")),
-        lambda size: [_quota(size, fraction) - 1],
-        first_grid=F.floor(near * _CELLS_PER_DEVIATION),
-    )
+    numbers = banded.select(F.col("stratum").alias("group"), number.alias("value"))
+    counted = count_cells(numbers, F.floor(near * _CELLS_PER_DEVIATION))
+    found = order_statistics(numbers, lambda size: [_quota(size, fraction) - 1], counted)
     return [
         found[stratum].at[_quota(size, fraction) - 1] if size else Span(0.0, 0.0, 0, 0)
         for stratum, size in enumerate(bands.sizes)

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import Lookup, lookup_all
+from halfstar.operators.quantiles import Cells, cells_without
 from halfstar.operators.rows import append_rows, partition_rows
 from halfstar.operators.sampling import (
     ROW_KEY,
     SAMPLE_FRACTION,
     SEED,
     Lottery,
+    count_labels,
     draw_numbers,
     stratified_sample,
 )
@@ -57,13 +59,15 @@ def covered_split(
     keys: Sequence[str] = COVERED_KEYS,
     label: str = "rating",
     fraction: float = SAMPLE_FRACTION,
+    counted: Cells | None = None,
 ) -> CoveredSplit:
     """Hold out a stratified sample, less the rows that a model of the rest could not score.
 
     A picked row is returned if one of its keys occurs in no unpicked row. That is judged once,
-    before any row moves back, so the held-out share can fall below `fraction`.
+    before any row moves back, so the held-out share can fall below `fraction`. `counted` is the
+    rows' `count_labels`, if that is at hand.
     """
-    sampled = stratified_sample(rows, lottery, label, fraction).drop("stratum")
+    sampled = stratified_sample(rows, lottery, label, fraction, counted).drop("stratum")
     unpicked, picked = (side.drop("picked") for side in partition_rows(sampled, F.col("picked")))
 
     # Unseen keys are far fewer than seen ones, and only the picked rows are joined with them.
@@ -94,8 +98,12 @@ def nested_split(
 ) -> Splits:
     """Split off the holdout, then split the rest again: by default about 81%, 9% and 10%."""
     outer, inner = Lottery(seed, "outer", row_key), Lottery(seed, "inner", row_key)
-    first = covered_split(draw_numbers(rows, outer, inner), outer, keys, label, fraction)
-    second = covered_split(first.kept, inner, keys, label, fraction)
+    drawn = draw_numbers(rows, outer, inner)
+    counted = count_labels(drawn, label)
+    first = covered_split(drawn, outer, keys, label, fraction, counted)
+    # Scanning the small holdout is enough to know the labels of the large rest.
+    counted = cells_without(counted, count_labels(first.held_out, label))
+    second = covered_split(first.kept, inner, keys, label, fraction, counted)
     return Splits(second.kept, second.held_out, first.held_out.drop(inner.column))
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.joins import keep_covered, rows_not_in
 from halfstar.operators.quality import audit_split
+from halfstar.operators.quantiles import cells_without
 from halfstar.operators.rows import append_rows, partition_rows
-from halfstar.operators.sampling import Lottery, quartile_bands, stratified_sample
+from halfstar.operators.sampling import Lottery, count_labels, quartile_bands, stratified_sample
 from halfstar.operators.splitting import Splits, covered_split
 from halfstar.plans import splits, splits_sql
 from halfstar.plans.inputs import study_splits, usable_ratings
@@ -32,6 +33,21 @@ def test_bands_are_cut_at_distinct_quartiles(spark, labels, inner_breaks, sizes)
     assert (bands.inner_breaks, bands.sizes) == (inner_breaks, sizes)
 
 
+@pytest.mark.parametrize("label", ["id % 10 / 2", "1000 + sin(id)"])
+@pytest.mark.parametrize("gone", ["false", "id % 7 = 0 OR rating < 1 OR rating > 1000.5", "true"])
+def test_the_bands_of_a_rest_follow_from_the_rows_that_went(spark, label, gone):
+    rows = spark.range(300).withColumn("rating", F.expr(label))
+    rest, part = partition_rows(rows, F.expr(gone))
+    counted = cells_without(count_labels(rows), count_labels(part))
+    assert quartile_bands(rest, counted=counted) == quartile_bands(rest)
+
+
+def test_counted_half_stars_are_not_scanned_again(spark):
+    rows = spark.range(300).selectExpr("id % 10 / 2 AS rating")
+    unreadable = rows.selectExpr("double(raise_error('scanned')) AS rating")
+    assert quartile_bands(unreadable, counted=count_labels(rows)) == quartile_bands(rows)
+
+
 def test_any_label_and_key_give_exact_sizes_whatever_the_partitioning(spark):
     rows = spark.range(400).withColumn("score", F.sin("id"))
 
