@@ -42,10 +42,14 @@ def first_minimum(scores: Iterable[float | None]) -> int | None:
 
 @dataclass(frozen=True)
 class Trials:
-    """Variants that were fitted and scored: one RMSE each, and their models."""
+    """Variants that were fitted and scored: one RMSE each, and their models.
+
+    `steps` has the first variant's RMSE with the mean alone, and then with each further effect.
+    """
 
     scores: list[float | None]
     banks: list[ModelBank]
+    steps: list[float | None]
 
     def model(self, position: int) -> EffectsModel:
         """The fitted model of one variant."""
@@ -62,12 +66,14 @@ def try_variants(
     cold_start: ColdStart = "null",
 ) -> Trials:
     """Fit each variant on `train` and take its RMSE on `test`."""
-    scores, banks = [], []
+    scores, banks, steps = [], [], []
     for start in range(0, len(variants), VARIANTS_PER_FIT):
         bank = fit_variants(train, variants[start : start + VARIANTS_PER_FIT], keys, label)
-        scores += bank.scores(test, label, cold_start)
+        found = bank.scores(test, label, cold_start, prefixes=() if banks else range(len(keys)))
+        scores += found[: len(bank.variants)]
+        steps += found[len(bank.variants) :]
         banks.append(bank)
-    return Trials(scores, banks)
+    return Trials(scores, banks, steps + scores[:1])
 
 
 @dataclass(frozen=True)
@@ -138,14 +144,16 @@ def compare_steps(
 ) -> list[ModelScore]:
     """Score the models in build order: the mean, one more plain effect per step, then shrinkage.
 
-    The plain models are prefixes of the fit at penalty 0, so one scan scores them all. That fit
-    is taken from the sweep unless it is given as `plain`.
+    The plain models are prefixes of the fit at penalty 0, and a sweep that starts there has scored
+    them already. For any other sweep, give that fit as `plain`; one scan of `test` scores them.
     """
-    plain = plain or sweep.model(0.0)
-    steps = build_steps(plain)
-    errors = [rmse(F.col(label), prediction) for prediction in steps.values()]
-    scores = [*plain.attach(test).agg(*errors).first(), sweep.best_rmse]
-    methods = [*steps, "regularized"]
+    if plain is None:
+        plain, steps = sweep.model(0.0), sweep.trials.steps
+    else:
+        errors = [rmse(F.col(label), prediction) for prediction in build_steps(plain).values()]
+        steps = plain.attach(test).agg(*errors).first()
+    scores = [*steps, sweep.best_rmse]
+    methods = [*build_steps(plain), "regularized"]
     penalties = [None, *[0.0] * len(plain.effects), sweep.best_lam]
     ratios = [
         score / previous if previous and score is not None else None

@@ -64,11 +64,20 @@ class ModelBank:
         return F.expr(f"{sql_double(mu)} + {self._offset(slot)}")
 
     def scores(
-        self, rows: DataFrame, label: str = "rating", cold_start: ColdStart = "null"
+        self,
+        rows: DataFrame,
+        label: str = "rating",
+        cold_start: ColdStart = "null",
+        prefixes: Sequence[int] = (),
     ) -> list[float | None]:
-        """Every variant's RMSE on `rows`; None if there are none or it cannot predict them all."""
+        """Every variant's RMSE on `rows`; None if there are none or it cannot predict them all.
+
+        For each of `prefixes`, the RMSE of the first variant with only so many effects follows.
+        """
         check_cold_start(cold_start)
         residuals = [self._residual(slot, cold_start) for slot in range(len(self.variants))]
+        shorter = (dataclasses.replace(self, tables=self.tables[:size]) for size in prefixes)
+        residuals += [bank._residual(0, cold_start) for bank in shorter]
         # NaN, unlike null, carries through a sum.
         sums = [f"sum(coalesce(pow({residual}, 2), double('NaN')))" for residual in residuals]
         attached = self.attach(self._center(rows, label))
@@ -122,7 +131,7 @@ class ModelBank:
         terms = [self._effect(stage, slot) for stage in range(len(self.tables))]
         if cold_start == "zero":
             terms = [f"coalesce({term}, 0D)" for term in terms]
-        return f"({' + '.join(terms)})"
+        return f"({' + '.join(terms) or '0D'})"
 
     def _center(self, rows: DataFrame, label: str) -> DataFrame:
         """Take the first subset's mean off the label before any join.
