@@ -4,21 +4,26 @@ The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-d
 component analysis", 2020): every node joins the neighbour that a fresh random order puts first.
 Each step removes a constant share of the nodes on average, so the number of steps is logarithmic
 even for long chains, and it needs nothing but minima and lookups, so hubs do no harm.
+
+Only the latest step's edges stay in scratch storage. The tables of nodes, which shrink from step to
+step, are needed for the way back and go when the result is written.
 """
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import Lookup, lookup, lookup_all
-from halfstar.runtime import materialize, materialize_all
+from halfstar.runtime import iterate, keep_only_result, materialize, materialize_all
 
 
 def rating_components(ratings: DataFrame) -> DataFrame:
     """`[component, n_users, n_movies, n_ratings]`, each named by its smallest movie id."""
+    return keep_only_result(ratings.sparkSession, lambda: _components(ratings))
+
+
+def _components(ratings: DataFrame) -> DataFrame:
     # Users leave the graph at once: each one ties all their movies to one of them.
     movie = _shuffled(F.col("movie_id"), 0)
     users, movies = materialize_all(
@@ -51,18 +56,17 @@ def _label_nodes(edges: DataFrame) -> DataFrame:
 
     Nodes are connected exactly if they ended up under the same `label` at the same `step`.
     """
-    merges = []
-    for step in itertools.count(1):
-        ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
-        edges = materialize(edges.where(F.col("node") != F.col("other")).select(*ends).distinct())
+    spark, merges = edges.sparkSession, []
+
+    def contract(edges: DataFrame) -> DataFrame:
+        return _distinct_edges(_merged(edges, merges[-1]) if merges else edges)
+
+    for step, edges in enumerate(iterate(spark, contract, edges), start=1):
         if edges.isEmpty():
             break
         first = F.least(_shuffled(F.col("node"), step), _shuffled(F.col("other"), step))
         offers = edges.select(F.explode(F.array("node", "other")).alias("node"), first.alias("to"))
-        merge = materialize(offers.groupBy("node").agg(F.min("to").alias("to")))
-        merges.append(merge)
-        both_ends = [Lookup(merge, "node"), Lookup(merge.toDF("other", "other_to"), "other")]
-        edges = lookup_all(edges, both_ends).select("to", "other_to").toDF("node", "other")
+        merges.append(materialize(offers.groupBy("node").agg(F.min("to").alias("to"))))
 
     labels = edges.select("node", F.lit(0).alias("step"), F.col("other").alias("label"))
     for step, merge in reversed(list(enumerate(merges, start=1))):
@@ -74,3 +78,13 @@ def _label_nodes(edges: DataFrame) -> DataFrame:
             )
         )
     return labels
+
+
+def _merged(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    both_ends = [Lookup(merge, "node"), Lookup(merge.toDF("other", "other_to"), "other")]
+    return lookup_all(edges, both_ends).select("to", "other_to").toDF("node", "other")
+
+
+def _distinct_edges(edges: DataFrame) -> DataFrame:
+    ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
+    return materialize(edges.where(F.col("node") != F.col("other")).select(*ends).distinct())

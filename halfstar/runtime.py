@@ -38,8 +38,7 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
 
     It is removed when the application ends, or at the end of the enclosing `scratch_scope`.
     """
-    parent = _scoped_scratch.get() or _scratch_of_application(spark)
-    return f"{parent.path}/{name}-{uuid.uuid4().hex}"
+    return f"{_current_scratch(spark).path}/{name}-{uuid.uuid4().hex}"
 
 
 @contextlib.contextmanager
@@ -60,8 +59,7 @@ def iterate(spark: SparkSession, step: Callable[[State], State], state: State) -
     """
     previous = None
     while True:
-        parent = _scoped_scratch.get() or _scratch_of_application(spark)
-        folder = TemporaryFolder(spark, parent.path)
+        folder = TemporaryFolder(spark, _current_scratch(spark).path)
         with _scratch_in(folder):
             state = step(state)
         if previous:
@@ -88,7 +86,9 @@ def _shared_dir(spark: SparkSession) -> str:
     return Path(tempfile.gettempdir()).as_uri()
 
 
-def _scratch_of_application(spark: SparkSession) -> TemporaryFolder:
+def _current_scratch(spark: SparkSession) -> TemporaryFolder:
+    if scoped := _scoped_scratch.get():
+        return scoped
     shared = _shared_dir(spark)
     owner = (spark.sparkContext.applicationId, shared)
     if owner not in _application_scratch:
@@ -114,6 +114,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def keep_only_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialise what `build` returns, and free the scratch tables that it wrote on the way."""
+    outer = _current_scratch(spark)
+    with scratch_scope(spark):
+        result = build()
+        with _scratch_in(outer):
+            return materialize(result)
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The optimiser's size estimate: from file sizes for a scan, pessimistic after a join."""
     return _bytes_of(df._jdf.queryExecution().optimizedPlan())

@@ -1,7 +1,9 @@
 """Connected components against union-find."""
 
 import collections
+from pathlib import Path
 
+from halfstar.operators.components import rating_components
 from halfstar.plans.exploration import rating_graph_components
 from halfstar.plans.inputs import usable_ratings
 from halfstar.runtime import map_concurrently
@@ -38,3 +40,13 @@ def test_components_of_ordinary_odd_empty_and_chained_logs(
         assert_same_rows(rating_graph_components(spark, data_dir), expected)
 
     map_concurrently(spark, check, [chained_dir, sample_dir, odd_dir, empty_dir])
+
+
+def test_the_search_leaves_only_its_result_in_scratch_storage(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("stage-*"))
+    chain = spark.range(12).selectExpr("id DIV 2 AS user_id", "(id + 1) DIV 2 AS movie_id")
+    found = rating_components(chain)
+
+    assert len(set(shared.rglob("stage-*")) - before) == 1
+    assert_same_rows(found, [(0, 6, 7, 12)])
