@@ -70,7 +70,12 @@ def lambda_sweep(
     return sweep_penalty(train, test, lambda_grid(*grid)).curve()
 
 
-def tune_and_refit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def tune_and_refit(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    grid: Sequence[float] = GRID_RANGE,
+) -> DataFrame:
     """Choose the best penalty on test, store its model and the curve, and score what was stored."""
     out_dir = output_dir(spark, out_dir)
     schema = (
@@ -78,7 +83,7 @@ def tune_and_refit(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         "train_rmse DOUBLE, test_rmse DOUBLE"
     )
     train, test, _ = study_splits(spark, data_dir)
-    sweep = sweep_penalty(train, test)
+    sweep = sweep_penalty(train, test, lambda_grid(*grid))
     Table(spark, f"{out_dir}/tuning_curve").replace(sweep.curve())
     if sweep.best_lam is None:
         return literal_table(spark, [], schema)
@@ -139,10 +144,13 @@ def final_evaluation(
 
 
 def final_evaluation_holdout_tuned(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    grid: Sequence[float] = GRID_RANGE,
 ) -> DataFrame:
     """Give the study's classic, optimistic final score, with the penalty tuned on the holdout."""
-    final = fit_final_model(study_splits(spark, data_dir), tune_on="holdout")
+    final = fit_final_model(study_splits(spark, data_dir), "holdout", lambda_grid(*grid))
     model, rows = final.model, []
     if final.n_holdout:
         rows.append((model.lam, model.mu, final.n_holdout, final.sweep.best_rmse, final.rmse))

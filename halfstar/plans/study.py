@@ -38,37 +38,49 @@ def run_rating_study(
     archive_dir: str,
     out_dir: str | None = None,
     members: Sequence[str] = MEMBERS,
+    seed: int = SEED,
+    fraction: float = SAMPLE_FRACTION,
+    grid: Sequence[float] = GRID_RANGE,
 ) -> DataFrame:
     """Run the study from a folder of zip archives to the five models' scores and the final one.
 
-    Every stage stores its tables under a fingerprint of the delivery. A run that was stopped picks
-    up after its last finished stage; a changed delivery starts all stages afresh.
+    Every stage stores its tables under a fingerprint of the delivery and of the options that it
+    depends on. A run that was stopped picks up after its last finished stage. Another `grid` redoes
+    only the fits, another `seed` or `fraction` the split too, and a changed delivery all stages.
     """
-    out_dir = output_dir(spark, out_dir)
+    out_dir, penalties = output_dir(spark, out_dir), lambda_grid(*grid)
     export = load_export(spark, archive_dir, out_dir, members)
+    split_tag = f"{export.tag()}-{seed}-{fraction}"
+    fit_tag = f"{split_tag}-{penalties[0]}-{penalties[-1]}-{len(penalties)}"
 
-    def stage(name: str, build: Callable[[], Tables]) -> TableSet:
-        return TableSet(spark, f"{out_dir}/{name}").ensure(export.tag(), build)
+    def stage(name: str, tag: str, build: Callable[[], Tables]) -> TableSet:
+        return TableSet(spark, f"{out_dir}/{name}").ensure(tag, build)
 
-    splits = Splits(**stage("splits", lambda: _split_export(export.read("ratings"))).read_all())
+    parts = stage("splits", split_tag, lambda: _split_export(export, seed, fraction))
+    splits = Splits(**parts.read_all())
     _, inner, outer = concurrently(
         spark,
-        lambda: stage("checks", lambda: _check_sides(splits, export.read("catalogue"))),
-        lambda: stage("model_comparison", lambda: _compare_on_test(splits)),
-        lambda: stage("final_score", lambda: _score_on_holdout(splits)),
+        lambda: stage("checks", split_tag, lambda: _check_sides(splits, export.read("catalogue"))),
+        lambda: stage("model_comparison", fit_tag, lambda: _compare_on_test(splits, penalties)),
+        lambda: stage("final_score", fit_tag, lambda: _score_on_holdout(splits, penalties)),
     )
-    return stage("result", lambda: _tabulate(inner, outer, splits)).read("scores").orderBy("step")
+    result = stage("result", fit_tag, lambda: _tabulate(inner, outer, splits))
+    return result.read("scores").orderBy("step")
 
 
 def publish_study_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    grid: Sequence[float] = GRID_RANGE,
 ) -> DataFrame:
     """Store every table behind the study's report, from one split, and list their key figures.
 
     The tables replace those of an earlier report all at once.
     """
+    out_dir, penalties = output_dir(spark, out_dir), lambda_grid(*grid)
     splits, movies = study_splits(spark, data_dir), catalogue(spark, data_dir)
-    return _key_figures(_write_report(splits, movies, output_dir(spark, out_dir)))
+    return _key_figures(_write_report(splits, movies, penalties, out_dir))
 
 
 def report_from_archives(
@@ -76,21 +88,24 @@ def report_from_archives(
     archive_dir: str,
     out_dir: str | None = None,
     members: Sequence[str] = MEMBERS,
+    seed: int = SEED,
+    fraction: float = SAMPLE_FRACTION,
+    grid: Sequence[float] = GRID_RANGE,
 ) -> DataFrame:
     """Go from a folder of zip archives to every table of the report, and list their figures.
 
     The loaded ratings and catalogue are stored as well, so `out_dir` can be the input folder of
     other jobs. Unusable archives, malformed lines and incomplete rows are set aside.
     """
-    out_dir = output_dir(spark, out_dir)
+    out_dir, penalties = output_dir(spark, out_dir), lambda_grid(*grid)
     export = load_export(spark, archive_dir, out_dir, members)
     incomplete, usable = partition_rows(export.read("ratings"), is_usable())
     tables = {"ratings": usable.select(*RATING_COLUMNS), "movies": export.read("catalogue")}
     stored = loaded_tables(spark, out_dir).replace(tables | {"incomplete_rows": incomplete})
     ratings, movies = stored.read_all(list(tables)).values()
 
-    splits = nested_split(attach_catalogue(ratings, movies, "movie_year"))
-    report = _write_report(splits, movies, out_dir)
+    splits = nested_split(attach_catalogue(ratings, movies, "movie_year"), seed, fraction=fraction)
+    report = _write_report(splits, movies, penalties, out_dir)
     return append_rows(
         _key_figures(report),
         _column_figures("structure", report.read("structure"), ("n_rows", "n_distinct")),
@@ -150,12 +165,14 @@ def recheck_study(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return run_configured_study(spark, data_dir, out_dir, seed=2, fraction=0.2, grid=(1, 20, 0.5))
 
 
-def _write_report(splits: Splits, movies: DataFrame, out_dir: str) -> TableSet:
+def _write_report(
+    splits: Splits, movies: DataFrame, penalties: Sequence[float], out_dir: str
+) -> TableSet:
     spark = movies.sparkSession
     chapters = concurrently(
         spark,
-        lambda: _score_on_holdout(splits),
-        lambda: _compare_on_test(splits),
+        lambda: _score_on_holdout(splits, penalties),
+        lambda: _compare_on_test(splits, penalties),
         lambda: _describe_data(splits, movies),
     )
     tables = {name: table for chapter in chapters for name, table in chapter.items()}
@@ -171,9 +188,10 @@ def _column_figures(section: str, profile: DataFrame, measures: Sequence[str]) -
     return stacked.select(F.lit(section).alias("section"), label.alias("label"), "value")
 
 
-def _split_export(ratings: DataFrame) -> Tables:
+def _split_export(export: TableSet, seed: int, fraction: float) -> Tables:
     movie_year = release_year("title").alias("movie_year")
-    return nested_split(ratings.where(is_usable()).select(*RATING_COLUMNS, movie_year))._asdict()
+    ratings = export.read("ratings").where(is_usable()).select(*RATING_COLUMNS, movie_year)
+    return nested_split(ratings, seed, fraction=fraction)._asdict()
 
 
 def _check_sides(splits: Splits, movies: DataFrame) -> Tables:
@@ -195,14 +213,15 @@ def _describe_data(splits: Splits, movies: DataFrame) -> Tables:
     }
 
 
-def _compare_on_test(splits: Splits) -> Tables:
-    sweep = sweep_penalty(splits.train, splits.test)
-    comparison = comparison_table(sweep.spark, compare_steps(sweep, splits.test))
+def _compare_on_test(splits: Splits, penalties: Sequence[float]) -> Tables:
+    sweep = sweep_penalty(splits.train, splits.test, penalties)
+    plain = None if 0 in penalties else fit_effects(splits.train, lam=0.0)
+    comparison = comparison_table(sweep.spark, compare_steps(sweep, splits.test, plain=plain))
     return {"inner_curve": sweep.curve(), "comparison": comparison}
 
 
-def _score_on_holdout(splits: Splits) -> Tables:
-    final = fit_final_model(splits, tune_on="holdout")
+def _score_on_holdout(splits: Splits, penalties: Sequence[float]) -> Tables:
+    final = fit_final_model(splits, "holdout", penalties)
     sweep = final.sweep
     score = literal_table(sweep.spark, [(sweep.best_lam, final.rmse)], "lam DOUBLE, rmse DOUBLE")
     return {"outer_curve": sweep.curve(), "final": score}

@@ -60,6 +60,21 @@ def test_a_stopped_study_resumes_without_redoing_a_stage(spark, odd_dir, tmp_pat
     assert TableSet(spark, out / "checks").read("missing_values").count() == 12
 
 
+def test_other_options_redo_only_the_stages_that_depend_on_them(spark, odd_dir, tmp_path):
+    archive_dir, out = export(odd_dir, tmp_path / "in"), tmp_path / "out"
+    for seed, grid in ((1, (3, 3, 1)), (2, (3, 3, 1)), (2, (1, 20, 0.5))):
+        scores = study.run_rating_study(spark, archive_dir, out, seed=seed, fraction=0.2, grid=grid)
+
+    splits = f"""{FACTS}, {covered_split("facts", "dev", "holdout", "outer", 2, 5)},
+        {covered_split("dev", "train", "test", "inner", 2, 5)}"""
+    statement = SCORES.replace(models_sql.SPLITS, splits)
+    on_wider_grid = statement.replace("variant / 4", "(variant / 2 + 1)").replace("(41)", "(39)")
+    assert_matches_sql(scores, odd_dir, on_wider_grid)
+    versions = {stage.name: len(list(stage.iterdir())) for stage in out.iterdir()}
+    fits = dict.fromkeys(["model_comparison", "final_score", "result"], 3)
+    assert versions == {"export": 1, "splits": 2, "checks": 2} | fits
+
+
 def test_a_study_of_no_archives_has_no_scores(spark, empty_dir, tmp_path):
     assert_matches_sql(study.run_rating_study(spark, str(tmp_path)), empty_dir, SCORES)
 
