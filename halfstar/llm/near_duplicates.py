@@ -3,7 +3,7 @@
 Two texts are linked if their weighted Jaccard similarity reaches the threshold, and a class is a
 connected component of the links.
 
-1. Equal texts become one node, so exact copies cost nothing further.
+1. Equal texts become one node, so exact copies cost nothing further and change no weight.
 2. Each node's consistent weighted samples are cut into bands. Nodes that agree in a band share a
    bucket, whose smallest node is its pivot. All buckets of one pivot form its neighbourhood.
 3. A neighbourhood is cut into slices of bounded size. A task gets the pivot and one slice,
@@ -25,17 +25,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import lists_of, ranges, scramble, small_batches
+from halfstar.llm.arrays import in_slices, lists_of, ranges, scramble
 from halfstar.llm.bloom import may_be_in
 from halfstar.llm.columns import packed, row_key, text_digest, unpacked, whole_text
 from halfstar.llm.components import LINKS, connected_components, stars
-from halfstar.llm.shingles import RARE_SHARE, ShingleWeights, WeightedSampler, fit_weights
+from halfstar.llm.shingles import VECTOR, WeightedSampler, vectors_in, weigh_texts
 from halfstar.operators.joins import lookup
 from halfstar.runtime import materialize
 
 # A text loads a task with its shingles plus this many, which bounds the number of texts as well.
 TEXT_LOAD = 512
 SHARED_PER_PRODUCT = 4096
+VECTORS_PER_BATCH = 1024
 
 
 class Settings(NamedTuple):
@@ -49,7 +50,6 @@ class Settings(NamedTuple):
     shingle_words: int = 5
     n_bands: int = 24
     band_size: int = 5
-    rare_share: float = RARE_SHARE
     slice_load: int = 1 << 17
     seed: int = 1
 
@@ -83,14 +83,14 @@ def drop_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> Da
 
 def _classify(docs: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
     """The digest of each row, and for each digest its class and the `key` of the row that stays."""
-    weights = fit_weights(docs, settings.shingle_words, settings.rare_share)
-    docs = docs.select("doc_id", text_digest().alias("digest"), whole_text().alias("text"))
-    rows = materialize(_band_keys(docs, weights, settings))
-    nodes = rows.groupBy("digest", "load", "bands")
-    nodes = nodes.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_rows"))
+    docs = docs.select("doc_id", text_digest().alias("digest"), "text")
+    rows = materialize(docs.select("doc_id", "digest", F.octet_length("text").alias("bytes")))
+    nodes = rows.groupBy("digest").agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("n_rows"), F.max("bytes").alias("bytes")
+    )
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
-    forest = _link(docs, nodes, weights, settings)
+    forest = _link(nodes, materialize(_sign(_weigh(docs, nodes, settings), settings)), settings)
     texts = _with_root(nodes.select("node", "digest", "doc_id", "n_rows"), forest)
     key = row_key(F.col("digest")).alias("key")
     leaders = texts.groupBy("root").agg(
@@ -105,43 +105,46 @@ def _classify(docs: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame
     return rows.select("doc_id", "digest"), materialize(classes)
 
 
-def _band_keys(docs: DataFrame, weights: ShingleWeights, settings: Settings) -> DataFrame:
-    """`[doc_id, digest, load, bands]`; a text without words has no bands."""
+def _weigh(docs: DataFrame, nodes: DataFrame, settings: Settings) -> DataFrame:
+    """The vectors of the distinct texts. Only texts that may have exact copies are shuffled."""
+    n_texts, n_bytes = nodes.agg(F.count("*"), F.sum("bytes")).first()
+    texts = docs.select("digest", whole_text().alias("text"))
+    in_doubt = may_be_in(nodes.where("n_rows > 1"), "digest")
+    texts = texts.where(~in_doubt).union(texts.where(in_doubt).dropDuplicates(["digest"]))
+    return weigh_texts(texts, settings.shingle_words, n_texts, n_bytes or 0, settings.threshold)
+
+
+def _sign(vectors: DataFrame, settings: Settings) -> DataFrame:
+    """`vectors` with the `load` of each and the keys of its `bands`."""
     n_bands, n_samples = settings.n_bands, settings.n_bands * settings.band_size
     sampler = WeightedSampler(n_samples, settings.seed)
     places = scramble(np.arange(n_samples))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            vectors = list(weights.weigh(batch["text"]))
-            sizes = np.array([counts.sum() for _, counts, _ in vectors])
-            samples = [sampler.sample(s, counts * idf) for s, counts, idf in vectors if len(s)]
-            samples = np.array(samples, np.int64).reshape(-1, n_samples).view(np.uint64)
-            keys = scramble(samples ^ places).reshape(-1, settings.band_size).sum(axis=1)
-            bands = lists_of(keys.view(np.int64), n_bands * (sizes > 0))
-            signed = batch.drop_columns("text").append_column("load", pa.array(sizes + TEXT_LOAD))
+        for batch in in_slices(batches, VECTORS_PER_BATCH):
+            some = list(vectors_in(batch))
+            sizes = np.array([counts.sum() for _, counts, _ in some], np.int64)
+            samples = np.array([sampler.sample(s, counts * idf) for s, counts, idf in some])
+            keys = scramble(samples.view(np.uint64) ^ places).reshape(-1, settings.band_size)
+            bands = lists_of(keys.sum(axis=1).view(np.int64), np.full(len(batch), n_bands))
+            signed = batch.append_column("load", pa.array(sizes + TEXT_LOAD))
             yield signed.append_column("bands", bands)
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(sign, f"doc_id {id_type}, digest BINARY, load LONG, bands ARRAY<LONG>")
+    return vectors.mapInArrow(sign, f"{vectors.schema.toDDL()}, load LONG, bands ARRAY<LONG>")
 
 
-def _link(
-    docs: DataFrame, nodes: DataFrame, weights: ShingleWeights, settings: Settings
-) -> DataFrame:
+def _link(nodes: DataFrame, signed: DataFrame, settings: Settings) -> DataFrame:
     """The components of all verified links, as `[node, parent]`."""
-    entries = nodes.select("node", "load", F.explode("bands").alias("band"))
+    keys = signed.select("digest", "load", "bands").join(nodes.select("digest", "node"), "digest")
+    keys = materialize(keys)
+    entries = keys.select("node", "load", F.explode("bands").alias("band"))
     buckets = entries.groupBy("band").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
     members = lookup(entries, materialize(buckets.where("n > 1")), "band", counts="n")
     members = materialize(members.select("pivot", "node", "load").dropna().distinct())
 
-    key = row_key(F.col("digest")).alias("key")
-    wanted = materialize(nodes.join(members, "node", "left_semi").select("node", key))
-    texts = docs.select(key, "text").where(may_be_in(wanted, "key")).dropDuplicates(["key"])
-    texts = materialize(texts.join(wanted, "key").select("node", "text"))
-
     def verified(sliced: DataFrame) -> DataFrame:
-        return _verify(_tiles(sliced).join(texts, "node"), weights, settings.threshold)
+        tiles = _tiles(sliced).join(keys.select("node", "digest"), "node")
+        return _verify(tiles.join(signed.select("digest", *VECTOR), "digest"), settings.threshold)
 
     sliced = _slice(members, F.col("node") == F.col("pivot"), settings.slice_load)
     forest = connected_components(verified(sliced))
@@ -193,12 +196,12 @@ def _tiles(sliced: DataFrame) -> DataFrame:
     return paired.where("own != other").select("node", tile.alias("tile"))
 
 
-def _verify(tiles: DataFrame, weights: ShingleWeights, threshold: float) -> DataFrame:
+def _verify(tiles: DataFrame, threshold: float) -> DataFrame:
     """A spanning forest of the links inside each tile."""
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in small_batches(batches):
-            vectors = weights.weigh(batch["text"])
+        for batch in in_slices(batches, VECTORS_PER_BATCH):
+            vectors = vectors_in(batch)
             yield from zip(batch["tile"].to_pylist(), batch["node"].to_pylist(), vectors)
 
     def forests(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -1,33 +1,39 @@
 """Texts as TF-IDF weighted sets of word shingles, and consistent weighted samples of them.
 
-A shingle weighs `count in the text * (1 + ln((1 + N) / (1 + df)))`, where `df` of all `N`
-documents hold it. Shingles that make up less than `rare_share` of the corpus all count as that
-rare. Without this ceiling on the weight, a group of near copies would devalue just the shingles
-that it shares, against its one-off edits. It also means that at most `1 / rare_share` frequencies
-matter. Those are exact, and travel to the texts, so the shingles are never shuffled.
+A shingle weighs `count in the text * (1 + ln((1 + N) / (1 + df)))`, where `df` of all `N` distinct
+texts hold it. Every frequency is exact, whatever the size of the corpus.
+
+The texts are read in blocks, and each block deals its shingles out to buckets, as one row of arrays
+per bucket. A bucket counts them, and sends back to the blocks those that several texts hold.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import offsets_of, ranges, run_starts, scramble, small_batches, tally
-from halfstar.llm.columns import whole_text
+from halfstar.llm.arrays import lists_of, offsets_of, ranges, scramble, small_batches, tally
 from halfstar.llm.words import split_words
-from halfstar.runtime import estimated_bytes, materialize
-
-RARE_SHARE = 1e-6
+from halfstar.runtime import shuffle_partitions
 
-STORED_BYTES_PER_WORD = 4
+# In bytes of text. A block this large has few enough texts to number them in 16 bits.
+BLOCK_BYTES, BUCKET_BYTES = 1 << 22, 1 << 23
+BUCKETS_PER_TASK = 4
 SHINGLES_PER_DRAW = 512
 
+# Just one row of a block lists the `digests` of its texts and their `sizes` in shingles.
+POSTINGS = (
+    "bucket LONG, block BINARY, digests ARRAY<BINARY>, sizes ARRAY<LONG>, "
+    "owners ARRAY<SHORT>, shingles ARRAY<LONG>, counts ARRAY<INT>"
+)
+VECTOR = ["shingles", "counts", "idf"]
+VECTORS = "digest BINARY, shingles ARRAY<LONG>, counts ARRAY<INT>, idf ARRAY<DOUBLE>"
+
 
 def count_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """`(text, shingle, count)`, text by text. A text of under `size` words is a single shingle."""
@@ -44,87 +50,95 @@ def count_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray,
     return tally(np.insert(text, at, short), np.insert(shingles, at, whole).view(np.int64))
 
 
-class ShingleWeights(NamedTuple):
-    """The common shingles of a corpus and their IDFs, followed by the IDF of all others."""
-
-    size: int
-    common: pd.Index
-    idf: np.ndarray
-
-    def weigh(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each text: its distinct shingles, their counts and their IDFs."""
-        text, shingles, counts = count_shingles(texts, self.size)
-        idf = self.idf[self.common.get_indexer(shingles)]
-        cuts = np.searchsorted(text, np.arange(1, len(texts)))
-        return zip(*(np.split(values, cuts) for values in (shingles, counts, idf)))
-
+def weigh_texts(
+    texts: DataFrame, size: int, n_texts: int, n_bytes: int, threshold: float = 0.0
+) -> DataFrame:
+    """The `VECTORS` of `n_texts` distinct `[digest, text]` rows, which hold about `n_bytes`.
 
-def fit_weights(docs: DataFrame, size: int, rare_share: float = RARE_SHARE) -> ShingleWeights:
-    """Weights from all of `docs`: one scan names what may be common, and another counts it."""
-    texts = docs.select(whole_text().alias("text"))
-    slack = rare_share / 3
-    # A task can only rule shingles out once it has seen `1 / slack` of them.
-    n_tasks = min(int(estimated_bytes(docs) * slack / STORED_BYTES_PER_WORD / 1.25), 1 << 30)
-    suspects, total = _suspects(texts.coalesce(max(n_tasks, 1)), size, slack)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(suspects), np.int64)
-        for batch in small_batches(batches):
-            entry = suspects.get_indexer(count_shingles(batch["text"], size)[1])
-            np.add.at(counts, entry[entry >= 0], 1)
-        yield pa.record_batch({"shingle": suspects.values[counts > 0], "n": counts[counts > 0]})
-
-    rare = max(1.0, total * rare_share)
-    counts = texts.mapInArrow(count, "shingle BIGINT, n BIGINT").groupBy("shingle")
-    common = counts.agg(F.sum("n").alias("n")).where(F.col("n") > rare).toArrow()
-    frequency = np.append(common["n"].to_numpy(), rare)
-    idf = 1 + np.log(np.maximum((1 + docs.count()) / (1 + frequency), 1))
-    return ShingleWeights(size, pd.Index(common["shingle"].to_numpy()), idf)
-
-
-def _suspects(texts: DataFrame, size: int, slack: float) -> tuple[pd.Index, float]:
-    """At most `1 / slack` shingles, among them all with a share above `3 * slack`, and the total.
-
-    Each task counts lossily (Manku and Motwani, 2002), falling short by at most `2 * slack` of
-    what it has read.
+    The shingles that no other text holds are merged into one of their summed weight, which changes
+    no similarity. No text is more similar to another than the share of its weight that lies in the
+    remaining shingles. Texts that thus cannot reach `threshold`, or have no words, are left out.
     """
-
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], bool]]:
-        block = []
-        for batch in small_batches(batches):
-            block.append(count_shingles(batch["text"], size)[1])
-            if sum(map(len, block)) * slack >= 1:
-                yield block, False
-                block.clear()
-        yield block, True
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept, credit, total = np.zeros(0, np.int64), np.zeros(0), 0
-        for block, is_last in blocks(batches):
-            total += (n := sum(map(len, block)))
-            kept, credit = _recount(kept, credit, block, n * slack, total * slack * is_last)
-        yield pa.record_batch({"shingle": kept, "n": credit})
-        yield pa.record_batch({"shingle": pa.nulls(1, pa.int64()), "n": [float(total)]})
-
-    summary = materialize(texts.mapInArrow(summarise, "shingle BIGINT, n DOUBLE"))
-    total = summary.where("shingle IS NULL").agg(F.sum("n")).first()[0] or 0.0
-    counts = summary.dropna().groupBy("shingle").agg(F.sum("n").alias("n"))
-    suspects = counts.where(F.col("n") > total * slack).select("shingle").toArrow()
-    return pd.Index(suspects["shingle"].to_numpy()), total
-
-
-def _recount(
-    kept: np.ndarray, credit: np.ndarray, block: list[np.ndarray], toll: float, floor: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Add a block to the counts, take `toll` off each, and keep those that stay above `floor`."""
-    seen = np.concatenate([kept[:0], *block])
-    seen.sort()
-    later = seen[int(toll + floor) :]
-    shingles = np.sort(np.concatenate([kept, later[later == seen[: len(later)]]]))
-    shingles = shingles[run_starts(shingles)]
-    counts = np.searchsorted(seen, shingles, "right") - np.searchsorted(seen, shingles) - toll
-    counts[np.searchsorted(shingles, kept)] += credit
-    return shingles[counts > floor], counts[counts > floor]
+    n_buckets = BUCKETS_PER_TASK * shuffle_partitions(texts.sparkSession)
+    n_buckets = max(n_buckets, n_bytes // BUCKET_BYTES)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in small_batches(batches, BLOCK_BYTES):
+            yield from _postings(block, size, n_buckets)
+
+    def gather(block: pa.Table) -> pa.Table:
+        return _vectors(block, n_texts, threshold)
+
+    # The order makes a task that is run again cut the same blocks.
+    postings = texts.sortWithinPartitions("digest").mapInArrow(deal, POSTINGS)
+    shared = postings.groupBy("bucket").applyInArrow(_shared, f"{POSTINGS}, df ARRAY<LONG>")
+    return shared.groupBy("block").applyInArrow(gather, VECTORS)
+
+
+def vectors_in(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each row with the `VECTOR` columns: its shingles, their counts and their IDFs."""
+    bounds = offsets_of(pc.list_value_length(batch["shingles"]).to_numpy())[1:]
+    return zip(*(np.split(_flat(batch[name]), bounds)[:-1] for name in VECTOR))
+
+
+def _flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()
+
+
+def _postings(block: pa.RecordBatch, size: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
+    """The `POSTINGS` of a block, which is known by its first digest."""
+    owners, shingles, counts = count_shingles(block["text"], size)
+    if not len(shingles):
+        return
+    bucket = (scramble(shingles) % n_buckets).astype(np.min_scalar_type(n_buckets))
+    order = np.argsort(bucket, kind="stable")
+    buckets, lengths = np.unique(bucket[order], return_counts=True)
+    name = block["digest"][0]
+    listed = len(block) * (np.arange(len(buckets)) == int.from_bytes(name.as_py()) % len(buckets))
+    yield pa.record_batch(
+        {
+            "bucket": buckets.astype(np.int64),
+            "block": pa.repeat(name, len(buckets)),
+            "digests": lists_of(block["digest"], listed),
+            "sizes": lists_of(np.bincount(owners, counts, len(block)).astype(np.int64), listed),
+            "owners": lists_of(owners.astype(np.int16)[order], lengths),
+            "shingles": lists_of(shingles[order], lengths),
+            "counts": lists_of(counts.astype(np.int32)[order], lengths),
+        }
+    )
+
+
+def _shared(bucket: pa.Table) -> pa.Table:
+    """The rows of a bucket with only the shingles that several texts hold, and their `df`."""
+    entry = pd.factorize(_flat(bucket["shingles"]))[0]
+    frequency = np.bincount(entry)[entry]
+    kept = np.flatnonzero(frequency > 1)
+    bounds = offsets_of(pc.list_value_length(bucket["shingles"]).to_numpy())
+    lengths = np.diff(np.searchsorted(kept, bounds))
+    columns = dict(zip(bucket.column_names, bucket.columns))
+    for name in ("owners", "shingles", "counts"):
+        columns[name] = lists_of(_flat(bucket[name])[kept], lengths)
+    return pa.table(columns | {"df": lists_of(frequency[kept], lengths)})
+
+
+def _vectors(block: pa.Table, n_texts: int, threshold: float) -> pa.Table:
+    """The `VECTORS` of a block's texts, from the rows that came back to it."""
+    digests, sizes = pc.list_flatten(block["digests"]), _flat(block["sizes"])
+    owners, shingles, counts = (_flat(block[name]) for name in ("owners", "shingles", "counts"))
+    idf = 1 + np.log((1 + n_texts) / (1 + _flat(block["df"])))
+    shared = np.bincount(owners, counts * idf, len(sizes))
+    unique = (sizes - np.bincount(owners, counts, len(sizes))) * (1 + np.log((1 + n_texts) / 2))
+    hopeful = (sizes > 0) & (shared >= (threshold - 1e-9) * (shared + unique))
+
+    merged = np.flatnonzero(unique)
+    names = np.frombuffer(b"".join(digest[:8] for digest in digests.to_pylist()), np.int64)
+    owners, shingles = np.append(owners, merged), np.append(shingles, names[merged])
+    counts, idf = np.append(counts, np.ones(len(merged), np.int32)), np.append(idf, unique[merged])
+    kept = np.flatnonzero(hopeful[owners])
+    kept = kept[np.lexsort((shingles[kept], owners[kept]))]
+    lengths = np.bincount(owners, None, len(sizes))[hopeful]
+    lists = [lists_of(values[kept], lengths) for values in (shingles, counts, idf)]
+    return pa.table([digests.filter(pa.array(hopeful)), *lists], ["digest", *VECTOR])
 
 
 class WeightedSampler:

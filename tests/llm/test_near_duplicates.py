@@ -1,17 +1,18 @@
 """Weighted MinHash against a brute-force comparison of all texts."""
 
 import collections
+import hashlib
 import itertools
 import math
 import random
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from halfstar.llm import near_duplicates
+from halfstar.llm.columns import text_digest
 from halfstar.llm.near_duplicates import Settings, drop_near_duplicates, near_duplicate_classes
-from halfstar.llm.shingles import WeightedSampler, fit_weights
+from halfstar.llm.shingles import WeightedSampler, vectors_in, weigh_texts
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes, words, words_of
 from tests.support import assert_same_rows
 
@@ -23,13 +24,13 @@ def edited(seed, n_edits, draw, n_words=150):
     return " ".join(text)
 
 
-def tf_idf(texts, rare_share=1e-6):
+def tf_idf(texts):
     tokens = [words_of(text) for text in texts]
     grams = ([tuple(t[at : at + 5]) for at in range(max(len(t) - 4, bool(t)))] for t in tokens)
     counts = list(map(collections.Counter, grams))
-    frequency = collections.Counter(shingle for each in counts for shingle in each)
-    rare = max(1, rare_share * frequency.total())
-    idf = {s: 1 + math.log((1 + len(texts)) / (1 + max(n, rare))) for s, n in frequency.items()}
+    distinct = dict(zip(texts, counts)).values()
+    frequency = collections.Counter(shingle for each in distinct for shingle in each)
+    idf = {s: 1 + math.log((1 + len(distinct)) / (1 + n)) for s, n in frequency.items()}
     return [{shingle: n * idf[shingle] for shingle, n in each.items()} for each in counts]
 
 
@@ -58,14 +59,21 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_says():
     assert agreement.mean() == pytest.approx(np.minimum(a, b).sum() / np.maximum(a, b).sum(), 0.04)
 
 
-def test_lossy_counting_leaves_the_weights_exact(spark):
+def test_the_weights_are_exact(spark):
     shared = [prose(-1, 30), prose(-2, 30), prose(-3, 30), prose(-3, 30)]
     texts = [f"{prose(i, 2000)} {shared[i % 4]} {shared[i % 3]}" for i in range(10, 250)]
-    weights = fit_weights(documents(spark, enumerate(texts)), 5, rare_share=1e-4)
-    assert 70 < len(weights.common) < 200
-    found, expected = list(weights.weigh(pa.array(texts[:6]))), tf_idf(texts, 1e-4)[:6]
+    texts.insert(0, prose(10, 1000))
+    table = documents(spark, enumerate(texts)).select(text_digest().alias("digest"), "text")
+    weighed = weigh_texts(table.repartition(3), 5, len(texts), sum(map(len, texts))).toArrow()
+    vectors = dict(zip(weighed["digest"].to_pylist(), vectors_in(weighed), strict=True))
+    found = [vectors[hashlib.md5(text.encode()).digest()] for text in texts[:6]]
+    expected = tf_idf(texts)
+    holders = collections.Counter(shingle for vector in expected for shingle in vector)
+    expected = expected[:6]
     for (_, counts, idf), vector in zip(found, expected):
-        assert sorted(counts * idf) == pytest.approx(sorted(vector.values()))
+        weights = [weight for shingle, weight in vector.items() if holders[shingle] > 1]
+        unique = sum(weight for shingle, weight in vector.items() if holders[shingle] == 1)
+        assert sorted(counts * idf) == pytest.approx(sorted(filter(None, [*weights, unique])))
     exact = [[similarity(a, b) for b in expected] for a in expected]
     assert near_duplicates.weighted_jaccard(found) == pytest.approx(np.triu(exact, 1))
 
@@ -82,6 +90,21 @@ def test_classes_equal_brute_force_however_work_is_cut(spark, setting, slice_loa
     assert_same_rows(found, brute_force_classes(texts))
 
 
+def test_rare_shingles_keep_their_own_weights_in_a_large_corpus(spark):
+    # Ids 1 and 2 share 81 of 101 shingles, which falls short of 0.8 only by their lower IDF.
+    pairs = [(i, f"{prose(1, 85)} {prose(10 + i, 10)}") for i in (1, 2)]
+    pairs += [(i, f"{prose(2, 95)} {prose(10 + i, 10)}") for i in (3, 4)]
+    others = [(i, prose(i, 25_000)) for i in range(100, 190)]
+    found = near_duplicate_classes(documents(spark, pairs + others))
+    assert_same_rows(found.where("is_duplicate"), [(4, 3, 2, True)])
+
+
+def test_exact_copies_do_not_devalue_their_shingles(spark):
+    texts = [prose(1, 100)] * 50 + [f"{prose(1, 100)} {prose(2, 10)}"]
+    found = near_duplicate_classes(documents(spark, enumerate(texts)))
+    assert_same_rows(found.select("class_id", "class_size").distinct(), [(0, 51)])
+
+
 def test_boilerplate_alone_links_nothing(spark):
     texts = [f"{prose(0, 200)} {prose(i, 20)}" for i in range(1, 40)]
     found = near_duplicate_classes(documents(spark, enumerate(texts)))
