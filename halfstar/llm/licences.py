@@ -11,6 +11,8 @@ a file's result does not depend on the files that are scanned with it.
 
 from __future__ import annotations
 
+import math
+import operator
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,6 +30,7 @@ CUES = r"licen[sc]|gpl|rights reserved|permission|redistribution|public domain|c
 
 SENTENCE_BREAK = r"(?<=[.!?])\s+|\n"
 PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
+COMMENT_EDGE = r"/\*|\*/|<!--|-->|\"{3}|'{3}"
 COMMENT_BLOCK = r"(?m)(?:^[ \t]*(?:#|//|/?\*|--|;|%)[^\n]*\n?)++"
 COPYRIGHT_LINE = r"(?m)^[^\p{L}\n]*copyright +(?:\(c\)|©|\d{4})[^\n]*\n"
 TERM = r"\p{L}+|\d+(?:\.[1-9]\d*)?"
@@ -53,11 +56,14 @@ def scan_licences(
     ignored. `templates` are `(licence, text)` pairs to use instead of the built-in ones.
     """
     is_licence_file = F.coalesce(F.col("path").rlike(LICENCE_FILE), F.lit(False))
-    files = materialize(files.select(*FILE, _passages(is_licence_file).alias("passages")))
-    passages = files.select(*FILE, F.explode("passages").alias("text"))
-    passages = passages.withColumn("passage", F.unhex(F.md5("text")))
+    templates = list(licence_templates() if templates is None else templates)
+    text = F.when(_has_cue(F.col("text")), F.col("text"))
+    files = materialize(files.select(*FILE, text.alias("text")))
+    texts = files.where("text IS NOT NULL")
+    passages = texts.select(*FILE, F.explode(_passages(is_licence_file)).alias("text"))
+    passages = passages.union(_paragraph_runs(texts, templates, min_similarity))
+    passages = materialize(passages.withColumn("passage", F.unhex(F.md5("text"))))
 
-    templates = licence_templates() if templates is None else templates
     distinct = passages.select("passage", "text").dropDuplicates(["passage"])
     matches = materialize(match_passages(distinct, templates, min_similarity))
     found = lookup(passages.drop("text"), matches, "passage").where("licence IS NOT NULL")
@@ -133,19 +139,80 @@ def _passages(is_licence_file: Column) -> Column:
         F.regexp_extract_all("text", F.lit(COMMENT_BLOCK), 0),
         F.array(F.when(is_licence_file, F.col("text"))),
     )
-    return F.when(_has_cue(F.col("text")), F.filter(pieces, _has_cue))
+    return F.filter(pieces, _has_cue)
+
+
+def _paragraph_runs(
+    files: DataFrame, templates: list[tuple[str, str]], min_similarity: float
+) -> DataFrame:
+    """`[*FILE, text]` for the runs of several paragraphs that hold a cue and could match.
+
+    Between its first and last paragraph, a run has at most as many terms as the longest template.
+    So one of them spans a whole licence, however that is divided and whatever adjoins it.
+    """
+    wordings = literal_table(files.sparkSession, templates, "licence STRING, text STRING")
+    wordings = [row[0] or [] for row in wordings.select(_terms(F.col("text"))).collect()]
+    vocabulary = sorted({term for terms in wordings for term in terms})
+
+    key = [*FILE, "digest"]
+    files = files.withColumn("digest", F.md5("text")).dropDuplicates(key)
+    pieces = F.posexplode(F.split("text", f"{PARAGRAPH_BREAK}|{COMMENT_EDGE}"))
+    paragraphs = files.select(*key, pieces).withColumn("text", F.concat("col", F.lit("\n")))
+    # A generator keeps the optimiser from finding the terms again inside the filter.
+    terms = F.explode(F.array(_terms(F.col("text"))))
+    paragraphs = paragraphs.withColumn("terms", terms).where(F.size("terms") > 0)
+    paragraph = F.struct(
+        "text",
+        _has_cue(F.col("text")).alias("has_cue"),
+        F.size("terms").alias("n_terms"),
+        F.filter("terms", lambda term: ~term.isin(vocabulary)).alias("foreign"),
+    )
+    paragraphs = paragraphs.select(*key, "pos", paragraph.alias("own"))
+
+    in_file = Window.partitionBy(key)
+    paragraphs = paragraphs.withColumns(
+        {
+            "end": F.sum("own.n_terms").over(in_file.orderBy("pos")),
+            "next": F.lead("own").over(in_file.orderBy("pos")),
+        }
+    )
+    in_reach = in_file.orderBy("end").rangeBetween(0, max(map(len, wordings), default=0))
+    longest = F.concat(F.array("own"), F.collect_list("next").over(in_reach))
+    starts = paragraphs.select(*FILE, longest.alias("run"))
+    starts = starts.where((F.size("run") > 1) & F.array_contains("run.has_cue", True))
+    runs = F.transform(F.sequence(F.lit(2), F.size("run")), lambda n: F.slice("run", 1, n))
+    runs = F.filter(runs, lambda run: _could_match(run, min_similarity))
+    texts = F.transform(runs, lambda run: F.array_join(run["text"], "\n"))
+    return starts.select(*FILE, F.explode(texts).alias("text"))
+
+
+def _could_match(run: Column, min_similarity: float) -> Column:
+    """Whether a run has a cue, and its terms that no template uses leave room for the cosine.
+
+    In units of the highest IDF, each distinct such term adds at least 1 to the squared length of
+    the vector. Any other term that occurs `n` times adds at most `(1 + ln n) ** 2 <= 4 n / e`.
+    """
+    foreign = F.flatten(run["foreign"])
+    known = 4 / math.e * (F.aggregate(run["n_terms"], F.lit(0), operator.add) - F.size(foreign))
+    bound = F.sqrt(known / (known + F.size(F.array_distinct(foreign))))
+    return F.array_contains(run["has_cue"], True) & (bound >= min_similarity - 1e-9)
 
 
 def _has_cue(text: Column) -> Column:
     return F.lower(text).rlike(CUES)
 
 
-def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
-    """`[*keys, term, n]`, without copyright lines and with one spelling of words and versions."""
-    text = F.regexp_replace(F.lower("text"), COPYRIGHT_LINE, "")
+def _terms(text: Column) -> Column:
+    """The terms of a text, without copyright lines and with one spelling of words and versions."""
+    text = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
     text = F.regexp_replace(text, r"(?<=\d)\.0\b|(?:\b|(?<=gpl))v\.? ?(?=\d)", " ")
     text = F.replace(text, F.lit("licenc"), F.lit("licens"))
-    terms = texts.select(*keys, F.explode(F.regexp_extract_all(text, F.lit(TERM), 0)).alias("term"))
+    return F.regexp_extract_all(text, F.lit(TERM), 0)
+
+
+def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
+    """`[*keys, term, n]` for the terms of the column `text`."""
+    terms = texts.select(*keys, F.explode(_terms(F.col("text"))).alias("term"))
     return terms.groupBy(*keys, "term").agg(F.count("*").alias("n"))
 
 

@@ -65,6 +65,28 @@ def test_headers_and_notices_anywhere_in_a_file(spark):
     assert scanned(spark, files, "licence") == list(zip(cases.values()))
 
 
+def test_headers_of_several_paragraphs_without_comment_marks(spark):
+    def divided(text):
+        return HOLDER + re.sub(r"(?<=[.:])\s+", "\n\n", text.strip())
+
+    headers = {
+        "MIT": divided(texts.MIT_TEXT),
+        "BSD-2-Clause": divided(texts.BSD_CONDITIONS + texts.BSD_DISCLAIMER),
+        "BSD-3-Clause": divided(BSD.removeprefix(HOLDER)),
+    }
+    before, after = prose(1, 400), prose(2, 400)
+    forms = ['"""\n{}\n"""\nimport os', "<!--\n{}\n-->\n<p>", "/*\n{}\n*/\nint x;"]
+    forms += [f"{before}\n\n{{}}\n\n{after}", f"{before} /* {{}} */ {after}"]
+    cases = {form.format(text): licence for licence, text in headers.items() for form in forms}
+    cases[texts.MIT_TEXT.replace("\n", "\r\n\r\n")] = "MIT"
+    unrelated = f"{before}\n\nShe lost her license.\n\nThe software is provided.\n\n{after}"
+
+    files = [("r", f"{i}.src", text) for i, text in enumerate([*cases, unrelated])]
+    found = scanned(spark, [*files, ("r", "LICENSE", "ISC License")], "licence", "origin")
+    expected = [(licence, "header") for licence in cases.values()]
+    assert found == [*expected, ("ISC", "inherited"), ("ISC", "licence_file")]
+
+
 def test_the_nearest_licence_file_is_inherited(spark, no_broadcast):
     apache = "Apache License\nVersion 2.0, January 2004\n\n" + prose(1, 1500)
     dual = "dual/LICENSE-APACHE"
