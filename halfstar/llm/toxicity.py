@@ -24,9 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import lists_of, runs, small_batches, struct_of, tally, text_udf
-from halfstar.llm.columns import let, packed, unpacked, whole_text
+from halfstar.llm.columns import let, packed, text_digest, unpacked, whole_text
 from halfstar.llm.supervision import Calibration, fit_isotonic
 from halfstar.llm.words import split_words
+from halfstar.operators.joins import lookup
 from halfstar.runtime import materialize
 
 THRESHOLD = 0.3
@@ -39,8 +40,8 @@ MARGIN, GAP_COST = 1.0, 0.05
 # Scores are summed in whole thousandths of a nat, so that no sum depends on rounding.
 TICKS = 1000
 
-# A word with a smaller share of the toxic counts keeps its prior, so the lexicon has a fixed bound.
-SMALLEST_SHARE = 1e-6
+# A lexicon of more words stays a table and is joined to the texts, with the same results.
+MAX_BROADCAST_WORDS = 1_000_000
 
 UNLABELLED = -1
 SEGMENTS = "n_words BIGINT, segments ARRAY<STRUCT<start: BIGINT, end: BIGINT, score: DOUBLE>>"
@@ -109,6 +110,41 @@ class Lexicon(NamedTuple):
         sizes = np.bincount(words.text[cues[first]], None, len(texts))
         return struct_of(n_words=words.per_text(), segments=lists_of(segments, sizes))
 
+    def scanned(self, docs: DataFrame, label: Column) -> DataFrame:
+        """`[row, scan]`: each row of `docs` and its `SEGMENTS`."""
+        return packed(docs, scan=text_udf(self.scan, SEGMENTS)(whole_text(), label))
+
+
+class StoredLexicon(NamedTuple):
+    """A lexicon too large to send to every task, as a table `[word, toxic, clean]`."""
+
+    counts: DataFrame
+    toxic_share: float
+
+    def scanned(self, docs: DataFrame, label: Column) -> DataFrame:
+        """`[row, scan]`: each row of `docs`, scanned with the entries for its own words."""
+        toxic_share = self.toxic_share
+
+        def distinct_words(texts: pa.Array) -> pa.Array:
+            words = split_words(texts)
+            text, hashes, _ = tally(words.text, words.hashes)
+            return lists_of(hashes.view(np.int64), np.bincount(text, None, len(texts)))
+
+        def scan(texts: pa.Array, labels: pa.Array, entries: pa.Array) -> pa.Array:
+            words, toxic, clean = (field.to_numpy() for field in entries.flatten().flatten())
+            words, first = np.unique(words, return_index=True)
+            lexicon = Lexicon(pd.Index(words), toxic[first], clean[first], toxic_share)
+            return lexicon.scan(texts, labels)
+
+        word = F.explode(text_udf(distinct_words, "ARRAY<BIGINT>")(whole_text()))
+        tokens = materialize(docs.select(text_digest().alias("digest"), word.alias("word")))
+        known = lookup(tokens, self.counts, "word").dropna()
+        entries = F.collect_set(F.struct("word", "toxic", "clean")).alias("entries")
+        rows = packed(docs, digest=text_digest(), label=label)
+        rows = lookup(rows, materialize(known.groupBy("digest").agg(entries)), "digest")
+        scans = text_udf(scan, SEGMENTS)(whole_text("row.text"), "label", "entries")
+        return rows.select("row", scans.alias("scan"))
+
 
 class ChanceLaw(NamedTuple):
     """Clean text has `rate` segments a word, whose scores fall off exponentially by `decay`."""
@@ -147,7 +183,7 @@ class ChanceLaw(NamedTuple):
 class ToxicityModel(NamedTuple):
     """A fitted detector. It sees nothing but the text, and each row by itself."""
 
-    lexicon: Lexicon
+    lexicon: Lexicon | StoredLexicon
     law: ChanceLaw
     calibration: Calibration
 
@@ -158,27 +194,28 @@ class ToxicityModel(NamedTuple):
         is the probability that the text is toxic, and `predicted` whether it reaches `threshold`.
         A null or empty text has no passages and the lowest score.
         """
-        scan = text_udf(self.lexicon.scan, SEGMENTS)(whole_text(), F.lit(UNLABELLED))
         score = let(self.law.evidence(F.col("scan")), self.calibration.probability)
         return unpacked(
-            packed(docs, scan=scan).withColumn("score", score),
+            self.lexicon.scanned(docs, F.lit(UNLABELLED)).withColumn("score", score),
             passages=self.law.passages(F.col("scan")),
             score=F.col("score"),
             predicted=(F.col("score") >= threshold).cast("int"),
         )
 
 
-def train_toxicity_model(examples: DataFrame) -> ToxicityModel:
+def train_toxicity_model(
+    examples: DataFrame, max_broadcast_words: int = MAX_BROADCAST_WORDS
+) -> ToxicityModel:
     """Fit on all `[text, label]` rows, where 1 marks a toxic text and 0 a clean one.
 
     Repeated rows count as often as they occur; rows with a null label or text do not count.
     Without examples every text scores 0.5, and with one class only it scores that class.
+    A lexicon beyond `max_broadcast_words` stays in scratch storage, and lasts as long as that.
     """
     usable = examples.dropna(subset=["text", "label"])
     examples = usable.select(whole_text().alias("text"), F.col("label").cast("int"))
-    lexicon = _count_words(examples)
-    scan = text_udf(lexicon.scan, SEGMENTS)("text", "label")
-    scans = materialize(examples.select(scan.alias("scan"), "label"))
+    lexicon = _count_words(examples, max_broadcast_words)
+    scans = materialize(lexicon.scanned(examples, F.col("label")).select("scan", "row.label"))
 
     scores = F.col("scan.segments.score")
     sums = F.col("scan.n_words"), F.size(scores), F.aggregate(scores, F.lit(0.0), operator.add)
@@ -191,7 +228,7 @@ def train_toxicity_model(examples: DataFrame) -> ToxicityModel:
     return ToxicityModel(lexicon, law, fit_isotonic(evidence))
 
 
-def _count_words(examples: DataFrame) -> Lexicon:
+def _count_words(examples: DataFrame, max_broadcast_words: int) -> Lexicon | StoredLexicon:
     """Count a word once per text, so that a single rant cannot make it a cue."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,8 +245,18 @@ def _count_words(examples: DataFrame) -> Lexicon:
     counts = materialize(partial.groupBy("word").agg(*totals))
     n_toxic, n_clean = ((total or 0) + 1 for total in counts.agg(*totals).first())
 
-    frequent = counts.where(F.col("toxic") >= SMALLEST_SHARE * n_toxic).toArrow()
-    words, toxic, clean = (column.to_numpy() for column in frequent.columns)
-    lexicon = Lexicon(pd.Index(words), toxic, clean, n_toxic / (n_toxic + n_clean))
-    cues = lexicon.gains(toxic, np.maximum(clean - 1, 0)) > -GAP_COST * TICKS
-    return Lexicon(lexicon.words[cues], toxic[cues], clean[cues], lexicon.toxic_share)
+    toxic_share = n_toxic / (n_toxic + n_clean)
+    cues = materialize(counts.where(_has_evidence(toxic_share)))
+    if cues.count() > max_broadcast_words:
+        return StoredLexicon(cues, toxic_share)
+    words, toxic, clean = (column.to_numpy() for column in cues.toArrow().columns)
+    return Lexicon(pd.Index(words), toxic, clean, toxic_share)
+
+
+def _has_evidence(toxic_share: float) -> Column:
+    """Whether `Lexicon.gains` can put a word above the gap cost, with a clean example left out."""
+    toxic = F.col("toxic") + PRIOR_COUNT * toxic_share
+    clean = F.greatest(F.col("clean") - 1, F.lit(0)) + PRIOR_COUNT * (1 - toxic_share)
+    log_odds = F.log(toxic / clean * (1 - toxic_share) / toxic_share)
+    gain = log_odds - F.sqrt(1 / toxic + 1 / clean) - MARGIN
+    return gain > -GAP_COST

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from halfstar.llm.quality import PENALTY, FourierFeatures, document_statistics, train_quality_model
 from halfstar.llm.toxicity import maximal_segments, train_toxicity_model
@@ -121,6 +122,28 @@ def test_every_toxic_passage_of_a_long_text_is_located(spark, toxicity):
     assert row.predicted == 1 and all(passage.p_value < 0.05 for passage in row.passages)
 
 
+def test_a_rare_insult_stays_a_cue_among_millions_of_words(spark):
+    filler = " ".join(map(str, range(1000)))
+    text = F.concat(F.lit(filler), F.when(F.col("id") < 3, " grobnik").otherwise(""))
+    label = (F.col("id") < 3100).cast("int")
+    examples = spark.range(0, 16_000, 1, 8).select(text.alias("text"), label.alias("label"))
+    docs = documents(spark, [(1, "1 grobnik grobnik 2")])
+    passages = train_toxicity_model(examples).score(docs).first().passages
+    assert [(passage.start, passage.end) for passage in passages] == [(2, 17)]
+
+
+def test_a_joined_lexicon_scores_like_a_broadcast_one(spark, toxicity, no_broadcast):
+    rows = [(prose(i), 0) for i in range(100, 400)] + [(rant(i), 1) for i in range(1, 40)]
+    joined = train_toxicity_model(literal_table(spark, rows, EXAMPLES), max_broadcast_words=0)
+    assert joined.lexicon.counts.count() == len(toxicity.lexicon.words)
+    assert joined.law == pytest.approx(toxicity.law)
+    columns = "doc_id", "score", "passages.start", "passages.end", "digest"
+    for texts in ([*odd_rows(), (1, rant(600)), (1, rant(600)), (2, rant(601))], [(1, None)]):
+        docs = with_clashes(documents(spark, texts))
+        expected = toxicity.score(docs).select(*columns).collect()
+        assert_same_rows(joined.score(docs).select(*columns), expected)
+
+
 def test_toxicity_of_odd_rows(spark, toxicity):
     scored = toxicity.score(with_clashes(documents(spark, odd_rows())))
     expected = [(doc_id, [], 0, "extra") for doc_id, _ in odd_rows()]
