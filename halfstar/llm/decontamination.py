@@ -29,6 +29,7 @@ from halfstar.runtime import materialize
 
 SEEDS_PER_BATCH = 1 << 14
 SEEDS = "seed LONG, word LONG, span LONG, start LONG, end LONG, n_words LONG, context ARRAY<INT>"
+PASSAGE = ["seed", "expected", "needed"]
 
 
 class SeedFamily(NamedTuple):
@@ -61,10 +62,19 @@ def find_overlaps(
     `start` and `end` are code points of the document, `n_words` the words between them, and
     `agreeing` the most equal words in one window. Case and punctuation play no role. An item too
     short for a window must occur whole, and one shorter than every mask matches nothing, like a
-    null or empty text. Where items share a passage, the smallest id stands for them all. Repeated
-    rows count once, and further columns are ignored.
+    null or empty text. Items that share a passage are all listed. Repeated rows count once, and
+    further columns are ignored.
     """
-    return _overlaps(docs, benchmark, family).drop("key")
+    items = _item_seeds(benchmark, family)
+    hits = _verified_hits(docs, items, family).join(items, PASSAGE)
+    alignment = (F.col("word") - F.col("item_word")).alias("alignment")
+    overlaps = hits.groupBy("key", "doc_id", "item_id", alignment).agg(
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        (F.max(F.col("word") + F.col("span")) - F.min("word")).alias("n_words"),
+        F.max("agreeing").alias("agreeing"),
+    )
+    return overlaps.drop("key", "alignment")
 
 
 def flag_contaminated(
@@ -86,34 +96,31 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily()
 ) -> DataFrame:
     """The rows of `docs` whose own text overlaps no item, unchanged and repeats included."""
-    leaks = materialize(_overlaps(docs, benchmark, family).select("key").distinct())
+    hits = _verified_hits(docs, _item_seeds(benchmark, family), family)
+    leaks = materialize(hits.select("key").distinct())
     rows, in_doubt = packed(docs, key=row_key(text_digest())), may_be_in(leaks, "key")
     cleared = rows.where(in_doubt).join(leaks, "key", "left_anti")
     return unpacked(rows.where(~in_doubt)).union(unpacked(cleared))
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, family: SeedFamily) -> DataFrame:
+def _item_seeds(benchmark: DataFrame, family: SeedFamily) -> DataFrame:
+    """`[*PASSAGE, item_id, item_word]`: every seed with its context, and where it stands."""
     if not family.is_lossless():
         raise ValueError(f"these masks would miss overlaps: {family}")
-    text = whole_text().alias("text")
     needed = F.least("n_words", F.lit(family.window - family.substitutions))
-    tests = _seeds(benchmark.select("item_id", text), family, None)
-    tests = tests.groupBy("seed", F.col("context").alias("expected"), needed.alias("needed"))
-    tests = materialize(tests.agg(F.min(F.struct("item_id", "word")).alias("item")))
+    seeds = _seeds(benchmark.select("item_id", whole_text().alias("text")), family, None)
+    seeds = seeds.withColumnsRenamed({"context": "expected", "word": "item_word"})
+    return materialize(seeds.withColumn("needed", needed).select(*PASSAGE, "item_id", "item_word"))
+
 
-    texts = docs.select("doc_id", row_key(text_digest()).alias("key"), text)
+def _verified_hits(docs: DataFrame, items: DataFrame, family: SeedFamily) -> DataFrame:
+    """The seeds of `docs` that agree with a `PASSAGE`, compared once however many items hold it."""
+    tests = materialize(items.select(PASSAGE).distinct())
+    texts = docs.select("doc_id", row_key(text_digest()).alias("key"), whole_text().alias("text"))
     hits = _seeds(texts, family, bloom_filter(tests.select("seed"))).join(tests, "seed")
     # A generator keeps the optimiser from repeating the comparison inside the filter.
     agreeing = F.explode(F.array(_agreement(family.window))).alias("agreeing")
-    verified = hits.select("*", agreeing).where(F.col("agreeing") >= F.col("needed"))
-    alignment = (F.col("word") - F.col("item.word")).alias("alignment")
-    overlaps = verified.groupBy("key", "doc_id", "item.item_id", alignment).agg(
-        F.min("start").alias("start"),
-        F.max("end").alias("end"),
-        (F.max(F.col("word") + F.col("span")) - F.min("word")).alias("n_words"),
-        F.max("agreeing").alias("agreeing"),
-    )
-    return overlaps.drop("alignment")
+    return hits.select("*", agreeing).where(F.col("agreeing") >= F.col("needed"))
 
 
 def _agreement(window: int) -> Column:

@@ -56,10 +56,18 @@ def test_a_passage_is_located_whatever_its_case_and_marks(spark):
     text = f"🙂 {prose(5, 40_000)} {passage}."
     items = benchmark(spark, [(7, " ".join(item)), (8, " ".join(item))])
     start = text.index(passage)
-    expected = [(1, 7, start, start + len(passage), 30, 13)]
+    expected = [(1, item_id, start, start + len(passage), 30, 13) for item_id in (7, 8)]
     assert_same_rows(find_overlaps(documents(spark, [(1, text)]), items), expected)
 
 
+def test_all_items_that_share_a_passage_are_counted(spark, no_broadcast):
+    shared = words(1, 60)
+    items = [(i, " ".join(words(10 + i, 5 * i) + shared)) for i in (1, 2, 3)]
+    items = benchmark(spark, [*items, items[0], (None, items[0][1]), (4, prose(4))])
+    docs = documents(spark, [(1, " ".join(shared[20:40])), (2, prose(2))])
+    assert_same_rows(flag_contaminated(docs, items), [(1, True, 4, 20), (2, False, 0, 0)])
+
+
 def test_odd_rows(spark):
     items = [(None, prose(-1, 20)), (1, None), (2, ""), (3, "ka lo")]
     items = benchmark(spark, items + items)
