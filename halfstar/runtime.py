@@ -101,16 +101,17 @@ def output_dir(spark: SparkSession, out_dir: str | None) -> str:
     return str(out_dir) if out_dir else scratch_dir(spark, "output")
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, repetitive: bool = False) -> DataFrame:
     """Compute `df` once into shared storage and return a scan of it.
 
     This cuts the lineage and survives the loss of any executor. Unlike an RDD checkpoint, the
     Parquet copy supports column pruning and has a true size, which `fits_broadcast` relies on.
+    `repetitive` says that the numbers take few distinct values, and are worth a dictionary.
     """
     path = scratch_dir(df.sparkSession, "stage")
     # Ids, times and effects rarely repeat, so building dictionaries pays for texts only.
     texts = {f"parquet.enable.dictionary#{name}": True for name, t in df.dtypes if t == "string"}
-    df.write.option("parquet.enable.dictionary", False).options(**texts).parquet(path)
+    df.write.option("parquet.enable.dictionary", repetitive).options(**texts).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
