@@ -18,11 +18,11 @@ GOLDEN = 0x9E3779B97F4A7C15
 
 
 def small_batches(
-    batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES
+    batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches into ones with about `limit` bytes in the column `text`; no text is divided."""
+    """Cut batches into ones with about `limit` bytes of text in `column`; no text is divided."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + ROW_BYTES
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy() + ROW_BYTES
         for start, stop in runs(offsets_of(sizes)[:-1] // limit):
             yield batch.slice(start, stop - start)
 
@@ -32,6 +32,21 @@ def in_slices(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Rec
     return (batch.slice(at, n_rows) for batch in batches for at in range(0, len(batch), n_rows))
 
 
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Recut batches that are sorted by `key` between its values, and number each one's groups."""
+    rest = None
+    for batch in filter(len, batches):
+        batch = batch if rest is None else pa.concat_batches([rest, batch])
+        numbers = batch[key].dictionary_encode().indices.to_numpy()
+        if last := run_starts(numbers)[-1]:
+            yield batch[:last], numbers[:last]
+        rest = batch[last:]
+    if rest is not None:
+        yield rest, np.zeros(len(rest), int)
+
+
 def text_udf(
     work: Callable[..., pa.Array], returns: str, limit: int = BATCH_BYTES
 ) -> Callable[..., Column]:
@@ -92,6 +107,35 @@ def lists_of(values: pa.Array | np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), values)
 
 
+def flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The values of all lists, end to end."""
+    return pc.list_flatten(lists).to_numpy()
+
+
+def sizes_of(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The length of each list."""
+    return pc.list_value_length(lists).to_numpy()
+
+
+def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum of the whole numbers from each of `bounds` to the next."""
+    return np.diff(offsets_of(values)[bounds])
+
+
+def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts that are not null, end to end, and the offsets that divide them."""
+    texts = texts.cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def cut_at(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The reverse of `bytes_of`, without a copy."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 def struct_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     """Equally long arrays as the fields of one."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
