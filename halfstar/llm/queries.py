@@ -6,7 +6,7 @@
 | `labels` | `doc_id`, `quality`, `toxic` (0 or 1, for some documents) |
 | `benchmark` | `item_id`, `text` |
 | `pages` | `page_id`, `url`, `html` |
-| `embeddings` | `vec_id`, `embedding` |
+| `embeddings` | `vec_id`, `embedding`, `label` |
 """
 
 from __future__ import annotations
@@ -17,7 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm import warc
+from halfstar.llm.alignment import align_documents, count_links, summarise_alignments
+from halfstar.llm.byte_pairs import BytePairModel
 from halfstar.llm.decontamination import flag_contaminated
+from halfstar.llm.embedding_duplicates import find_duplicate_vectors
+from halfstar.llm.lexical_search import rank_documents
 from halfstar.llm.near_duplicates import near_duplicate_classes
 from halfstar.llm.neighbours import nearest_neighbours
 from halfstar.llm.pieces import compile_model, encode_documents
@@ -25,7 +29,7 @@ from halfstar.llm.quality import QualityModel, train_quality_model
 from halfstar.llm.secrets import BASE_RULES, find_secrets
 from halfstar.llm.supervision import labelled_examples
 from halfstar.llm.toxicity import train_toxicity_model
-from halfstar.runtime import output_dir, spread
+from halfstar.runtime import materialize, output_dir, spread
 from halfstar.sources.tables import table_path
 
 # `(folds, fold)`: the documents whose labels each classifier never sees, so that they can test it.
@@ -34,6 +38,7 @@ TOXICITY_HOLDOUT = (4, 2)
 
 QUERY_STRIDE = 20
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
+BYTE_PAIR_FILE = "byte_bpe_50k.json"
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,9 +57,17 @@ def fit_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityM
     return train_quality_model(labelled_examples(docs, labels, "quality"))
 
 
+def tokenizer_file(name: str) -> str:
+    """The path of a tokenizer's file in the folder `$TOKENIZER_DIR`, which must hold it."""
+    path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), name)
+    if not os.path.isfile(path):
+        raise FileNotFoundError(f"set TOKENIZER_DIR to a folder that holds {name}")
+    return path
+
+
 def piece_table(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """`[doc_id, ids, n_pieces, round_trip]`; by default with the model in `$TOKENIZER_DIR`."""
-    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE)
+    model_file = model_file or tokenizer_file(PIECE_MODEL_FILE)
     encoded = encode_documents(docs.select("doc_id", "text"), compile_model(model_file))
     return encoded.select("doc_id", "ids", F.size("ids").alias("n_pieces"), "round_trip")
 
@@ -126,3 +139,30 @@ def report_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every document into the class of its exact and near copies."""
     return near_duplicate_classes(read_corpus(spark, data_dir, "documents"))
+
+
+def group_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link the vectors of one label whose cosine is 0.98 or more, and keep one per component."""
+    return find_duplicate_vectors(read_corpus(spark, data_dir, "embeddings"), "label").vectors
+
+
+def align_tokenizers(
+    spark: SparkSession,
+    data_dir: str,
+    byte_pair_file: str | None = None,
+    piece_model_file: str | None = None,
+) -> DataFrame:
+    """Align every document's byte-level BPE tokens with its SentencePiece tokens, and sum it up."""
+    a = BytePairModel(byte_pair_file or tokenizer_file(BYTE_PAIR_FILE))
+    b = compile_model(piece_model_file or tokenizer_file(PIECE_MODEL_FILE))
+    aligned = align_documents(read_corpus(spark, data_dir, "documents"), a, b)
+    aligned = materialize(aligned, repetitive=True)
+    digest = F.when(F.col("n_links") > 0, F.sha2("groups", 256)).otherwise("")
+    summary = summarise_alignments(aligned, count_links(aligned))
+    return summary.withColumn("groups_sha256", digest).drop("groups")
+
+
+def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the twenty documents that match each benchmark item best, by BM25."""
+    docs, benchmark = (read_corpus(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return rank_documents(docs, benchmark, k=20)

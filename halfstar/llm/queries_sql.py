@@ -16,3 +16,49 @@ SELECT page_id, payload_bytes, payload_digest,
        if(revisits, 1, greatest(ceil(payload_bytes / 65536), 1))::BIGINT AS n_chunks,
        true AS intact
 FROM judged"""
+
+GROUP_SIMILAR_EMBEDDINGS = """
+WITH RECURSIVE usable AS (
+    SELECT vec_id, label, embedding::DOUBLE[] AS vector
+    FROM embeddings
+    WHERE list_count(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+      AND list_count(list_filter(embedding, lambda x: x <> 0)) > 0
+), links AS (
+    SELECT a.vec_id, b.vec_id AS other
+    FROM usable a JOIN usable b ON a.label = b.label AND a.vec_id <> b.vec_id
+    WHERE list_cosine_similarity(a.vector, b.vector) >= 0.98
+), reachable AS (
+    SELECT vec_id, vec_id AS other FROM embeddings
+    UNION
+    SELECT r.vec_id, l.other FROM reachable r JOIN links l ON l.vec_id = r.other
+)
+SELECT vec_id, (SELECT count(*) FROM links l WHERE l.vec_id = r.vec_id) AS n_links,
+       min(other) AS component_id, vec_id = min(other) AS kept
+FROM reachable r GROUP BY vec_id"""
+
+_TERMS = r"""unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+))"""
+
+SEARCH_DOCUMENTS = f"""
+WITH counts AS (
+    SELECT doc_id, term, count(*) AS tf
+    FROM (SELECT doc_id, {_TERMS} AS term FROM documents) GROUP BY ALL
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS n_docs, sum(tf)::BIGINT AS n_terms FROM counts
+), factors AS (
+    SELECT doc_id, 100 - 25 + 25 * sum(tf)::BIGINT * n_docs // n_terms AS m
+    FROM counts, corpus GROUP BY doc_id, n_docs, n_terms
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM counts, corpus GROUP BY term, n_docs
+), scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 12 * m)))::BIGINT AS score
+    FROM (SELECT item_id, {_TERMS} AS term FROM benchmark)
+    JOIN weights USING (term) JOIN counts USING (term) JOIN factors USING (doc_id)
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20"""

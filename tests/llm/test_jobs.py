@@ -13,6 +13,7 @@ import corpus_pipeline
 from halfstar.llm import queries, queries_sql
 from halfstar.llm.secrets import BASE_RULES, MARKER
 from halfstar.runtime import map_concurrently, materialize
+from tests.llm import test_alignment, test_embedding_duplicates
 from tests.llm.corpus import documents, odd_rows, with_clashes
 from tests.llm.test_neighbours import recall_of
 from tests.llm.test_pieces import public_model
@@ -34,6 +35,13 @@ def copy_tables(source, target, **rows):
     return str(target)
 
 
+def by_sql(folder, statement):
+    with connect() as database:
+        for table in TABLES:
+            database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        return database.sql(statement).fetchall()
+
+
 @pytest.mark.parametrize(
     "job, label, folds, fold, accuracy",
     [(queries.score_quality, "quality", 5, 0, 0.97), (queries.score_toxicity, "toxic", 4, 2, 0.9)],
@@ -61,12 +69,30 @@ def test_archives_agree_with_sql(spark, larger_dir, tmp_path):
     pages = rows_in(larger_dir, "pages")
     pages += [page | {"page_id": -1 - page["page_id"]} for page in pages[:40]]
     folder = copy_tables(larger_dir, tmp_path, pages=pages)
-    with connect() as database:
-        database.read_parquet(f"{folder}/pages.parquet").create_view("pages")
-        expected = database.sql(queries_sql.ARCHIVE_PAGES).fetchall()
+    expected = by_sql(folder, queries_sql.ARCHIVE_PAGES)
     assert_same_rows(queries.archive_pages(spark, folder), expected)
 
 
+def test_similar_embeddings_agree_with_sql(spark, larger_dir, tmp_path):
+    vectors = rows_in(larger_dir, "embeddings")
+    for number, vector, topic in test_embedding_duplicates.planted(20, width=64):
+        vectors.append({"vec_id": -1 - number, "embedding": vector, "label": int(topic == "x")})
+    folder = copy_tables(larger_dir, tmp_path, embeddings=vectors)
+    expected = by_sql(folder, queries_sql.GROUP_SIMILAR_EMBEDDINGS)
+    assert_same_rows(queries.group_similar_embeddings(spark, folder), expected)
+
+
+def test_ranked_documents_agree_with_sql(spark, larger_dir):
+    expected = by_sql(larger_dir, queries_sql.SEARCH_DOCUMENTS)
+    assert_same_rows(queries.search_documents(spark, larger_dir), expected)
+
+
+def test_aligned_tokens(spark, sample_dir):
+    rows = [(row["doc_id"], row["text"]) for row in rows_in(sample_dir, "documents")]
+    expected = test_alignment.with_digests(test_alignment.brute_force(rows))
+    assert_same_rows(queries.align_tokenizers(spark, sample_dir), expected)
+
+
 def test_search_recall(spark, larger_dir):
     matrix = np.array([row["embedding"] for row in rows_in(larger_dir, "embeddings")])
     assert recall_of(queries.search_embeddings(spark, larger_dir), matrix, 20) >= 0.9
@@ -104,6 +130,9 @@ def test_every_job_on_empty_tables(spark, sample_dir, tmp_path):
         queries.tokenise_documents,
         queries.flag_benchmark_leaks,
         queries.report_secrets,
+        queries.group_similar_embeddings,
+        queries.align_tokenizers,
+        queries.search_documents,
     ]
     assert map_concurrently(spark, lambda job: job(spark, folder).count(), jobs) == [0] * len(jobs)
 
