@@ -3,6 +3,7 @@
 import contextlib
 import functools
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from halfstar.plans.splits import split_train_test_holdout
 from halfstar.runtime import map_concurrently
 from halfstar.session import build_session
 from halfstar.sources.tables import SCHEMAS
+from tests import event_log
 from tests.odd_tables import odd_tables
 from tests.support import table_rows, write_tables
 
@@ -30,7 +32,10 @@ TEST_SETTINGS = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch"))}
-    session = build_session(local_cores=os.cpu_count(), settings=TEST_SETTINGS | scratch)
+    # A failed task gets a second attempt, as on a cluster.
+    master = {"spark.master": f"local[{os.cpu_count()},2]"}
+    events = event_log.settings(tmp_path_factory.mktemp("events"))
+    session = build_session(settings=TEST_SETTINGS | scratch | master | events)
     session.sparkContext.setLogLevel("ERROR")
     # Every scan and write serialises the Hadoop configuration, half of which is about YARN.
     hadoop = session._jsc.hadoopConfiguration()
@@ -86,6 +91,22 @@ def no_broadcast(setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+@pytest.fixture
+def task_metrics(spark):
+    """A context manager whose list holds, after the block, the tasks that ran in it."""
+    return functools.partial(event_log.tasks_run, spark)
+
+
+@pytest.fixture
+def mounted(spark, tmp_path):
+    """`tmp_path` under an address that only Hadoop's file systems can open."""
+    table = f"mount{uuid.uuid4().hex}"
+    link, hadoop = f"fs.viewfs.mounttable.{table}.link./data", spark._jsc.hadoopConfiguration()
+    hadoop.set(link, tmp_path.as_uri())
+    yield f"viewfs://{table}/data"
+    hadoop.unset(link)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
