@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -37,6 +38,33 @@ def fingerprint(spark: SparkSession, paths: Sequence[str], settings: str = "") -
     return f"{n_files}-{digest or 0}"
 
 
+class StoredFile:
+    """A file that Spark has listed under the percent-encoded address `uri`."""
+
+    def __init__(self, spark: SparkSession, uri: str):
+        self.spark, self.uri = spark, uri
+        address = getattr(spark._jvm, "java.net.URI")(uri)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(address)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.size: int = self._fs.getFileStatus(self._path).getLen()
+
+    def as_input_path(self) -> str:
+        """The path for a Hadoop job, which reads it as a list of patterns with commas between."""
+        pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._path.toString())
+        return re.sub(r"[\\,]", r"\\\g<0>", pattern)
+
+    def read_from(self, offset: int) -> bytes:
+        """The bytes from `offset` to the end, which should be few."""
+        if offset >= self.size:
+            return b""
+        stream = self._fs.open(self._path)
+        try:
+            stream.seek(offset)
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+
 class Folder:
     """A folder, which need not exist yet."""
 
@@ -53,6 +81,10 @@ class Folder:
         """The full, percent-encoded address, which means the same outside Spark on any machine."""
         return self._fs.makeQualified(self._resolve()).toUri().toASCIIString()
 
+    def behind_mounts(self) -> Folder:
+        """The same, existing folder on the storage that a Hadoop mount table points to."""
+        return Folder(self.spark, self._fs.resolvePath(self._resolve()).toString())
+
     def exists(self) -> bool:
         """Whether the path is a folder, as opposed to a plain file or nothing."""
         return self._fs.isDirectory(self._resolve())
@@ -86,8 +118,8 @@ class Folder:
 class TemporaryFolder(Folder):
     """A new, uniquely named subfolder of `parent`, which goes when the application ends."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/halfstar-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "halfstar"):
+        super().__init__(spark, f"{str(parent).rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
         self._fs.mkdirs(self._resolve())
         self._fs.deleteOnExit(self._resolve())
 

@@ -1,36 +1,29 @@
 """Zip archives as a source of numbered text lines.
 
-A zip member cannot be split, so one task inflates it. That task does nothing else: it hands the
+Archives of any size are read in ranges by Spark's own file systems; see `byte_ranges`. A zip member
+cannot be split, so one task inflates it as it streams by. That task does nothing else: it hands the
 text on in blocks of whole lines, and cutting, parsing and joining are shared by the cluster.
 """
 
 from __future__ import annotations
 
-import hashlib
 import io
-import itertools
 import lzma
-import re
-import string
 import sys
 import zipfile
 import zlib
 from collections.abc import Generator, Iterator, Sequence
 from dataclasses import dataclass
 from typing import BinaryIO
-from urllib.parse import quote
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from halfstar.files import Folder, input_files, scan_files
+from halfstar.files import Folder
 from halfstar.operators.joins import lookup
 from halfstar.runtime import literal_table, materialize
+from halfstar.sources.byte_ranges import stream_files
 
 # The task code below travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -39,17 +32,11 @@ RATINGS_MEMBER = "export/ratings.dat"
 CATALOGUE_MEMBER = "export/movies.dat"
 MEMBERS = (RATINGS_MEMBER, CATALOGUE_MEMBER)
 
-LARGEST_FILE_IN_MEMORY = 512 << 20
-
 # Spark reads Parquet in batches of 4096 rows, which must fit in memory when each row is a block.
 BLOCK_CHARACTERS = 1 << 14
-BLOCKS_PER_BATCH = 256
 
 _DELIVERY_NUMBER = r"((?:^-)?[0-9]+)(?:\.[^.]*)?\z"
-_UNPACKED = (
-    "archive_id BIGINT, path STRING, digest STRING, reason STRING, "
-    "member STRING, first_line BIGINT, text STRING"
-)
+_BLOCKS = "member STRING, first_line BIGINT, text STRING"
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError)
 _DAMAGE += (EOFError, OSError, OverflowError, RuntimeError, ValueError)
 
@@ -57,42 +44,6 @@ _DAMAGE += (EOFError, OSError, OverflowError, RuntimeError, ValueError)
 _HIDDEN_ARCHIVE = "[_.]*.[zZ][iI][pP]"
 
 
-class StorageFault(Exception):
-    """The storage failed, which says nothing about the archive. The task fails and is retried."""
-
-
-class _StoredFile(io.RawIOBase):
-    """A file in storage that seeks and fails just like its bytes in memory would."""
-
-    def __init__(self, file: pa.NativeFile):
-        self._file, self._size, self._at = file, file.size(), 0
-
-    def readable(self) -> bool:
-        return True
-
-    def seekable(self) -> bool:
-        return True
-
-    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
-        if whence == io.SEEK_SET and offset < 0:
-            raise ValueError(f"negative seek value {offset}")
-        self._at = max((0, self._at, self._size)[whence] + offset, 0)
-        return self._at
-
-    def readinto(self, buffer: memoryview) -> int:
-        try:
-            data = self._file.read_at(len(buffer), min(self._at, self._size))
-        except (OSError, pa.ArrowException) as fault:
-            raise StorageFault(str(fault)) from fault
-        buffer[: len(data)] = data
-        self._at += len(data)
-        return len(data)
-
-    def close(self) -> None:
-        self._file.close()
-        super().close()
-
-
 @dataclass(frozen=True)
 class Archives:
     """Unpacked archives.
@@ -139,57 +90,25 @@ class Archives:
         return Archives(manifest, self.blocks)
 
 
-def unpack_archives(files: DataFrame, members: Sequence[str] = MEMBERS) -> Archives:
-    """Unpack the named members of `[archive_id, path, content]` files.
-
-    An archive is used whole or not at all: one that is no zip file, lacks a member or fails a
-    checksum is listed with its reason and gives no lines. A file without `content` is streamed
-    from its `path`.
-    """
-    schema = to_arrow_schema(StructType.fromDDL(_UNPACKED))
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (
-            record
-            for batch in batches
-            for file in batch.to_pylist()
-            for record in _unpack_file(file, members)
-        )
-        while chunk := list(itertools.islice(records, BLOCKS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(chunk, schema)
-
-    unpacked = materialize(files.mapInArrow(unpack, _UNPACKED))
-    is_block = F.col("member").isNotNull()
-    return Archives(
-        unpacked.where(~is_block).select("archive_id", "path", "digest", "reason"),
-        unpacked.where(is_block).drop("digest", "reason"),
-    )
-
-
 def read_archives(spark: SparkSession, folder: str, members: Sequence[str] = MEMBERS) -> Archives:
     """Unpack the named members of every zip file in a folder.
 
+    An archive is used whole or not at all: one that is no zip file, lacks a member or fails a
+    checksum is listed with its reason and gives no lines.
+
     `archive_id` is the delivery number that ends a file's name, as in `export-0042.zip`. A name
     without one is hashed instead, which says nothing about the order of delivery. An archive whose
     id is taken, or whose name begins with `_` or `.`, is listed with that reason and not used.
     """
-    scan, path = scan_files(spark, [folder]), F.input_file_name().alias("path")
-    small = scan.where(F.col("length") <= LARGEST_FILE_IN_MEMORY).select(path, "content")
-    large = scan.where(F.col("length") > LARGEST_FILE_IN_MEMORY).select(path)
-    files = small.unionByName(large, allowMissingColumns=True)
-    unpacked = unpack_archives(_with_archive_id(files), members)
-    empty = input_files(scan).join(unpacked.manifest, "path", "left_anti")
+    rows = stream_files(spark, folder, lambda file: _inflate(file, members), _BLOCKS)
+    rows = rows.withColumnRenamed("fault", "reason")
     hidden = [(path, "hidden name") for path in Folder(spark, folder).find(_HIDDEN_ARCHIVE)]
-    unread = empty.withColumn("reason", F.lit("empty file"))
-    unread = unread.union(literal_table(spark, hidden, "path STRING, reason STRING"))
-    manifest = unpacked.manifest.unionByName(_with_archive_id(unread), allowMissingColumns=True)
-    return Archives(manifest, unpacked.blocks).with_unique_ids()
-
-
-def storage_of(uri: str) -> tuple[FileSystem, str]:
-    """The file system through which a task streams a file that Spark names so, and its path."""
-    in_ascii = quote(uri, safe=string.punctuation)
-    return FileSystem.from_uri(re.sub("^s3a:", "s3:", in_ascii))
+    hidden = literal_table(spark, hidden, "path STRING, reason STRING")
+    manifest = rows.where("member IS NULL").unionByName(hidden, allowMissingColumns=True)
+    return Archives(
+        _with_archive_id(manifest).select("archive_id", "path", "digest", "reason"),
+        _with_archive_id(rows.where("member IS NOT NULL")).drop("digest", "reason"),
+    ).with_unique_ids()
 
 
 def _with_archive_id(files: DataFrame) -> DataFrame:
@@ -198,37 +117,20 @@ def _with_archive_id(files: DataFrame) -> DataFrame:
     return files.withColumn("archive_id", F.coalesce(number, F.xxhash64(name)))
 
 
-def _open(path: str, content: bytes | None) -> BinaryIO:
-    """The bytes that Spark has read, or else a seekable stream straight from storage."""
-    if content is not None:
-        return io.BytesIO(content)
-    file_system, location = storage_of(path)
-    return io.BufferedReader(_StoredFile(file_system.open_input_file(location)), 1 << 22)
-
-
-def _unpack_file(file: dict, members: Sequence[str]) -> Iterator[dict]:
-    """The file's blocks of text, as far as they can be read, and then its manifest record."""
-    with _open(file["path"], file.pop("content")) as content:
-        digest = hashlib.file_digest(content, "sha256").hexdigest()
-        reason = yield from _inflate(file, content, members)
-        yield {**file, "digest": digest, "reason": reason}
-
-
-def _inflate(
-    file: dict, content: BinaryIO, members: Sequence[str]
-) -> Generator[dict, None, str | None]:
+def _inflate(file: BinaryIO, members: Sequence[str]) -> Generator[dict, None, str | None]:
     """Yield the members' blocks and return why they cannot be used, which shows only at the end."""
     try:
-        archive = zipfile.ZipFile(content)
+        archive = zipfile.ZipFile(file)
     except _DAMAGE:
         return "not a zip file"
     with archive:
         for member in members:
             if member not in archive.namelist():
                 return f"missing member {member}"
+        for member in sorted(members, key=lambda name: archive.getinfo(name).header_offset):
             try:
                 for first_line, text in _blocks(archive.open(member)):
-                    yield {**file, "member": member, "first_line": first_line, "text": text}
+                    yield {"member": member, "first_line": first_line, "text": text}
             except _DAMAGE:
                 return f"damaged member {member}"
     return None

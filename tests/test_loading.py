@@ -1,14 +1,14 @@
 """Delivered text files and zip archives. All files, the damaged ones too, are made up."""
 
+import random
 import re
 import zipfile
-from unittest.mock import Mock
 
 import pytest
 
 from halfstar.plans import ingest
 from halfstar.plans.ingest_sql import PARSED_CATALOGUE, PARSED_RATINGS
-from halfstar.sources import archives
+from halfstar.sources import archives, byte_ranges
 from halfstar.sources.archives import CATALOGUE_MEMBER, RATINGS_MEMBER, read_archives
 from halfstar.sources.store import Table, TableSet
 from tests.odd_tables import RATING_LINES
@@ -48,7 +48,8 @@ def test_lines_end_at_lf_crlf_or_cr_only(spark, tmp_path):
 
 
 def test_a_large_archive_is_streamed_and_cut_into_blocks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(archives, "LARGEST_FILE_IN_MEMORY", 10)
+    monkeypatch.setattr(byte_ranges, "CHUNK_BYTES", 10)
+    monkeypatch.setattr(byte_ranges, "TAIL_BYTES", 200)
     monkeypatch.setattr(archives, "BLOCK_CHARACTERS", 7)
     text = "".join("é" * (i % 13) + ("\n", "\r\n", "\r")[i % 3] for i in range(400))
     (tmp_path / "volume 1.zip").write_bytes(zipped(text.encode(), b""))
@@ -62,9 +63,10 @@ def test_a_large_archive_is_streamed_and_cut_into_blocks(spark, tmp_path, monkey
     assert_same_rows(unpacked.lines().select("line_no", "raw_line"), lines)
 
 
-@pytest.mark.parametrize("in_memory", [1 << 20, 1])
+@pytest.mark.parametrize("in_memory", [1 << 20, 150])
 def test_unusable_archives_give_a_reason_and_no_lines(spark, tmp_path, monkeypatch, in_memory):
-    monkeypatch.setattr(archives, "LARGEST_FILE_IN_MEMORY", in_memory)
+    monkeypatch.setattr(byte_ranges, "CHUNK_BYTES", 10)
+    monkeypatch.setattr(byte_ranges, "TAIL_BYTES", in_memory)
     sound = zipped(b"1::2::3::4", b"2::Title::Drama", method=zipfile.ZIP_STORED)
     files = [b"", b"no zip", sound[:-30], zipped(b"1", None), sound.replace(b"Title", b"Titel")]
     files.append(zipped(b"1::2::3::4", b"", method=zipfile.ZIP_BZIP2).replace(b"1AY&SY", b"broken"))
@@ -108,10 +110,28 @@ def test_archives_form_one_export_and_load_once(spark, tmp_path):
     assert_same_rows(ingest.ingest_archives(spark, str(folder), out), expected)
 
 
-def test_a_fault_of_the_storage_is_not_taken_for_damage():
-    file = Mock(size=lambda: 100, read_at=Mock(side_effect=OSError("timed out")))
-    with pytest.raises(archives.StorageFault):
-        list(archives._inflate({}, archives._StoredFile(file), archives.MEMBERS))
+def test_a_fault_of_the_storage_is_not_taken_for_damage(spark, tmp_path):
+    (tmp_path / "1.zip").write_bytes(zipped(b"1::2::3::4", b""))
+    # Hadoop checks a local file against the checksums beside it, and these are wrong.
+    (tmp_path / ".1.zip.crc").write_bytes(b"crc\0" + (512).to_bytes(4) + bytes(4))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_archives(spark, str(tmp_path))
+
+
+def test_small_and_large_archives_load_where_only_hadoop_can_read(spark, tmp_path, mounted):
+    draw = random.Random(1)
+    lines = [f"{draw.getrandbits(60)}::2::3::{number}" for number in range(50_000)]
+    padding = [b"", draw.randbytes(byte_ranges.TAIL_BYTES * 2), bytes(byte_ranges.LONGEST_RUN * 5)]
+    for number, content in enumerate(padding):
+        with zipfile.ZipFile(tmp_path / f"export-{number}.zip", "w") as archive:
+            archive.writestr(CATALOGUE_MEMBER, "2::Title::Drama")
+            archive.writestr(RATINGS_MEMBER, "\n".join(lines), zipfile.ZIP_DEFLATED)
+            archive.writestr("padding", content)
+
+    own = [(RATINGS_MEMBER, *line) for line in enumerate(lines, start=1)]
+    own.append((CATALOGUE_MEMBER, 1, "2::Title::Drama"))
+    found = ingest.read_archive_lines(spark, mounted).toArrow().to_pydict().values()
+    assert sorted(zip(*found)) == sorted((number, *row) for number in range(3) for row in own)
 
 
 def test_colliding_numbers_and_hidden_names_are_reported(spark, tmp_path):
