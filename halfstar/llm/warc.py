@@ -4,7 +4,8 @@ A record is as many rows `(record_id, chunk_no)` as its payload needs, each with
 header fields. The writer streams those rows into gzip members and the reader streams them out
 again, digesting as they go, so neither ever holds a whole record.
 
-Tasks open the archives through PyArrow, which needs its own access to the storage.
+Tasks open the archives through PyArrow, which needs its own access to the storage. A Hadoop mount
+table, as in `viewfs://`, is followed to the storage behind it.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from halfstar.llm.arrays import in_slices
 from halfstar.llm.columns import whole_text
 from halfstar.operators.joins import lookup
 from halfstar.runtime import materialize
-from halfstar.sources.archives import storage_of
+from halfstar.sources.task_files import Attempts, storage_of, write_files
 
 CHUNK_BYTES = 1 << 16
 BATCH_BYTES = 1 << 22
@@ -97,20 +98,17 @@ def write_archives(
     """Write one archive per partition into the new `folder`, and return their `stored_ranges`.
 
     A record's chunks must follow each other, as they do from `chunk_pages` and `read_chunks`;
-    otherwise, or if they do not give the declared length and digest, the job fails. Every attempt
-    of a task writes a file of its own, and only those of successful attempts are in the ranges.
+    otherwise, or if they do not give the declared length and digest, the job fails. The archives
+    appear only once all tasks have succeeded, and then hold each record once, however many attempts
+    were lost on the way. An empty table gives no archive and no range.
     """
-    # A path without a scheme lies on Spark's default file system, not on each executor's disk.
-    uri = Folder(chunks.sparkSession, folder).uri()
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Iterator[pa.RecordBatch], attempts: Attempts) -> Iterator[pa.RecordBatch]:
         rows = (row for some in in_slices(batches, 64) for row in some.to_pylist())
         if (first := next(rows, None)) is None:
             return
-        storage, path = storage_of(uri)
-        storage.create_dir(path)
-        name, cuts = f"{uuid.uuid4().hex}.warc.gz", [0]
-        with storage.open_output_stream(f"{path}/{name}", None, BATCH_BYTES) as file:
+        cuts = [0]
+        with attempts.create(".warc.gz") as (archive, file):
             for head in itertools.chain([first], rows):
                 if file.tell() - cuts[-1] >= range_bytes:
                     cuts.append(file.tell())
@@ -119,11 +117,10 @@ def write_archives(
                     file.write(packer.compress(piece))
                 file.write(packer.flush())
             cuts.append(file.tell())
-        archive = [f"{uri}/{name}"] * (len(cuts) - 1)
-        yield pa.record_batch({"archive": archive, "start": cuts[:-1], "end": cuts[1:]})
+        archives = [archive] * (len(cuts) - 1)
+        yield pa.record_batch({"archive": archives, "start": cuts[:-1], "end": cuts[1:]})
 
-    chunks.mapInArrow(write, RANGES).write.parquet(f"{folder}/ranges")
-    return stored_ranges(chunks.sparkSession, folder)
+    return write_files(chunks, write, RANGES, folder, "ranges")
 
 
 def stored_ranges(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,7 +130,8 @@ def stored_ranges(spark: SparkSession, folder: str) -> DataFrame:
 
 def whole_archives(spark: SparkSession, folder: str) -> DataFrame:
     """`[archive, start, end]` for the `.warc` and `.warc.gz` files of any other folder."""
-    files = scan_files(spark, [folder]).where(F.col("path").rlike(r"\.warc(\.gz)?$"))
+    files = scan_files(spark, [Folder(spark, folder).behind_mounts().path])
+    files = files.where(F.col("path").rlike(r"\.warc(\.gz)?$"))
     ranges = files.select(F.input_file_name(), F.lit(0).cast("bigint"), "length")
     return ranges.toDF("archive", "start", "end")
 

@@ -6,7 +6,8 @@ import os
 import re
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark import TaskContext
+from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import functions as F
 
 from halfstar.llm import warc
@@ -66,6 +67,39 @@ def test_a_folder_means_the_same_to_tasks_as_to_spark(spark, tmp_path):
         assert_same_rows(warc.read_chunks(ranges).select("page_id", "data"), [(1, b"abc")])
 
 
+def test_a_failed_attempt_leaves_each_record_once(spark, tmp_path, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    folder, failed = tmp_path / "out", tmp_path / "failed"
+
+    def fail_once_the_writer_is_at_work(batches):
+        task = TaskContext.get()
+        for number, batch in enumerate(batches):
+            if (task.partitionId(), task.attemptNumber(), number) == (0, 0, 29):
+                failed.write_text(str(len(list(folder.glob("_*/*")))))
+                raise RuntimeError("lost on purpose")
+            yield batch
+
+    html = F.repeat(F.md5(F.col("id").cast("string")), 200)
+    pages = spark.range(3000, numPartitions=1).select("id", F.lit("u"), html)
+    chunks = warc.chunk_pages(pages.toDF("page_id", "url", "html"))
+    warc.write_archives(chunks.mapInArrow(fail_once_the_writer_is_at_work, chunks.schema), folder)
+
+    assert failed.read_text() == "1"
+    assert sorted(path.suffix for path in folder.iterdir()) == ["", ".gz"]
+    records = warc.read_chunks(warc.whole_archives(spark, str(folder)))
+    assert_same_rows(records.select("page_id"), zip(range(3000)))
+
+
+def test_archives_behind_a_mount_table(spark, mounted):
+    chunks = warc.chunk_pages(literal_table(spark, [(1, "u", "abc")], PAGES))
+    folder = f"{mounted}/crawl"
+    for ranges in (warc.write_archives(chunks, folder), warc.whole_archives(spark, folder)):
+        assert_same_rows(warc.read_chunks(ranges).select("page_id", "data"), [(1, b"abc")])
+    with pytest.raises(AnalysisException, match="already exists"):
+        warc.write_archives(chunks, folder)
+    assert warc.whole_archives(spark, folder).count() == 1
+
+
 def test_missing_or_altered_chunks_are_refused(spark, tmp_path):
     chunks = warc.chunk_pages(literal_table(spark, [(1, "u", "abcdef")], PAGES), chunk_bytes=2)
     altered = chunks.withColumn("data", F.lit(b"xx"))
@@ -73,6 +107,7 @@ def test_missing_or_altered_chunks_are_refused(spark, tmp_path):
     for fault, table in faulty.items():
         with pytest.raises(PythonException, match=fault):
             warc.write_archives(table, str(tmp_path / fault))
+    assert not list(tmp_path.rglob("*.warc*"))
 
 
 def test_foreign_and_damaged_archives(spark, tmp_path):
