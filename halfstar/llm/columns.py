@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+import zlib
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +45,25 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def computed(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """`withColumn` through a generator, so that no later filter or lambda computes it again."""
+    return df.withColumn(name, F.explode(F.array(value)))
+
+
+def constant(value: object, data_type: str) -> Column:
+    """A small nested value, such as a list of dictionaries, as a literal of the given type."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def constant_map(entries: Mapping[str, object], value_type: str) -> Callable[[Column], Column]:
+    """A lookup in a small table, null for absent keys. Unlike Spark's maps, it does not search."""
+    buckets = [{} for _ in range(len(entries) + 1)]
+    for key, value in entries.items():
+        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
+    table = constant(buckets, f"ARRAY<MAP<STRING, {value_type}>>")
+    return lambda key: table[(F.crc32(key) % len(buckets)).cast("int")][key]
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running totals of an array under `combine`, in a logarithmic number of sweeps."""
 

@@ -2,50 +2,95 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 PROPRIETARY = "LicenseRef-Proprietary"
-
-# The names that notices use for each licence.
-NAMES = {
-    "AGPL-3.0": ("GNU Affero General Public License, version 3", "GNU AGPL v3"),
-    "Apache-2.0": ("Apache License, Version 2.0",),
-    "BSD-2-Clause": ("BSD 2-Clause License",),
-    "BSD-3-Clause": ("BSD 3-Clause License",),
-    "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0 International License"),
-    "CC-BY-NC-4.0": (
-        "CC BY-NC 4.0",
-        "Creative Commons Attribution-NonCommercial 4.0 International License",
+UNRECOGNISED = "NOASSERTION"
+
+# What follows the family in an identifier.
+VERSION_SUFFIX = r"-(\d+)(\.\d+|-Clause)$"
+
+# The versions of each family of licences, and the names that notices use for it.
+FAMILIES = {
+    "AGPL": ("3.0", "GNU Affero General Public License", "GNU AGPL", "AGPL"),
+    "Apache": ("1.1 2.0", "Apache License", "Apache Software License"),
+    "Artistic": ("1.0 2.0", "Artistic License"),
+    "BSL": ("1.0", "Boost Software License"),
+    "BUSL": ("1.1", "Business Source License"),
+    "CC-BY": ("3.0 4.0", "CC BY", "Creative Commons Attribution"),
+    "CC-BY-NC": ("3.0 4.0", "CC BY-NC", "Creative Commons Attribution-NonCommercial"),
+    "CC-BY-NC-ND": (
+        "3.0 4.0",
+        "CC BY-NC-ND",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives",
     ),
-    "CC-BY-NC-SA-4.0": (
-        "CC BY-NC-SA 4.0",
-        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    "CC-BY-NC-SA": (
+        "3.0 4.0",
+        "CC BY-NC-SA",
+        "Creative Commons Attribution-NonCommercial-ShareAlike",
     ),
-    "CC-BY-ND-4.0": (
-        "CC BY-ND 4.0",
-        "Creative Commons Attribution-NoDerivatives 4.0 International License",
+    "CC-BY-ND": ("3.0 4.0", "CC BY-ND", "Creative Commons Attribution-NoDerivatives"),
+    "CC-BY-SA": ("3.0 4.0", "CC BY-SA", "Creative Commons Attribution-ShareAlike"),
+    "CDDL": ("1.0 1.1", "Common Development and Distribution License"),
+    "Elastic": ("2.0", "Elastic License"),
+    "EPL": ("1.0 2.0", "Eclipse Public License"),
+    "EUPL": ("1.1 1.2", "European Union Public License", "EUPL"),
+    "GFDL": ("1.1 1.2 1.3", "GNU Free Documentation License"),
+    "GPL": ("1.0 2.0 3.0", "GNU General Public License", "GNU GPL", "GPL"),
+    "LGPL": (
+        "2.0 2.1 3.0",
+        "GNU Lesser General Public License",
+        "GNU Library General Public License",
+        "GNU LGPL",
+        "LGPL",
     ),
-    "CC-BY-SA-4.0": (
-        "CC BY-SA 4.0",
-        "Creative Commons Attribution-ShareAlike 4.0 International License",
-    ),
-    "CC0-1.0": ("CC0 1.0 Universal",),
-    "EPL-2.0": ("Eclipse Public License 2.0",),
-    "GPL-2.0": ("GNU General Public License, version 2", "GNU GPL v2"),
-    "GPL-3.0": ("GNU General Public License, version 3", "GNU GPL v3"),
+    "MPL": ("1.0 1.1 2.0", "Mozilla Public License"),
+    "PSF": ("2.0", "Python Software Foundation License"),
+    "SSPL": ("1.0", "Server Side Public License"),
+}
+
+# The names that do not end in a version.
+NAMES = {
+    "0BSD": ("BSD Zero Clause License",),
+    "Apache-2.0": ("Apache 2.0 License",),
+    "BSD": ("BSD License",),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License", "New BSD License"),
+    "BSD-4-Clause": ("BSD 4-Clause License", "4-Clause BSD License", "Original BSD License"),
+    "CC0-1.0": ("CC0", "CC0 1.0 Universal"),
     "ISC": ("ISC License",),
-    "LGPL-2.1": ("GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1"),
-    "LGPL-3.0": ("GNU Lesser General Public License, version 3", "GNU LGPL v3"),
-    "MIT": ("MIT License",),
-    "MPL-2.0": ("Mozilla Public License, Version 2.0",),
+    "MIT": ("MIT License", "MIT licensed"),
     "Unlicense": ("Unlicense",),
+    "Zlib": ("zlib License",),
 }
 
-# The usual forms of a one-line notice.
-NOTICES = (
-    "This work is licensed under a {}.",
-    "The code of this project is released under the {}.",
-    "This file is distributed and made available under the terms of the {}.",
+# The forms in which a notice gives a bare identifier.
+IDENTIFIER_NOTICES = ("License: {}", "Licensed under {}")
+
+# What notices say around any licence's name.
+COMMON_PHRASES = (
+    "This work is licensed under a license.",
+    "The source code of this project is released under the license.",
+    "This file is distributed and made available under the terms of the license.",
+    "This software is provided under the international license, or any later version.",
+)
+
+# The terms that change what a licence allows, if a text adds them to its wording.
+RESTRICTIONS = (
+    "affero",
+    "commercial",
+    "lesser",
+    "library general",
+    "nc",
+    "nd",
+    "no longer",
+    "noderivatives",
+    "noncommercial",
+    "not",
+    "sa",
+    "sharealike",
 )
 
 GNU_HEADER = """
@@ -64,6 +109,10 @@ BSD_THIRD_CLAUSE = """
 Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
 promote products derived from this software without specific prior written permission."""
 
+BSD_ADVERTISING_CLAUSE = """
+All advertising materials mentioning features or use of this software must display the following
+acknowledgement: This product includes software developed by the copyright holder."""
+
 BSD_DISCLAIMER = """
 This software is provided by the copyright holders and contributors "as is" and any express or
 implied warranties, including, but not limited to, the implied warranties of merchantability and
@@ -87,10 +136,18 @@ In no event shall the authors or copyright holders be liable for any claim, dama
 liability, whether in an action of contract, tort or otherwise, arising from, out of or in
 connection with the Software or the use or other dealings in the Software."""
 
-ISC_GRANT = """
+ZERO_CLAUSE_GRANT = """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
-is hereby granted, provided that the above copyright notice and this permission notice appear in all
-copies."""
+is hereby granted"""
+
+ISC_CONDITION = """,
+provided that the above copyright notice and this permission notice appear in all copies."""
+
+ZLIB_GRANT = """
+Permission is granted to anyone to use this software for any purpose, including commercial
+applications, and to alter it and redistribute it freely, subject to the following restrictions: The
+origin of this software must not be misrepresented; you must not claim that you wrote the original
+software."""
 
 APACHE_HEADER = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
@@ -100,33 +157,98 @@ MOZILLA_HEADER = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at"""
 
-# Short licences in full, and the titles and standard headers of the long ones.
+OLD_MOZILLA_HEADER = """
+The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you
+may not use this file except in compliance with the License. You may obtain a copy of the License
+at"""
+
+MOZILLA_SECONDARY_LICENCES = """
+"Secondary License" means either the GNU General Public License, Version 2.0, the GNU Lesser General
+Public License, Version 2.1, the GNU Affero General Public License, Version 3.0, or any later
+versions of those licenses."""
+
+ECLIPSE_SECONDARY_LICENCES = """
+"Secondary License" means either the GNU General Public License, Version 2.0, or any later versions
+of that license, including any exceptions or additional permissions as identified by the initial
+Contributor."""
+
+# Short licences in full, and the standard headers of the long ones.
 WORDINGS = (
+    ("0BSD", ZERO_CLAUSE_GRANT),
     ("AGPL-3.0", GNU_HEADER.format("Affero General", "3")),
-    ("AGPL-3.0", "GNU Affero General Public License, Version 3, 19 November 2007"),
     ("Apache-2.0", APACHE_HEADER),
     ("Apache-2.0", "Apache License, Version 2.0, January 2004"),
     ("BSD-2-Clause", BSD_CONDITIONS + BSD_DISCLAIMER),
     ("BSD-3-Clause", BSD_CONDITIONS + BSD_THIRD_CLAUSE + BSD_DISCLAIMER),
+    ("BSD-4-Clause", BSD_CONDITIONS + BSD_ADVERTISING_CLAUSE + BSD_THIRD_CLAUSE + BSD_DISCLAIMER),
+    ("GPL-1.0", GNU_HEADER.format("General", "1")),
     ("GPL-2.0", GNU_HEADER.format("General", "2")),
-    ("GPL-2.0", "GNU General Public License, Version 2, June 1991"),
     ("GPL-3.0", GNU_HEADER.format("General", "3")),
-    ("GPL-3.0", "GNU General Public License, Version 3, 29 June 2007"),
-    ("ISC", ISC_GRANT),
+    ("ISC", ZERO_CLAUSE_GRANT + ISC_CONDITION),
+    ("LGPL-2.0", GNU_HEADER.format("Library General", "2")),
     ("LGPL-2.1", GNU_HEADER.format("Lesser General", "2.1")),
-    ("LGPL-2.1", "GNU Lesser General Public License, Version 2.1, February 1999"),
     ("LGPL-3.0", GNU_HEADER.format("Lesser General", "3")),
-    ("LGPL-3.0", "GNU Lesser General Public License, Version 3, 29 June 2007"),
     ("MIT", MIT_TEXT),
+    ("MPL-1.1", OLD_MOZILLA_HEADER),
     ("MPL-2.0", MOZILLA_HEADER),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Zlib", ZLIB_GRANT),
     (PROPRIETARY, "All rights reserved."),
+    (PROPRIETARY, "Proprietary and confidential."),
+    (UNRECOGNISED, "For non-commercial use only."),
+    (UNRECOGNISED, "Not for commercial use."),
+)
+
+# What only the full text of a long licence says, and the families that such a text cites by name.
+GNU_FAMILIES = ("AGPL", "GFDL", "GPL", "LGPL")
+FULL_TEXTS = (
+    ("AGPL-3.0", "GNU Affero General Public License, Version 3, 19 November 2007"),
+    ("EPL-2.0", ECLIPSE_SECONDARY_LICENCES),
+    ("GFDL-1.2", "GNU Free Documentation License, Version 1.2, November 2002"),
+    ("GFDL-1.3", "GNU Free Documentation License, Version 1.3, 3 November 2008"),
+    ("GPL-1.0", "GNU General Public License, Version 1, February 1989"),
+    ("GPL-2.0", "GNU General Public License, Version 2, June 1991"),
+    ("GPL-3.0", "GNU General Public License, Version 3, 29 June 2007"),
+    ("LGPL-2.0", "GNU Library General Public License, Version 2, June 1991"),
+    ("LGPL-2.1", "GNU Lesser General Public License, Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License, Version 3, 29 June 2007"),
+    ("MPL-2.0", MOZILLA_SECONDARY_LICENCES),
 )
 
 
-def licence_templates() -> Iterator[tuple[str, str]]:
-    """`(licence, text)` for every wording, notice and SPDX tag."""
-    yield from WORDINGS
-    for licence, names in NAMES.items():
-        yield licence, f"SPDX-License-Identifier: {licence}"
-        yield from ((licence, notice.format(name)) for name in names for notice in NOTICES)
+class Template(NamedTuple):
+    """A wording of a licence, or of a whole family if it leaves the version open.
+
+    A mere name counts for nothing in a file with a wording that `cites` its family.
+    """
+
+    licence: str
+    text: str
+    is_name: bool = False
+    cites: tuple[str, ...] = ()
+
+    @property
+    def family(self) -> str:
+        """The licence without its version."""
+        return re.sub(VERSION_SUFFIX, "", self.licence)
+
+    @property
+    def version(self) -> str | None:
+        """The number by which texts tell the licence from the rest of its family."""
+        found = re.search(VERSION_SUFFIX, self.licence)
+        return found and found[1] + found[2].removesuffix(".0").removesuffix("-Clause")
+
+
+def licence_templates() -> Iterator[Template]:
+    """Every wording, and every name with and without its versions."""
+    yield from (Template(*wording) for wording in WORDINGS)
+    yield from (Template(*wording, cites=GNU_FAMILIES) for wording in FULL_TEXTS)
+    names = dict(NAMES)
+    for family, (versions, *own) in FAMILIES.items():
+        names[family] = own
+        for version in versions.split():
+            forms = [*(f"{name} {version}" for name in own), f"version {version} of the {own[0]}"]
+            names[f"{family}-{version}"] = [*forms, *NAMES.get(f"{family}-{version}", ())]
+    for licence, own in names.items():
+        notices = (notice.format(licence) for notice in IDENTIFIER_NOTICES)
+        yield from (Template(licence, text, is_name=True) for text in (*own, *notices))

@@ -1,39 +1,27 @@
-"""Give every file of a source tree its licence, with built-in Spark functions only.
+"""Give every file of a source tree its licences, with built-in Spark functions only.
 
-The passages of a file that speak of licences, wherever they stand, are compared with templates by
-the cosine of their sparse TF-IDF vectors. A file that states no licence inherits that of the
-nearest directory above it that has a licence file.
-
-A term weighs `(1 + ln count) * ln((1 + L) / df)`, where `df` of the templates' `L` licences use it;
-a term that none uses counts as if one did. The weights thus stress what tells licences apart, and
-a file's result does not depend on the files that are scanned with it.
+The passages of a file, wherever they stand, are compared with templates by the cosine of their
+sparse TF-IDF vectors, and its SPDX tags are read. A file that states no licence inherits those of
+the nearest directory above it that has a licence file.
 """
 
 from __future__ import annotations
 
-import math
-import operator
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.licence_texts import PROPRIETARY, licence_templates
+from halfstar.llm import licence_tags as tags
+from halfstar.llm.columns import computed, text_digest
+from halfstar.llm.licence_matching import TemplateIndex, unbeaten
+from halfstar.llm.licence_texts import PROPRIETARY, UNRECOGNISED, VERSION_SUFFIX, licence_templates
 from halfstar.operators.joins import lookup
-from halfstar.runtime import literal_table, materialize
+from halfstar.runtime import materialize
 
 MIN_SIMILARITY = 0.8
-UNRECOGNISED = "NOASSERTION"
 
 LICENCE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)(-[\w.-]+|\.(txt|md|rst|lesser|lib))?$"
-CUES = r"licen[sc]|gpl|rights reserved|permission|redistribution|public domain|cc[ -]by|cc0"
-
-SENTENCE_BREAK = r"(?<=[.!?])\s+|\n"
-PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
-COMMENT_EDGE = r"/\*|\*/|<!--|-->|\"{3}|'{3}"
-COMMENT_BLOCK = r"(?m)(?:^[ \t]*(?:#|//|/?\*|--|;|%)[^\n]*\n?)++"
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\n]*copyright +(?:\(c\)|©|\d{4})[^\n]*\n"
-TERM = r"\p{L}+|\d+(?:\.[1-9]\d*)?"
 
 FILE = ["doc_id", "repo", "path"]
 FOLDER = ["repo", "folder"]
@@ -41,185 +29,107 @@ FOLDER = ["repo", "folder"]
 
 def scan_licences(
     files: DataFrame,
-    templates: Iterable[tuple[str, str]] | None = None,
+    templates: Iterable[tuple] | None = None,
     min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
-    """`[doc_id, repo, path, licence, origin, similarity, stated_in]` for every row of `files`.
+    """`[doc_id, repo, path, licence, licences, origin, similarity, stated_in]` for every file.
 
-    `origin` is `header`, `licence_file`, `inherited` or `none`, and `stated_in` the path of the
-    file that names the licence. Of several matches in a file the weightiest wins, and any grant
-    beats "All rights reserved". Licence files side by side are joined with `AND`; one that matches
-    nothing is `NOASSERTION` and still hides those further up.
+    `licence` is an SPDX expression of all that the file states, and `licences` lists its operands.
+    A statement is `NOASSERTION` if its licence has no template, if it leaves the version open, or
+    if it adds a restriction. Any other statement beats "All rights reserved". `origin` is `header`,
+    `licence_file`, `inherited` or `none`, `similarity` is that of the weakest statement, and
+    `stated_in` the path of the file that makes it. Licence files side by side all apply, and the
+    first is named; one that matches nothing is `NOASSERTION` and still hides those further up.
 
     A null or empty text states nothing, a null path inherits nothing, and null is a repository
-    like any other. Rows alike in id, repository and path get the same result. Further columns are
-    ignored. `templates` are `(licence, text)` pairs to use instead of the built-in ones.
+    like any other. Repeated rows stay repeated, an empty table gives no rows, and further columns
+    are ignored. `templates` are `(licence, text)` pairs to use instead of the built-in ones; of two
+    that match a passage equally well, the first wins.
     """
-    is_licence_file = F.coalesce(F.col("path").rlike(LICENCE_FILE), F.lit(False))
-    templates = list(licence_templates() if templates is None else templates)
-    text = F.when(_has_cue(F.col("text")), F.col("text"))
-    files = materialize(files.select(*FILE, text.alias("text")))
-    texts = files.where("text IS NOT NULL")
-    passages = texts.select(*FILE, F.explode(_passages(is_licence_file)).alias("text"))
-    passages = passages.union(_paragraph_runs(texts, templates, min_similarity))
-    passages = materialize(passages.withColumn("passage", F.unhex(F.md5("text"))))
-
-    distinct = passages.select("passage", "text").dropDuplicates(["passage"])
-    matches = materialize(match_passages(distinct, templates, min_similarity))
-    found = lookup(passages.drop("text"), matches, "passage").where("licence IS NOT NULL")
-    order = F.col("licence") == PROPRIETARY, -F.col("evidence"), "licence", "similarity"
-    own = found.groupBy(FILE).agg(F.min(F.struct(*order)).alias("best"))
-    own = materialize(own.select(*FILE, "best.licence", "best.similarity"))
+    templates = licence_templates() if templates is None else templates
+    index, text = TemplateIndex(files.sparkSession, templates, min_similarity), F.col("text")
+    hopeful = F.when(text.rlike(tags.TAG) | index.may_match(text), text)
+    files = computed(files.select(*FILE, "text"), "text", hopeful)
+    files = materialize(files.withColumn("digest", F.when(text.isNotNull(), text_digest())))
+    texts = materialize(files.select("digest", "text").dropna().dropDuplicates(["digest"]))
 
+    is_licence_file = F.coalesce(F.col("path").rlike(LICENCE_FILE), F.lit(False))
+    statements = F.coalesce("statements", F.when(is_licence_file, F.lit([UNRECOGNISED])))
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
     folder = F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0)))
-    licence = F.coalesce("licence", F.when(is_licence_file, UNRECOGNISED))
-    files = lookup(files.select(FILE), own, FILE)
-    files = materialize(files.withColumns({"licence": licence, "folder": folder}))
+    files = lookup(files.drop("text"), materialize(_statements(texts, index)), "digest")
+    files = materialize(files.withColumns({"statements": statements, "folder": folder}))
     files = lookup(files, _inherited(files, files.where(is_licence_file)), FOLDER)
 
-    states = F.col("licence").isNotNull()
+    states = F.col("statements").isNotNull()
     origin = (
         F.when(is_licence_file, "licence_file")
         .when(states, "header")
         .when(F.col("nearest").isNotNull(), "inherited")
         .otherwise("none")
     )
-    return files.select(
+    licence = tags.all_of(F.coalesce("statements", "nearest.statements"))
+    return files.withColumn("licence", licence).select(
         *FILE,
-        F.coalesce("licence", "nearest.licence").alias("licence"),
+        "licence",
+        tags.licences_in(F.coalesce("licence", F.lit(""))).alias("licences"),
         origin.alias("origin"),
         F.when(states, F.col("similarity")).otherwise(F.col("nearest.lowest")).alias("similarity"),
         F.when(states, F.col("path")).otherwise(F.col("nearest.path")).alias("stated_in"),
     )
 
 
-def match_passages(
-    passages: DataFrame, templates: Iterable[tuple[str, str]], min_similarity: float
-) -> DataFrame:
-    """`[passage, licence, similarity, evidence]` for each `[passage, text]` near a template.
-
-    `evidence` is the similarity times the length of the template's vector.
-    """
-    rows = [(number, *template) for number, template in enumerate(templates)]
-    n_licences = len({licence for _, licence, _ in rows})
-    schema = "template INT, licence STRING, text STRING"
-    wordings = literal_table(passages.sparkSession, rows, schema)
-    wordings = _term_counts(wordings.coalesce(1), "template", "licence")
-    frequencies = materialize(wordings.groupBy("term").agg(F.count_distinct("licence").alias("df")))
-
-    def unit_vectors(counts: DataFrame, key: str) -> DataFrame:
-        idf = F.log((1 + n_licences) / F.coalesce("df", F.lit(1)))
-        weights = lookup(counts, frequencies, "term").withColumn("weight", (1 + F.log("n")) * idf)
-        norm = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy(key)))
-        return weights.withColumn("norm", norm).withColumn("weight", F.try_divide("weight", "norm"))
-
-    postings = unit_vectors(wordings, "template").withColumnRenamed("weight", "expected")
-    postings = materialize(postings.select("term", "template", "licence", "norm", "expected"))
-
-    # The part of a vector that lies in the templates' terms bounds its cosine with any of them.
-    known = unit_vectors(materialize(_term_counts(passages, "passage")), "passage").dropna()
-    bound = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("passage")))
-    hopeful = known.withColumn("bound", bound).where(F.col("bound") >= min_similarity - 1e-9)
-
-    products = lookup(hopeful.select("passage", "term", "weight"), postings, "term")
-    similarity = F.round(F.sum(F.col("weight") * F.col("expected")), 9).alias("similarity")
-    cosines = products.groupBy("passage", "template", "licence", "norm").agg(similarity)
-    evidence = F.round(F.col("similarity") * F.col("norm"), 9).alias("evidence")
-    best = F.min(F.struct(-F.col("similarity"), "licence", "similarity", evidence)).alias("best")
-    close = cosines.where(F.col("similarity") >= min_similarity).groupBy("passage").agg(best)
-    return close.select("passage", "best.licence", "best.similarity", "best.evidence")
-
-
-def _passages(is_licence_file: Column) -> Column:
-    """The sentences, paragraphs and comment blocks with a cue, and a licence file as a whole."""
-    pieces = F.concat(
-        F.split("text", SENTENCE_BREAK),
-        F.split("text", PARAGRAPH_BREAK),
-        F.regexp_extract_all("text", F.lit(COMMENT_BLOCK), 0),
-        F.array(F.when(is_licence_file, F.col("text"))),
+def _statements(texts: DataFrame, index: TemplateIndex) -> DataFrame:
+    """`[digest, statements, similarity]` for the texts that state a licence."""
+    is_firm = ~F.col("is_vague") & ~F.col("conflicts")
+    finding = {
+        "statement": F.when(is_firm, F.col("licence")).otherwise(UNRECOGNISED),
+        "is_vague": F.col("is_vague") & ~F.col("conflicts"),
+    }
+    untagged = texts.withColumn("text", F.regexp_replace("text", tags.TAG, "\n"))
+    matches = unbeaten(index.match(untagged))
+    kinds = matches.withColumns(finding).groupBy("digest", *finding, "family", "is_name", "cites")
+    kinds = kinds.agg(F.max("similarity").alias("similarity"))
+    findings = kinds.groupBy("digest").agg(F.collect_list(F.struct("*")).alias("findings"))
+
+    expressions = tags.tagged_expressions(F.col("text"), index.licences())
+    tagged = computed(texts, "tags", expressions).where(F.size("tags") > 0).drop("text")
+    found = findings.join(tagged, "digest", "full")
+    found = found.withColumns({name: F.coalesce(name, F.array()) for name in ("findings", "tags")})
+    found = computed(found, "findings", _telling(F.col("findings"), F.col("tags")))
+
+    grants = F.filter("findings", lambda finding: finding["statement"] != PROPRIETARY)
+    kept = F.when(F.size(grants) + F.size("tags") > 0, grants).otherwise(F.col("findings"))
+    return found.select(
+        "digest",
+        F.array_union("tags", kept["statement"]).alias("statements"),
+        F.coalesce(F.array_min(kept["similarity"]), F.lit(1.0)).alias("similarity"),
     )
-    return F.filter(pieces, _has_cue)
 
 
-def _paragraph_runs(
-    files: DataFrame, templates: list[tuple[str, str]], min_similarity: float
-) -> DataFrame:
-    """`[*FILE, text]` for the runs of several paragraphs that hold a cue and could match.
-
-    Between its first and last paragraph, a run has at most as many terms as the longest template.
-    So one of them spans a whole licence, however that is divided and whatever adjoins it.
-    """
-    wordings = literal_table(files.sparkSession, templates, "licence STRING, text STRING")
-    wordings = [row[0] or [] for row in wordings.select(_terms(F.col("text"))).collect()]
-    vocabulary = sorted({term for terms in wordings for term in terms})
-
-    key = [*FILE, "digest"]
-    files = files.withColumn("digest", F.md5("text")).dropDuplicates(key)
-    pieces = F.posexplode(F.split("text", f"{PARAGRAPH_BREAK}|{COMMENT_EDGE}"))
-    paragraphs = files.select(*key, pieces).withColumn("text", F.concat("col", F.lit("\n")))
-    # A generator keeps the optimiser from finding the terms again inside the filter.
-    terms = F.explode(F.array(_terms(F.col("text"))))
-    paragraphs = paragraphs.withColumn("terms", terms).where(F.size("terms") > 0)
-    paragraph = F.struct(
-        "text",
-        _has_cue(F.col("text")).alias("has_cue"),
-        F.size("terms").alias("n_terms"),
-        F.filter("terms", lambda term: ~term.isin(vocabulary)).alias("foreign"),
+def _telling(findings: Column, expressions: Column) -> Column:
+    """A text's findings, less those that only repeat a tag or refer to what it states otherwise."""
+    tagged = F.transform(tags.licences_in(F.array_join(expressions, " ")), tags.without_suffix)
+    settled = F.transform(
+        F.concat(tagged, findings["statement"]),
+        lambda licence: F.regexp_replace(licence, VERSION_SUFFIX, ""),
     )
-    paragraphs = paragraphs.select(*key, "pos", paragraph.alias("own"))
-
-    in_file = Window.partitionBy(key)
-    paragraphs = paragraphs.withColumns(
-        {
-            "end": F.sum("own.n_terms").over(in_file.orderBy("pos")),
-            "next": F.lead("own").over(in_file.orderBy("pos")),
-        }
-    )
-    in_reach = in_file.orderBy("end").rangeBetween(0, max(map(len, wordings), default=0))
-    longest = F.concat(F.array("own"), F.collect_list("next").over(in_reach))
-    starts = paragraphs.select(*FILE, longest.alias("run"))
-    starts = starts.where((F.size("run") > 1) & F.array_contains("run.has_cue", True))
-    runs = F.transform(F.sequence(F.lit(2), F.size("run")), lambda n: F.slice("run", 1, n))
-    runs = F.filter(runs, lambda run: _could_match(run, min_similarity))
-    texts = F.transform(runs, lambda run: F.array_join(run["text"], "\n"))
-    return starts.select(*FILE, F.explode(texts).alias("text"))
-
-
-def _could_match(run: Column, min_similarity: float) -> Column:
-    """Whether a run has a cue, and its terms that no template uses leave room for the cosine.
-
-    In units of the highest IDF, each distinct such term adds at least 1 to the squared length of
-    the vector. Any other term that occurs `n` times adds at most `(1 + ln n) ** 2 <= 4 n / e`.
-    """
-    foreign = F.flatten(run["foreign"])
-    known = 4 / math.e * (F.aggregate(run["n_terms"], F.lit(0), operator.add) - F.size(foreign))
-    bound = F.sqrt(known / (known + F.size(F.array_distinct(foreign))))
-    return F.array_contains(run["has_cue"], True) & (bound >= min_similarity - 1e-9)
-
-
-def _has_cue(text: Column) -> Column:
-    return F.lower(text).rlike(CUES)
-
-
-def _terms(text: Column) -> Column:
-    """The terms of a text, without copyright lines and with one spelling of words and versions."""
-    text = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
-    text = F.regexp_replace(text, r"(?<=\d)\.0\b|(?:\b|(?<=gpl))v\.? ?(?=\d)", " ")
-    text = F.replace(text, F.lit("licenc"), F.lit("licens"))
-    return F.regexp_extract_all(text, F.lit(TERM), 0)
 
+    def is_idle(finding: Column) -> Column:
+        return (
+            F.array_contains(tagged, finding["statement"])
+            | finding["is_vague"] & F.array_contains(settled, finding["family"])
+            | finding["is_name"] & F.array_contains(F.flatten(findings["cites"]), finding["family"])
+        )
 
-def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
-    """`[*keys, term, n]` for the terms of the column `text`."""
-    terms = texts.select(*keys, F.explode(_terms(F.col("text"))).alias("term"))
-    return terms.groupBy(*keys, "term").agg(F.count("*").alias("n"))
+    return F.filter(findings, lambda finding: ~is_idle(finding))
 
 
 def _inherited(files: DataFrame, licence_files: DataFrame) -> DataFrame:
     """`[repo, folder, nearest]`: each distinct folder is joined by the paths of its ancestors."""
-    licensed = licence_files.groupBy("repo", F.col("folder").alias("ancestor")).agg(
-        F.array_join(F.sort_array(F.collect_set("licence")), " AND ").alias("licence"),
+    stated = licence_files.withColumn("statement", F.explode("statements"))
+    licensed = stated.groupBy("repo", F.col("folder").alias("ancestor")).agg(
+        F.collect_set("statement").alias("statements"),
         F.min("similarity").alias("lowest"),
         F.min("path").alias("path"),
     )
@@ -227,5 +137,5 @@ def _inherited(files: DataFrame, licence_files: DataFrame) -> DataFrame:
     ancestors = folders.withColumn("depth", F.explode(F.sequence(F.lit(0), F.size("folder"))))
     ancestors = ancestors.withColumn("ancestor", F.slice("folder", 1, F.col("depth")))
     above = lookup(ancestors, materialize(licensed), ["repo", "ancestor"])
-    nearest = F.max(F.struct("depth", "licence", "lowest", "path")).alias("nearest")
-    return materialize(above.where("licence IS NOT NULL").groupBy(FOLDER).agg(nearest))
+    nearest = F.max(F.struct("depth", "statements", "lowest", "path")).alias("nearest")
+    return materialize(above.where("statements IS NOT NULL").groupBy(FOLDER).agg(nearest))

@@ -1,14 +1,21 @@
 """Licence matching and inheritance."""
 
 import collections
+import itertools
 import math
+import random
 import re
 import textwrap
 
+import pytest
+from pyspark.sql import functions as F
+
 from halfstar.llm import licence_texts as texts
-from halfstar.llm.licences import UNRECOGNISED, match_passages, scan_licences
+from halfstar.llm.licence_matching import TemplateIndex
+from halfstar.llm.licence_texts import UNRECOGNISED
+from halfstar.llm.licences import scan_licences
 from halfstar.runtime import literal_table
-from tests.llm.corpus import prose, with_clashes
+from tests.llm.corpus import prose, with_clashes, words
 from tests.support import assert_same_rows, physical_plan
 
 FILES = "doc_id BIGINT, repo STRING, path STRING, text STRING"
@@ -24,26 +31,106 @@ def scanned(spark, files, *columns):
     return [tuple(row) for row in scan_licences(table).orderBy("doc_id").select(*columns).collect()]
 
 
-def test_cosines_against_the_formula(spark):
-    templates = [("A", "red red green blue"), ("A", "red pink"), ("B", "green black")]
-    passages = ["Red, green and blue", "black black green", "white", "pink red"]
-    frequency = {"red": 1, "green": 2, "blue": 1, "pink": 1, "black": 1}
+def terms_of(some_words):
+    return [*some_words, *map(" ".join, itertools.pairwise(some_words))]
+
 
-    def unit(text):
-        counts = collections.Counter(re.findall("[a-z]+", text.lower()))
-        raw = {t: (1 + math.log(n)) * math.log(3 / frequency.get(t, 1)) for t, n in counts.items()}
+def brute_force(segments, templates, min_similarity):
+    """`(template, start, end, cosine)` of the best of all runs of segments from each start."""
+    licences = {licence for licence, _ in templates}
+    used = {(term, licence) for licence, text in templates for term in terms_of(text.split())}
+    df = collections.Counter(term for term, _ in used)
+
+    def unit(some_words):
+        idf = {term: math.log((1 + len(licences)) / n) for term, n in df.items()}
+        counts = collections.Counter(terms_of(some_words))
+        raw = {term: (1 + math.log(n)) * idf.get(term, 1) for term, n in counts.items()}
         return {term: weight / math.hypot(*raw.values()) for term, weight in raw.items()}
 
-    def best(text):
-        cosines = [
-            (sum(w * unit(wording).get(term, 0) for term, w in unit(text).items()), licence)
-            for licence, wording in templates
-        ]
-        return max(cosines)
+    text = [word for segment in segments for word in segment]
+    bounds = [0, *itertools.accumulate(map(len, segments))]
+    for number, (_, wording) in enumerate(templates):
+        expected, size = unit(wording.split()), len(wording.split())
+        for start in bounds:
+            stops = [stop for stop in bounds if 0 < stop - start <= size + max(size // 4, 16)]
+            vectors = (unit(text[start:stop]) for stop in stops)
+            cosines = [sum(w * expected.get(t, 0) for t, w in v.items()) for v in vectors]
+            if max(cosines, default=0) >= min_similarity - 1e-9:
+                stop = next(s for s, cosine in zip(stops, cosines) if cosine > max(cosines) - 1e-9)
+                yield number, start, stop - 1, max(cosines)
+
+
+@pytest.mark.parametrize("min_similarity", [0.8, 0.5])
+def test_matches_equal_a_comparison_of_all_passages(spark, min_similarity):
+    draw, long = random.Random(1), words(1, 40) * 2
+    wordings = [long, long[:50], long[5:9], words(2, 12), words(3, 1)]
+    templates = list(zip("ABBCD", map(" ".join, wordings)))
+
+    def segments(seed):
+        text = words(seed, draw.choice([0, 90, 230]))
+        for wording in draw.sample(wordings, 3):
+            text += [word if draw.random() > 0.1 else "other" for word in wording]
+            text += words(-seed, draw.randrange(5))
+        cuts = sorted({0, len(text), *draw.sample(range(len(text)), len(text) // 4)})
+        return [text[a:b] for a, b in itertools.pairwise(cuts)]
+
+    files = [segments(seed) for seed in range(10, 22)] + [[words(4, 30)]]
+    breaks = itertools.cycle([". ", "\n * ", " */", "\n\n"])
+    rows = [(i, "".join(" ".join(s) + next(breaks) for s in own)) for i, own in enumerate(files)]
+    index = TemplateIndex(spark, templates, min_similarity)
+    table = literal_table(spark, rows, "digest INT, text STRING")
+    found = index.match(table.where(index.may_match(F.col("text"))))
+
+    matches = (brute_force(own, templates, min_similarity) for own in files)
+    expected = [(i, *match) for i, own in enumerate(matches) for match in own]
+    assert len(expected) > 50
+    assert_same_rows(found.select("digest", "template", "start", "end", "similarity"), expected)
+
+
+def test_tags_versions_restrictions_and_several_licences(spark):
+    tag, gpl = "// SPDX-License-Identifier: {}\nint x;", texts.GNU_HEADER.format("General", "3")
+    details = "\nSee the GNU General Public License for more details."
+    cited = "\n\nYou may apply the ordinary\nGNU General Public License, version 2.\n"
+    unchanged = ["GPL-3.0-only", "GPL-2.0-only", "MIT OR Apache-2.0", "MIT AND GPL-3.0"]
+    unchanged.append("(MIT OR ISC) AND GPL-2.0-or-later WITH Classpath-exception-2.0")
+    cases = {tag.format(expression): expression for expression in unchanged} | {
+        "<!-- spdx-license-identifier: (lgpl-2.1+ or mit)-->": "LGPL-2.1-or-later OR MIT",
+        tag.format("MIT AND Unheard-Of-1.0"): f"MIT AND {UNRECOGNISED}",
+        tag.format("GPL-3.0-or-later") + gpl + details: "GPL-3.0-or-later",
+        tag.format("MIT OR ISC") + gpl: "GPL-3.0 AND (MIT OR ISC)",
+        "This work is licensed under a CC BY-NC-ND 4.0.": "CC-BY-NC-ND-4.0",
+        "This file is distributed under the terms of the Creative Commons\n"
+        "Attribution-Non-Commercial 4.0 International.": "CC-BY-NC-4.0",
+        f"GNU LIBRARY GENERAL PUBLIC LICENSE\n Version 2, June 1991{cited}": "LGPL-2.0",
+        f"GNU GENERAL PUBLIC LICENSE\n Version 1, February 1989\n{details}": "GPL-1.0",
+        f"MOZILLA PUBLIC LICENSE\n Version 1.1\n{prose(1)}{texts.OLD_MOZILLA_HEADER}": "MPL-1.1",
+        f"Mozilla Public License Version 2.0\n{texts.MOZILLA_SECONDARY_LICENCES}": "MPL-2.0",
+        f"{MIT}\n{gpl}{details}": "GPL-3.0 AND MIT",
+        f"Parts are under the GNU GPL v2.{texts.MIT_TEXT}": "GPL-2.0 AND MIT",
+        "Frob is dual-licensed under the MIT License and the GNU GPL v3.": "GPL-3.0 AND MIT",
+        texts.GNU_HEADER.format("General", "4"): UNRECOGNISED,
+        "Licensed under the GNU General Public License.": UNRECOGNISED,
+        "Licensed under CC BY 4.0.\nThe logo: CC BY-NC 2.5.": f"CC-BY-4.0 AND {UNRECOGNISED}",
+        "This file is not licensed under the MIT License.": UNRECOGNISED,
+        texts.MIT_TEXT.replace("free of charge", "for non-commercial ends"): UNRECOGNISED,
+    }
+    files = [("r", f"{i}.src", text) for i, text in enumerate(cases)] + [("r", "LICENSE", MIT)]
+    found = scanned(spark, files, "licence", "licences")
+    assert [licence for licence, _ in found] == [*cases.values(), "MIT"]
+    assert found[4][1] == ["GPL-2.0-or-later", "ISC", "MIT"]
+
+
+def test_own_templates_need_no_word_about_licences(spark):
+    templates = [("Beer", "buy me a beer some day"), ("Same", "Buy me a beer, some day")]
+    files = literal_table(spark, [(1, "r", "a", f"{prose(1)} Buy me a beer some day!")], FILES)
+    assert scan_licences(files, templates).first().licence == "Beer"
+
 
-    table = literal_table(spark, enumerate(passages), "passage INT, text STRING")
-    found = match_passages(table, templates, 0.5).select("passage", "similarity", "licence")
-    assert_same_rows(found, [(i, *best(passages[i])) for i in (0, 1, 3)])
+def test_many_short_paragraphs_give_little_intermediate_data(spark, task_metrics):
+    text = "".join(f"MIT License{i % 10 or ''}\n\n" for i in range(1000))
+    with task_metrics() as tasks:
+        assert scanned(spark, [("r", "NOTICE", text)], "licence") == [("MIT",)]
+    assert 0 < sum(task.bytes_shuffled + task.bytes_written for task in tasks) < 10 * len(text)
 
 
 def test_headers_and_notices_anywhere_in_a_file(spark):
