@@ -59,7 +59,8 @@ def near_duplicate_classes(docs: DataFrame, settings: Settings = Settings()) ->
 
     `class_id` is the smallest id in the class, null only if all are, and `is_duplicate` marks the
     other documents. Null and empty texts form one class; other texts without words join only
-    their exact copies. A repeated row gives repeated results. Further columns are ignored.
+    their exact copies. A repeated row gives repeated results, and of different texts that tie for
+    the smallest id, one leads. An empty table gives no rows. Further columns are ignored.
     """
     rows, classes = _classify(docs, settings)
     return lookup(rows, classes, "digest", counts="n_rows").select(
@@ -90,7 +91,7 @@ def _classify(docs: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame
     )
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
-    forest = _link(nodes, materialize(_sign(_weigh(docs, nodes, settings), settings)), settings)
+    forest = _link(nodes, materialize(_weigh(docs, nodes, settings)), settings)
     texts = _with_root(nodes.select("node", "digest", "doc_id", "n_rows"), forest)
     key = row_key(F.col("digest")).alias("key")
     leaders = texts.groupBy("root").agg(
@@ -115,7 +116,7 @@ def _weigh(docs: DataFrame, nodes: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _sign(vectors: DataFrame, settings: Settings) -> DataFrame:
-    """`vectors` with the `load` of each and the keys of its `bands`."""
+    """`[digest, load, bands]`: how much each vector loads a task, and the keys of its bands."""
     n_bands, n_samples = settings.n_bands, settings.n_bands * settings.band_size
     sampler = WeightedSampler(n_samples, settings.seed)
     places = scramble(np.arange(n_samples))
@@ -127,16 +128,15 @@ def _sign(vectors: DataFrame, settings: Settings) -> DataFrame:
             samples = np.array([sampler.sample(s, counts * idf) for s, counts, idf in some])
             keys = scramble(samples.view(np.uint64) ^ places).reshape(-1, settings.band_size)
             bands = lists_of(keys.sum(axis=1).view(np.int64), np.full(len(batch), n_bands))
-            signed = batch.append_column("load", pa.array(sizes + TEXT_LOAD))
-            yield signed.append_column("bands", bands)
+            columns = [batch["digest"], sizes + TEXT_LOAD, bands]
+            yield pa.record_batch(columns, ["digest", "load", "bands"])
 
-    return vectors.mapInArrow(sign, f"{vectors.schema.toDDL()}, load LONG, bands ARRAY<LONG>")
+    return vectors.mapInArrow(sign, "digest BINARY, load LONG, bands ARRAY<LONG>")
 
 
-def _link(nodes: DataFrame, signed: DataFrame, settings: Settings) -> DataFrame:
+def _link(nodes: DataFrame, vectors: DataFrame, settings: Settings) -> DataFrame:
     """The components of all verified links, as `[node, parent]`."""
-    keys = signed.select("digest", "load", "bands").join(nodes.select("digest", "node"), "digest")
-    keys = materialize(keys)
+    keys = materialize(_sign(vectors, settings).join(nodes.select("digest", "node"), "digest"))
     entries = keys.select("node", "load", F.explode("bands").alias("band"))
     buckets = entries.groupBy("band").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
     members = lookup(entries, materialize(buckets.where("n > 1")), "band", counts="n")
@@ -144,7 +144,7 @@ def _link(nodes: DataFrame, signed: DataFrame, settings: Settings) -> DataFrame:
 
     def verified(sliced: DataFrame) -> DataFrame:
         tiles = _tiles(sliced).join(keys.select("node", "digest"), "node")
-        return _verify(tiles.join(signed.select("digest", *VECTOR), "digest"), settings.threshold)
+        return _verify(tiles.join(vectors.select("digest", *VECTOR), "digest"), settings.threshold)
 
     sliced = _slice(members, F.col("node") == F.col("pivot"), settings.slice_load)
     forest = connected_components(verified(sliced))

@@ -3,8 +3,8 @@
 A shingle weighs `count in the text * (1 + ln((1 + N) / (1 + df)))`, where `df` of all `N` distinct
 texts hold it. Every frequency is exact, whatever the size of the corpus.
 
-The texts are read in blocks, and each block deals its shingles out to buckets, as one row of arrays
-per bucket. A bucket counts them, and sends back to the blocks those that several texts hold.
+The texts are hashed into blocks of one size, which spreads any group of near copies evenly. A block
+counts its own shingles, has the counts totalled by `frequencies`, and weighs its texts by them.
 """
 
 from __future__ import annotations
@@ -12,25 +12,27 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-
-from halfstar.llm.arrays import lists_of, offsets_of, ranges, scramble, small_batches, tally
+from pyspark.sql import functions as F
+
+from halfstar.llm import frequencies
+from halfstar.llm.arrays import (
+    flat,
+    lists_of,
+    offsets_of,
+    ranges,
+    scramble,
+    sizes_of,
+    small_batches,
+    tally,
+)
 from halfstar.llm.words import split_words
 from halfstar.runtime import shuffle_partitions
 
-# In bytes of text. A block this large has few enough texts to number them in 16 bits.
-BLOCK_BYTES, BUCKET_BYTES = 1 << 22, 1 << 23
-BUCKETS_PER_TASK = 4
+BLOCK_BYTES = 1 << 22
 SHINGLES_PER_DRAW = 512
 
-# Just one row of a block lists the `digests` of its texts and their `sizes` in shingles.
-POSTINGS = (
-    "bucket LONG, block BINARY, digests ARRAY<BINARY>, sizes ARRAY<LONG>, "
-    "owners ARRAY<SHORT>, shingles ARRAY<LONG>, counts ARRAY<INT>"
-)
 VECTOR = ["shingles", "counts", "idf"]
 VECTORS = "digest BINARY, shingles ARRAY<LONG>, counts ARRAY<INT>, idf ARRAY<DOUBLE>"
 
@@ -47,7 +49,8 @@ def count_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray,
     placed = scramble(own_words + ranges(0, n_words[short]).astype(np.uint64))
     whole = np.add.reduceat(placed, offsets_of(n_words[short])[:-1])
     at = np.searchsorted(text, short)
-    return tally(np.insert(text, at, short), np.insert(shingles, at, whole).view(np.int64))
+    shingles = scramble(np.insert(shingles, at, whole))
+    return tally(np.insert(text, at, short), shingles.view(np.int64))
 
 
 def weigh_texts(
@@ -59,73 +62,39 @@ def weigh_texts(
     no similarity. No text is more similar to another than the share of its weight that lies in the
     remaining shingles. Texts that thus cannot reach `threshold`, or have no words, are left out.
     """
-    n_buckets = BUCKETS_PER_TASK * shuffle_partitions(texts.sparkSession)
-    n_buckets = max(n_buckets, n_bytes // BUCKET_BYTES)
+    n_blocks = frequencies.NODES_PER_TASK * shuffle_partitions(texts.sparkSession)
+    network = frequencies.Network.spanning(max(n_blocks, n_bytes // BLOCK_BYTES))
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in small_batches(batches, BLOCK_BYTES):
-            yield from _postings(block, size, n_buckets)
+    def count(block: pa.Table) -> pa.Table:
+        held = [count_shingles(part["text"], size)[1] for part in small_batches(block.to_batches())]
+        shingles, holders = np.unique(np.concatenate(held), return_counts=True)
+        return network.send(block["node"][0].as_py(), shingles, holders)
 
-    def gather(block: pa.Table) -> pa.Table:
-        return _vectors(block, n_texts, threshold)
+    def weigh(block: pa.Table, answers: pa.Table) -> pa.Table:
+        shared, parts = frequencies.summed(answers), small_batches(block.to_batches())
+        return pa.concat_tables(_vectors(part, size, shared, n_texts, threshold) for part in parts)
 
-    # The order makes a task that is run again cut the same blocks.
-    postings = texts.sortWithinPartitions("digest").mapInArrow(deal, POSTINGS)
-    shared = postings.groupBy("bucket").applyInArrow(_shared, f"{POSTINGS}, df ARRAY<LONG>")
-    return shared.groupBy("block").applyInArrow(gather, VECTORS)
+    node = F.pmod(F.xxhash64("digest"), F.lit(network.n_nodes)).cast("int")
+    blocks = network.at_nodes(texts.withColumn("node", node))
+    answers = network.answers(blocks.applyInArrow(count, frequencies.MESSAGES))
+    return blocks.cogroup(network.at_nodes(answers)).applyInArrow(weigh, VECTORS)
 
 
 def vectors_in(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each row with the `VECTOR` columns: its shingles, their counts and their IDFs."""
-    bounds = offsets_of(pc.list_value_length(batch["shingles"]).to_numpy())[1:]
-    return zip(*(np.split(_flat(batch[name]), bounds)[:-1] for name in VECTOR))
-
-
-def _flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy()
-
-
-def _postings(block: pa.RecordBatch, size: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
-    """The `POSTINGS` of a block, which is known by its first digest."""
-    owners, shingles, counts = count_shingles(block["text"], size)
-    if not len(shingles):
-        return
-    bucket = (scramble(shingles) % n_buckets).astype(np.min_scalar_type(n_buckets))
-    order = np.argsort(bucket, kind="stable")
-    buckets, lengths = np.unique(bucket[order], return_counts=True)
-    name = block["digest"][0]
-    listed = len(block) * (np.arange(len(buckets)) == int.from_bytes(name.as_py()) % len(buckets))
-    yield pa.record_batch(
-        {
-            "bucket": buckets.astype(np.int64),
-            "block": pa.repeat(name, len(buckets)),
-            "digests": lists_of(block["digest"], listed),
-            "sizes": lists_of(np.bincount(owners, counts, len(block)).astype(np.int64), listed),
-            "owners": lists_of(owners.astype(np.int16)[order], lengths),
-            "shingles": lists_of(shingles[order], lengths),
-            "counts": lists_of(counts.astype(np.int32)[order], lengths),
-        }
-    )
-
-
-def _shared(bucket: pa.Table) -> pa.Table:
-    """The rows of a bucket with only the shingles that several texts hold, and their `df`."""
-    entry = pd.factorize(_flat(bucket["shingles"]))[0]
-    frequency = np.bincount(entry)[entry]
-    kept = np.flatnonzero(frequency > 1)
-    bounds = offsets_of(pc.list_value_length(bucket["shingles"]).to_numpy())
-    lengths = np.diff(np.searchsorted(kept, bounds))
-    columns = dict(zip(bucket.column_names, bucket.columns))
-    for name in ("owners", "shingles", "counts"):
-        columns[name] = lists_of(_flat(bucket[name])[kept], lengths)
-    return pa.table(columns | {"df": lists_of(frequency[kept], lengths)})
-
-
-def _vectors(block: pa.Table, n_texts: int, threshold: float) -> pa.Table:
-    """The `VECTORS` of a block's texts, from the rows that came back to it."""
-    digests, sizes = pc.list_flatten(block["digests"]), _flat(block["sizes"])
-    owners, shingles, counts = (_flat(block[name]) for name in ("owners", "shingles", "counts"))
-    idf = 1 + np.log((1 + n_texts) / (1 + _flat(block["df"])))
+    bounds = offsets_of(sizes_of(batch["shingles"]))[1:]
+    return zip(*(np.split(flat(batch[name]), bounds)[:-1] for name in VECTOR))
+
+
+def _vectors(
+    texts: pa.RecordBatch, size: int, frequent: tuple, n_texts: int, threshold: float
+) -> pa.Table:
+    """The `VECTORS` of some texts, given the shingles that several texts hold and their `df`."""
+    digests, (owners, shingles, counts) = texts["digest"], count_shingles(texts["text"], size)
+    sizes, counts = np.bincount(owners, counts, len(texts)), counts.astype(np.int32)
+    df = frequencies.totals_of(shingles, *frequent)
+    owners, shingles, counts = owners[df > 1], shingles[df > 1], counts[df > 1]
+    idf = 1 + np.log((1 + n_texts) / (1 + df[df > 1]))
     shared = np.bincount(owners, counts * idf, len(sizes))
     unique = (sizes - np.bincount(owners, counts, len(sizes))) * (1 + np.log((1 + n_texts) / 2))
     hopeful = (sizes > 0) & (shared >= (threshold - 1e-9) * (shared + unique))
