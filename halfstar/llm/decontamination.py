@@ -5,14 +5,19 @@ Spaced seeds (Ma, Tromp and Li, 2002) find the places to check: a mask hashes th
 ones and ignores those under its zeros, and wherever the two differences fall, one of the masks
 avoids both. The seeds of both sides are joined, and the words around each hit are compared.
 
-A Bloom filter of the benchmark's seeds, of bounded size, keeps nearly all of the documents' seeds
+A seed that the benchmark has in many contexts, such as the stem of a question, would bring every
+document that holds it to all of them. It is therefore joined together with a second key: in turn,
+each choice of five more words that would complete an overlap. That loses nothing, and only true
+overlaps meet. An item too short to fill a window is its own seed, and must occur whole.
+
+A Bloom filter of the benchmark's keys, of bounded size, keeps nearly all of the documents' keys
 out of the join. It changes no result.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -20,15 +25,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import lists_of, offsets_of, small_batches
+from halfstar.llm.arrays import lists_of, offsets_of, scramble, small_batches
 from halfstar.llm.bloom import bloom_filter, may_be_in, passing
 from halfstar.llm.columns import let, packed, row_key, text_digest, unpacked, whole_text
 from halfstar.llm.words import Words, split_words
-from halfstar.operators.joins import lookup
-from halfstar.runtime import materialize
+from halfstar.operators.joins import lookup, rows_in, rows_not_in
+from halfstar.runtime import materialize, materialize_all
+
+# An item of fewer words may occur by chance, so finding it does not condemn a document.
+MIN_WORDS = 6
 
-SEEDS_PER_BATCH = 1 << 14
-SEEDS = "seed LONG, word LONG, span LONG, start LONG, end LONG, n_words LONG, context ARRAY<INT>"
+# A seed with more contexts than this in the benchmark is joined with second keys.
+MOST_CONTEXTS = 8
+
+SEEDS_PER_BATCH = 1 << 12
+SEEDS = (
+    "probe LONG, seed LONG, word LONG, span LONG, start LONG, end LONG, n_words LONG, "
+    "context ARRAY<INT>"
+)
 PASSAGE = ["seed", "expected", "needed"]
 
 
@@ -39,10 +53,27 @@ class SeedFamily(NamedTuple):
     window: int = 13
     substitutions: int = 2
 
+    @property
+    def needed(self) -> int:
+        """How many words of a window have to agree."""
+        return self.window - self.substitutions
+
     def picks(self) -> list[list[int]]:
         """The offsets of each mask's ones."""
         return [[i for i, bit in enumerate(mask.strip("0")) if bit == "1"] for mask in self.masks]
 
+    def around(self) -> np.ndarray:
+        """The offsets from a seed's first word that a window with the seed in it can reach."""
+        return np.arange(min(picks[-1] for picks in self.picks()) + 1 - self.window, self.window)
+
+    def completions(self, picks: list[int]) -> np.ndarray:
+        """For each way to add to a mask's ones until a window has enough: which of `around`."""
+        n_more = max(self.needed - len(picks), 0)
+        starts = range(picks[-1] + 1 - self.window, 1)
+        free = (sorted(set(range(at, at + self.window)) - set(picks)) for at in starts)
+        ways = sorted({more for places in free for more in itertools.combinations(places, n_more)})
+        return np.array([np.isin(self.around(), more) for more in ways])
+
     def is_lossless(self) -> bool:
         """Whether some mask fits into the window however the substitutions fall."""
         placements = [
@@ -54,6 +85,20 @@ class SeedFamily(NamedTuple):
         return all(any(ones.isdisjoint(fault) for ones in placements) for fault in faults)
 
 
+class _Index(NamedTuple):
+    """A benchmark, ready to be joined.
+
+    `items` is `[*PASSAGE, item_id, item_word]`, every seed with its context and where it stands.
+    `probes` is `[probe, group]`, the keys to join on. `groups` is `[group, *PASSAGE, is_spare]`,
+    what to compare for each. The passages of a second key all fare alike, so all but one are spare.
+    """
+
+    items: DataFrame
+    probes: DataFrame
+    groups: DataFrame
+    sower: _Sower
+
+
 def find_overlaps(
     docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily()
 ) -> DataFrame:
@@ -61,12 +106,12 @@ def find_overlaps(
 
     `start` and `end` are code points of the document, `n_words` the words between them, and
     `agreeing` the most equal words in one window. Case and punctuation play no role. An item too
-    short for a window must occur whole, and one shorter than every mask matches nothing, like a
-    null or empty text. Items that share a passage are all listed. Repeated rows count once, and
-    further columns are ignored.
+    short for a window must occur whole, however short it is. A text without words, such as a null
+    or empty one, matches nothing. Items that share a passage are all listed. Repeated rows count
+    once, further columns are ignored, and an empty table on either side gives no rows.
     """
-    items = _item_seeds(benchmark, family)
-    hits = _verified_hits(docs, items, family).join(items, PASSAGE)
+    index = _index(benchmark, family, min_words=1)
+    hits = lookup(materialize(_verified_hits(docs, index)), index.items, PASSAGE)
     alignment = (F.col("word") - F.col("item_word")).alias("alignment")
     overlaps = hits.groupBy("key", "doc_id", "item_id", alignment).agg(
         F.min("start").alias("start"),
@@ -78,97 +123,194 @@ def find_overlaps(
 
 
 def flag_contaminated(
-    docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    family: SeedFamily = SeedFamily(),
+    min_words: int = MIN_WORDS,
 ) -> DataFrame:
-    """`[doc_id, contaminated, n_items, longest_overlap]` for every row; equal ids fare alike."""
+    """`[doc_id, contaminated, n_items, longest_overlap, n_short_items]` for every row.
+
+    Items of under `min_words` are counted apart and contaminate nothing. Equal ids fare alike.
+    """
+    item, counts = F.struct("item_id"), F.col("agreeing") >= min(min_words, family.needed)
     found = find_overlaps(docs, benchmark, family).groupBy("doc_id")
-    found = found.agg(
-        F.count_distinct(F.struct("item_id")).alias("n_items"),
-        F.max("n_words").alias("longest_overlap"),
-    )
-    flagged = lookup(docs.select("doc_id"), materialize(found), "doc_id")
-    flagged = flagged.fillna(0, ["n_items", "longest_overlap"])
-    contaminated = (F.col("n_items") > 0).alias("contaminated")
-    return flagged.select("doc_id", contaminated, "n_items", "longest_overlap")
+    figures = {
+        "n_items": F.count_distinct(F.when(counts, item)),
+        "longest_overlap": F.max(F.when(counts, F.col("n_words"))),
+        "n_short_items": F.count_distinct(F.when(~counts, item)),
+    }
+    found = materialize(found.agg(*(figure.alias(name) for name, figure in figures.items())))
+    flagged = lookup(docs.select("doc_id"), found, "doc_id").fillna(0, list(figures))
+    return flagged.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), *figures)
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    family: SeedFamily = SeedFamily(),
+    min_words: int = MIN_WORDS,
 ) -> DataFrame:
-    """The rows of `docs` whose own text overlaps no item, unchanged and repeats included."""
-    hits = _verified_hits(docs, _item_seeds(benchmark, family), family)
+    """The rows of `docs` whose own text overlaps no item of `min_words`, repeats included."""
+    index = _index(benchmark, family, min_words)
+    hits = _verified_hits(docs, index._replace(groups=index.groups.where("NOT is_spare")))
     leaks = materialize(hits.select("key").distinct())
     rows, in_doubt = packed(docs, key=row_key(text_digest())), may_be_in(leaks, "key")
     cleared = rows.where(in_doubt).join(leaks, "key", "left_anti")
     return unpacked(rows.where(~in_doubt)).union(unpacked(cleared))
 
 
-def _item_seeds(benchmark: DataFrame, family: SeedFamily) -> DataFrame:
-    """`[*PASSAGE, item_id, item_word]`: every seed with its context, and where it stands."""
+def _index(benchmark: DataFrame, family: SeedFamily, min_words: int) -> _Index:
+    """Index the items that have at least `min_words`, or enough for a window."""
     if not family.is_lossless():
         raise ValueError(f"these masks would miss overlaps: {family}")
-    needed = F.least("n_words", F.lit(family.window - family.substitutions))
-    seeds = _seeds(benchmark.select("item_id", whole_text().alias("text")), family, None)
-    seeds = seeds.withColumnsRenamed({"context": "expected", "word": "item_word"})
-    return materialize(seeds.withColumn("needed", needed).select(*PASSAGE, "item_id", "item_word"))
+    texts = benchmark.select("item_id", whole_text().alias("text"))
+
+    def passages(sower: _Sower) -> DataFrame:
+        seeds = sower.sow(texts).withColumn("needed", F.least("n_words", F.lit(family.needed)))
+        return seeds.withColumnsRenamed({"context": "expected", "word": "item_word"})
+
+    sower = _Sower(family, lengths=range(min_words, family.needed))
+    items = materialize(passages(sower).select(*PASSAGE, "item_id", "item_word"))
+    contexts = items.select(PASSAGE).distinct()
+    sizes = contexts.groupBy("seed", "needed").agg(F.count("*").alias("n"))
+    most = dict(sizes.groupBy("needed").agg(F.max("n")).collect())
+    sower = sower._replace(lengths=sorted(most.keys() - {family.needed}))
+
+    def by_seed(contexts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        groups = contexts.select(F.col("seed").alias("group"), *PASSAGE)
+        probes = groups.select(F.col("seed").alias("probe"), "group").distinct()
+        return probes, groups.withColumn("is_spare", F.lit(False))
+
+    tables = by_seed(contexts)
+    if most.get(family.needed, 0) > MOST_CONTEXTS:
+        frequent = sizes.where((F.col("n") > MOST_CONTEXTS) & (F.col("needed") == family.needed))
+        frequent = materialize(frequent.drop("n"))
+        sower = sower._replace(frequent=bloom_filter(frequent.select("seed")))
+        completed = materialize(passages(sower).where("probe != seed").select("probe", *PASSAGE))
+        plain, refined = by_seed(rows_not_in(contexts, frequent)), rows_in(completed, frequent)
+        tables = map(DataFrame.unionByName, plain, _by_second_key(refined))
+    probes, groups = materialize_all(*tables)
+    sower = sower._replace(wanted=bloom_filter(probes.select("probe")))
+    return _Index(items, probes, groups, sower)
+
+
+def _by_second_key(completed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The probes and groups of `[probe, *PASSAGE]`. Probes of the same passages share a group."""
+    passage = F.xxhash64(F.to_json(F.struct(*PASSAGE)))
+    completed = materialize(completed.distinct().withColumn("passage", passage))
+    probes = completed.groupBy("probe").agg(
+        F.bit_xor("passage").alias("group"),
+        F.min("passage").alias("first"),
+        F.count("*").alias("n"),
+    )
+    probes = materialize(probes)
+    is_spare = (F.col("passage") != F.col("first")).alias("is_spare")
+    groups = lookup(completed, probes, "probe", counts="n").select("group", *PASSAGE, is_spare)
+    return probes.select("probe", "group"), groups.distinct()
 
 
-def _verified_hits(docs: DataFrame, items: DataFrame, family: SeedFamily) -> DataFrame:
-    """The seeds of `docs` that agree with a `PASSAGE`, compared once however many items hold it."""
-    tests = materialize(items.select(PASSAGE).distinct())
+def _candidates(docs: DataFrame, index: _Index) -> DataFrame:
+    """The seeds of `docs`, each beside every `PASSAGE` that it has to be compared with."""
     texts = docs.select("doc_id", row_key(text_digest()).alias("key"), whole_text().alias("text"))
-    hits = _seeds(texts, family, bloom_filter(tests.select("seed"))).join(tests, "seed")
+    hits = lookup(materialize(index.sower.sow(texts).drop("seed")), index.probes, "probe")
+    hits = materialize(hits.where("group IS NOT NULL").drop("probe").distinct())
+    return lookup(hits, index.groups, "group")
+
+
+def _verified_hits(docs: DataFrame, index: _Index) -> DataFrame:
+    """The seeds of `docs` that agree with a `PASSAGE`, compared once however many items hold it."""
     # A generator keeps the optimiser from repeating the comparison inside the filter.
-    agreeing = F.explode(F.array(_agreement(family.window))).alias("agreeing")
-    return hits.select("*", agreeing).where(F.col("agreeing") >= F.col("needed"))
+    agreeing = F.explode(F.array(_agreement(index.sower.family.window))).alias("agreeing")
+    compared = _candidates(docs, index).select("*", agreeing).drop("context")
+    return compared.where(F.col("agreeing") >= F.col("needed"))
 
 
 def _agreement(window: int) -> Column:
-    """The most words that `context` and `expected` have alike within one window."""
+    """The most words that `context` and `expected` have alike in a window that holds the seed."""
 
     def best(same: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(same) - window + 1)
+        last = F.size(same) - window + 1
+        starts = F.sequence(F.greatest(last - window + F.col("span").cast("int"), F.lit(1)), last)
         counts = F.transform(starts, lambda at: F.size(F.array_compact(F.slice(same, at, window))))
         return F.array_max(counts)
 
     return let(F.zip_with("context", "expected", lambda a, b: F.when(a == b, a)), best)
 
 
-def _seeds(texts: DataFrame, family: SeedFamily, cells: np.ndarray | None) -> DataFrame:
-    """The other columns of `texts` with each of its `SEEDS` that passes the filter `cells`."""
-    masks = family.picks()
-    around = np.arange(min(picks[-1] for picks in masks) + 1 - family.window, family.window)
-
-    def sow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            words = split_words(batch["text"])
-            for picks in masks:
-                first, seeds = words.grams(picks)
-                passed = np.arange(len(seeds)) if cells is None else passing(seeds, cells)
-                for at in range(0, len(passed), SEEDS_PER_BATCH):
-                    some = passed[at : at + SEEDS_PER_BATCH]
-                    owners = batch.drop_columns("text").take(words.text[first[some]])
-                    found = _describe(words, first[some], seeds[some], picks[-1] + 1, around)
-                    yield pa.record_batch(dict(zip(owners.column_names, owners.columns)) | found)
-
-    return texts.mapInArrow(sow, f"{texts.drop('text').schema.toNullable().toDDL()}, {SEEDS}")
-
-
-def _describe(
-    words: Words, first: np.ndarray, seeds: np.ndarray, span: int, around: np.ndarray
-) -> dict:
-    """The `SEEDS` columns. Places of the context that lie outside the text are null."""
-    text, bounds = words.text[first], offsets_of(words.per_text())
-    places = first[:, None] + around
-    outside = (places < bounds[text, None]) | (places >= bounds[text + 1, None])
-    context = words.hashes.take(places.ravel(), mode="clip").astype(np.int32)
-    context = pa.array(context, mask=outside.ravel())
-    return {
-        "seed": seeds.view(np.int64),
-        "word": first - bounds[text],
-        "span": np.full(len(first), span),
-        "start": words.starts[first],
-        "end": words.ends[first + span - 1],
-        "n_words": np.diff(bounds)[text],
-        "context": lists_of(context, np.full(len(first), len(around))),
-    }
+class _Sower(NamedTuple):
+    """Lists the `SEEDS` of texts, each with the key to join it on, its `probe`.
+
+    Every seed is its own probe, and one in the filter `frequent` also has a probe for each second
+    key. Runs of the `lengths` of short items are seeds too. `wanted` filters the probes of
+    documents; without it the texts are items, of which a short one is a seed only as a whole.
+    """
+
+    family: SeedFamily
+    lengths: Sequence[int]
+    frequent: np.ndarray | None = None
+    wanted: np.ndarray | None = None
+
+    def sow(self, texts: DataFrame) -> DataFrame:
+        """The other columns of `texts` with each of its `SEEDS`."""
+        completions = [self.family.completions(picks) for picks in self.family.picks()]
+        names = texts.drop("text").columns
+
+        def sow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in small_batches(batches):
+                words = split_words(batch["text"])
+                for span, first, seeds, probes in self._probes(words, completions):
+                    for some in self._passing(probes, self.wanted):
+                        owners = batch.select(names).take(words.text[first[some]])
+                        keys = {"probe": probes[some].view(int), "seed": seeds[some].view(int)}
+                        columns = keys | self._describe(words, first[some], span)
+                        yield pa.record_batch(dict(zip(names, owners.columns)) | columns)
+
+        return texts.mapInArrow(sow, f"{texts.drop('text').schema.toNullable().toDDL()}, {SEEDS}")
+
+    def _probes(self, words: Words, completions: list[np.ndarray]) -> Iterator[tuple]:
+        """`(span, first words, seeds, probes)`, mask by mask."""
+        sizes = words.per_text()
+        for length in self.lengths:
+            first, seeds = words.grams(range(length))
+            kept = sizes[words.text[first]] == length if self.wanted is None else slice(None)
+            yield length, first[kept], (whole := scramble(seeds[kept])), whole
+
+        for picks, ways in zip(self.family.picks(), completions):
+            first, seeds = words.grams(picks)
+            if self.wanted is None:
+                kept = sizes[words.text[first]] >= self.family.needed
+                first, seeds = first[kept], seeds[kept]
+            yield picks[-1] + 1, first, seeds, seeds
+
+            factors = ways * (scramble(np.arange(ways.shape[1])) | 1)
+            for some in () if self.frequent is None else self._passing(seeds, self.frequent):
+                context, outside = self._context(words, first[some])
+                hit, way = np.nonzero(~(outside @ ways.T))
+                probes = seeds[some[hit]] + scramble((context @ factors.T)[hit, way])
+                yield picks[-1] + 1, first[some[hit]], seeds[some[hit]], probes
+
+    @staticmethod
+    def _passing(hashes: np.ndarray, cells: np.ndarray | None) -> list[np.ndarray]:
+        passed = np.arange(len(hashes)) if cells is None else passing(hashes, cells)
+        return [passed[at : at + SEEDS_PER_BATCH] for at in range(0, len(passed), SEEDS_PER_BATCH)]
+
+    def _context(self, words: Words, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The words around each seed, and which of those places lie outside its text."""
+        text, bounds = words.text[first], offsets_of(words.per_text())
+        places = first[:, None] + self.family.around()
+        outside = (places < bounds[text, None]) | (places >= bounds[text + 1, None])
+        return words.hashes.take(places, mode="clip"), outside
+
+    def _describe(self, words: Words, first: np.ndarray, span: int) -> dict:
+        """Where seeds stand, and their contexts, which are null outside the text."""
+        text, bounds = words.text[first], offsets_of(words.per_text())
+        context, outside = self._context(words, first)
+        values = pa.array(context.astype(np.int32).ravel(), mask=outside.ravel())
+        return {
+            "word": first - bounds[text],
+            "span": np.full(len(first), span),
+            "start": words.starts[first],
+            "end": words.ends[first + span - 1],
+            "n_words": np.diff(bounds)[text],
+            "context": lists_of(values, np.full(len(first), context.shape[1])),
+        }

@@ -2,8 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
+from halfstar.llm import decontamination
 from halfstar.llm.decontamination import (
     SeedFamily,
     drop_contaminated,
@@ -65,7 +67,71 @@ def test_all_items_that_share_a_passage_are_counted(spark, no_broadcast):
     items = [(i, " ".join(words(10 + i, 5 * i) + shared)) for i in (1, 2, 3)]
     items = benchmark(spark, [*items, items[0], (None, items[0][1]), (4, prose(4))])
     docs = documents(spark, [(1, " ".join(shared[20:40])), (2, prose(2))])
-    assert_same_rows(flag_contaminated(docs, items), [(1, True, 4, 20), (2, False, 0, 0)])
+    assert_same_rows(flag_contaminated(docs, items), [(1, True, 4, 20, 0), (2, False, 0, 0, 0)])
+
+
+@pytest.fixture
+def compared(monkeypatch):
+    """The numbers of rows that have gone into the comparison of contexts."""
+    counts, candidates = [], decontamination._candidates
+
+    def counted(*arguments):
+        rows = candidates(*arguments)
+        counts.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(decontamination, "_candidates", counted)
+    return counts
+
+
+def as_rows(texts):
+    return [(number, " ".join(text)) for number, text in enumerate(texts)]
+
+
+def test_second_keys_lose_no_overlap(spark, monkeypatch):
+    draw = random.Random(2)
+    items, texts = [words(-n, n) for n in (7, 11, 12, 13, 30)], []
+    for seed in range(100, 400):
+        passage = [word if draw.random() > 0.15 else "other" for word in draw.choice(items)]
+        texts.append(words(seed, draw.randrange(3)) + passage + words(-seed, draw.randrange(3)))
+    tables = documents(spark, as_rows(texts)), benchmark(spark, as_rows(items))
+    by_seeds_alone = find_overlaps(*tables).collect()
+    monkeypatch.setattr(decontamination, "MOST_CONTEXTS", 0)
+    assert len(by_seeds_alone) > 100
+    assert_same_rows(find_overlaps(*tables), by_seeds_alone)
+
+
+@pytest.mark.parametrize("stem_words", [6, 8])
+def test_a_shared_stem_costs_documents_plus_items(spark, compared, stem_words):
+    stem = "which of the following is the most likely".split()[:stem_words]
+    items = [stem + words(i, 12) for i in range(2000)]
+    texts = [words(-i - 5000, 9) + stem + words(i + 9000, 12) for i in range(1000)]
+    for i in range(0, 1000, 50):
+        texts[i][9:] = [*stem, "one", "two", *items[i][stem_words + 2 :]]
+
+    # Outside the stem all words are random, so only stem against stem can reach eleven of them.
+    same = np.array([text[9:22] for text in texts])[:, None] == np.array(items)[:, :13]
+    pairs = np.argwhere(same.sum(axis=2) >= 11).tolist()
+    assert len(pairs) >= 20 and all(overlaps(texts[i], items[j]) for i, j in pairs)
+    found = find_overlaps(documents(spark, as_rows(texts)), benchmark(spark, as_rows(items)))
+    assert_same_rows(found.select("doc_id", "item_id"), pairs)
+    assert compared[0] < 10_000
+
+
+def test_a_leak_that_all_items_share_is_compared_with_few_of_them(spark, compared):
+    items = [words(1, 14) + words(10 + i, 8) for i in range(500)]
+    texts = [words(1, 14) + words(-1000 - i, 8) for i in range(200)] + [words(2, 30)]
+    kept = drop_contaminated(documents(spark, as_rows(texts)), benchmark(spark, as_rows(items)))
+    assert [row.doc_id for row in kept.collect()] == [200] and compared[0] < 50 * 200
+
+
+def test_short_items_are_matched_whole_and_counted_apart(spark):
+    items = benchmark(spark, [(1, "Why?"), (2, "what is two plus two"), (3, "is it two plus")])
+    docs = documents(spark, [(1, f"{prose(1)} What is two plus two, and why?"), (2, "what is two")])
+    found = find_overlaps(docs, items).select("doc_id", "item_id", "n_words")
+    assert_same_rows(found, [(1, 1, 1), (1, 2, 5)])
+    assert_same_rows(flag_contaminated(docs, items), [(1, False, 0, 0, 2), (2, False, 0, 0, 0)])
+    assert [row.doc_id for row in drop_contaminated(docs, items, min_words=5).collect()] == [2]
 
 
 def test_odd_rows(spark):
@@ -79,5 +145,6 @@ def test_odd_rows(spark):
     assert_same_rows(kept.select("doc_id", "text"), odd_rows())
     flagged = flag_contaminated(docs, items)
     assert flagged.count() == docs.count()
-    assert_same_rows(flagged.where("contaminated"), [(1, True, 1, 20), (None, True, 1, 20)] * 2)
+    expected = [(1, True, 1, 20, 0), (None, True, 1, 20, 0)] * 2
+    assert_same_rows(flagged.where("contaminated"), expected)
     assert drop_contaminated(docs, benchmark(spark, [])).count() == docs.count()
