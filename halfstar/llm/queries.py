@@ -7,6 +7,9 @@
 | `benchmark` | `item_id`, `text` |
 | `pages` | `page_id`, `url`, `html` |
 | `embeddings` | `vec_id`, `embedding`, `label` |
+| `captures` | `page_id`, `url`, `fetched_at` |
+| `list_changes` | `list_name`, `entry`, `dated`, `action` |
+| `source_files` | `doc_id`, `repo`, `path`, `text` |
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from halfstar.llm.byte_pairs import BytePairModel
 from halfstar.llm.decontamination import flag_contaminated
 from halfstar.llm.embedding_duplicates import find_duplicate_vectors
 from halfstar.llm.lexical_search import rank_documents
+from halfstar.llm.licences import scan_licences
 from halfstar.llm.near_duplicates import near_duplicate_classes
 from halfstar.llm.neighbours import nearest_neighbours
 from halfstar.llm.pieces import compile_model, encode_documents
@@ -29,6 +33,7 @@ from halfstar.llm.quality import QualityModel, train_quality_model
 from halfstar.llm.secrets import BASE_RULES, find_secrets
 from halfstar.llm.supervision import labelled_examples
 from halfstar.llm.toxicity import train_toxicity_model
+from halfstar.llm.url_lists import judge_captures
 from halfstar.runtime import materialize, output_dir, spread
 from halfstar.sources.tables import table_path
 
@@ -72,6 +77,17 @@ def piece_table(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     return encoded.select("doc_id", "ids", F.size("ids").alias("n_pieces"), "round_trip")
 
 
+def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every capture by the block and allow lists as they stood when it was fetched."""
+    captures = read_corpus(spark, data_dir, "captures").select("page_id", "url", "fetched_at")
+    return judge_captures(captures, read_corpus(spark, data_dir, "list_changes"))
+
+
+def scan_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every file the licences that it states, or else those that it inherits."""
+    return scan_licences(read_corpus(spark, data_dir, "source_files"))
+
+
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its probability of being good text, learned from four fifths of them."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")

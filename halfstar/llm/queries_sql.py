@@ -1,5 +1,33 @@
 """The results of the corpus jobs restated in DuckDB SQL, where SQL can state them."""
 
+# For plain web addresses: a host in lower case, without a user or a port.
+FILTER_URLS = """
+WITH daily AS (
+    SELECT list_name, rtrim(regexp_replace(entry, '^https?://|[?#].*', '', 'g'), '/') AS entry,
+           dated, max(list_position(['remove', 'allow', 'block'], action)) AS action
+    FROM list_changes WHERE entry <> '' GROUP BY ALL
+), turns AS (
+    SELECT * FROM daily
+    QUALIFY action IS DISTINCT FROM lag(action) OVER (PARTITION BY list_name, entry ORDER BY dated)
+), intervals AS (
+    SELECT *, lead(dated) OVER (PARTITION BY list_name, entry ORDER BY dated) AS valid_to,
+           split_part(entry, '/', 1) AS host, regexp_extract(entry || '/', '/.*') AS path
+    FROM turns
+), visits AS (
+    SELECT *, DATE '1970-01-01' + floor(epoch(fetched_at) / 86400)::INT AS day,
+           regexp_extract(url, '://([^/]+)', 1) AS host,
+           regexp_extract(url, '://[^/]+([^?#]*)', 1) || '/' AS path
+    FROM captures
+)
+SELECT page_id, url, fetched_at, coalesce(action = 3, false) AS blocked, list_name, entry,
+       dated AS valid_from, valid_to
+FROM visits v LEFT JOIN intervals i
+  ON action > 1 AND dated <= day AND day < coalesce(valid_to, DATE '9999-01-01')
+ AND ends_with('.' || v.host, '.' || i.host) AND starts_with(v.path, i.path)
+QUALIFY row_number() OVER (
+    PARTITION BY page_id ORDER BY len(i.host) DESC, len(i.path) DESC, action DESC, list_name
+) = 1"""
+
 ARCHIVE_PAGES = """
 WITH payloads AS (
     SELECT page_id,

@@ -4,6 +4,7 @@ A list is a log of dated changes, `[list_name, entry, dated, action]`. The actio
 `allow` or `remove` and holds from the start of its UTC day until the entry's next change. An entry
 is a domain, which covers its subdomains, optionally followed by a path, which covers whole
 segments below it. Scheme, user, port, query and fragment play no role, nor does a host's case.
+Times may be dates, timestamps, texts or seconds since 1970. One without a zone is taken as UTC.
 
 Only built-in Spark functions are used.
 """
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.functions.times import utc_date
 from halfstar.llm.columns import packed, unpacked
 from halfstar.operators.joins import lookup
 from halfstar.runtime import materialize
@@ -24,7 +26,7 @@ HOST_AND_PATH = (
     r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"
     r"(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
 )
-SECONDS_PER_DAY = 86_400
+TIME_WITH_ZONE = r":[\d.]+ ?[A-Za-z+-]"
 
 VISIT = ["host", "path", "day"]
 VERDICT = ["list_name", "entry", "valid_from", "valid_to"]
@@ -43,7 +45,7 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     daily = usable.select(
         "list_name",
         _entry(host, path).alias("entry"),
-        F.col("dated").cast("date").alias("valid_from"),
+        _utc_day(changes, "dated").alias("valid_from"),
         action.alias("action"),
     )
     daily = daily.groupBy("list_name", "entry", "valid_from").agg(F.max("action").alias("action"))
@@ -64,7 +66,8 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     Among the entries in force, the longest domain decides, then the longest path, then `block`
     before `allow`, then the first list by name. A capture that none covers, or that has no URL or
     time, is not blocked and has nulls in `list_name`, `entry`, `valid_from` and `valid_to`. These
-    five columns replace any of the same names. Repeated captures stay repeated.
+    five columns replace any of the same names. Repeated captures stay repeated. Without changes
+    nothing is blocked, and without captures there are no rows.
     """
     intervals = materialize(validity_intervals(changes))
     depths = (F.coalesce(F.max(F.size(part)), F.lit(0)) for part in _host_and_path(F.col("entry")))
@@ -72,12 +75,11 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
 
     # No entry looks deeper into a URL than this, so captures that agree so far share a verdict.
     host, path = _host_and_path(F.col("url"))
-    seconds = F.unix_micros(F.col("fetched_at").cast("timestamp")) / 1e6
     rows = packed(
         captures,
         host=F.slice(host, 1, n_labels),
         path=F.slice(path, 1, n_segments),
-        day=F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int")),
+        day=_utc_day(captures, "fetched_at"),
     )
     visits = materialize(rows.select(VISIT).distinct())
     judged = lookup(rows, materialize(_verdicts(visits, intervals)), VISIT)
@@ -101,6 +103,17 @@ def _verdicts(visits: DataFrame, intervals: DataFrame) -> DataFrame:
     return active.groupBy(VISIT).agg(winner).select(*VISIT, *fields)
 
 
+def _utc_day(rows: DataFrame, name: str) -> Column:
+    """The day of a time, whatever its type and the session's time zone."""
+    time, ((_, kind),) = F.col(name), rows.select(name).dtypes
+    if kind in ("date", "timestamp_ntz"):
+        return time.cast("date")
+    day = utc_date(time.cast("timestamp"))
+    if kind == "string":
+        return F.when(time.rlike(TIME_WITH_ZONE), day).otherwise(time.cast("date"))
+    return day
+
+
 def _host_and_path(url: Column) -> tuple[Column, Column]:
     """The host's labels, the top-level domain first, and the path's segments."""
     host, path = (F.regexp_extract(url, HOST_AND_PATH, group) for group in (1, 2))

@@ -4,6 +4,8 @@ import random
 import re
 from datetime import UTC, date, datetime, timedelta
 
+import pytest
+
 from halfstar.llm.url_lists import judge_captures, validity_intervals
 from halfstar.runtime import literal_table
 from tests.llm.corpus import with_clashes
@@ -76,6 +78,25 @@ def test_against_brute_force_with_a_hot_host(spark, no_broadcast):
     assert not re.search("Python|Arrow|Pandas|NestedLoop", physical_plan(judged))
 
 
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Tokyo"])
+def test_times_of_any_type_mean_the_same_in_every_session(spark, setting, zone):
+    setting("spark.sql.session.timeZone", zone)
+    times = [moment(0.5), moment(0.95), moment(1.04), moment(1.95)]
+    spellings = [
+        ("TIMESTAMP", times),
+        ("TIMESTAMP_NTZ", [time.replace(tzinfo=None) for time in times]),
+        ("BIGINT", [int(time.timestamp()) for time in times]),
+        ("STRING", ["2024-01-01", "2024-01-02T07:00:00+09:00", "2024-01-02 01:00", "2024-01-02"]),
+    ]
+    for kind, spelt in spellings:
+        change = [("ads", "a.example", spelt[2], "block")]
+        changes = literal_table(spark, change, CHANGES.replace("DATE", kind))
+        rows = [(i, "http://a.example", time) for i, time in enumerate(spelt)]
+        captures = literal_table(spark, rows, CAPTURES.replace("TIMESTAMP", kind))
+        judged = judge_captures(captures, changes).select("page_id", "valid_from")
+        assert_same_rows(judged, [(0, None), (1, None), (2, day(1)), (3, day(1))])
+
+
 def test_edges_of_an_interval_and_odd_captures(spark):
     changes = [("ads", "a.example", day(1), "block"), ("ads", "a.example", day(2), "remove")]
     changes = with_clashes(literal_table(spark, changes, CHANGES))
