@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.llm.decontamination import drop_contaminated
 from halfstar.llm.near_duplicates import drop_near_duplicates
-from halfstar.llm.queries import fit_quality, piece_table, read_corpus
+from halfstar.llm.queries import (
+    PIECE_MODEL_FILE,
+    fit_quality,
+    piece_table,
+    read_corpus,
+    tokenizer_file,
+)
 from halfstar.llm.secrets import redact_secrets
 from halfstar.runtime import scratch_dir, scratch_scope
 
@@ -52,6 +58,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pass `documents` through all stages, storing each result in shared scratch storage."""
+    # The last stage needs this file, and should not be the first to find it missing.
+    tokenizer_file(PIECE_MODEL_FILE)
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
         folder = scratch_dir(spark, name)
