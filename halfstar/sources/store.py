@@ -3,11 +3,16 @@
 Every write goes to a new numbered subfolder and counts only once that folder holds a marker file.
 A job that stops midway therefore leaves the previous state readable, and can simply run again.
 Nothing is overwritten or deleted. A table has one writer at a time.
+
+A table is a snapshot and the changes since. Changes are merged in tiers: every four writes into one
+folder, every four of those into one, and so on. So both the folders that a reader opens and the
+times that a row is rewritten grow only with the logarithm of the number of writes.
 """
 
 from __future__ import annotations
 
 import abc
+import itertools
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
@@ -26,15 +31,27 @@ MARKER = "_COMMITTED"
 CHANGES_PER_SNAPSHOT = 16
 CHANGED_SHARE = 0.5
 
-_VERSION_NAME = re.compile(r"v(\d{8})-(snapshot|changes)(?:-(.+))?")
+FOLDERS_PER_MERGE = 4
+
+_VERSION_NAME = re.compile(r"v(\d{8})-(snapshot|changes|tier(\d+)from(\d{8}))(?:-(.+))?")
 
 
 class _Version(NamedTuple):
+    """A subfolder. It stands for the versions from `first` on, which a `tier` above 0 merges."""
+
     name: str
     number: int
-    kind: str
+    is_snapshot: bool
+    tier: int
+    first: int
     tag: str | None
 
+    @classmethod
+    def named(cls, match: re.Match) -> _Version:
+        number, kind, tier, first, tag = match.groups()
+        is_snapshot = kind == "snapshot"
+        return cls(match[0], int(number), is_snapshot, int(tier or 0), int(first or number), tag)
+
 
 class _Versioned:
     """A folder of versions. A write may carry a `tag`, which names the input that it came from."""
@@ -50,23 +67,33 @@ class _Versioned:
 
     def _versions(self) -> list[_Version]:
         matches = filter(None, map(_VERSION_NAME.fullmatch, self._folder.entries()))
-        return [_Version(match[0], int(match[1]), match[2], match[3]) for match in matches]
+        return list(map(_Version.named, matches))
 
     def _committed(self, tag: str | None = None) -> Iterator[_Version]:
         """Completed versions, newest first; only those with `tag` if one is given."""
         for version in reversed(self._versions()):
-            if tag in (None, version.tag) and self._folder.contains(f"{version.name}/{MARKER}"):
+            if tag in (None, version.tag) and self._is_complete(version):
                 yield version
 
-    def _live_paths(self) -> list[str]:
-        """The latest snapshot and the changes since, oldest first."""
-        paths = []
-        for version in self._committed():
-            paths.append(f"{self.path}/{version.name}")
-            if version.kind == "snapshot":
-                return paths[::-1]
+    def _is_complete(self, version: _Version) -> bool:
+        return self._folder.contains(f"{version.name}/{MARKER}")
+
+    def _live(self) -> list[_Version]:
+        """The latest snapshot and the changes since that no merge has replaced, oldest first."""
+        live = []
+        for version in reversed(self._versions()):
+            if (not live or version.number < live[-1].first) and self._is_complete(version):
+                live.append(version)
+                if version.is_snapshot:
+                    return live[::-1]
         raise FileNotFoundError(f"nothing has been stored in {self.path}")
 
+    def _paths(self, versions: Sequence[_Version]) -> list[str]:
+        return [f"{self.path}/{version.name}" for version in versions]
+
+    def _live_paths(self) -> list[str]:
+        return self._paths(self._live())
+
     def _commit(self, kind: str, tag: str | None, write: Callable[[str], object]) -> str:
         number = 1 + max((version.number for version in self._versions()), default=0)
         name = f"v{number:08d}-{kind}" + (f"-{tag}" if tag else "")
@@ -82,14 +109,32 @@ class _Rows(_Versioned, abc.ABC):
     def read(self) -> DataFrame:
         """The rows as of the last completed write."""
 
+    @abc.abstractmethod
+    def _merged(self, change_paths: Sequence[str]) -> DataFrame:
+        """One set of changes with the effect of several that follow each other."""
+
     def compact(self) -> None:
-        """Fold large changes into a new snapshot. All folds together cost a few final sizes."""
-        snapshot, *changes = self._live_paths()
-        if len(changes) < CHANGES_PER_SNAPSHOT:
-            return
-        changed, kept = (estimated_bytes(scan_files(self.spark, p)) for p in (changes, [snapshot]))
-        if changed >= CHANGED_SHARE * kept:
-            self._store(self.read(), "snapshot")
+        """Fold large changes into a new snapshot, and merge small ones with each other.
+
+        Every append and upsert does this. All folds together cost a few final sizes.
+        """
+        snapshot, *changes = self._live()
+        if sum(FOLDERS_PER_MERGE**change.tier for change in changes) >= CHANGES_PER_SNAPSHOT:
+            scans = (scan_files(self.spark, self._paths(each)) for each in (changes, [snapshot]))
+            changed, kept = map(estimated_bytes, scans)
+            if changed >= CHANGED_SHARE * kept:
+                self._store(self.read(), "snapshot")
+                return
+
+        # As with a carry in counting, one merge may fill the next tier. One write does for all.
+        due = []
+        for tier in itertools.count():
+            reached = list(itertools.takewhile(lambda change: change.tier <= tier, changes[::-1]))
+            if len(reached) - len(due) + bool(due) < FOLDERS_PER_MERGE:
+                break
+            due = reached[::-1]
+        if due:
+            self._store(self._merged(self._paths(due)), f"tier{tier}from{due[0].first:08d}")
 
     def _store(self, rows: DataFrame, kind: str, tag: str | None = None) -> DataFrame:
         """Store `rows` as a new version, at most once per `tag`, and return a scan of it."""
@@ -111,7 +156,7 @@ class Table(_Rows):
 
     def read(self) -> DataFrame:
         """The rows of the last replacement and of all appends since."""
-        return self.spark.read.parquet(*self._live_paths())
+        return self._merged(self._live_paths())
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's content, and return a scan of what was stored."""
@@ -119,7 +164,12 @@ class Table(_Rows):
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add `rows`, at most once per `tag`, and return a scan of the added rows."""
-        return self._store(rows, "changes", tag)
+        stored = self._store(rows, "changes", tag)
+        self.compact()
+        return stored
+
+    def _merged(self, change_paths: Sequence[str]) -> DataFrame:
+        return self.spark.read.parquet(*change_paths)
 
     def _store(self, rows: DataFrame, kind: str, tag: str | None = None) -> DataFrame:
         rows = rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows
@@ -149,10 +199,9 @@ class KeyedTable(_Rows):
         if not change_paths:
             return snapshot
         changes = self.spark.read.schema(snapshot.schema).parquet(*change_paths)
-        changes = wanted(changes.withColumn("_version", F.col("_metadata.file_path")))
+        changes = wanted(_with_version(changes))
         untouched = snapshot.join(changes.select(*self.key), self.key, "left_anti")
-        if len(change_paths) > 1:
-            changes = top_k(changes, self.key, [F.desc("_version")], 1, "_recency")
+        changes = self._latest(changes) if len(change_paths) > 1 else changes
         return changes.select(*snapshot.columns).unionByName(untouched)
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
@@ -164,6 +213,17 @@ class KeyedTable(_Rows):
         self.compact()
         return stored
 
+    def _merged(self, change_paths: Sequence[str]) -> DataFrame:
+        return self._latest(_with_version(self.spark.read.parquet(*change_paths)))
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        latest = top_k(changes, self.key, [F.desc("_version")], 1, "_recency")
+        return latest.drop("_version", "_recency")
+
+
+def _with_version(changes: DataFrame) -> DataFrame:
+    return changes.withColumn("_version", F.col("_metadata.file_path"))
+
 
 class TableSet(_Versioned):
     """Named tables that belong together, such as the parts of a model, and change together."""
@@ -203,3 +263,14 @@ class TableSet(_Versioned):
     def ensure(self, tag: str, build: Callable[[], Mapping[str, DataFrame]]) -> TableSet:
         """Build and store the set unless the latest one has `tag`. Jobs resume through this."""
         return self if self.tag() == tag else self.replace(build(), tag)
+
+
+def with_prefix(prefix: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Named tables as one part of a larger set."""
+    return {f"{prefix}_{name}": table for name, table in tables.items()}
+
+
+def without_prefix(prefix: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The part of a set that `with_prefix` named."""
+    start = f"{prefix}_"
+    return {name[len(start) :]: table for name, table in tables.items() if name.startswith(start)}

@@ -1,5 +1,6 @@
 """Stored tables stay whole when a write fails, and take a repeated write once."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,3 +88,36 @@ def test_a_tagged_upsert_counts_once_and_keys_can_be_read_alone(spark, tmp_path,
 
     assert_same_rows(table.upsert(rows((2, "g")), "once"), [(2, "f")])
     assert_same_rows(table.read(rows((1, "x"), (2, "x"), (2, "y"), (4, "x"))), [(1, "a"), (2, "f")])
+
+
+def live_folders(table):
+    return {file.rpartition("/")[0] for file in table.read().inputFiles()}
+
+
+def test_live_folders_and_rewrites_grow_with_the_logarithm_of_the_writes(spark, tmp_path, rows):
+    table = Table(spark, tmp_path)
+    table.replace(spark.range(-50_000, 0).withColumn("text", F.md5(F.col("id").cast("string"))))
+    for n_writes in range(1, 36):
+        table.append(rows((n_writes, "new")), f"batch{n_writes}")
+        assert len(live_folders(table)) == 1 + sum(map(int, np.base_repr(n_writes, 4)))
+
+    table.append(rows((1, "again")), "batch1")
+    assert_same_rows(table.read().where("id > 0"), [(i, "new") for i in range(1, 36)])
+    assert spark.read.parquet(f"{tmp_path}/*-tier*").count() < 2 * 35
+    assert len(list(tmp_path.glob("*-snapshot"))) == 1
+
+
+def test_merges_keep_the_latest_rows_even_if_some_stop(spark, tmp_path, rows, failing, monkeypatch):
+    monkeypatch.setattr(store, "FOLDERS_PER_MERGE", 2)
+    table, expected = KeyedTable(spark, tmp_path, ["id"]), {}
+    for step in range(10):
+        changes = dict.fromkeys([step % 3, step % 5, step], f"step{step}")
+        expected |= changes
+        if step in (4, 5):
+            with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+                patch.setattr(KeyedTable, "_merged", lambda *_: failing)
+                table.upsert(rows(*changes.items()))
+        else:
+            table.upsert(rows(*changes.items()))
+        assert_same_rows(table.read(), expected.items())
+    assert len(live_folders(table)) <= 4
