@@ -46,10 +46,9 @@ def recommend_by_interest(
         lambda: _learn_interests(pairs, movies, prior_ratings),
     )
     candidates = first_unseen(ranking, readers, pairs, k, ["genre"])
-    # A user has few rows on either side, so this join and all that follows need one shuffle.
+    same_list = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in ("user_id", "genre")]
     scored = (
-        candidates.join(readers.withColumnRenamed("genre", "followed"), "user_id")
-        .withColumn("pull", F.when(F.col("genre").eqNullSafe(F.col("followed")), F.col("pull")))
+        candidates.join(readers.toDF("_user_id", "_genre", "pull"), same_list)
         .groupBy("user_id", "movie_id")
         .agg(F.max(F.col("draw") * F.col("pull")).alias("score"))
     )

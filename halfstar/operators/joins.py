@@ -13,11 +13,13 @@ from halfstar.runtime import (
     estimated_bytes,
     fits_broadcast,
     literal_table,
+    materialize,
     materialize_all,
     shuffle_partitions,
 )
 
 KEY_BUCKETS = 1 << 15
+ROWS_PER_SHARD = 1 << 18
 
 # How many times larger than the keys a table must be for a semi-join with them to pay.
 WORTH_CUTTING_DOWN = 100
@@ -57,6 +59,27 @@ def lookup_all(rows: DataFrame, lookups: Iterable[Lookup]) -> DataFrame:
     return joined
 
 
+def join_lists(rows: DataFrame, lists: DataFrame, on: str, length: str) -> DataFrame:
+    """An inner join with a table that has many rows per key, as many as `length` in `rows` says.
+
+    The distinct `rows` of a key are dealt out to shards that each give a bounded number of joined
+    rows, and every shard gets its own copy of the key's list.
+    """
+    n_shards = F.least(F.ceil(F.sum(length) / ROWS_PER_SHARD), F.count("*")).alias("_shards")
+    sizes = [F.count("*").alias("_rows"), F.max(length).alias("_length")]
+    shards = materialize(rows.groupBy(on).agg(n_shards, *sizes))
+
+    def sharded(side: DataFrame, counts: str, shard: Column) -> DataFrame:
+        known = lookup(side, shards, on, counts).where("_shards IS NOT NULL")
+        return known.select(*side.columns, shard.alias("_shard"))
+
+    dealt = sharded(rows, "_rows", F.pmod(F.xxhash64(*rows.columns), F.col("_shards")))
+    copies = sharded(lists, "_length", F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)))
+    # The number is fixed because Spark sizes partitions by what enters a join, not what leaves it.
+    dealt = dealt.repartition(shuffle_partitions(rows.sparkSession), on, "_shard")
+    return dealt.join(copies.hint("merge"), [on, "_shard"]).drop("_shard")
+
+
 def keep_covered(candidates: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the candidates whose value of each key, taken alone, occurs in `known`."""
     flags = {key: f"_known_{key}" for key in keys}

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.operators import recommending, similarity
+from halfstar.operators import recommending, similarity, sparse
 from halfstar.operators.recommending import first_unseen, rank_movies
 from halfstar.runtime import literal_table
 from tests.support import assert_same_rows
@@ -64,3 +64,25 @@ def test_neighbours_equal_a_dense_matrix_product(spark, monkeypatch, users_per_t
             expected.append((a, rank, int(b), int(common[a, b]), float(row[b])))
 
     assert_same_rows(similarity.nearest_movies(residuals, k=4), expected)
+
+    linked = np.argwhere((common >= 5) & (cosines > 0)).tolist()
+    expected = [(a, b, int(common[a, b]), cosines[a, b]) for a, b in linked if a < 3 and a != b]
+    of_movies = spark.range(3).toDF("movie_id")
+    assert_same_rows(similarity.neighbour_pairs(residuals, of_movies=of_movies), expected)
+
+
+@pytest.mark.parametrize("density, n_heavy", [(0.003, 0), (0.05, 0), (0.003, 5), (0.9, 0)])
+def test_the_sparse_product_equals_the_dense_one(monkeypatch, density, n_heavy):
+    monkeypatch.setattr(sparse, "CELLS_PER_STRIP", 500)
+    monkeypatch.setattr(sparse, "DENSE_CELLS", 30_000)
+    rng = np.random.default_rng(1)
+    densities = np.where(np.arange(300) < n_heavy, 0.8, density)[:, None]
+    filled = [rng.random((300, width)) < densities for width in (90, 70)]
+    values = [rng.integers(-2, 3, each.shape) * each / 2 for each in filled]
+    sides = [sparse.Sparse(*np.nonzero(each), own[each]) for each, own in zip(filled, values)]
+
+    found = sparse.Products.joined(*sparse.column_products(*sides))
+
+    common, dots = filled[0].T.astype(int) @ filled[1], values[0].T @ values[1]
+    expected = *np.nonzero(common), common[common > 0], dots[common > 0]
+    assert len(found.a) and all(map(np.array_equal, found, expected))

@@ -1,10 +1,11 @@
-"""A very active user does not unbalance the shuffle of a penalty sweep."""
+"""Very active users do not unbalance the tasks of a job."""
 
+import collections
 import statistics
 
 from pyspark.sql import functions as F
 
-from halfstar.operators import variants
+from halfstar.operators import joins, similarity, variants
 from halfstar.operators.tuning import GRID
 from halfstar.runtime import materialize
 
@@ -34,3 +35,35 @@ def test_no_task_of_the_user_stage_gets_the_rows_of_a_hot_user(spark, setting, m
     bank = [variants.Variant((lam, lam)) for lam in GRID]
     variants.fit_variants(train, bank, ["movie_id", "user_id"])
     assert len(loads) == 32 and max(loads) < 3 * statistics.median(loads)
+
+
+def test_fifty_heavy_users_load_all_tiles_alike(spark, monkeypatch, task_metrics):
+    monkeypatch.setattr(similarity, "PRODUCTS_PER_TILE", 8_000_000)
+    row, n_movies = F.col("id"), 2000
+    heavy = spark.range(50 * n_movies).select(row % 50, F.floor(row / 50))
+    light = spark.range(20_000).select(50 + row % 5000, F.pmod(F.xxhash64(row), F.lit(n_movies)))
+    pairs = heavy.union(light).toDF("user_id", "movie_id")
+    nearest = similarity.nearest_movies(pairs.withColumn("residual", F.hash("*") / 2**31))
+
+    with task_metrics() as tasks:
+        assert len(nearest.collect()) == 10 * n_movies
+
+    ((stage, n_tiles),) = collections.Counter(task.stage for task in tasks).most_common(1)
+    tiles = [task for task in tasks if task.stage == stage]
+    loads = [tile.rows_fetched for tile in tiles]
+    assert n_tiles == 15 and min(loads) > 0 and max(loads) < 1.3 * statistics.median(loads)
+    assert sum(tile.rows_shuffled for tile in tiles) < 0.03 * n_movies**2
+
+
+def test_the_rows_of_a_long_list_are_joined_in_many_tasks(spark, setting, monkeypatch):
+    setting("spark.sql.shuffle.partitions", "8")
+    monkeypatch.setattr(joins, "ROWS_PER_SHARD", 5000)
+    key = F.when(F.col("id") < 1000, 0).otherwise(F.col("id")).alias("key")
+    rows = spark.range(1100).select(key, "id", F.when(key == 0, 1000).otherwise(1).alias("length"))
+    lists = spark.range(1200).select(key, F.col("id").alias("entry"))
+
+    joined = joins.join_lists(rows, lists, "key", "length")
+
+    loads = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == joined.distinct().count() == 1000 * 1000 + 100
+    assert len(loads) == 8 and max(loads) < 2 * statistics.median(loads)
