@@ -7,6 +7,7 @@ import operator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.operators.cores import core_of, index_matrix
 from halfstar.operators.joins import keep_covered, rows_not_in
 from halfstar.operators.merging import (
     current_catalogue,
@@ -72,6 +73,15 @@ def merge_current_ratings(
     return with_actions(table.read(), changes, PAIR)
 
 
+def build_core_rating_matrix(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 5
+) -> DataFrame:
+    """Store the current ratings as an indexed matrix with `k` or more per user and per movie."""
+    matrix = index_matrix(core_of(current_ratings(usable_ratings(spark, data_dir)), k))
+    stored = TableSet(spark, f"{output_dir(spark, out_dir)}/core_matrix")
+    return stored.replace(matrix._asdict()).read("entries")
+
+
 def upsert_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply delivered catalogue lines to the stored catalogue; a movie's last line wins.
 

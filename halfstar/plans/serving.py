@@ -5,10 +5,12 @@ They share the model stored in `<out_dir>/model`. One that finds no model there
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.functions.numbers import denoise
+from halfstar.functions.numbers import SIGNIFICANT_DECIMALS, denoise
 from halfstar.operators.effects import PENALTY, TERMS, EffectsModel
 from halfstar.operators.facts import attach_catalogue, is_usable
 from halfstar.operators.joins import rows_not_in
@@ -21,13 +23,15 @@ from halfstar.operators.serving import (
     load_model,
     model_changes,
     model_rows,
+    model_tables,
     save_model,
     score_pairs,
+    try_model,
 )
 from halfstar.plans.inputs import catalogue, usable_feed, usable_ratings
-from halfstar.runtime import materialize, output_dir
+from halfstar.runtime import literal_table, map_concurrently, materialize, output_dir
 from halfstar.sources.delimited import identify_catalogue_lines, read_ordered_lines, read_ratings
-from halfstar.sources.store import Table, TableSet
+from halfstar.sources.store import Table, TableSet, with_prefix
 from halfstar.sources.tables import RATING_COLUMNS, loaded_tables, read_table
 
 
@@ -104,6 +108,41 @@ def refresh_model(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return model_changes(old, _publish(spark, new, out_dir))
 
 
+def promote_better_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cut_off: str = "2024-03-01"
+) -> DataFrame:
+    """Release a retrained model only if it beats the stored one on ratings that neither has seen.
+
+    The candidate also learns from the new live ratings that first arrived before `cut_off`, an ISO
+    time that is UTC unless it says otherwise. Both models are tried on the later ones. They and
+    the comparison are stored in `model_trial` before a winning candidate replaces the stored model.
+    """
+    out_dir, moment = output_dir(spark, out_dir), datetime.fromisoformat(cut_off)
+    log, movies = usable_ratings(spark, data_dir), catalogue(spark, data_dir)
+    feed = usable_feed(spark, data_dir).groupBy(*RATING_COLUMNS)
+    added = materialize(rows_not_in(feed.agg(F.min("received_at").alias("received_at")), log))
+    is_early = F.col("received_at") < moment.replace(tzinfo=moment.tzinfo or UTC)
+    trial, fresh = (rows.select(*RATING_COLUMNS) for rows in partition_rows(added, is_early))
+
+    current = published_model(spark, data_dir, out_dir)
+    candidate = fit_on_log(log.unionByName(fresh), movies, current.lam)
+    old, new = map_concurrently(spark, lambda m: try_model(m, trial, movies), [current, candidate])
+    wins = None not in (old.rmse, new.rmse) and old.rmse - new.rmse > 10.0**-SIGNIFICANT_DECIMALS
+    comparison = literal_table(
+        spark,
+        [("current", current.n, *old, not wins), ("candidate", candidate.n, *new, wins)],
+        "model STRING, n_fit BIGINT, n_scored BIGINT, n_cold BIGINT, rmse DOUBLE, live BOOLEAN",
+    )
+    stored = TableSet(spark, f"{out_dir}/model_trial").replace(
+        with_prefix("current", model_tables(spark, current))
+        | with_prefix("candidate", model_tables(spark, candidate))
+        | {"comparison": comparison}
+    )
+    if wins:
+        save_model(spark, candidate, _model_path(out_dir))
+    return stored.read("comparison")
+
+
 def fold_in_newcomers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add effects for new movies and users to the stored model, without refitting the rest."""
     out_dir = output_dir(spark, out_dir)

@@ -18,6 +18,36 @@ SELECT term, level, fresh.n, fresh.n - coalesce(stale.n, 0) AS n_added, fresh.ef
     stale.effect AS old_effect
 FROM {listed("refit")} fresh LEFT JOIN {listed("model")} stale USING (term, level)"""
 
+
+def _tried(model: str) -> str:
+    return f"""(
+    SELECT (SELECT coalesce(max(n_fit), 0) FROM {model}_mean) AS n_fit, count(*) AS n_scored,
+        count(*) FILTER (cold) AS n_cold, sqrt(avg((rating - fallback) ** 2)) AS rmse
+    FROM {scored(model, variants("trial"))}
+)"""
+
+
+PROMOTE_BETTER_MODEL = f"""
+WITH {PUBLISHED},
+added AS (
+    SELECT user_id, movie_id, rating, movie_year,
+        min(epoch_us(received_at)) < epoch_us(TIMESTAMP '2024-03-01') AS is_early
+    FROM feed ANTI JOIN ratings USING (user_id, movie_id, rating, ts)
+    LEFT JOIN catalogue USING (movie_id)
+    GROUP BY user_id, movie_id, rating, ts, movie_year
+),
+trial AS (SELECT * FROM added WHERE NOT is_early),
+enlarged AS (
+    SELECT user_id, movie_id, rating, movie_year FROM facts
+    UNION ALL SELECT * EXCLUDE (is_early) FROM added WHERE is_early
+),
+{fitted("refit", variants("enlarged"))},
+stale AS {_tried("model")},
+fresh AS {_tried("refit")},
+verdict AS (SELECT coalesce(stale.rmse - fresh.rmse > 1e-9, false) AS wins FROM stale, fresh)
+SELECT 'current' AS model, stale.*, NOT wins AS live FROM stale, verdict
+UNION ALL SELECT 'candidate', fresh.*, wins FROM fresh, verdict"""
+
 FOLD_IN_NEWCOMERS = f"""
 WITH {PUBLISHED},
 incoming AS (
