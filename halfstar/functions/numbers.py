@@ -12,6 +12,9 @@ HIGHEST_RATING = 5.0
 # Sums of doubles depend on the order of addition; digits beyond these are treated as noise.
 SIGNIFICANT_DECIMALS = 9
 
+# All doubles fall into this many bands of ten orders of magnitude each, the small ones into one.
+N_MAGNITUDE_BANDS = 31
+
 
 def sql_double(value: float | None) -> str:
     """A double as SQL text, to the last bit."""
@@ -70,6 +73,22 @@ def rmse(label: Column, prediction: Column) -> Column:
     return F.when(F.count(error) == F.count("*"), F.sqrt(F.avg(error)))
 
 
+def revisable_mean(value: Column, weight: Column) -> Column:
+    """Aggregate: the mean of the values of weight 1, less those withdrawn with a weight of -1.
+
+    A sum of doubles would keep the rounding error of a withdrawn value, which for a huge one is
+    larger than all the rest. Decimals cancel exactly, so each band of magnitudes is summed in one.
+    """
+    band = F.floor(F.log10(F.greatest(F.abs(value), F.lit(1.0))) / 10)
+
+    def share(number: int) -> Column:
+        unit = 10.0 ** (10 * number)
+        total = F.sum(F.when(band == number, value * weight / unit).cast("decimal(28, 18)"))
+        return F.coalesce(total.cast("double"), F.lit(0.0)) / F.sum(weight) * unit
+
+    return sum(map(share, range(N_MAGNITUDE_BANDS)))
+
+
 def shrunk_effect(total: Column, n: Column, mu: Column | float | None, lam: float) -> Column:
     """A group's deviation from `mu`, from its label total and size, pulled to 0 by `lam`."""
     return F.try_divide(total - n * F.lit(mu).cast("double"), n + lam)

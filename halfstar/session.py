@@ -9,6 +9,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Iterative fits reuse generated code only if the cache holds more than one iteration of it.
@@ -25,9 +27,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "24m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streams keep state for every key, which has to spill to disk rather than fill the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 

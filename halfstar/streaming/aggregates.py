@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.numbers import bin_center, denoise, shrunk_effect, squared_error
+from halfstar.functions.numbers import (
+    bin_center,
+    denoise,
+    revisable_mean,
+    shrunk_effect,
+    squared_error,
+)
 from halfstar.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, epoch_to_date, utc_date
 from halfstar.operators.effects import PENALTY, TARGET_RMSE, overall_mean
+from halfstar.operators.serving import is_cold
 from halfstar.sources.tables import RATING_COLUMNS
 
 
@@ -39,34 +46,15 @@ def effects_from_totals(totals: DataFrame, lam: float = PENALTY) -> DataFrame:
     return totals.select("movie_id", "n", mu.alias("mu"), effect.alias("effect"))
 
 
-def votes(ratings: DataFrame, weight: int = 1) -> DataFrame:
-    """Current ratings as rows for `tally_votes`. A weight of -1 withdraws a replaced rating."""
-    n_users = F.lit(weight).cast("bigint").alias("n_users")
-    return ratings.select("movie_id", "rating", n_users, F.col("ts").alias("last_ts"))
-
-
-def tally_votes(cast: DataFrame) -> DataFrame:
-    """Add up `votes` and earlier tallies per movie and rating. Unlike sums, counts never drift."""
-    return cast.groupBy("movie_id", "rating").agg(
-        F.sum("n_users").alias("n_users"), F.max("last_ts").alias("last_ts")
+def movie_means(votes: DataFrame) -> DataFrame:
+    """Per movie, from votes that are cast and withdrawn: raters, their mean and the latest time."""
+    return votes.groupBy("movie_id").agg(
+        F.sum("weight").alias("n_users"),
+        revisable_mean(F.col("rating"), F.col("weight")).alias("mean_rating"),
+        F.max("ts").alias("last_ts"),
     )
 
 
-def movie_means(tallies: DataFrame) -> DataFrame:
-    """Per movie, from `tally_votes`: the raters, their mean and the latest time."""
-    n_users = F.sum("n_users")
-    return tallies.groupBy("movie_id").agg(
-        n_users.alias("n_users"),
-        (F.sum(F.col("rating") * F.col("n_users")) / n_users).alias("mean_rating"),
-        F.max("last_ts").alias("last_ts"),
-    )
-
-
-def is_cold() -> Column:
-    """On rows from `score_pairs`: whether the model lacks the user or the movie."""
-    return ~(F.col("known_user") & F.col("known_movie"))
-
-
 def daily_error_sums(scored: DataFrame) -> DataFrame:
     """Per day of arrival, the sums behind `daily_errors`. They add up across batches."""
     prediction = F.col("fallback_prediction")

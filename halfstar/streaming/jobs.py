@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from halfstar.operators.effects import group_totals
 from halfstar.operators.facts import enrich, is_usable
 from halfstar.operators.joins import rows_in
-from halfstar.operators.merging import current_ratings
-from halfstar.operators.rows import append_rows, partition_rows
-from halfstar.operators.serving import score_pairs
+from halfstar.operators.rows import partition_rows
+from halfstar.operators.serving import is_cold, score_pairs
 from halfstar.plans.inputs import catalogue
 from halfstar.plans.serving import published_model
 from halfstar.runtime import concurrently, materialize, output_dir
@@ -23,7 +22,8 @@ from halfstar.sources.store import KeyedTable, Table
 from halfstar.sources.tables import PAIR, RATING_COLUMNS, stream_table
 from halfstar.streaming import aggregates
 from halfstar.streaming.outcomes import match_outcomes, with_week, within_reach
-from halfstar.streaming.runner import run_stream
+from halfstar.streaming.revisions import votes
+from halfstar.streaming.runner import WITH_PROCESSOR, run_stream
 
 
 def stream_ingest_rating_files(
@@ -90,27 +90,12 @@ def stream_current_movie_means(
 ) -> DataFrame:
     """Keep each movie's mean over its users' current ratings; a changed rating replaces the old.
 
-    State is kept per user and movie, so a popular movie is spread over all tasks. A batch moves
-    its users' votes between their movies' tallies, and never counts a movie's other raters again.
+    Current ratings are state per user and movie, so a popular movie is spread over all tasks, and
+    their sums are state per movie. A batch thus reads nothing but its own rows.
     """
-    out_dir = output_dir(spark, out_dir)
-    current = KeyedTable(spark, f"{out_dir}/live_current_ratings", PAIR)
-    tallies = KeyedTable(spark, f"{out_dir}/live_rating_tallies", ["movie_id", "rating"])
-    means = KeyedTable(spark, f"{out_dir}/live_movie_means", ["movie_id"])
-    if current.exists() and not tallies.exists():
-        tallies.upsert(aggregates.tally_votes(aggregates.votes(current.read())))
-
-    def write(batch: DataFrame, tag: str) -> None:
-        latest = materialize(batch)
-        movies, cast = latest.select("movie_id"), [aggregates.votes(latest)]
-        if current.exists():
-            cast += [aggregates.votes(current.read(latest), -1), tallies.read(movies)]
-        # The tallies go first: once `current` has moved on, the replaced ratings are out of sight.
-        tallied = tallies.upsert(aggregates.tally_votes(append_rows(*cast)), tag)
-        changed = aggregates.movie_means(tallied)
-        concurrently(spark, lambda: current.upsert(latest), lambda: means.upsert(changed))
-
-    return run_stream(current_ratings(_live_feed(spark, data_dir)), write, means, every)
+    means = KeyedTable(spark, f"{output_dir(spark, out_dir)}/current_movie_means", ["movie_id"])
+    updates = aggregates.movie_means(votes(_live_feed(spark, data_dir)))
+    return run_stream(updates, lambda rows, _: means.upsert(rows), means, every, WITH_PROCESSOR)
 
 
 def stream_score_requests(
@@ -125,7 +110,7 @@ def stream_score_requests(
         scored = score_pairs(model, requests, movies).select(
             *requests.columns,
             F.col("fallback_prediction").alias("prediction"),
-            aggregates.is_cold().alias("cold"),
+            is_cold().alias("cold"),
         )
         answers.append(scored, tag)
 
@@ -144,7 +129,6 @@ def stream_error_monitor(
     def write(ratings: DataFrame, tag: str) -> None:
         added = sums.append(aggregates.daily_error_sums(score_pairs(model, ratings, movies)), tag)
         days.upsert(aggregates.daily_errors(rows_in(sums.read(), added.select("day"))))
-        sums.compact()
 
     return run_stream(_live_feed(spark, data_dir), write, days, every)
 
@@ -168,7 +152,6 @@ def stream_request_outcomes(
         affected = materialize(rows_in(within_reach(history.read(), added), added.select(*PAIR)))
         ratings, requests = partition_rows(affected, F.col("request_id").isNotNull())
         outcomes.upsert(match_outcomes(requests, ratings))
-        history.compact()
 
     requests = stream_table(spark, data_dir, "score_requests").dropna(subset=list(PAIR))
     ratings = _live_feed(spark, data_dir).select(*RATING_COLUMNS)

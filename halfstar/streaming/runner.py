@@ -7,18 +7,35 @@ and a stateful batch has to be computed in any case, or its state would be lost.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import contextlib
+import threading
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from halfstar.runtime import literal_table, scratch_scope
+from halfstar.session import ROCKSDB_PROVIDER
 from halfstar.sources.store import KeyedTable, Table
 
 BatchWriter = Callable[[DataFrame, str], object]
 
+# What a stream needs that sums up the output of a stateful processor. Spark refuses such a chain by
+# default, lest a watermark drop the first step's rows, but these streams have no watermark.
+WITH_PROCESSOR = {
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
+}
+
+_starting = threading.Lock()
+
 
 def run_stream(
-    stream: DataFrame, write: BatchWriter, result: Table | KeyedTable, every: str | None = None
+    stream: DataFrame,
+    write: BatchWriter,
+    result: Table | KeyedTable,
+    every: str | None = None,
+    settings: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Pass each micro-batch and its tag to `write`, and return the `result` table that it fills.
 
@@ -32,13 +49,13 @@ def run_stream(
             write(batch, f"batch{batch_id}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = (
+    writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(write_batch)
         .option("checkpointLocation", f"{result.path}/_progress")
         .trigger(**trigger)
-        .start()
     )
+    query = _start(stream.sparkSession, writer, settings or {})
     try:
         query.awaitTermination()
     finally:
@@ -46,3 +63,12 @@ def run_stream(
     if not result.exists():
         write(literal_table(stream.sparkSession, [], stream.schema.toDDL()), "empty")
     return result.read()
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter, settings: Mapping) -> StreamingQuery:
+    """Start a stream with `settings` of its own; it copies the session's as it starts."""
+    with _starting, contextlib.ExitStack() as undo:
+        for name, value in settings.items():
+            undo.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
+        return writer.start()

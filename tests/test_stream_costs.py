@@ -1,11 +1,13 @@
 """The work of a micro-batch follows what it brings, not what has been stored before."""
 
 import datetime
+import functools
 
 from pyspark.sql import functions as F
 
-from halfstar.sources.store import Table
-from halfstar.streaming import aggregates, jobs
+from halfstar.sources.store import KeyedTable, Table
+from halfstar.sources.tables import stream_table
+from halfstar.streaming import jobs
 from halfstar.streaming.outcomes import ONE_WEEK, with_week, within_reach
 from tests.support import add_rows, assert_same_rows, write_tables
 
@@ -27,7 +29,6 @@ def test_a_batch_reads_two_weeks_of_a_history_of_forty(spark, tmp_path):
         )
         added = history.append(with_week(ratings))
         scanned.append(rows_scanned(within_reach(history.read(), added)))
-        history.compact()
 
     assert len(list(tmp_path.glob("*-snapshot"))) > 1
     assert scanned == [per_week] + [2 * per_week] * 39
@@ -47,19 +48,37 @@ def test_answers_cross_the_end_of_a_week_whichever_comes_first(spark, tmp_path):
     assert_same_rows(outcomes.select("request_id", "rating"), [(1, 4.0), (2, 4.0)])
 
 
-def test_a_changed_rating_leaves_no_trace_and_recounts_nobody(spark, tmp_path, monkeypatch):
-    arrived, tally, counted = datetime.datetime(2024, 1, 1), aggregates.tally_votes, []
+def test_a_changed_rating_leaves_no_trace(spark, tmp_path):
+    arrived = datetime.datetime(2024, 1, 1)
     feed = [(user, user, 10, 3.0 if user else 1e300, 1, arrived) for user in range(1000)]
+    feed += [(0, 2**63 - 1 - user, 2**63 - 1, -1e308, 2**62 + 1, arrived) for user in (0, 1)]
     data_dir = write_tables(tmp_path / "in", rating_feed=feed)
     jobs.stream_current_movie_means(spark, data_dir, tmp_path / "out")
 
-    def measured(cast):
-        counted.append(cast.count())
-        return tally(cast)
-
-    monkeypatch.setattr(aggregates, "tally_votes", measured)
     add_rows(data_dir, "rating_feed", [(1000, 0, 10, 4.0, 2, arrived)])
     means = jobs.stream_current_movie_means(spark, data_dir, tmp_path / "out")
 
-    assert_same_rows(means, [(10, 1000, 3.001, 2)])
-    assert counted == [4]
+    assert_same_rows(means, [(10, 1000, 3.001, 2), (2**63 - 1, 2, -1e308, 2**62 + 1)])
+
+
+def test_each_of_forty_batches_reads_only_its_own_rows(spark, tmp_path, monkeypatch, task_metrics):
+    arrived, store, rows_read = datetime.datetime(2024, 1, 1), KeyedTable._store, []
+    for batch in range(40):
+        newcomers = [(0, 100 * batch + i, batch, 2.0, 0, arrived) for i in range(30)]
+        regulars = [(0, i, 0, batch / 8, batch + 1, arrived) for i in range(10)]
+        add_rows(tmp_path / "in", "rating_feed", newcomers + regulars)
+
+    def measured(table, rows, kind, tag=None):
+        with task_metrics() as tasks:
+            stored = store(table, rows, kind, tag)
+        if kind == "changes":
+            rows_read.append(sum(task.rows_read for task in tasks))
+        return stored
+
+    monkeypatch.setattr(KeyedTable, "_store", measured)
+    monkeypatch.setattr(jobs, "stream_table", functools.partial(stream_table, files_per_batch=1))
+    means = jobs.stream_current_movie_means(spark, str(tmp_path / "in"), tmp_path / "out")
+
+    assert rows_read == [40] * 40
+    first_movie = (0, 30, (20 * 2.0 + 10 * 39 / 8) / 30, 40)
+    assert_same_rows(means, [first_movie, *((movie, 30, 2.0, 0) for movie in range(1, 40))])
