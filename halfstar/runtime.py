@@ -4,12 +4,10 @@ from __future__ import annotations
 
 import contextlib
 import functools
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import ContextVar, copy_context
-from pathlib import Path
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -34,7 +32,7 @@ _scoped_scratch: ContextVar[TemporaryFolder | None] = ContextVar("scratch", defa
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """Name a new folder under `spark.checkpoint.dir`.
+    """Name a new folder under `spark.checkpoint.dir`, or else a local session's warehouse.
 
     It is removed when the application ends, or at the end of the enclosing `scratch_scope`.
     """
@@ -83,7 +81,7 @@ def _shared_dir(spark: SparkSession) -> str:
         return shared
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return Path(tempfile.gettempdir()).as_uri()
+    return spark.conf.get("spark.sql.warehouse.dir")
 
 
 def _current_scratch(spark: SparkSession) -> TemporaryFolder:
