@@ -109,7 +109,8 @@ def _pack(nodes: np.ndarray, sender: int, keys: np.ndarray, counts: np.ndarray)
         return pa.array([by_rank[:, a:b].tobytes() for a, b in runs(nodes)], pa.binary())
 
     node, sender = nodes[firsts].astype(np.int32), np.full(len(firsts), sender, np.int32)
-    return pa.table({"node": node, "sender": sender, "keys": planes(gaps), "counts": planes(counts)})
+    content = {"keys": planes(gaps), "counts": planes(counts)}
+    return pa.table({"node": node, "sender": sender} | content)
 
 
 def _unpack(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -31,6 +31,7 @@ from halfstar.llm.columns import packed, row_key, text_digest, unpacked, whole_t
 from halfstar.llm.components import LINKS, connected_components, stars
 from halfstar.llm.shingles import VECTOR, WeightedSampler, vectors_in, weigh_texts
 from halfstar.operators.joins import lookup
+from halfstar.operators.ordering import top_k
 from halfstar.runtime import materialize
 
 # A text loads a task with its shingles plus this many, which bounds the number of texts as well.
@@ -107,11 +108,13 @@ def _classify(docs: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame
 
 
 def _weigh(docs: DataFrame, nodes: DataFrame, settings: Settings) -> DataFrame:
-    """The vectors of the distinct texts. Only texts that may have exact copies are shuffled."""
+    """The vectors of the distinct texts. Only texts that may have exact copies are compared."""
     n_texts, n_bytes = nodes.agg(F.count("*"), F.sum("bytes")).first()
     texts = docs.select("digest", whole_text().alias("text"))
     in_doubt = may_be_in(nodes.where("n_rows > 1"), "digest")
-    texts = texts.where(~in_doubt).union(texts.where(in_doubt).dropDuplicates(["digest"]))
+    # Behind `dropDuplicates`, Spark would not see that both passes over the blocks are one shuffle.
+    one_of_each = top_k(texts.where(in_doubt), ["digest"], ["digest"], 1).drop("rank")
+    texts = texts.where(~in_doubt).union(one_of_each)
     return weigh_texts(texts, settings.shingle_words, n_texts, n_bytes or 0, settings.threshold)
 
 

@@ -13,6 +13,7 @@ from halfstar.llm import near_duplicates
 from halfstar.llm.columns import text_digest
 from halfstar.llm.near_duplicates import Settings, drop_near_duplicates, near_duplicate_classes
 from halfstar.llm.shingles import WeightedSampler, vectors_in, weigh_texts
+from halfstar.runtime import materialize
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes, words, words_of
 from tests.support import assert_same_rows
 
@@ -125,6 +126,17 @@ def test_a_huge_group_of_near_copies_costs_about_its_size(spark, monkeypatch):
     assert max(loads) < 100 and sum(loads) < 6 * 1500
 
 
+def test_texts_are_shuffled_once_and_a_shingle_costs_under_eight_bytes(spark, task_metrics):
+    texts = [prose(i, 5000) for i in range(100)]
+    docs = materialize(documents(spark, enumerate(texts + texts[:3])))
+    with task_metrics() as once:
+        docs.repartition(2, "doc_id").collect()
+    with task_metrics() as tasks:
+        assert near_duplicate_classes(docs).where("is_duplicate").count() == 3
+    of_texts, in_all = (sum(task.bytes_shuffled for task in each) for each in (once, tasks))
+    assert of_texts < in_all < 1.1 * of_texts + 8 * 500_000
+
+
 def test_odd_rows(spark):
     rows = [*odd_rows(), (1, "Two words"), (2, "two, WORDS!"), (2, prose(2)), (3, "words two")]
     rows.append((9009, rows[4][1] + " end"))
