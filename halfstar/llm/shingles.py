@@ -28,9 +28,9 @@ from halfstar.llm.arrays import (
     tally,
 )
 from halfstar.llm.words import split_words
-from halfstar.runtime import shuffle_partitions
 
-BLOCK_BYTES = 1 << 22
+# In bytes of text. A small corpus gets smaller blocks, so that all cores have some.
+SMALLEST_BLOCK, BLOCK_BYTES = 1 << 16, 1 << 22
 SHINGLES_PER_DRAW = 512
 
 VECTOR = ["shingles", "counts", "idf"]
@@ -62,8 +62,9 @@ def weigh_texts(
     no similarity. No text is more similar to another than the share of its weight that lies in the
     remaining shingles. Texts that thus cannot reach `threshold`, or have no words, are left out.
     """
-    n_blocks = frequencies.NODES_PER_TASK * shuffle_partitions(texts.sparkSession)
-    network = frequencies.Network.spanning(max(n_blocks, n_bytes // BLOCK_BYTES))
+    for_all_cores = frequencies.NODES_PER_TASK * texts.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(n_bytes // BLOCK_BYTES, min(n_bytes // SMALLEST_BLOCK, for_all_cores), 1)
+    network = frequencies.Network.spanning(n_blocks)
 
     def count(block: pa.Table) -> pa.Table:
         held = [count_shingles(part["text"], size)[1] for part in small_batches(block.to_batches())]
