@@ -60,7 +60,8 @@ def nearest_neighbours(
     the inner product summed in order in double precision. On both sides, a row takes no part if
     its id is null or its vector is null, zero, or holds a null or a non-finite value. Rows with
     the same id count once, with the greatest vector, and short vectors are padded with zeros.
-    Further columns are ignored. `values_per_task` affects only the size of tasks.
+    If either table is empty, so is the result. Further columns are ignored. `values_per_task`
+    affects only the size of tasks.
     """
     # Of equal vectors, none beyond the first k + 1 ids can be in any answer.
     among_equals = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))

@@ -140,7 +140,8 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     `round_trip` tells whether decoding the ids gives the text back. It does unless the model's
     normaliser changes the text, or the text holds the model's own space mark. A null or empty
-    text has no ids. The two columns replace any of the same names.
+    text has no ids. Paths of equal weight are settled alike for equal texts. The two columns
+    replace any of the same names, and an empty table gives no rows.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

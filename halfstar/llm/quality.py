@@ -115,7 +115,10 @@ class QualityModel(NamedTuple):
         return F.when(F.col("text").rlike(r"\S"), score).otherwise(0.0)
 
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """Every row of `docs` with `score` and `predicted`, which replace columns so named."""
+        """Every row of `docs` with `score` and `predicted`, which replace columns so named.
+
+        A score that ties with `threshold` reaches it. An empty table gives no rows.
+        """
         scored = docs.withColumn("score", self.probability())
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

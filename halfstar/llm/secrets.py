@@ -79,8 +79,8 @@ def find_secrets(
 
     It lists `(start, rule, end, kind)` by start and then by the rule's place in `rules`, in code
     points with the end exclusive. Secrets of different kinds may overlap. A null or empty text has
-    none, and rows with null or equal ids each get their own. `index` is a stored `trigram_index`
-    of these documents, if there is one.
+    none, rows with null or equal ids each get their own, and an empty table gives no rows. `index`
+    is a stored `trigram_index` of these documents, if there is one.
     """
     return unpacked(_scanned(docs, rules, index), secrets=F.col("secrets"))
 

@@ -192,7 +192,8 @@ class ToxicityModel(NamedTuple):
 
         `passages` lists `(start, end, score, p_value)` in code points, the end exclusive; `score`
         is the probability that the text is toxic, and `predicted` whether it reaches `threshold`.
-        A null or empty text has no passages and the lowest score.
+        A null or empty text has no passages and the lowest score. Of segments that tie, the
+        shortest is the passage. An empty table gives no rows.
         """
         score = let(self.law.evidence(F.col("scan")), self.calibration.probability)
         return unpacked(

@@ -63,7 +63,7 @@ def chunk_pages(
     Among equal payloads of at least `min_revisit_bytes`, the largest id is the response, and the
     others revisit it and carry no payload. Rows that tie for that id are all responses, and a null
     id ranks last. A null page is an empty payload, and a null URL becomes `about:blank`. Further
-    columns are ignored.
+    columns are ignored, and an empty table gives no chunks.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select("page_id", whole_text("url").alias("url"), payload.alias("payload"))
