@@ -127,6 +127,14 @@ def test_a_configured_study_and_later_jobs_follow_its_options(spark, odd_dir, tm
     assert_same_rows(study_splits(spark, data_dir).holdout.select("user_id", "movie_id"), held_out)
 
 
+def test_the_default_options_reproduce_the_single_jobs(spark, odd_dir):
+    scores = study.run_configured_study(spark, odd_dir)
+    finals = "final_evaluation", "final_evaluation_holdout_tuned"
+    for stage in ("lambda_sweep", "compare_models", *finals):
+        expected = run_sql(odd_dir, getattr(models_sql, stage.upper())).select(["lam", "rmse"])
+        assert_same_rows(scores.where(f"stage = '{stage}'").select("lam", "rmse"), expected)
+
+
 def test_a_site_update_merges_all_sources_and_can_be_repeated(spark, tmp_path):
     log = [(1, 10, 2.0, 5), (1, 10, 2.0, 5), (2, 11, 4.0, 5), (2, None, 4.0, 5), (3, 99, 1.0, 5)]
     feed = [(7, 1, 10, 5.0, 4, None), (8, 2, 11, 4.5, 5, None)]
