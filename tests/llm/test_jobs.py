@@ -1,7 +1,9 @@
 """The ready-made jobs and the pipeline, on the sample tables and on odd and empty ones."""
 
 import hashlib
+import random
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ from tests.llm.corpus import documents, odd_rows, with_clashes
 from tests.llm.test_neighbours import recall_of
 from tests.llm.test_pieces import public_model
 from tests.llm.test_secrets import spans
+from tests.llm.test_url_lists import day, moment
 from tests.support import assert_same_rows
 
 TABLES = ("documents", "labels", "benchmark", "pages", "embeddings")
@@ -37,17 +40,20 @@ def copy_tables(source, target, **rows):
 
 def by_sql(folder, statement):
     with connect() as database:
-        for table in TABLES:
-            database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        for table in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return database.sql(statement).fetchall()
 
 
 @pytest.mark.parametrize(
-    "job, label, folds, fold, accuracy",
-    [(queries.score_quality, "quality", 5, 0, 0.97), (queries.score_toxicity, "toxic", 4, 2, 0.9)],
+    "job, label, folds, fold, accuracy, f1",
+    [
+        (queries.score_quality, "quality", 5, 0, 0.97, 0.97),
+        (queries.score_toxicity, "toxic", 4, 2, 0.9, 0.75),
+    ],
 )
 def test_held_out_labels_are_met_but_never_seen(
-    spark, larger_dir, tmp_path, job, label, folds, fold, accuracy
+    spark, larger_dir, tmp_path, job, label, folds, fold, accuracy, f1
 ):
     def is_held_out(row):
         return zlib.crc32(str(row["doc_id"]).encode()) % folds == fold
@@ -63,6 +69,35 @@ def test_held_out_labels_are_met_but_never_seen(
     predicted = {row.doc_id: row.predicted for row in scored}
     hits = [predicted[row["doc_id"]] == row[label] for row in labels if is_held_out(row)]
     assert np.mean(hits) > accuracy
+    found = sum(predicted[row["doc_id"]] & row[label] for row in labels if is_held_out(row))
+    assert 2 * found / (2 * found + hits.count(False)) > f1
+
+
+def test_filtered_urls_agree_with_sql(spark, larger_dir, tmp_path):
+    draw, pages = random.Random(1), rows_in(larger_dir, "pages")
+    captures = [page | {"fetched_at": moment(draw.uniform(0, 30))} for page in pages]
+    changes = [
+        {
+            "list_name": draw.choice(["ads", "spam"]),
+            "entry": "/".join(page["url"].split("/")[2 : draw.choice([3, 4, 9])]),
+            "dated": day(draw.randrange(30)),
+            "action": draw.choice(["block", "allow", "remove"]),
+        }
+        for page in pages
+    ]
+    for name, rows in (("captures", captures), ("list_changes", changes)):
+        pq.write_table(pa.Table.from_pylist(rows), tmp_path / f"{name}.parquet")
+    expected = by_sql(tmp_path, queries_sql.FILTER_URLS)
+    assert {row[3] for row in expected} == {True, False}
+    assert_same_rows(queries.filter_urls(spark, str(tmp_path)), expected)
+
+
+def test_source_files_get_their_licences(spark, tmp_path):
+    texts = ["Released under the MIT License.", "x", "# SPDX-License-Identifier: GPL-3.0-only"]
+    files = {"doc_id": [1, 2, 3], "repo": ["r"] * 3, "path": ["LICENSE", "a/b", "c"], "text": texts}
+    pq.write_table(pa.table(files), tmp_path / "source_files.parquet")
+    found = queries.scan_source_files(spark, str(tmp_path)).select("doc_id", "licence")
+    assert_same_rows(found, [(1, "MIT"), (2, "MIT"), (3, "GPL-3.0-only")])
 
 
 def test_archives_agree_with_sql(spark, larger_dir, tmp_path):
@@ -170,4 +205,14 @@ def test_each_stage_on_odd_rows(spark, sample_dir):
 
     *filtered, encoded = map_concurrently(spark, apply, corpus_pipeline.STAGES)
     assert all(result.dtypes == docs.dtypes for result in filtered)
-    assert [result.count() for result in (*filtered, encoded)] == [6, 7, 9, 9, 9]
+    rows = odd_rows()
+    for result, kept in zip(filtered, [rows[3:], {*rows[4:], *rows[2:4], rows[0]}, rows, rows]):
+        assert_same_rows(result.select("doc_id", "text"), kept)
+    ids = [(doc_id, public_model()[1].encode(text or "")) for doc_id, text in rows]
+    assert_same_rows(encoded.select("doc_id", "ids"), ids)
+
+
+def test_the_pipeline_looks_for_its_tokenizer_before_any_stage(spark, tmp_path, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(FileNotFoundError, match="TOKENIZER_DIR"):
+        corpus_pipeline.run(spark, str(tmp_path))

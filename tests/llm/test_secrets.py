@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from halfstar.llm.secrets import MARKER, RULES, find_secrets, redact_secrets
+from halfstar.llm.secrets import FORMAT_RULES, MARKER, RULES, find_secrets, redact_secrets
 from halfstar.llm.trigrams import ANYTHING, Query, search_index, trigram_index, trigram_query
 from halfstar.runtime import materialize
 from tests.llm.corpus import documents, odd_rows, with_clashes
@@ -42,12 +42,21 @@ PATTERNS = [rule.pattern for rule in RULES] + [
 ]
 
 
+# The basic kinds as they are specified: `(kind, pattern, group, fewest characters)`.
+NAMES = "(?ai:(password|passwd|secret|token|api_?key))"
+BASIC_KINDS = [
+    ("assign", NAMES + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    ("access", "AKIA[A-Z0-9]+", 0, 16),
+    ("hex", "[0-9a-f]+", 0, 32),
+]
+
+
 def spans(text):
     return sorted(
-        (match.start(rule.group), number, match.end(), rule.kind)
-        for number, rule in enumerate(RULES)
-        for match in re.finditer(rule.pattern, text or "")
-        if len(match[rule.group]) >= rule.min_length
+        (match.start(group), number, match.end(), kind)
+        for number, (kind, pattern, group, fewest) in enumerate([*BASIC_KINDS, *FORMAT_RULES])
+        for match in re.finditer(pattern, text or "")
+        if len(match[group]) >= fewest
     )
 
 
