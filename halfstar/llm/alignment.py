@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,12 +30,13 @@ from halfstar.llm.arrays import (
     sums_between,
     tally,
 )
-from halfstar.llm.columns import whole_text
-from halfstar.llm.diagonals import B_ENDS, BOTH_END, find_path, group_ends, linked_tokens
+from halfstar.llm.columns import let, whole_text
+from halfstar.llm.diagonals import A_ENDS, B_ENDS, BOTH_END, find_path, group_ends, linked_tokens
 from halfstar.operators.joins import lookup
 from halfstar.runtime import materialize
 
-TEXT_BYTES_PER_BATCH, LINKS_PER_BATCH = 1 << 22, 1 << 18
+# Tokenizers gain from large batches, whose words repeat. All later steps only need more memory.
+BYTES_PER_ENCODING, BYTES_PER_ALIGNMENT, LINKS_PER_BATCH = 1 << 21, 1 << 19, 1 << 17
 BATCHES_PER_SUM = 32
 MAX_BROADCAST_PAIRS = 1 << 21
 
@@ -63,16 +64,34 @@ def align_documents(docs: DataFrame, a: Tokenizer, b: Tokenizer) -> DataFrame:
     `path` has a letter for each link, in order: `a` or `b` for the side whose token ends first, and
     `=` where both end, which closes a group. A text has no tokens if it is null or empty, or if
     the tokens of either side do not spell a space and the text. Further columns are ignored.
+    The ids are packed into as few bytes as a vocabulary needs, and `token_ids` lists them.
     """
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, TEXT_BYTES_PER_BATCH):
-            yield pa.record_batch([batch["doc_id"], *_align(batch["text"], a, b)], ALIGNED)
-
-    schema = _after_id(docs, "a_ids ARRAY<INT>, b_ids ARRAY<INT>, path STRING")
+        for batch in small_batches(batches, BYTES_PER_ENCODING):
+            batch = batch.append_column("a_ids", a.encode(batch["text"]))
+            batch = batch.append_column("b_ids", b.encode(batch["text"]))
+            for part in small_batches([batch], BYTES_PER_ALIGNMENT):
+                yield pa.record_batch([part["doc_id"], *_align(part, a, b)], ALIGNED)
+            pa.default_memory_pool().release_unused()
+
+    schema = _after_id(docs, "a_ids BINARY, b_ids BINARY, path STRING")
     return docs.select("doc_id", whole_text().alias("text")).mapInArrow(align, schema)
 
 
+def token_ids(side: str) -> Column:
+    """The ids of side `a` or `b` of an aligned row, as an array."""
+    packed, n = F.col(f"{side}_ids"), F.regexp_count("path", F.lit(f"[{side}=]"))
+
+    def cut(width: Column) -> Column:
+        def token(_: Column, place: Column) -> Column:
+            return F.conv(F.hex(F.substring(packed, place * width + 1, width)), 16, 10).cast("int")
+
+        return F.transform(F.array_repeat(F.lit(0), n), token)
+
+    return let(F.try_divide(F.length(packed), n).cast("int"), cut)
+
+
 def count_links(aligned: DataFrame) -> DataFrame:
     """`[a_id, b_id, n, is_best]`: how many links join two ids, and if none joins `b_id` more often.
 
@@ -112,12 +131,12 @@ def summarise_alignments(
     return summary.select("doc_id", *SIZES, *SCORES, "groups")
 
 
-def _align(texts: pa.Array, a: Tokenizer, b: Tokenizer) -> tuple[pa.Array, pa.Array, pa.Array]:
+def _align(encoded: pa.RecordBatch, a: Tokenizer, b: Tokenizer) -> tuple[pa.Array, ...]:
     """The ids of both sides and the paths. Each text ends a group, so all are aligned as one."""
+    texts = encoded["text"]
     spaced = pc.utf8_replace_slice(texts, 0, 0, " ").cast(pa.large_binary())
     usable, sides = pc.binary_length(texts).to_numpy() > 0, []
-    for tokenizer in (a, b):
-        ids = tokenizer.encode(texts)
+    for tokenizer, ids in ((a, encoded["a_ids"]), (b, encoded["b_ids"])):
         data, offsets = bytes_of(tokenizer.surfaces.take(ids.flatten()))
         spelt = cut_at(data, offsets[offsets_of(sizes_of(ids))])
         usable &= pc.equal(spelt, spaced).to_numpy(False)
@@ -130,7 +149,25 @@ def _align(texts: pa.Array, a: Tokenizer, b: Tokenizer) -> tuple[pa.Array, pa.Ar
     (a_ids, a_ends), (b_ids, b_ends) = itertools.starmap(usable_part, sides)
     path = find_path(a_ends, b_ends)
     behind_a_token = np.append(0, np.flatnonzero(path != B_ENDS) + 1)
-    return a_ids, b_ids, cut_at(path, behind_a_token[a_ids.offsets]).cast(pa.string())
+    paths = cut_at(path, behind_a_token[a_ids.offsets]).cast(pa.string())
+    return _packed(a_ids, len(a.surfaces)), _packed(b_ids, len(b.surfaces)), paths
+
+
+def _packed(ids: pa.ListArray, n_ids: int) -> pa.Array:
+    width = 2 if n_ids <= 1 << 16 else 4
+    data = flat(ids).astype(f">u{width}").view(np.uint8)
+    return cut_at(data, width * offsets_of(sizes_of(ids))).cast(pa.binary())
+
+
+def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids of either side and the paths of aligned rows, each laid end to end."""
+    path = bytes_of(batch["path"])[0]
+
+    def ids(name: str, other_letter: int) -> np.ndarray:
+        data, n = bytes_of(batch[name])[0], np.count_nonzero(path != other_letter)
+        return data.view(f">u{len(data) // n if n else 1}").astype(np.int32)
+
+    return ids("a_ids", B_ENDS), ids("b_ids", A_ENDS), path
 
 
 def _few_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,8 +176,9 @@ def _few_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _links(batch: pa.RecordBatch) -> np.ndarray:
     """The links of aligned rows, each with its two ids in one number."""
-    in_a, in_b = linked_tokens(bytes_of(batch["path"])[0])
-    return _link_of(flat(batch["a_ids"])[in_a], flat(batch["b_ids"])[in_b])
+    a_ids, b_ids, path = _unpacked(batch)
+    in_a, in_b = linked_tokens(path)
+    return _link_of(a_ids[in_a], b_ids[in_b])
 
 
 def _link_of(a_ids: np.ndarray, b_ids: np.ndarray) -> np.ndarray:
@@ -187,11 +225,12 @@ def _summarise(aligned: DataFrame, score: Callable[[np.ndarray], np.ndarray] | N
         speller = _GroupSpeller()
         for batch in _few_links(batches):
             path, bounds = bytes_of(batch["path"])
-            values = [sizes_of(batch["a_ids"]), sizes_of(batch["b_ids"])]
-            values += [sums_between(path == BOTH_END, bounds), np.diff(bounds)]
+            ends = path != B_ENDS, path != A_ENDS, path == BOTH_END
+            values = [*(sums_between(each, bounds) for each in ends), np.diff(bounds)]
+            groups = speller.spell(*_unpacked(batch), n_tokens=values[0] + values[1])
             if score:
                 values += [sums_between(scores, bounds) for scores in score(_links(batch))]
-            columns = [batch["doc_id"], speller.spell(batch), *(v.astype(int) for v in values)]
+            columns = [batch["doc_id"], groups, *values]
             yield pa.record_batch(columns, ["doc_id", "groups", *measures])
 
     fields = ", ".join(f"{name} BIGINT" for name in measures)
@@ -204,19 +243,21 @@ class _GroupSpeller:
     def __init__(self):
         self.table = pa.array([], pa.string())
 
-    def spell(self, batch: pa.RecordBatch) -> pa.Array:
-        ends_a, ends_b = group_ends(bytes_of(batch["path"])[0])
+    def spell(
+        self, a_ids: np.ndarray, b_ids: np.ndarray, path: np.ndarray, n_tokens: np.ndarray
+    ) -> pa.Array:
+        ends_a, ends_b = group_ends(path)
         sizes = [np.diff(np.flatnonzero(ends), prepend=-1) for ends in (ends_a, ends_b)]
         is_a = np.repeat(np.tile([True, False], len(sizes[0])), np.stack(sizes, axis=1).ravel())
         entries = np.empty(len(is_a), np.int32)
-        entries[is_a] = len(SEPARATORS) * flat(batch["a_ids"]) + ends_a
-        entries[~is_a] = len(SEPARATORS) * flat(batch["b_ids"]) + 2 * ends_b
+        entries[is_a] = len(SEPARATORS) * a_ids + ends_a
+        entries[~is_a] = len(SEPARATORS) * b_ids + 2 * ends_b
         if (last := entries.max(initial=0)) >= len(self.table):
             ids = range(2 * last // len(SEPARATORS) + 1)
             self.table = pa.array([f"{number}{mark}" for number in ids for mark in SEPARATORS])
 
         data, offsets = bytes_of(self.table.take(entries))
-        bounds = offsets[offsets_of(sizes_of(batch["a_ids"]) + sizes_of(batch["b_ids"]))]
+        bounds = offsets[offsets_of(n_tokens)]
         return pc.ascii_rtrim(cut_at(data, bounds).cast(pa.string()), SEPARATORS)
 
 

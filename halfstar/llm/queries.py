@@ -171,8 +171,7 @@ def align_tokenizers(
     """Align every document's byte-level BPE tokens with its SentencePiece tokens, and sum it up."""
     a = BytePairModel(byte_pair_file or tokenizer_file(BYTE_PAIR_FILE))
     b = compile_model(piece_model_file or tokenizer_file(PIECE_MODEL_FILE))
-    aligned = align_documents(read_corpus(spark, data_dir, "documents"), a, b)
-    aligned = materialize(aligned, repetitive=True)
+    aligned = materialize(align_documents(read_corpus(spark, data_dir, "documents"), a, b))
     digest = F.when(F.col("n_links") > 0, F.sha2("groups", 256)).otherwise("")
     summary = summarise_alignments(aligned, count_links(aligned))
     return summary.withColumn("groups_sha256", digest).drop("groups")

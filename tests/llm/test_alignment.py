@@ -14,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
 from halfstar.llm import diagonals
-from halfstar.llm.alignment import align_documents, count_links, summarise_alignments
+from halfstar.llm.alignment import align_documents, count_links, summarise_alignments, token_ids
 from halfstar.llm.byte_pairs import BytePairModel
 from halfstar.llm.pieces import compile_model
 from halfstar.llm.queries import BYTE_PAIR_FILE, PIECE_MODEL_FILE, tokenizer_file
@@ -128,6 +128,13 @@ def test_summaries_equal_brute_force_whether_counts_are_broadcast_or_joined(spar
         assert_same_rows(with_digests(found.collect()), expected)
 
 
+def test_packed_ids_can_be_listed(spark):
+    aligned = align_documents(documents(spark, [(1, TRICKY[2]), (2, None)]), *models())
+    a, b = libraries()
+    expected = [(a.encode(f" {TRICKY[2]}").ids, b.encode(TRICKY[2])), ([], [])]
+    assert_same_rows(aligned.select(token_ids("a"), token_ids("b")), expected)
+
+
 def test_links_that_another_corpus_lacks_add_nothing(spark):
     known, new = (align_documents(documents(spark, [(1, t)]), *models()) for t in ("a a", "a b"))
     for limit in (10, 0):
