@@ -46,6 +46,7 @@ SPELLINGS = (
 SPARE_WORDS = 16
 
 FOREIGN_IDF = 1.0
+RARE_TERM_CHARACTERS = 11
 TOLERANCE = 1e-9
 
 # What a match that does not settle the licence is worth beside an equal one that does.
@@ -170,9 +171,14 @@ class TemplateIndex:
         return F.coalesce(postings["weights"][place], F.lit(0.0))
 
     def _keys(self, expected: dict[str, float]) -> Iterable[str]:
-        """Any terms will do that leave too short a vector; heavy pairs are the rarest elsewhere."""
+        """Any terms will do that leave too short a vector, so take those rare in ordinary text."""
+
+        def commonness(term: str) -> tuple:
+            is_shared = self.idf[term] < FOREIGN_IDF
+            return is_shared, len(term) < RARE_TERM_CHARACTERS, " " not in term, -expected[term]
+
         left = 1.0
-        for term in sorted(expected, key=lambda term: (" " not in term, -expected[term])):
+        for term in sorted(expected, key=commonness):
             if left < self.floor**2 - TOLERANCE:
                 return
             left -= expected[term] ** 2
