@@ -4,15 +4,18 @@
 2. Every node lives in its home cell and visits the nearest other cells. How far it goes is
    calibrated to the wanted recall, against brute force on a sample of the nodes.
 3. Two nodes meet in the lower of their two homes, and so at most once. A crowded cell is cut into
-   tiles of bounded size, which compute exact cosines and return only degrees and a spanning forest.
-4. The nodes close to the centre of a crowded cell, its core, are all linked by the triangle
+   tiles of bounded size.
+4. Nodes travel to their tiles as small sketches, which rule out most pairs and no link. A vector
+   follows only where it may have a partner. Exact cosines then give degrees and a spanning forest.
+5. The nodes close to the centre of a crowded cell, its core, are all linked by the triangle
    inequality and need not meet. So a huge, tight group costs about its size, not the square of it.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,9 +24,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import flat, in_slices, runs, sizes_of, whole_groups
+from halfstar.llm.bloom import may_be_in
 from halfstar.llm.columns import let
 from halfstar.llm.components import connected_components, stars
 from halfstar.llm.multi_index import MultiIndex
+from halfstar.llm.vector_sketches import Sketcher
 from halfstar.operators.joins import lookup
 from halfstar.runtime import literal_table, materialize, shuffle_partitions
 
@@ -33,11 +38,14 @@ SAMPLE_VECTORS, SAMPLE_VALUES, SAMPLE_QUERIES = 1 << 15, 1 << 21, 512
 
 NODES_PER_CELL, MOST_CODEWORDS = 32, 4096
 VECTORS_PER_PRODUCT = 1024
-VALUES_PER_TASK = 1 << 24
 DETOUR_STEP = 2.0**-10
 
+# A row of a tile loads a task with its values plus this many, which stand for its keys and roles.
+ROW_LOAD, VALUES_PER_TASK = 16, 1 << 24
+
 CELL = ["scope", "cell"]
 MEETING = [*CELL, "meeting"]
+ROLES = ["hosts", "attends", "hosts_anywhere"]
 LINKED = "node BIGINT, n_links BIGINT, parent BIGINT"
 
 
@@ -76,12 +84,7 @@ def find_duplicate_vectors(
     if not (0 < settings.threshold < 1 and 0 < settings.recall <= 1):
         raise ValueError(f"the threshold and the recall must lie between 0 and 1: {settings}")
     rows = _identify(vectors, F.col(within) if within else F.lit(True))
-    nodes = rows.where("digest IS NOT NULL").groupBy("digest", "scope")
-    nodes = nodes.agg(
-        F.first("embedding").alias("embedding"),
-        F.min("vec_id").alias("vec_id"),
-        F.count("*").alias("n_rows"),
-    )
+    nodes = _merge_copies(rows.where("digest IS NOT NULL"))
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
     scopes = nodes.groupBy("scope")
@@ -110,6 +113,19 @@ def _identify(vectors: DataFrame, scope: Column) -> DataFrame:
     return rows.withColumn("digest", F.when(usable, digest))
 
 
+def _merge_copies(rows: DataFrame) -> DataFrame:
+    """One row per digest, with its `n_rows`. Only vectors that may have copies are shuffled."""
+    repeated = materialize(rows.groupBy("digest").count().where("count > 1"))
+    in_doubt = may_be_in(repeated, "digest")
+    merged = rows.where(in_doubt).groupBy("digest", "scope")
+    merged = merged.agg(
+        F.first("embedding").alias("embedding"),
+        F.min("vec_id").alias("vec_id"),
+        F.count("*").alias("n_rows"),
+    )
+    return merged.unionByName(rows.where(~in_doubt).withColumn("n_rows", F.lit(1)))
+
+
 def _sample(nodes: DataFrame, n_nodes: int, size: int) -> pa.Table:
     """The `size` nodes with the smallest digests, which no order of the rows can change."""
     share = (2 * size + 64) / n_nodes
@@ -169,18 +185,20 @@ def _detours_at_threshold(units: np.ndarray, index: MultiIndex, threshold: float
 
 
 def _visits(nodes: DataFrame, index: MultiIndex, width: int, reach: float) -> DataFrame:
-    """`[node, scope, cell, is_home]`: every node's home, and the lower cells within its reach."""
+    """`[node, scope, sketch, cell, is_home]`: each node's home, and the lower cells in reach."""
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, VECTORS_PER_PRODUCT):
-            steps = list(index.traverse(_units(batch, width), reach))
+            units = _units(batch, width)
+            steps, sketches = list(index.traverse(units, reach)), Sketcher(width).pack(units)
             visitors, cells = map(np.concatenate, zip(*steps))
             homes = steps[0][1][visitors]
-            visits = batch.select(["node", "scope"]).take(visitors)
-            visits = visits.append_column("cell", pa.array(cells))
+            visits = batch.select(["node", "scope"]).append_column("sketch", sketches)
+            visits = visits.take(visitors).append_column("cell", pa.array(cells))
             yield visits.append_column("is_home", pa.array(cells == homes)).filter(cells <= homes)
 
-    schema = f"{nodes.select('node', 'scope').schema.toDDL()}, cell BIGINT, is_home BOOLEAN"
+    visitor = nodes.select("node", "scope").schema.toDDL()
+    schema = f"{visitor}, sketch BINARY, cell BIGINT, is_home BOOLEAN"
     return nodes.select("node", "scope", "embedding").mapInArrow(visit, schema)
 
 
@@ -208,7 +226,7 @@ def _link(nodes: DataFrame, visits: DataFrame, width: int, settings: Settings) -
 
 def _meeting(visits: DataFrame, number: int, hosts: Column, attends: Column) -> DataFrame:
     roles = {"meeting": F.lit(number), "hosts": hosts, "attends": attends}
-    return visits.where(hosts | attends).withColumns(roles).select("node", *CELL, *roles)
+    return visits.where(hosts | attends).withColumns(roles).select("node", "sketch", *CELL, *roles)
 
 
 def _cores(vectors: DataFrame, homes: DataFrame, settings: Settings) -> DataFrame | None:
@@ -256,6 +274,7 @@ def _tiles(members: DataFrame, slices: DataFrame) -> DataFrame:
     place = F.col("place")
     return members.withColumn("place", F.explode(places)).select(
         "node",
+        "sketch",
         F.unhex(F.md5(F.to_json(F.struct(*MEETING, place)))).alias("tile"),
         (F.col("hosts") & (F.floor(place / F.col("columns")) == host_slice)).alias("hosts"),
         (F.col("attends") & (place % F.col("columns") == guest_slice)).alias("attends"),
@@ -272,24 +291,71 @@ def _verify(vectors: DataFrame, members: DataFrame, width: int, settings: Settin
     )
     slices = materialize(slices.where("rows > 0 AND columns > 0 AND n > 1"))
     n_copies = slices.agg(F.sum(F.col("n") * F.least("rows", "columns"))).first()[0] or 0
-    n_tasks = max(shuffle_partitions(vectors.sparkSession), n_copies * width // VALUES_PER_TASK)
+    sketcher = Sketcher(width)
+
+    def screen(tiles: pa.RecordBatch, numbers: np.ndarray) -> pa.RecordBatch:
+        hopeful = _may_link(tiles, numbers, sketcher, settings.threshold)
+        return tiles.drop_columns("sketch").filter(hopeful)
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tiles, numbers in whole_groups(batches, "tile"):
-            found = [_compare(tiles[a:b], width, settings.threshold) for a, b in runs(numbers)]
-            node, n_links, parent = map(np.concatenate, zip(*found))
-            yield pa.record_batch({"node": node, "n_links": n_links, "parent": parent})
+    def verify(tiles: pa.RecordBatch, numbers: np.ndarray) -> pa.RecordBatch:
+        found = [_compare(tiles[a:b], width, settings.threshold) for a, b in runs(numbers)]
+        node, n_links, parent = map(np.concatenate, zip(*found))
+        return pa.record_batch({"node": node, "n_links": n_links, "parent": parent})
 
-    tiles = _tiles(members, slices).join(vectors, "node").repartition(n_tasks, "tile")
-    return tiles.sortWithinPartitions("tile", "node").mapInArrow(verify, LINKED)
+    tiles = _tiles(members, slices)
+    schema = tiles.drop("sketch").schema.toNullable().toDDL()
+    tiles = materialize(_map_tiles(tiles, n_copies * (sketcher.n_bytes + ROW_LOAD), screen, schema))
+    n_values = tiles.count() * (width + ROW_LOAD)
+    tiles = tiles.join(vectors.where(may_be_in(tiles, "node")), "node")
+    return _map_tiles(tiles, n_values, verify, LINKED)
+
+
+def _map_tiles(
+    tiles: DataFrame,
+    n_values: int,
+    work: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """Hand `work` batches of whole tiles, each in the order of its nodes, and their numbers."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return itertools.starmap(work, whole_groups(batches, "tile"))
+
+    n_tasks = max(shuffle_partitions(tiles.sparkSession), n_values // VALUES_PER_TASK)
+    in_order = tiles.repartition(n_tasks, "tile").sortWithinPartitions("tile", "node")
+    return in_order.mapInArrow(apply, schema)
+
+
+def _roles(tiles: pa.RecordBatch) -> np.ndarray:
+    return np.array([tiles[role].to_numpy(False) for role in ROLES])
+
+
+def _pairs(roles: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From the `ROLES` in one tile: the rows of its hosts and its guests, and which pairs count."""
+    is_host, is_guest, hosts_anywhere = roles
+    hosts, guests = np.flatnonzero(is_host), np.flatnonzero(is_guest)
+    # Two hosts meet both ways round, which counts once.
+    return hosts, guests, ~hosts_anywhere[guests] | (hosts[:, None] < guests)
+
+
+def _may_link(
+    tiles: pa.RecordBatch, numbers: np.ndarray, sketcher: Sketcher, threshold: float
+) -> np.ndarray:
+    """For each row, whether the sketches leave it a possible partner in its tile."""
+    sketches, roles = sketcher.unpack(tiles["sketch"]), _roles(tiles)
+    hopeful = np.zeros(len(tiles), bool)
+    for start, stop in runs(numbers):
+        hosts, guests, counts = _pairs(roles[:, start:stop])
+        hosts, guests = start + hosts, start + guests
+        close = counts & sketcher.may_reach(sketches[hosts], sketches[guests], threshold)
+        hopeful[hosts[close.any(axis=1)]] = hopeful[guests[close.any(axis=0)]] = True
+    return hopeful
 
 
 def _compare(tile: pa.RecordBatch, width: int, threshold: float) -> tuple[np.ndarray, ...]:
     """The `LINKED` columns of one tile, whose rows are in the order of their nodes."""
     units, nodes, n_rows = _units(tile, width), tile["node"].to_numpy(), tile["n_rows"].to_numpy()
-    hosts, guests = (np.flatnonzero(tile[role].to_numpy(False)) for role in ("hosts", "attends"))
-    # Two hosts meet both ways round, which counts once.
-    counts = ~tile["hosts_anywhere"].to_numpy(False)[guests] | (hosts[:, None] < guests)
+    hosts, guests, counts = _pairs(_roles(tile))
     host, guest = np.nonzero(counts & (units[hosts] @ units[guests].T >= threshold))
     host, guest = hosts[host], guests[guest]
 

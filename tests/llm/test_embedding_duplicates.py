@@ -8,6 +8,7 @@ import pytest
 from halfstar.llm import embedding_duplicates
 from halfstar.llm.embedding_duplicates import Settings, find_duplicate_vectors
 from halfstar.llm.multi_index import MultiIndex
+from halfstar.llm.vector_sketches import STRIDE, Sketcher
 from halfstar.runtime import literal_table
 from tests.llm.corpus import with_clashes
 from tests.support import assert_same_rows
@@ -67,6 +68,38 @@ def test_a_clump_of_copies_takes_one_codeword():
     assert len(set(next(index.traverse(clump, 0))[1])) == 1
 
 
+@pytest.mark.parametrize("width", [2, 5, 64, 768])
+@pytest.mark.parametrize("cosine", [0.5, 0.98, 0.99999])
+def test_sketches_hide_no_pair_at_the_threshold(width, cosine):
+    draw, sketcher = np.random.default_rng(1), Sketcher(width)
+    # Heavy tails are clipped. Vectors that lie wholly in the sketched values are the worst case.
+    left, aside = draw.standard_cauchy((2, 600, width))
+    if sketcher.n_bytes > 1:
+        left[::2] *= np.arange(width) % STRIDE == 0
+        aside[::2] *= np.arange(width) % STRIDE == 0
+    left = units(left)
+    aside = units(aside - (aside * left).sum(axis=1, keepdims=True) * left)
+    right = cosine * left + math.sqrt(1 - cosine**2) * aside
+    sketches = [sketcher.unpack(sketcher.pack(side)) for side in (left, right)]
+    assert sketcher.may_reach(*sketches, cosine).diagonal().all()
+
+
+def test_only_vectors_with_a_partner_are_shuffled(
+    spark, no_broadcast, task_metrics, tmp_path, monkeypatch
+):
+    # As in a large table, the sample for the codebooks is a small part of the rows.
+    monkeypatch.setattr(embedding_duplicates, "SAMPLE_VECTORS", 200)
+    draw = np.random.default_rng(1)
+    scattered = draw.normal(size=(4000, 128))
+    matrix = np.concatenate([scattered, scattered[:40] + 0.05 * draw.normal(size=(40, 128))])
+    rows = [(i, vector, "x") for i, vector in enumerate(matrix.tolist())]
+    literal_table(spark, rows, VECTORS).write.parquet(str(tmp_path / "vectors"))
+    with task_metrics() as tasks:
+        found = find_duplicate_vectors(spark.read.parquet(str(tmp_path / "vectors"))).vectors
+        assert_same_rows(found, brute_force(rows))
+    assert sum(task.bytes_shuffled for task in tasks) < 0.6 * matrix.nbytes
+
+
 @pytest.mark.parametrize("slice_nodes, threshold", [(1024, "24m"), (16, "-1")])
 def test_full_recall_equals_brute_force_however_work_is_cut(spark, setting, slice_nodes, threshold):
     setting("spark.sql.autoBroadcastJoinThreshold", threshold)
