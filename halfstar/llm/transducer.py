@@ -12,6 +12,7 @@ what BPE gives exactly if every two adjacent pieces are (Berglund and van der Me
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Mapping
 from typing import NamedTuple
@@ -19,14 +20,18 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 
-from halfstar.llm.arrays import GOLDEN, offsets_of, ranges, runs
+from halfstar.llm.arrays import GOLDEN, offsets_of, ranges, runs, sums_between
 from halfstar.llm.words import code_points
 
 SPACE = "▁"
 POINT_BITS = 21
 NO_CHARACTER = (1 << POINT_BITS) - 1
+NO_PIECE = -1
 MEMO_BITS = 21
 
+# In characters: a longer text is searched in windows, of which so many are remembered.
+LONG_TEXT, WINDOW, WINDOWS_REMEMBERED = 1 << 14, 1 << 9, 1 << 8
+
 
 class Trie:
     """An acceptor of labelled strings that runs from all positions of a text at once."""
@@ -155,6 +160,44 @@ class Lexicon(NamedTuple):
 
     def shortest_paths(self, points: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
         """The ids of non-empty texts laid end to end, and how many belong to each text."""
+        bounds, path = offsets_of(sizes), np.empty(len(points), np.int64)
+        is_long = (sizes > LONG_TEXT) & (self.junctions is not None)
+        if (in_short := np.repeat(~is_long, sizes)).any():
+            path[in_short] = self._search(points[in_short], sizes[~is_long])
+        for text in map(slice, bounds[:-1][is_long], bounds[1:][is_long]):
+            path[text] = self._search_in_windows(points[text], WINDOW)
+
+        ends = np.flatnonzero(path != NO_PIECE)
+        ids, widths = self._fall_back(path[ends], points[ends])
+        return ids, sums_between(widths, np.searchsorted(ends, bounds))
+
+    def _search_in_windows(self, points: np.ndarray, width: int) -> np.ndarray:
+        """`_search` for one long text of a BPE model, with no lattice beyond a window's.
+
+        A window's path is kept short of its last eighth, and the next window begins there. Only
+        one path has all its junctions accepted, so the joined path is that one if the seams are.
+        Should a seam be refused, wider windows start again. The windows of a text that repeats
+        itself, such as a line of dashes, are searched once.
+        """
+
+        @functools.lru_cache(WINDOWS_REMEMBERED)
+        def search(window: bytes) -> np.ndarray:
+            return self._search(np.frombuffer(window, np.uint32), np.array([len(window) // 4]))
+
+        parts, at = [], 0
+        while at < len(points):
+            path = search(points[at : at + width].tobytes())
+            ends = np.flatnonzero(path != NO_PIECE)
+            if parts and self.junctions.weights(parts[-1][-1:], path[ends[:1]]).any():
+                return self._search_in_windows(points, 4 * width)
+            if at + width < len(points):
+                path = path[: ends[np.searchsorted(ends, 7 * width // 8)] + 1]
+            parts.append(path)
+            at += len(path)
+        return np.concatenate(parts)
+
+    def _search(self, points: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """For each character, the piece of the shortest path that ends with it, or `NO_PIECE`."""
         points = np.insert(points, np.cumsum(sizes), NO_CHARACTER)
         finals = offsets_of(sizes + 1)[1:] - 1
         depth = ranges(0, sizes + 1).astype(np.min_scalar_type(sizes.max()))
@@ -178,9 +221,7 @@ class Lexicon(NamedTuple):
             on_path[states] = True
             states = origin[states]
             states = states[depth[states] > 0]
-        states = np.flatnonzero(on_path)
-        ids, widths = self._fall_back(last[states], points[states - 1])
-        return ids, np.diff(np.cumsum(widths)[np.searchsorted(states, finals)], prepend=0)
+        return np.where(on_path, last, NO_PIECE)[depth > 0]
 
     def _compose(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The lattice's arcs: the pieces, and `unknown` for each character that is no piece."""

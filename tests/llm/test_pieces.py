@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
+from halfstar.llm import transducer
 from halfstar.llm.pieces import compile_model, decode_documents, encode_documents
 from halfstar.llm.queries import PIECE_MODEL_FILE
 from halfstar.runtime import literal_table
@@ -65,6 +66,32 @@ def test_other_models_and_normalisers(tmp_path, kind, fallback):
     assert model.decode(ids).to_pylist() == [library.decode(each) for each in ids.to_pylist()]
 
 
+@pytest.mark.parametrize("unit", ["a", " ", "-", "ab", "hahahe"])
+def test_an_unbroken_run_needs_only_a_few_small_lattices(monkeypatch, unit):
+    (model, library), search, searched = public_model(), transducer.Lexicon._search, []
+
+    def measured(lexicon, points, sizes):
+        searched.append(len(points))
+        return search(lexicon, points, sizes)
+
+    monkeypatch.setattr(transducer.Lexicon, "_search", measured)
+    texts = [f"before {unit * 100_003} after", "short"]
+    assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+    assert sum(searched) < 10 * transducer.WINDOW
+
+
+@pytest.mark.parametrize("width", [2, 16])
+def test_windows_too_narrow_for_their_seams_give_the_same_ids(tmp_path, monkeypatch, width):
+    monkeypatch.setattr(transducer, "LONG_TEXT", width)
+    monkeypatch.setattr(transducer, "WINDOW", width)
+    path, draw = tmp_path / "small.model", random.Random(3)
+    path.write_bytes(small_model(TrainerSpec.BPE, True).SerializeToString())
+    # U+0461 is no piece, yet shares its low bits with "a", and so stays inside a segment.
+    texts = ["".join(draw.choices("aaaabbbbfff \u0461", k=300)) for _ in range(10)]
+    expected = SentencePieceProcessor(model_file=str(path)).encode(texts)
+    assert compile_model(path).encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_unsupported_models_are_refused(tmp_path):
     path = tmp_path / "word.model"
     path.write_bytes(small_model(TrainerSpec.WORD, 0).SerializeToString())
