@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from halfstar.llm.arrays import lists_of, offsets_of, ranges, runs, small_batches
+from halfstar.llm.arrays import cut_at, lists_of, offsets_of, ranges, runs, small_batches
 from halfstar.llm.columns import packed, unpacked, whole_text
 from halfstar.llm.transducer import SPACE, Junctions, Lexicon, Normaliser, Trie
 from halfstar.llm.words import code_points
 
-BATCH_BYTES = 3 << 20
+# A large batch shares more searches. All else is done part by part, which needs far less memory.
+BATCH_BYTES, PART_BYTES = 3 << 20, 1 << 18
 LATTICE_CHARACTERS = 1 << 16
 
 # A unigram model scores an unknown character this much below its worst piece.
@@ -40,6 +41,27 @@ class PieceModel(NamedTuple):
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
+        if not len(texts):
+            return pa.array([], pa.list_(pa.int32()))
+        parts = small_batches([pa.record_batch({"text": texts})], PART_BYTES)
+        segments, bounds = zip(*(self._cut(part["text"]) for part in parts))
+        segments = pa.chunked_array(segments).unify_dictionaries().chunks
+        paths = self._encode_distinct(segments[0].dictionary)
+        return pa.concat_arrays([self._join(*part, *paths) for part in zip(segments, bounds)])
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The text of each list of ids: the transducer run from its output side."""
+        flat = ids.flatten()
+        is_piece = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self.surfaces)))
+        flat = pc.if_else(is_piece, flat, None).fill_null(self.lexicon.unknown)
+        sizes = ids.value_lengths().fill_null(0).to_numpy()
+        joined = pc.binary_join(lists_of(self.surfaces.take(flat), sizes), b"").to_pylist()
+        prefix = " " if self.normaliser.adds_prefix or self.normaliser.squeezes else ""
+        texts = [text.decode(errors="replace").removeprefix(prefix) for text in joined]
+        return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(False))
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The segments of the normalised texts, and where those of each text begin."""
         normal = [self.normaliser.apply(text) for text in texts.to_pylist()]
         origins = offsets_of([len(text) for text in normal])
         points = code_points("".join(normal))
@@ -47,31 +69,21 @@ class PieceModel(NamedTuple):
         is_cut[1:-1] = ~self.spanned[_pair_codes(points[:-1], points[1:])]
         is_cut[origins] = True
         cuts = np.flatnonzero(is_cut)
+        return cut_at(points, 4 * cuts).dictionary_encode(), np.searchsorted(cuts, origins)
 
-        buffers = [None, pa.py_buffer(4 * cuts), pa.py_buffer(points)]
-        segments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-        segments = segments.dictionary_encode()
-        ids, counts = self._encode_distinct(segments.dictionary)
+    def _join(
+        self, segments: pa.DictionaryArray, bounds: np.ndarray, ids: np.ndarray, counts: np.ndarray
+    ) -> pa.ListArray:
+        """The ids of some cut texts, from the `ids` of all distinct segments and their `counts`."""
         chosen = segments.indices.to_numpy()
         ids = ids[ranges(offsets_of(counts)[chosen], counts[chosen])]
-        bounds = offsets_of(counts[chosen])[np.searchsorted(cuts, origins)]
+        bounds = offsets_of(counts[chosen])[bounds]
 
         # Without byte fallback, a run of unknown characters is a single id.
         unknown = np.flatnonzero(ids == self.lexicon.unknown)
         repeats = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], bounds)
         return lists_of(np.delete(ids, repeats), np.diff(bounds - np.searchsorted(repeats, bounds)))
 
-    def decode(self, ids: pa.Array) -> pa.Array:
-        """The text of each list of ids: the transducer run from its output side."""
-        flat = ids.flatten()
-        is_piece = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self.surfaces)))
-        flat = pc.if_else(is_piece, flat, None).fill_null(self.lexicon.unknown)
-        sizes = ids.value_lengths().fill_null(0).to_numpy()
-        joined = pc.binary_join(lists_of(self.surfaces.take(flat), sizes), b"").to_pylist()
-        prefix = " " if self.normaliser.adds_prefix or self.normaliser.squeezes else ""
-        texts = [text.decode(errors="replace").removeprefix(prefix) for text in joined]
-        return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(False))
-
     def _encode_distinct(self, segments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         sizes = pc.binary_length(segments).to_numpy() // 4
         offsets = offsets_of(sizes)
@@ -149,6 +161,7 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
             ids = model.encode(batch["text"])
             round_trip = pc.equal(model.decode(ids), batch["text"])
             yield pa.record_batch({"row": batch["row"], "ids": ids, "round_trip": round_trip})
+            pa.default_memory_pool().release_unused()
 
     rows = packed(docs, text=whole_text()).withColumn("row", F.col("row").dropFields("text"))
     added = StructType.fromDDL("ids ARRAY<INT>, round_trip BOOLEAN")
