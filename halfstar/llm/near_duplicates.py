@@ -32,10 +32,11 @@ from halfstar.llm.components import LINKS, connected_components, stars
 from halfstar.llm.shingles import VECTOR, WeightedSampler, vectors_in, weigh_texts
 from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import top_k
-from halfstar.runtime import materialize
+from halfstar.runtime import materialize, shuffle_partitions
 
 # A text loads a task with its shingles plus this many, which bounds the number of texts as well.
 TEXT_LOAD = 512
+MOST_HALVINGS = 4
 SHARED_PER_PRODUCT = 4096
 VECTORS_PER_BATCH = 1024
 
@@ -44,7 +45,7 @@ class Settings(NamedTuple):
     """What counts as a near duplicate, and how it is searched for.
 
     A pair of similarity `s` is overlooked with probability `(1 - s ** band_size) ** n_bands`: with
-    these defaults 7e-5 at 0.8 and 5e-10 at 0.9. `slice_load` affects only the size of tasks.
+    these defaults 7e-5 at 0.8 and 5e-10 at 0.9. `slice_load` only bounds the size of tasks.
     """
 
     threshold: float = 0.8
@@ -149,7 +150,8 @@ def _link(nodes: DataFrame, vectors: DataFrame, settings: Settings) -> DataFrame
         tiles = _tiles(sliced).join(keys.select("node", "digest"), "node")
         return _verify(tiles.join(vectors.select("digest", *VECTOR), "digest"), settings.threshold)
 
-    sliced = _slice(members, F.col("node") == F.col("pivot"), settings.slice_load)
+    is_pivot = F.col("node") == F.col("pivot")
+    sliced = _slice(members, is_pivot, _even_load(members, settings.slice_load))
     forest = connected_components(verified(sliced))
 
     divided = sliced.where("n_inside > 1 AND NOT outside").select(members.columns)
@@ -169,6 +171,17 @@ def _with_root(nodes: DataFrame, forest: DataFrame) -> DataFrame:
     return joined.withColumn("root", F.coalesce("parent", "node")).drop("parent")
 
 
+def _even_load(members: DataFrame, slice_load: int) -> int:
+    """Halve `slice_load` until every task has two slices, so that all share a hot group.
+
+    Against a pivot, more slices copy only the pivot. Slices that meet each other must stay large.
+    """
+    total = members.agg(F.sum("load")).first()[0] or 0
+    share = total / shuffle_partitions(members.sparkSession)
+    loads = [max(slice_load >> n, 1) for n in range(MOST_HALVINGS + 1)]
+    return next((load for load in loads if 2 * load <= share), loads[-1])
+
+
 def _slice(members: DataFrame, outside: Column, slice_load: int) -> DataFrame:
     """Give each member the number of slices that either side of its neighbourhood needs."""
 

@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from halfstar.llm import near_duplicates
 from halfstar.llm.columns import text_digest
@@ -126,6 +127,21 @@ def test_a_huge_group_of_near_copies_costs_about_its_size(spark, monkeypatch):
     assert max(loads) < 100 and sum(loads) < 6 * 1500
 
 
+def test_a_hot_group_is_verified_by_all_tasks(spark, monkeypatch):
+    n_tasks, loads, verify = 32, collections.Counter(), near_duplicates._verify
+
+    def measured(tiles, *rest):
+        loads.update(dict(tiles.groupBy(F.pmod(F.hash("tile"), n_tasks)).count().collect()))
+        return verify(tiles, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_verify", measured)
+    monkeypatch.setattr(near_duplicates, "shuffle_partitions", lambda _: n_tasks)
+    docs = documents(spark, [(i, f"{prose(0, 200)} {i}") for i in range(1500)])
+    found = near_duplicate_classes(docs)
+    assert_same_rows(found.select("class_id", "class_size").distinct(), [(0, 1500)])
+    assert len(loads) > 0.7 * n_tasks and max(loads.values()) < 4 * loads.total() / n_tasks
+
+
 def test_texts_are_shuffled_once_and_a_shingle_costs_under_eight_bytes(spark, task_metrics):
     texts = [prose(i, 5000) for i in range(100)]
     docs = materialize(documents(spark, enumerate(texts + texts[:3])))
