@@ -30,7 +30,7 @@ from halfstar.llm.near_duplicates import near_duplicate_classes
 from halfstar.llm.neighbours import nearest_neighbours
 from halfstar.llm.pieces import compile_model, encode_documents
 from halfstar.llm.quality import QualityModel, train_quality_model
-from halfstar.llm.secrets import BASE_RULES, find_secrets
+from halfstar.llm.secrets import BASE_RULES, REPORT_RULES, find_secrets
 from halfstar.llm.supervision import labelled_examples
 from halfstar.llm.toxicity import train_toxicity_model
 from halfstar.llm.url_lists import judge_captures
@@ -144,7 +144,8 @@ def report_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
     kinds = [rule.kind for rule in BASE_RULES]
-    return find_secrets(read_corpus(spark, data_dir, "documents").select("doc_id", "text")).select(
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    return find_secrets(docs, REPORT_RULES).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),

@@ -30,13 +30,15 @@ class Rule(NamedTuple):
     """A kind of secret: `group` of the leftmost, non-overlapping matches of `pattern`.
 
     No match may be empty, and the group must end where the match ends. A match whose group is
-    shorter than `min_length` is dropped.
+    shorter than `min_length` is dropped. With `whole_match`, the span also covers what leads up
+    to the group, such as the name that a value is assigned to.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 # Values assigned to telling names, cloud access key ids, and long hexadecimal strings.
@@ -68,6 +70,9 @@ FORMAT_RULES = (
 
 RULES = BASE_RULES + FORMAT_RULES
 
+# A report points at a whole assignment, whereas redaction hides only its value.
+REPORT_RULES = tuple(rule._replace(whole_match=True) for rule in BASE_RULES) + FORMAT_RULES
+
 MARKER = "[REDACTED]"
 UTF32_MARK = b"\x00\x00\xfe\xff"
 
@@ -130,8 +135,11 @@ def _spans(text: Column, rule: Rule, number: int) -> Column:
 
     matches, secrets = (F.regexp_extract_all(text, F.lit(rule.pattern), i) for i in (0, rule.group))
     steps = F.zip_with(F.split(text, rule.pattern), matches, lambda a, b: F.length(a) + F.length(b))
-    spans = F.zip_with(running(steps, operator.add), secrets, span)
-    return F.filter(spans, lambda each: each["end"] - each["start"] >= rule.min_length)
+    spans = F.zip_with(running(steps, operator.add), matches if rule.whole_match else secrets, span)
+    long_enough = F.zip_with(
+        spans, secrets, lambda each, secret: F.when(F.length(secret) >= rule.min_length, each)
+    )
+    return F.filter(long_enough, lambda each: each.isNotNull())
 
 
 def _redacted(text: Column, secrets: Column) -> Column:

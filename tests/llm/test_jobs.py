@@ -139,13 +139,26 @@ def test_secret_report(spark, larger_dir):
 
     expected = []
     for row in rows_in(larger_dir, "documents"):
-        found = spans(row["text"])
+        found = spans(row["text"], whole_kinds=["assign"])
         counts = [sum(span[3] == rule.kind for span in found) for rule in BASE_RULES]
         digest = hashlib.sha256(listed(span for span in found if span[1] < 3).encode()).hexdigest()
         expected.append((row["doc_id"], *counts, digest, listed(found)))
     assert_same_rows(queries.report_secrets(spark, larger_dir), expected)
 
 
+def test_a_reported_assignment_begins_at_its_name(spark, tmp_path):
+    # These credentials are made up for the test.
+    texts = ["🙂 Token = '" + "ab" * 16, "api_key=short secret:abcdefgh", "ſecret=abcdefgh", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = [(1, 1, "assign:2:43,hex:11:43"), (1, 0, "assign:14:29"), (0, 0, ""), (0, 0, "")]
+    expected = [
+        (doc_id, n_assign, 0, n_hex, hashlib.sha256(listed.encode()).hexdigest(), listed)
+        for doc_id, (n_assign, n_hex, listed) in enumerate(found)
+    ]
+    assert_same_rows(queries.report_secrets(spark, str(tmp_path)), expected)
+
+
 def test_token_ids(spark, larger_dir):
     library = public_model()[1]
     ids = {row["doc_id"]: library.encode(row["text"]) for row in rows_in(larger_dir, "documents")}

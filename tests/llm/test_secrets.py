@@ -51,10 +51,11 @@ BASIC_KINDS = [
 ]
 
 
-def spans(text):
+def spans(text, whole_kinds=()):
+    kinds = [*BASIC_KINDS, *(rule[:4] for rule in FORMAT_RULES)]
     return sorted(
-        (match.start(group), number, match.end(), kind)
-        for number, (kind, pattern, group, fewest) in enumerate([*BASIC_KINDS, *FORMAT_RULES])
+        (match.start(0 if kind in whole_kinds else group), number, match.end(), kind)
+        for number, (kind, pattern, group, fewest) in enumerate(kinds)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= fewest
     )
