@@ -46,6 +46,7 @@ class Settings(NamedTuple):
 
     A pair of similarity `s` is overlooked with probability `(1 - s ** band_size) ** n_bands`: with
     these defaults 7e-5 at 0.8 and 5e-10 at 0.9. `slice_load` only bounds the size of tasks.
+    A shingle loses weight, as boilerplate, once more than a `common_share` of the texts hold it.
     """
 
     threshold: float = 0.8
@@ -54,6 +55,7 @@ class Settings(NamedTuple):
     band_size: int = 5
     slice_load: int = 1 << 17
     seed: int = 1
+    common_share: float = 0.01
 
 
 def near_duplicate_classes(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -116,7 +118,8 @@ def _weigh(docs: DataFrame, nodes: DataFrame, settings: Settings) -> DataFrame:
     # Behind `dropDuplicates`, Spark would not see that both passes over the blocks are one shuffle.
     one_of_each = top_k(texts.where(in_doubt), ["digest"], ["digest"], 1).drop("rank")
     texts = texts.where(~in_doubt).union(one_of_each)
-    return weigh_texts(texts, settings.shingle_words, n_texts, n_bytes or 0, settings.threshold)
+    size, threshold = settings.shingle_words, settings.threshold
+    return weigh_texts(texts, size, n_texts, n_bytes or 0, threshold, settings.common_share)
 
 
 def _sign(vectors: DataFrame, settings: Settings) -> DataFrame:

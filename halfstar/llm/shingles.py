@@ -3,6 +3,10 @@
 A shingle weighs `count in the text * (1 + ln((1 + N) / (1 + df)))`, where `df` of all `N` distinct
 texts hold it. Every frequency is exact, whatever the size of the corpus.
 
+Near copies raise the frequency of the very shingles that they share, while their edits stay unique
+and weigh the more, the larger the corpus. That would pull large groups apart, so the IDF can level
+off: all shingles that less than a `common_share` of the texts hold then weigh alike.
+
 The texts are hashed into blocks of one size, which spreads any group of near copies evenly. A block
 counts its own shingles, has the counts totalled by `frequencies`, and weighs its texts by them.
 """
@@ -53,8 +57,18 @@ def count_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray,
     return tally(np.insert(text, at, short), shingles.view(np.int64))
 
 
+def idf_of(df: np.ndarray | int, n_texts: int, common_share: float = 0.0) -> np.ndarray:
+    """The weight of one occurrence of a shingle that `df` of all `n_texts` hold."""
+    return 1 + np.log((1 + n_texts) / np.maximum(1 + df, common_share * (1 + n_texts)))
+
+
 def weigh_texts(
-    texts: DataFrame, size: int, n_texts: int, n_bytes: int, threshold: float = 0.0
+    texts: DataFrame,
+    size: int,
+    n_texts: int,
+    n_bytes: int,
+    threshold: float = 0.0,
+    common_share: float = 0.0,
 ) -> DataFrame:
     """The `VECTORS` of `n_texts` distinct `[digest, text]` rows, which hold about `n_bytes`.
 
@@ -73,7 +87,9 @@ def weigh_texts(
 
     def weigh(block: pa.Table, answers: pa.Table) -> pa.Table:
         shared, parts = frequencies.summed(answers), small_batches(block.to_batches())
-        return pa.concat_tables(_vectors(part, size, shared, n_texts, threshold) for part in parts)
+        return pa.concat_tables(
+            _vectors(part, size, shared, n_texts, threshold, common_share) for part in parts
+        )
 
     node = F.pmod(F.xxhash64("digest"), F.lit(network.n_nodes)).cast("int")
     blocks = network.at_nodes(texts.withColumn("node", node))
@@ -88,16 +104,21 @@ def vectors_in(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray,
 
 
 def _vectors(
-    texts: pa.RecordBatch, size: int, frequent: tuple, n_texts: int, threshold: float
+    texts: pa.RecordBatch,
+    size: int,
+    frequent: tuple,
+    n_texts: int,
+    threshold: float,
+    common_share: float,
 ) -> pa.Table:
     """The `VECTORS` of some texts, given the shingles that several texts hold and their `df`."""
     digests, (owners, shingles, counts) = texts["digest"], count_shingles(texts["text"], size)
     sizes, counts = np.bincount(owners, counts, len(texts)), counts.astype(np.int32)
     df = frequencies.totals_of(shingles, *frequent)
     owners, shingles, counts = owners[df > 1], shingles[df > 1], counts[df > 1]
-    idf = 1 + np.log((1 + n_texts) / (1 + df[df > 1]))
+    idf = idf_of(df[df > 1], n_texts, common_share)
     shared = np.bincount(owners, counts * idf, len(sizes))
-    unique = (sizes - np.bincount(owners, counts, len(sizes))) * (1 + np.log((1 + n_texts) / 2))
+    unique = (sizes - np.bincount(owners, counts, len(sizes))) * idf_of(1, n_texts, common_share)
     hopeful = (sizes > 0) & (shared >= (threshold - 1e-9) * (shared + unique))
 
     merged = np.flatnonzero(unique)

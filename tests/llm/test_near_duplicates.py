@@ -107,6 +107,14 @@ def test_exact_copies_do_not_devalue_their_shingles(spark):
     assert_same_rows(found.select("class_id", "class_size").distinct(), [(0, 51)])
 
 
+def test_near_copies_do_not_devalue_their_shingles(spark):
+    # Any two of the copies share 96 of their 116 shingles.
+    copies = [(i, f"{prose(0, 100)} {prose(i, 10)}") for i in range(1, 61)]
+    others = [(i, prose(i, 8)) for i in range(100, 6100)]
+    found = near_duplicate_classes(documents(spark, copies + others))
+    assert_same_rows(found.where("class_size > 1"), [(i, 1, 60, i > 1) for i, _ in copies])
+
+
 def test_boilerplate_alone_links_nothing(spark):
     texts = [f"{prose(0, 200)} {prose(i, 20)}" for i in range(1, 40)]
     found = near_duplicate_classes(documents(spark, enumerate(texts)))
