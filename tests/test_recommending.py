@@ -71,6 +71,17 @@ def test_neighbours_equal_a_dense_matrix_product(spark, monkeypatch, users_per_t
     assert_same_rows(similarity.neighbour_pairs(residuals, of_movies=of_movies), expected)
 
 
+def test_ordinary_movies_shuffle_neither_single_copies_nor_pairs(spark, monkeypatch, task_metrics):
+    monkeypatch.setattr(similarity, "USERS_PER_TASK", 1000)
+    monkeypatch.setattr(similarity, "PRODUCTS_PER_TILE", 30_000)
+    row = F.col("id")
+    cells = spark.range(20_000).select(row % 500, F.pmod(F.xxhash64(row), F.lit(1000)), F.sin(row))
+    nearest = similarity.nearest_movies(cells.toDF("user_id", "movie_id", "residual"))
+    with task_metrics() as tasks:
+        assert nearest.collect()
+    assert sum(task.rows_shuffled for task in tasks) < 2 * 20_000
+
+
 @pytest.mark.parametrize("density, n_heavy", [(0.003, 0), (0.05, 0), (0.003, 5), (0.9, 0)])
 def test_the_sparse_product_equals_the_dense_one(monkeypatch, density, n_heavy):
     monkeypatch.setattr(sparse, "CELLS_PER_STRIP", 500)
