@@ -12,9 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import rmse
-from halfstar.operators.effects import EFFECT_KEYS, TERMS, ColdStart, EffectsModel, fit_effects
-from halfstar.operators.splitting import Splits
-from halfstar.operators.variants import ModelBank, Variant, fit_variants
+from halfstar.operators.effects import (
+    EFFECT_KEYS,
+    TERMS,
+    ColdStart,
+    EffectsModel,
+    fit_effects,
+    with_finite_label,
+)
+from halfstar.operators.scoring import Fold, score_folds
+from halfstar.operators.splitting import Splits, label_splits
+from halfstar.operators.variants import Variant, fit_variants
 from halfstar.runtime import literal_table
 
 # Keeps a row with three keys' effects within the 100 fields that Spark generates code for.
@@ -42,19 +50,23 @@ def first_minimum(scores: Iterable[float | None]) -> int | None:
 
 @dataclass(frozen=True)
 class Trials:
-    """Variants that were fitted and scored: one RMSE each, and their models.
+    """Variants that were scored: one RMSE each, and what their models are fitted from.
 
     `steps` has the first variant's RMSE with the mean alone, and then with each further effect.
     """
 
     scores: list[float | None]
-    banks: list[ModelBank]
     steps: list[float | None]
+    train: DataFrame
+    variants: Sequence[Variant]
+    keys: Sequence[str]
+    label: str
 
-    def model(self, position: int) -> EffectsModel:
-        """The fitted model of one variant."""
-        bank, slot = divmod(position, VARIANTS_PER_FIT)
-        return self.banks[bank].model(slot)
+    def models(self, *positions: int) -> list[EffectsModel]:
+        """Fit the effect tables of some variants, side by side."""
+        chosen = [self.variants[position] for position in positions]
+        bank = fit_variants(self.train, chosen, self.keys, self.label)
+        return [bank.model(slot) for slot in range(len(positions))]
 
 
 def try_variants(
@@ -66,14 +78,23 @@ def try_variants(
     cold_start: ColdStart = "null",
 ) -> Trials:
     """Fit each variant on `train` and take its RMSE on `test`."""
-    scores, banks, steps = [], [], []
+
+    def score(some: Sequence[Variant]) -> list[float | None]:
+        if tuple(keys) != EFFECT_KEYS or any(variant.subset != "true" for variant in some):
+            bank = fit_variants(train, some, keys, label)
+            return bank.scores(test, label, cold_start, prefixes=range(len(keys)))
+        fitted = with_finite_label(train, label).select(*keys, label)
+        rows = label_splits(train=fitted, test=test.select(*keys, label))
+        fold = Fold("split = 'train'", "split = 'test'")
+        (errors,) = score_folds(rows, [fold], [variant.penalties for variant in some], label)
+        return errors.scores(cold_start)
+
+    scores, steps = [], []
     for start in range(0, len(variants), VARIANTS_PER_FIT):
-        bank = fit_variants(train, variants[start : start + VARIANTS_PER_FIT], keys, label)
-        found = bank.scores(test, label, cold_start, prefixes=() if banks else range(len(keys)))
-        scores += found[: len(bank.variants)]
-        steps += found[len(bank.variants) :]
-        banks.append(bank)
-    return Trials(scores, banks, steps + scores[:1])
+        found = score(variants[start : start + VARIANTS_PER_FIT])
+        scores += found[: -len(keys)]
+        steps = steps or found[-len(keys) :]
+    return Trials(scores, steps + scores[:1], train, variants, keys, label)
 
 
 @dataclass(frozen=True)
@@ -97,7 +118,11 @@ class Sweep:
 
     def model(self, lam: float) -> EffectsModel:
         """The model fitted with one of the grid's penalties."""
-        return self.trials.model(self.grid.index(lam))
+        return self.models(lam)[0]
+
+    def models(self, *lams: float) -> list[EffectsModel]:
+        """The models of several of the grid's penalties, in the scans of one fit."""
+        return self.trials.models(*map(self.grid.index, lams))
 
     def curve(self) -> DataFrame:
         """The tuning curve: `[lam, rmse, is_best]`."""
@@ -132,11 +157,13 @@ class ModelScore(NamedTuple):
 
 def build_steps(plain: EffectsModel) -> dict[str, Column]:
     """On attached rows, the predictions of the mean and of each further effect, by method name."""
-    terms = [TERMS.get(key, key) for key in plain.effects]
-    return {
-        "_".join(terms[:size]) or "mean": plain.truncated(size).prediction()
-        for size in range(len(terms) + 1)
-    }
+    names = _step_names(plain.effects)
+    return {name: plain.truncated(size).prediction() for size, name in enumerate(names)}
+
+
+def _step_names(keys: Iterable[str]) -> list[str]:
+    terms = [TERMS.get(key, key) for key in keys]
+    return ["_".join(terms[:size]) or "mean" for size in range(len(terms) + 1)]
 
 
 def compare_steps(
@@ -148,13 +175,15 @@ def compare_steps(
     them already. For any other sweep, give that fit as `plain`; one scan of `test` scores them.
     """
     if plain is None:
-        plain, steps = sweep.model(0.0), sweep.trials.steps
+        if 0 not in sweep.grid:
+            raise ValueError("a sweep without the penalty 0 has not scored the plain models")
+        keys, steps = sweep.trials.keys, sweep.trials.steps
     else:
         errors = [rmse(F.col(label), prediction) for prediction in build_steps(plain).values()]
-        steps = plain.attach(test).agg(*errors).first()
+        keys, steps = list(plain.effects), plain.attach(test).agg(*errors).first()
     scores = [*steps, sweep.best_rmse]
-    methods = [*build_steps(plain), "regularized"]
-    penalties = [None, *[0.0] * len(plain.effects), sweep.best_lam]
+    methods = [*_step_names(keys), "regularized"]
+    penalties = [None, *[0.0] * len(keys), sweep.best_lam]
     ratios = [
         score / previous if previous and score is not None else None
         for previous, score in zip([None, *scores], scores)
