@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import is_finite, rmse, shrunk_effect
-from halfstar.operators.joins import Lookup, lookup_all
+from halfstar.operators.joins import Lookup, lookup, lookup_all
 from halfstar.runtime import materialize
 
 # The keys in fitting order, with the names under which their effects are reported.
@@ -120,10 +120,28 @@ class EffectsModel:
 
     def extended(self, train: DataFrame, key: str, label: str = "rating") -> EffectsModel:
         """The model with one more effect, fitted on this model's residuals."""
-        residuals = self.residuals(train, label, trained_on=True)
-        table = materialize(group_effect(residuals, [key], self.lam))
+        if key == "movie_year" and tuple(self.effects) == EFFECT_KEYS[:2]:
+            table = materialize(self._year_effects(train, label))
+        else:
+            residuals = self.residuals(train, label, trained_on=True)
+            table = materialize(group_effect(residuals, [key], self.lam))
         return dataclasses.replace(self, effects={**self.effects, key: table})
 
+    def _year_effects(self, train: DataFrame, label: str) -> DataFrame:
+        """`group_effect` of the years, with movie and user effects taken off in sums of their own.
+
+        The movies are joined to their totals, so only users and years are shuffled row by row.
+        """
+        of_movies, of_users = self.lookups(trained_on=True)
+        totals = materialize(group_totals(train, ["movie_id", "movie_year"], label))
+        left_over = F.col("total") - F.col("n") * self.truncated(1).prediction()
+        movies = lookup(totals, of_movies.table, "movie_id")
+        movies = movies.select("movie_year", "n", left_over.alias("total"))
+        users = lookup_all(train.select("user_id", "movie_year"), [of_users])
+        terms = movies.union(users.select("movie_year", F.lit(0), -effect_of("user_id")))
+        effect = F.sum("total") / (F.sum("n") + self.lam)
+        return terms.groupBy("movie_year").agg(F.sum("n").alias("n"), effect.alias("effect"))
+
 
 def group_effect(residuals: DataFrame, keys: Sequence[str], lam: float = 0.0) -> DataFrame:
     """`[*keys, n, effect]`: each group's sum of `residual` over `n + lam`; its mean at lam 0."""
