@@ -4,24 +4,33 @@ from __future__ import annotations
 
 import itertools
 import statistics
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import rmse, squared_error
 from halfstar.functions.times import epoch_to_date
-from halfstar.operators.effects import PENALTY, EffectsModel, effect_of, fit_effects, group_effect
+from halfstar.operators.effects import (
+    PENALTY,
+    EffectsModel,
+    effect_of,
+    fit_effects,
+    group_effect,
+    with_finite_label,
+)
 from halfstar.operators.joins import Lookup, lookup, lookup_all
 from halfstar.operators.sampling import Lottery, draw_numbers
+from halfstar.operators.scoring import Fold, FoldErrors, score_folds
 from halfstar.operators.splitting import covered_split
-from halfstar.operators.tuning import GRID, first_minimum, sweep_penalty, try_variants
+from halfstar.operators.tuning import GRID, VARIANTS_PER_FIT, first_minimum, try_variants
 from halfstar.operators.variants import Variant, fit_variants
 from halfstar.runtime import literal_table, map_concurrently, materialize, materialize_all, spread
 
 FOLD_HEX_DIGITS = 8
 
-# Each year adds four columns to a joined row, and Spark generates code for up to 100.
+# Each fold adds three columns to a joined row, and Spark generates code for up to 100.
+FOLDS_PER_FIT = 20
 YEARS_PER_FIT = 20
 
 
@@ -32,13 +41,13 @@ def cross_validate(
     spark, grid = rows.sparkSession, sorted(set(grid))
     fold = Lottery(seed, "fold").integer(FOLD_HEX_DIGITS) % n_folds
     folded = materialize(rows.withColumn("fold", fold).drop("ts"))
-
-    def score_fold(held_out: int) -> list[float | None]:
-        is_held_out = F.col("fold") == held_out
-        train, test = folded.where(~is_held_out), folded.where(is_held_out)
-        return sweep_penalty(train, test, grid, cold_start="zero").trials.scores
-
-    by_fold = map_concurrently(spark, score_fold, range(n_folds))
+    folded = with_finite_label(folded, "rating")
+    folds = [Fold(f"fold != {number}", f"fold = {number}") for number in range(n_folds)]
+    by_fold = [[] for _ in folds]
+    for start in range(0, len(grid), VARIANTS_PER_FIT):
+        penalties = [(lam, lam, lam) for lam in grid[start : start + VARIANTS_PER_FIT]]
+        for scores, errors in zip(by_fold, _score_all(folded, folds, penalties)):
+            scores += map(errors.rmse, range(len(penalties)))
     by_lam = [[score for score in scores if score is not None] for scores in zip(*by_fold)]
     means = [statistics.fmean(scores) if scores else None for scores in by_lam]
     spreads = [statistics.stdev(scores) if len(scores) > 1 else None for scores in by_lam]
@@ -133,6 +142,13 @@ def _backtest(dated: DataFrame, years: list[int], lam: float) -> list[tuple]:
     return [(year, bank.sizes[variants[year].subset], *rest) for year, *rest in by_year.collect()]
 
 
+def _score_all(
+    rows: DataFrame, folds: Sequence[Fold], penalties: Sequence[Sequence[float]]
+) -> Iterator[FoldErrors]:
+    for start in range(0, len(folds), FOLDS_PER_FIT):
+        yield from score_folds(rows, folds[start : start + FOLDS_PER_FIT], penalties)
+
+
 def _best_flags(scores: Sequence[float | None]) -> list[bool]:
     best = first_minimum(scores)
     return [position == best for position in range(len(scores))]
