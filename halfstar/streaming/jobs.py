@@ -22,7 +22,7 @@ from halfstar.sources.store import KeyedTable, Table
 from halfstar.sources.tables import PAIR, RATING_COLUMNS, stream_table
 from halfstar.streaming import aggregates
 from halfstar.streaming.outcomes import match_outcomes, with_week, within_reach
-from halfstar.streaming.revisions import votes
+from halfstar.streaming.revisions import N_SHARDS, votes
 from halfstar.streaming.runner import WITH_PROCESSOR, run_stream
 
 
@@ -86,15 +86,19 @@ def stream_movie_effects(
 
 
 def stream_current_movie_means(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    every: str | None = None,
+    n_shards: int = N_SHARDS,
 ) -> DataFrame:
     """Keep each movie's mean over its users' current ratings; a changed rating replaces the old.
 
-    Current ratings are state per user and movie, so a popular movie is spread over all tasks, and
-    their sums are state per movie. A batch thus reads nothing but its own rows.
+    Current ratings are state in `n_shards` by user and movie, so a popular movie is spread over all
+    tasks, and their sums are state per movie. A batch thus reads no stored table; see `votes`.
     """
     means = KeyedTable(spark, f"{output_dir(spark, out_dir)}/current_movie_means", ["movie_id"])
-    updates = aggregates.movie_means(votes(_live_feed(spark, data_dir)))
+    updates = aggregates.movie_means(votes(_live_feed(spark, data_dir), n_shards))
     return run_stream(updates, lambda rows, _: means.upsert(rows), means, every, WITH_PROCESSOR)
 
 

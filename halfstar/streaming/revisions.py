@@ -1,17 +1,23 @@
 """A stream of ratings as votes that are cast, and withdrawn again when a later rating comes.
 
-The state of each pair of user and movie is its current rating, so the replaced one is at hand
+The state holds the current rating of each pair of user and movie, so the replaced one is at hand
 without a look at any stored table. Whatever sums the votes needs no memory of single users.
+
+Every key of the state costs a round trip to Python. The pairs are therefore hashed into shards, and
+a shard's ratings travel and are stored as one packed array.
 """
 
 from __future__ import annotations
 
+import itertools
 import sys
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from halfstar.sources.tables import PAIR
@@ -19,36 +25,70 @@ from halfstar.sources.tables import PAIR
 # The task code below travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CURRENT = "ts BIGINT, rating DOUBLE"
-VOTES = f"user_id BIGINT, movie_id BIGINT, {CURRENT}, weight BIGINT"
+N_SHARDS = 1 << 12
+BATCHES_PER_PACK = 100
+
+VOTES = "user_id BIGINT, movie_id BIGINT, ts BIGINT, rating DOUBLE, weight BIGINT"
+_VOTE = np.dtype([*((name, "<i8") for name in (*PAIR, "ts")), ("rating", "<f8"), ("weight", "i1")])
+_PACKED = "packed BINARY"
 
 
-def votes(ratings: DataFrame) -> DataFrame:
+def votes(ratings: DataFrame, n_shards: int = N_SHARDS) -> DataFrame:
     """`VOTES` of weight 1 for each new current rating, and of weight -1 for the one it replaces.
 
     The current rating is the latest, and of several at once the highest. A repeated or an older
-    rating gives no vote.
+    rating gives no vote. A batch rewrites each shard that it changes, so a long history with small
+    batches is served best by more shards. A stream must keep the `n_shards` that it began with.
     """
-    ratings = ratings.select(*PAIR, "ts", "rating")
-    pairs = ratings.mapInPandas(_latest_in_batch, ratings.schema).groupBy(*PAIR)
-    return pairs.transformWithState(_Reviser(), VOTES, outputMode="append", timeMode="none")
+    shard = F.pmod(F.xxhash64(*PAIR), F.lit(n_shards)).alias("shard")
+    packs = ratings.select(shard, *PAIR, "ts", "rating").mapInArrow(_pack, f"shard LONG, {_PACKED}")
+    shards = packs.groupBy("shard")
+    cast = shards.transformWithState(_Reviser(), _PACKED, outputMode="append", timeMode="none")
+    return cast.mapInArrow(_unpack, VOTES)
+
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shard of some batches. A busy pair sends only its latest rating."""
+    while some := list(itertools.islice(batches, BATCHES_PER_PACK)):
+        table = pa.Table.from_batches(some)
+        ratings = np.ones(len(table), _VOTE)
+        for name in table.column_names[1:]:
+            ratings[name] = table[name].to_numpy()
+        shards, latest = table["shard"].to_numpy(), np.flatnonzero(_is_current(ratings))
+        latest = latest[np.argsort(shards[latest])]
+        shards, starts = np.unique(shards[latest], return_index=True)
+        packs = [pack.tobytes() for pack in np.split(ratings[latest], starts)[1:]]
+        yield pa.record_batch([shards, pa.array(packs, pa.binary())], ["shard", "packed"])
 
-def _latest_in_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Let a busy pair send one row per batch to its state, instead of all that it has."""
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield batch.sort_values(["ts", "rating"]).drop_duplicates([*PAIR], keep="last")
+        cast = np.frombuffer(b"".join(batch["packed"].to_pylist()), _VOTE)
+        columns = {name: cast[name].copy() for name in _VOTE.names}
+        yield pa.record_batch(columns | {"weight": cast["weight"].astype(np.int64)})
+
+
+def _is_current(ratings: np.ndarray) -> np.ndarray:
+    """Marks one rating of each pair: the latest, then the highest, then the last in the array."""
+    order = np.lexsort([ratings[name] for name in ("rating", "ts", *PAIR)])
+    users, movies = (ratings[name][order] for name in PAIR)
+    is_current = np.ones(len(ratings), bool)
+    is_current[order[:-1]] = (users[:-1] != users[1:]) | (movies[:-1] != movies[1:])
+    return is_current
 
 
 class _Reviser(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self._current = handle.getValueState("current", CURRENT)
+        self._current = handle.getValueState("current", _PACKED)
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        latest, replaced = max((row.ts, row.rating) for row in rows), self._current.get()
-        if replaced is None or latest > replaced:
-            self._current.update(latest)
-            vote = Row(*PAIR, "ts", "rating", "weight")
-            yield vote(*key, *latest, 1)
-            if replaced:
-                yield vote(*key, *replaced, -1)
+        arrived, (stored,) = b"".join(row.packed for row in rows), self._current.get() or (b"",)
+        # The stored ratings come last, so that they win against their own repeats.
+        ratings = np.frombuffer(arrived + stored, _VOTE)
+        is_current = _is_current(ratings)
+        is_new = np.arange(len(ratings)) < len(arrived) // _VOTE.itemsize
+        if (changes := is_current == is_new).any():
+            self._current.update((ratings[is_current].tobytes(),))
+            cast = ratings[changes]
+            cast["weight"] = np.where(is_new[changes], 1, -1)
+            yield Row(packed=cast.tobytes())

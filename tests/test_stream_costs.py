@@ -61,6 +61,30 @@ def test_a_changed_rating_leaves_no_trace(spark, tmp_path):
     assert_same_rows(means, [(10, 1000, 3.001, 2), (2**63 - 1, 2, -1e308, 2**62 + 1)])
 
 
+def test_pairs_reach_their_state_in_packs(spark, tmp_path, task_metrics):
+    arrived = datetime.datetime(2024, 1, 1)
+    feed = [(i, i % 20_000, i % 2, 1.0 + i // 20_000, i, arrived) for i in range(30_000)]
+    data_dir = write_tables(tmp_path / "in", rating_feed=feed)
+    with task_metrics() as tasks:
+        means = jobs.stream_current_movie_means(spark, data_dir, tmp_path / "out")
+
+    assert_same_rows(means, [(0, 10_000, 1.5, 29_998), (1, 10_000, 1.5, 29_999)])
+    assert sum(task.rows_shuffled for task in tasks) < 5000
+
+
+def test_a_large_shard_is_revised_after_a_restart(spark, tmp_path):
+    arrived = datetime.datetime(2024, 1, 1)
+    feed = [(user, user, 10, 1.0, 5, arrived) for user in range(50_000)]
+    data_dir = write_tables(tmp_path / "in", rating_feed=feed)
+    jobs.stream_current_movie_means(spark, data_dir, tmp_path / "out", n_shards=1)
+
+    later = [(0, user, 10, 3.0, 4 + user % 2 * 2, arrived) for user in range(50_000)]
+    add_rows(data_dir, "rating_feed", later + feed)
+    means = jobs.stream_current_movie_means(spark, data_dir, tmp_path / "out", n_shards=1)
+
+    assert_same_rows(means, [(10, 50_000, 2.0, 6)])
+
+
 def test_each_of_forty_batches_reads_only_its_own_rows(spark, tmp_path, monkeypatch, task_metrics):
     arrived, store, rows_read = datetime.datetime(2024, 1, 1), KeyedTable._store, []
     for batch in range(40):
