@@ -4,22 +4,41 @@ A user picks a genre according to their interests, and then a movie in proportio
 many liked it. Every genre that a user has rated is an interest, weaker the less history they have.
 A movie's score is the chance of reaching it through its best-fitting interest, with the site's
 overall taste standing in for the user's other ones.
+
+A user has many times more candidates than ratings, so the candidates are not shuffled: a task gets
+the ratings of some users and the heads of the lists, and returns only the suggestions. The few
+users who may have rated a whole head are served from the full lists, by joins.
 """
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.operators.facts import describe_movies
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import Lookup, lookup, lookup_all
 from halfstar.operators.ordering import top_k
-from halfstar.operators.recommending import LIKED_RATING, first_unseen, rank_movies
-from halfstar.runtime import concurrently, materialize
+from halfstar.operators.recommending import HEAD_MARGIN, LIKED_RATING, first_unseen, rank_movies
+from halfstar.runtime import materialize
+
+# The task code below travels with the task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # What a rating below `LIKED_RATING` adds to a movie's draw, where a liking adds 1.
 VIEW_WEIGHT = 0.1
 
+# With more movies than this in the heads of all lists, every user is served by joins.
+MOST_HEAD_MOVIES = 1 << 18
+# The ratings that a task serves at once, times the length of the users' lists.
+GROUP_LOAD = 1 << 20
+GROUPS_PER_TASK = 8
+
 
 def recommend_by_interest(
     train: DataFrame,
@@ -40,11 +59,82 @@ def recommend_by_interest(
         .join(describe_movies(catalogue).select("movie_id", "genre_list"), "movie_id")
     )
     lists = movies.select("movie_id", "draw", _each_list().alias("genre"))
-    ranking, readers = concurrently(
-        train.sparkSession,
-        lambda: rank_movies(lists, F.col("draw"), ["genre"]),
-        lambda: _learn_interests(pairs, movies, prior_ratings),
-    )
+    ranking = rank_movies(lists, F.col("draw"), ["genre"])
+    list_draws = materialize(lists.groupBy("genre").agg(F.sum("draw").alias("list_draw")))
+
+    def by_joins(some: DataFrame) -> DataFrame:
+        readers = _learn_interests(some, movies, list_draws, prior_ratings)
+        return _from_whole_lists(ranking, readers, some, k)
+
+    heads = lookup(ranking.where(F.col("position") <= k + HEAD_MARGIN), list_draws, "genre")
+    if not 0 < heads.count() <= MOST_HEAD_MOVIES:
+        return by_joins(pairs)
+    well_read = materialize(pairs.groupBy("user_id").count().where(F.col("count") > HEAD_MARGIN))
+    marked = lookup(pairs.drop("vote"), well_read, "user_id")
+    others = lookup_all(pairs, [Lookup(well_read, "user_id"), Lookup(movies, "movie_id")])
+    others = others.where(F.isnull("count")).select("user_id", "movie_id", "genre_list")
+    found = _from_heads(others, heads, pairs.count(), k, prior_ratings)
+    if well_read.isEmpty():
+        return found
+    return found.union(by_joins(materialize(marked.dropna(subset="count").drop("count"))))
+
+
+def _from_heads(
+    rated: DataFrame, heads: DataFrame, n_pairs: int, k: int, prior_ratings: float
+) -> DataFrame:
+    """The suggestions for users who have rated at most `HEAD_MARGIN` movies."""
+    context, types = rated.sparkSession.sparkContext, dict(rated.dtypes)
+    table = heads.toArrow().sort_by([("genre", "ascending"), ("position", "ascending")])
+    n_groups = max(context.defaultParallelism, n_pairs * k // GROUP_LOAD)
+    group = F.pmod(F.xxhash64("user_id"), F.lit(n_groups)).cast("int")
+    n_tasks = max(context.defaultParallelism, n_groups // GROUPS_PER_TASK)
+    groups = rated.withColumn("group", group).repartitionById(n_tasks, "group").groupBy("group")
+    schema = f"user_id {types['user_id']}, rank INT, movie_id {types['movie_id']}, score DOUBLE"
+    return groups.applyInArrow(lambda own: _suggest(own, table, k, prior_ratings), schema)
+
+
+def _suggest(rated: pa.Table, heads: pa.Table, k: int, prior_ratings: float) -> pa.Table:
+    """The best `k` for each user of `rated`. `heads` is in order, with the site's list last."""
+    genres = heads["genre"].combine_chunks().dictionary_encode(null_encoding="encode")
+    _, firsts, lengths = np.unique(genres.indices, return_index=True, return_counts=True)
+    movies, head_movie = np.unique(heads["movie_id"].to_numpy(), return_inverse=True)
+    draws, list_draws = heads["draw"].to_numpy(), heads["list_draw"].to_numpy()[firsts]
+    users = rated["user_id"].combine_chunks().dictionary_encode(null_encoding="encode")
+    rater, site = users.indices.to_numpy().astype(np.int64), len(firsts) - 1
+
+    tags = rated["genre_list"].combine_chunks()
+    n_tags = pc.list_value_length(tags).fill_null(0).to_numpy()
+    tag = pc.index_in(tags.flatten(), genres.dictionary).to_numpy()
+    entries = np.append(rater.repeat(n_tags) * len(firsts) + tag, rater * len(firsts) + site)
+    readers, reader, n_taken = np.unique(entries, return_inverse=True, return_counts=True)
+    user, genre = np.divmod(readers, len(firsts))
+    weight = np.bincount(reader[: len(tag)], 1 / n_tags.repeat(n_tags), len(readers))
+    interest = np.floor(weight * 1e6 + 0.5) / 1e6 / (np.bincount(rater)[user] + prior_ratings)
+    pull = (1 - interest) / list_draws[site] + interest / list_draws[genre]
+
+    # A list has `k` unrated movies within this depth, so the score there is a floor for its reader.
+    depth, floors = np.minimum(k + n_taken, lengths[genre]), np.zeros(len(users.dictionary))
+    np.maximum.at(floors, user, pull * draws[firsts[genre] + depth - 1] * (depth == k + n_taken))
+    at = np.arange(depth.sum()) + (firsts[genre] + depth - np.cumsum(depth)).repeat(depth)
+    user, score = user.repeat(depth), draws[at] * pull.repeat(depth)
+    high = score >= floors[user]
+    pair, score = user[high] * len(movies) + head_movie[at[high]], score[high]
+
+    seen = pc.index_in(rated["movie_id"], pa.array(movies)).fill_null(-1).to_numpy()
+    unseen = ~np.isin(pair, (rater * len(movies) + seen)[seen >= 0])
+    pairs, candidate = np.unique(pair[unseen], return_inverse=True)
+    (user, movie), best = np.divmod(pairs, len(movies)), np.zeros(len(pairs))
+    np.maximum.at(best, candidate, score[unseen])
+    rank = (np.arange(len(user)) - np.searchsorted(user, user) + 1).astype(np.int32)
+    kept = np.lexsort((-best, user))[rank <= k]
+    columns = [users.dictionary.take(user[kept]), rank[rank <= k], movies[movie[kept]], best[kept]]
+    return pa.table(columns, ["user_id", "rank", "movie_id", "score"])
+
+
+def _from_whole_lists(
+    ranking: DataFrame, readers: DataFrame, pairs: DataFrame, k: int
+) -> DataFrame:
+    """The suggestions for any `readers`, however many `pairs` they have rated."""
     candidates = first_unseen(ranking, readers, pairs, k, ["genre"])
     same_list = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in ("user_id", "genre")]
     scored = (
@@ -62,11 +152,11 @@ def _each_list() -> Column:
     return F.explode(F.array_append(F.coalesce("genre_list", F.array()), site))
 
 
-def _learn_interests(pairs: DataFrame, movies: DataFrame, prior_ratings: float) -> DataFrame:
+def _learn_interests(
+    pairs: DataFrame, movies: DataFrame, list_draws: DataFrame, prior_ratings: float
+) -> DataFrame:
     """`[user_id, genre, pull]`: the lists that a user follows, and what their draw is worth."""
     site_draw = movies.agg(F.sum("draw")).first()[0]
-    by_list = movies.withColumn("genre", _each_list()).groupBy("genre")
-    list_draws = materialize(by_list.agg(F.sum("draw").alias("list_draw")))
     is_site = F.col("genre").isNull()
 
     # A rating is shared among its movie's genres, and counts in full for the site.
