@@ -70,7 +70,7 @@ def model_gain_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test, row by row, whether each of the five models really improves on the one before."""
     train, test, _ = study_splits(spark, data_dir)
     sweep = sweep_penalty(train, test)
-    plain, shrunk = sweep.model(0.0), sweep.model(sweep.best_lam or 0.0)
+    plain, shrunk = sweep.models(0.0, sweep.best_lam or 0.0)
     steps = {**build_steps(plain), "regularized": F.col("prediction")}
     scored = plain.attach(shrunk.predict(test)).withColumns(steps)
     lam = F.when(F.col("method") == "regularized", shrunk.lam).otherwise(0.0)
