@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import comparable, power_of_two_floor, shrunk_effect
@@ -23,25 +23,46 @@ def by_side(rows: DataFrame, *carry: str) -> DataFrame:
 
 
 def genre_statistics(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per single genre, null for none: volume, exact reach, mean and standard deviation."""
-
-    def by_genre(rows: DataFrame) -> GroupedData:
-        listed = attach_catalogue(rows, movies, "genre_list")
-        return listed.withColumn("genre", F.explode_outer("genre_list")).groupBy("genre")
-
-    # Movies are counted apart, since a second distinct count would triple the shuffled rows.
-    rated = materialize(ratings.select("movie_id").distinct())
-    reach = by_genre(rated).count().toDF("_genre", "n_movies")
-    volume = by_genre(ratings).agg(
-        F.count("*").alias("n"),
-        F.count_distinct("user_id").alias("n_users"),
-        F.avg("rating").alias("mean_rating"),
-        F.stddev_samp("rating").alias("sd_rating"),
+    """Per single genre, null for none: volume, exact reach, mean and standard deviation.
+
+    No rating is copied for each of its genres. Volume and moments are summed up per movie first,
+    and the genres of a user are gathered as bits.
+    """
+    n, mean = F.col("n"), F.col("mean")
+    moments = F.count("*"), F.count("rating"), F.avg("rating"), F.var_pop("rating")
+    rated = ratings.groupBy("movie_id").agg(*moments).toDF("movie_id", "rows", "n", "mean", "var")
+    listed = attach_catalogue(materialize(rated), movies, "genre_list")
+    listed = listed.withColumn("genre", F.explode_outer("genre_list")).drop("genre_list")
+    listed = materialize(listed)
+    genres = listed.groupBy("genre").agg((F.sum(n * mean) / F.sum(n)).alias("mean_rating"))
+    genres = materialize(number_rows(genres, [], ["genre"], "code"))
+    listed = materialize(lookup(listed, genres, "genre"))
+
+    squares = F.sum(n * (F.col("var") + F.pow(mean - F.col("mean_rating"), 2)))
+    volume = listed.groupBy("code", "genre", "mean_rating").agg(
+        F.sum("rows").alias("n"),
+        F.count("*").alias("n_movies"),
+        F.sqrt(F.try_divide(squares, F.sum(n) - 1)).alias("sd_rating"),
     )
-    joined = volume.join(reach, F.col("genre").eqNullSafe(F.col("_genre")))
+    joined = volume.join(_count_raters(ratings, listed), "code")
     return joined.select("genre", "n", "n_movies", "n_users", "mean_rating", "sd_rating")
 
 
+def _count_raters(ratings: DataFrame, listed: DataFrame) -> DataFrame:
+    """`[code, n_users]`, where `listed` has the `code` of each genre of each rated movie."""
+    word, bit = F.expr("shiftright(code, 6) AS word"), F.expr("shiftleft(1L, int(code & 63))")
+    masks = listed.groupBy("movie_id", word).agg(F.bit_or(bit), F.max("rows"))
+    masks = materialize(masks.toDF("movie_id", "word", "mask", "rows"))
+    marked = lookup(ratings.select("user_id", "movie_id"), masks, "movie_id", counts="rows")
+    users = marked.groupBy("user_id", "word").agg(F.bit_or("mask").alias("mask"))
+    return (
+        users.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where("getbit(mask, bit) = 1")
+        .groupBy(F.expr("shiftleft(word, 6) + bit AS code"))
+        .agg(F.count("user_id").alias("n_users"))
+    )
+
+
 def genre_charts(
     ratings: DataFrame, movies: DataFrame, k: int = 10, lam: float = PENALTY
 ) -> DataFrame:
