@@ -15,6 +15,7 @@ from halfstar.operators.ordering import number_rows
 from halfstar.runtime import materialize
 
 MAX_STARTS = 10
+VALUES_PER_TASK = 1 << 22
 
 
 class Segments(NamedTuple):
@@ -33,8 +34,8 @@ def segment_users(ratings: DataFrame, catalogue: DataFrame, k: int = 8, seed: in
     numbered = number_rows(of_movie.select("genre").distinct(), [], ["genre"], "position")
     axes = materialize(numbered.select("genre", (F.col("position") - 1).cast("int").alias("axis")))
     movie_axes = materialize(lookup(of_movie, axes, "genre").drop("genre"))
-    vectors = materialize(_genre_vectors(ratings, movie_axes, axes.count()))
-    assigned = _cluster(vectors, k, seed)
+    n_axes = axes.count()
+    assigned = _cluster(materialize(_genre_vectors(ratings, movie_axes, n_axes)), n_axes, k, seed)
 
     sizes = assigned.groupBy("segment").count()
     centres = materialize(
@@ -69,13 +70,18 @@ def _genre_vectors(ratings: DataFrame, movie_axes: DataFrame, n_axes: int) -> Da
     return users.select("user_id", "mix", _vector(F.col("mix"), n_axes).alias("features"))
 
 
-def _cluster(vectors: DataFrame, k: int, seed: int) -> DataFrame:
+def _cluster(vectors: DataFrame, n_axes: int, k: int, seed: int) -> DataFrame:
     """Add `segment`. The rare start that leaves a segment empty is followed by a wider one."""
-    if vectors.isEmpty():
+    if not (n_users := vectors.count()):
         return materialize(vectors.withColumn("segment", F.lit(0)))
+    # K-means caches the vectors at many times their stored size, and rereads them in every pass.
+    examples, n_tasks = vectors, n_users * n_axes // VALUES_PER_TASK
+    if n_tasks > vectors.rdd.getNumPartitions():
+        examples = vectors.select("user_id", "features").repartition(n_tasks, "user_id")
+        examples = examples.sortWithinPartitions("user_id")
     for start in range(MAX_STARTS):
         kmeans = KMeans(k=k, seed=seed + start, initSteps=2 + start, maxIter=100, tol=5e-3)
-        model = kmeans.setPredictionCol("segment").fit(vectors)
+        model = kmeans.setPredictionCol("segment").fit(examples)
         filled = sum(size > 0 for size in model.summary.clusterSizes)
         if filled == k or filled == vectors.select("features").distinct().count():
             return materialize(model.transform(vectors).drop("features"))
