@@ -8,7 +8,9 @@ Each pass therefore follows the chains among those inside tasks, which get group
 from __future__ import annotations
 
 import collections
+import itertools
 import sys
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import Lookup, lookup_all
+from halfstar.operators.joins import Lookup, lookup, lookup_all
 from halfstar.operators.ordering import number_rows
 from halfstar.runtime import iterate, map_concurrently, materialize, materialize_all
 from halfstar.sources.tables import PAIR
@@ -43,12 +45,16 @@ class IndexedMatrix(NamedTuple):
 
 def core_of(pairs: DataFrame, k: int) -> DataFrame:
     """The most of the distinct `pairs` among which every user and every movie has at least `k`."""
-    pairs = materialize(pairs)
-    before = pairs.count()
-    for core in iterate(pairs.sparkSession, lambda rest: _peel(rest, k), pairs):
-        if (size := core.count()) == before:
+
+    def with_sizes(rest: DataFrame) -> list[DataFrame]:
+        few = (_sizes(rest, key).where(F.col(SIZES[key]) < FRAGILE * k) for key in PAIR)
+        return [rest, *materialize_all(*few)]
+
+    first = with_sizes(materialize(pairs))
+    peeled = iterate(pairs.sparkSession, lambda last: with_sizes(_peel(k, *last)), first)
+    for core, *sizes in itertools.chain([first], peeled):
+        if all(table.isEmpty() for table in _sparse(sizes, k)):
             return core
-        before = size
 
 
 def index_matrix(pairs: DataFrame) -> IndexedMatrix:
@@ -68,16 +74,24 @@ def _sizes(pairs: DataFrame, key: str) -> DataFrame:
     return pairs.groupBy(key).agg(F.count("*").alias(SIZES[key]))
 
 
-def _peel(pairs: DataFrame, k: int) -> DataFrame:
-    """`pairs` without those of sparse users and movies, and some that are bound to follow."""
-    sizes = materialize_all(*(_sizes(pairs, key) for key in PAIR))
-    sized = lookup_all(pairs, map(Lookup, sizes, PAIR, SIZES.values()))
-    fragile = sized.where(F.greatest(*SIZES.values()) < FRAGILE * k).select(*PAIR, *SIZES.values())
-    fragile = materialize(fragile)
+def _sparse(sizes: Sequence[DataFrame], k: int) -> list[DataFrame]:
+    return [table.where(F.col(size) < k) for table, size in zip(sizes, SIZES.values())]
+
+
+def _peel(k: int, pairs: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+    """`pairs` without those of sparse users and movies, and some that are bound to follow.
+
+    `users` and `movies` are the sizes of the fragile ones. Few pairs have a fragile movie, and
+    after the first pass few ids are sparse, so later passes drop their pairs without a shuffle.
+    """
+    fragile = materialize(lookup(pairs.select(*PAIR), movies, "movie_id").dropna(subset="n_users"))
+    fragile = materialize(lookup(fragile, users, "user_id").dropna(subset="n_movies"))
     group = F.pmod(F.xxhash64("movie_id"), F.lit(fragile.count() // PAIRS_PER_GROUP + 1))
     groups = fragile.withColumn("group", group).groupBy("group")
     doomed = groups.applyInArrow(lambda own: _follow_chains(own, k), pairs.select(*PAIR).schema)
-    kept = sized.where(F.least(*SIZES.values()) >= k).join(materialize(doomed), [*PAIR], "anti")
+    sparse = materialize_all(*_sparse([users, movies], k))
+    kept = lookup_all(pairs, map(Lookup, sparse, PAIR)).where(F.coalesce(*SIZES.values()).isNull())
+    kept = kept.join(materialize(doomed), [*PAIR], "anti")
     return materialize(kept.select(pairs.columns))
 
 

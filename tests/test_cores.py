@@ -53,3 +53,10 @@ def test_a_chain_drops_out_whole(spark, tmp_path, monkeypatch, length, group_siz
     for name in ("users", "movies"):
         index = TableSet(spark, tmp_path / "out/core_matrix").read(name)
         assert_same_rows(index, [(-1, 0, 2), (0, 1, 2)])
+
+
+def test_a_core_is_recognised_by_its_sizes_alone(spark, no_broadcast, task_metrics):
+    pairs = spark.range(10_000).selectExpr("id % 100 AS user_id", "id div 100 AS movie_id")
+    with task_metrics() as tasks:
+        assert cores.core_of(pairs, 5).count() == 10_000
+    assert sum(task.rows_shuffled for task in tasks) < 1000
