@@ -9,29 +9,28 @@ from collections.abc import Iterator, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.numbers import rmse, squared_error
+from halfstar.functions.numbers import rmse
 from halfstar.functions.times import epoch_to_date
 from halfstar.operators.effects import (
     PENALTY,
     EffectsModel,
-    effect_of,
     fit_effects,
     group_effect,
     with_finite_label,
 )
-from halfstar.operators.joins import Lookup, lookup, lookup_all
+from halfstar.operators.joins import lookup
 from halfstar.operators.sampling import Lottery, draw_numbers
 from halfstar.operators.scoring import Fold, FoldErrors, score_folds
 from halfstar.operators.splitting import covered_split
 from halfstar.operators.tuning import GRID, VARIANTS_PER_FIT, first_minimum, try_variants
-from halfstar.operators.variants import Variant, fit_variants
-from halfstar.runtime import literal_table, map_concurrently, materialize, materialize_all, spread
+from halfstar.operators.variants import Variant
+from halfstar.runtime import literal_table, map_concurrently, materialize, spread
+from halfstar.sources.tables import PAIR
 
 FOLD_HEX_DIGITS = 8
 
 # Each fold adds three columns to a joined row, and Spark generates code for up to 100.
 FOLDS_PER_FIT = 20
-YEARS_PER_FIT = 20
 
 
 def cross_validate(
@@ -113,35 +112,16 @@ def backtest_by_year(rows: DataFrame, lam: float = PENALTY) -> DataFrame:
     dated = rows.withColumn("year", F.year(epoch_to_date(F.col("ts")))).dropna(subset=["year"])
     dated = materialize(spread(dated.drop("ts")))
     years = sorted(row.year for row in dated.select("year").distinct().collect())[1:]
-    results = []
-    for start in range(0, len(years), YEARS_PER_FIT):
-        results += _backtest(dated, years[start : start + YEARS_PER_FIT], lam)
+    folds = [Fold(f"year < {year}", f"year = {year}") for year in years]
+    scored = _score_all(with_finite_label(dated, "rating"), folds, [(lam, lam, lam)])
+    results, warm = [], len(PAIR)
+    for year, errors in zip(years, scored):
+        sizes = errors.n_fitted, errors.n_scored(), errors.n_scored() - errors.n_scored(warm)
+        results.append((year, *sizes, errors.rmse(0), errors.rmse(0, warm)))
     schema = "year INT, n_fit BIGINT, n_scored BIGINT, n_cold BIGINT, rmse DOUBLE, warm_rmse DOUBLE"
     return literal_table(rows.sparkSession, results, schema)
 
 
-def _backtest(dated: DataFrame, years: list[int], lam: float) -> list[tuple]:
-    variants = {year: Variant((lam, lam, lam), f"year < {year}") for year in years}
-    bank = fit_variants(dated.where(F.col("year") < years[-1]), list(variants.values()))
-    slot = (F.array_position(F.lit(years), F.col("year")) - 1).cast("int")
-    rows = dated.where(F.col("year").between(years[0], years[-1])).withColumn("slot", slot)
-    tables = materialize_all(*map(bank.effects_by_slot, bank.keys))
-    mu = F.lit(list(bank.means.values()))[F.col("slot")]
-    prediction = sum((F.zeroifnull(effect_of(key)) for key in bank.keys), mu)
-    scored = (
-        lookup_all(rows, (Lookup(table, [key, "slot"]) for table, key in zip(tables, bank.keys)))
-        .withColumn("error", squared_error(F.col("rating"), prediction))
-        .withColumn("cold", effect_of("movie_id").isNull() | effect_of("user_id").isNull())
-    )
-    by_year = scored.groupBy("year").agg(
-        F.count("*"),
-        F.count_if("cold"),
-        F.sqrt(F.avg("error")),
-        F.sqrt(F.avg(F.when(~F.col("cold"), F.col("error")))),
-    )
-    return [(year, bank.sizes[variants[year].subset], *rest) for year, *rest in by_year.collect()]
-
-
 def _score_all(
     rows: DataFrame, folds: Sequence[Fold], penalties: Sequence[Sequence[float]]
 ) -> Iterator[FoldErrors]:

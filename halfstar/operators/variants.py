@@ -84,13 +84,6 @@ class ModelBank:
         n, *totals = attached.selectExpr("count(*)", *sums).first()
         return [math.sqrt(total / n) if n and not math.isnan(total) else None for total in totals]
 
-    def effects_by_slot(self, key: str) -> DataFrame:
-        """`[key, slot, <key>_effect]`: one row for each variant that has seen a value of `key`."""
-        stage, name = self.keys.index(key), f"{key}_effect"
-        effects = F.array(*(F.expr(self._effect(stage, i)) for i in range(len(self.variants))))
-        stacked = self.tables[stage].select(key, F.posexplode(effects).alias("slot", name))
-        return stacked.dropna(subset=[name])
-
     def support(self, key: str, slot: int = 0) -> Column:
         """On attached rows, the number of training rows behind one variant's effect of `key`."""
         return F.col(self._count(self.keys.index(key), self.variants[slot].subset))

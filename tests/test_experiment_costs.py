@@ -9,3 +9,10 @@ def test_cross_validation_moves_under_a_hundred_bytes_a_rating(spark, task_metri
     with task_metrics() as tasks:
         assert experiments.cross_validate(rows).count() == 41
     assert bytes_moved(tasks) < 100 * rows.count()
+
+
+def test_a_backtest_stores_little_more_than_its_ratings(spark, task_metrics):
+    rows = rating_log(spark)
+    with task_metrics() as tasks:
+        assert experiments.backtest_by_year(rows).count() == 12
+    assert sum(task.bytes_written for task in tasks) < 20 * rows.count()
