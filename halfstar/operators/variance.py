@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.effects import EFFECT_KEYS
-from halfstar.runtime import literal_table, map_concurrently, materialize, materialize_all
+from halfstar.runtime import in_bounded_tasks, literal_table, map_concurrently, materialize
 
 COMPONENTS = ("movie", "user", "year", "noise")
 
@@ -64,20 +64,23 @@ def variance_components(rows: DataFrame) -> DataFrame:
 def _group_sums(rows: DataFrame) -> list[DataFrame]:
     """Sums per movie and per user, with the squared sizes of the cells that each one spans."""
     squared_size = F.sum(F.pow("n", 2))
-    cells = materialize(
-        rows.groupBy(*EFFECT_KEYS).agg(
-            F.count("*").cast("double").alias("n"),
-            F.sum("rating").alias("total"),
-            F.sum(F.pow("rating", 2)).alias("squares"),
-            F.pow(F.count("*"), 2).alias("same_pair"),
-        )
+    # One shuffle serves the cells and the years of each user, which also divide a busy user's rows.
+    cells = in_bounded_tasks(rows.select(*EFFECT_KEYS, "rating"), "user_id", "movie_year")
+    cells = cells.groupBy(*EFFECT_KEYS).agg(
+        F.count("*").cast("double").alias("n"),
+        F.sum("rating").alias("total"),
+        F.sum(F.pow("rating", 2)).alias("squares"),
+        F.pow(F.count("*"), 2).alias("same_pair"),
     )
     sums = [F.sum(name).alias(name) for name in ("n", "total", "squares", "same_pair")]
     user_years = cells.groupBy("user_id", "movie_year").agg(*sums)
-    return materialize_all(
+    sides = [
         cells.groupBy("movie_id", "movie_year").agg(*sums),
         user_years.groupBy("user_id").agg(*sums, squared_size.alias("same_year")),
-    )
+    ]
+    movies, users = (side.withColumn("side", F.lit(i)) for i, side in enumerate(sides))
+    both = materialize(movies.unionByName(users, allowMissingColumns=True))
+    return [both.where(F.col("side") == i).select(side.columns) for i, side in enumerate(sides)]
 
 
 def _concentration(groups: DataFrame) -> float:

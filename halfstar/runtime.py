@@ -25,6 +25,10 @@ MAX_CONCURRENT_ACTIONS = 5
 SMALLEST_FILE_SPLIT = 4 << 20
 WORTH_SPREADING = 1 << 18
 
+# In bytes of compressed input. The second is Spark's estimate for a source without statistics.
+BYTES_PER_GROUPING_TASK = 4 << 20
+UNKNOWN_BYTES = 2**63 - 1
+
 State = TypeVar("State")
 
 _application_scratch: dict[tuple[str, str], TemporaryFolder] = {}
@@ -144,13 +148,28 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def spread(df: DataFrame) -> DataFrame:
     """Ahead of costly work per row, share among all cores an input too small to be split."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    scans = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-    scanned = sum(_bytes_of(scans.apply(i)) for i in range(scans.size()))
-    if WORTH_SPREADING <= scanned < cores * SMALLEST_FILE_SPLIT // 2:
+    if WORTH_SPREADING <= _scanned_bytes(df) < cores * SMALLEST_FILE_SPLIT // 2:
         return df.repartition(cores, *df.columns)
     return df
 
 
+def in_bounded_tasks(df: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by `keys` into more tasks the larger the input, ahead of grouping that merges little.
+
+    Spark would otherwise build a hash table of nearly every row that a task of any size reads.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    scanned = _scanned_bytes(df)
+    if scanned >= UNKNOWN_BYTES:
+        return df.repartition(*keys)
+    return df.repartition(max(cores, scanned // BYTES_PER_GROUPING_TASK), *keys)
+
+
+def _scanned_bytes(df: DataFrame) -> int:
+    scans = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(_bytes_of(scans.apply(i)) for i in range(scans.size()))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that one's stragglers idle no cores."""
     if len(actions) < 2:
