@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 
+from halfstar.operators import blocks
 from halfstar.plans.splits import split_train_test_holdout
 from halfstar.runtime import map_concurrently
 from halfstar.session import build_session
@@ -91,6 +92,13 @@ def no_broadcast(setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+@pytest.fixture
+def small_blocks(monkeypatch):
+    """Cut a few hundred ratings into several blocks, which a busy user would overfill."""
+    monkeypatch.setattr(blocks, "ROWS_PER_BLOCK", 150)
+    monkeypatch.setattr(blocks, "SMALLEST_BLOCK", 10)
+
+
 @pytest.fixture
 def task_metrics(spark):
     """A context manager whose list holds, after the block, the tasks that ran in it."""
