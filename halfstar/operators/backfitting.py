@@ -1,40 +1,61 @@
 """Repeated fitting of movie, user and year effects, up to the penalised least-squares optimum.
 
 A movie determines its year, so movie and year effects both follow from per-movie sums. An
-iteration therefore scans the ratings twice: once to sum by user, and once by movie.
+iteration therefore visits the ratings once, where they lie in blocks of users: a block receives
+the offsets of its movies, fits its users and returns what they leave over of each movie.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import itertools
+import math
+import sys
 from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import rmse, shrunk_effect
+from halfstar.operators.blocks import UserBlocks, UserFit
+from halfstar.operators.chunks import Block, distinct, numbers
 from halfstar.operators.effects import (
     EFFECT_KEYS,
     PENALTY,
     EffectsModel,
-    group_effect,
     group_totals,
     with_finite_label,
 )
 from halfstar.operators.joins import Lookup, lookup, lookup_all
 from halfstar.operators.rows import append_rows
-from halfstar.runtime import (
-    iterate,
-    literal_table,
-    map_concurrently,
-    materialize,
-    materialize_all,
-    spread,
-)
+from halfstar.runtime import iterate, literal_table, map_concurrently, materialize, materialize_all
+
+# The task code below travels with the task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_ITERATIONS = 500
 
+_MOMENTS = "fitted BOOLEAN, n BIGINT, mean DOUBLE, squares DOUBLE, step INT, change DOUBLE"
+
+# A number for each of some successive models, by position. One that is unknown may be absent.
+BySteps = dict[int, float | None]
+
+
+@dataclasses.dataclass(frozen=True)
+class Pass(EffectsModel):
+    """A model whose users were fitted on `train` against `offsets`, one `effect` for each movie.
+
+    Its user effects follow from those two, and are computed when they are read. `year_shifts` is
+    `[movie_year, shift]`: how far each year's effect moved after the users were fitted.
+    """
+
+    train: DataFrame
+    offsets: DataFrame
+    year_shifts: DataFrame
+
 
 def backfit(train: DataFrame, lam: float = PENALTY) -> Iterator[EffectsModel]:
     """Yield the model after each pass over movies, users and years, starting from zero effects.
@@ -45,10 +66,13 @@ def backfit(train: DataFrame, lam: float = PENALTY) -> Iterator[EffectsModel]:
     start, cells = _centered_cells(train, lam)
     sums = materialize(_movie_sums(cells))
     years = sums.groupBy("movie_year").agg(F.sum("n").alias("n"), F.lit(0.0).alias("effect"))
-    while True:
-        users, sums = _refit_movies_and_users(cells, sums, years, lam)
-        years = materialize(_year_effects(sums, lam))
-        yield _assemble(start, sums, users, years)
+    with _in_blocks(cells).kept() as blocks:
+        while True:
+            users, sums = _refit_movies_and_users(blocks, sums, years, start)
+            years = materialize(_year_effects(sums, lam, "year_effect"))
+            shifts = years.selectExpr("movie_year", "effect - year_effect AS shift")
+            model = _assemble(start, sums, users, years)
+            yield Pass(**vars(model), train=train, offsets=_offsets(sums), year_shifts=shifts)
 
 
 def fit_jointly(rows: DataFrame, lam: float = PENALTY, tolerance: float = 2e-3) -> EffectsModel:
@@ -61,13 +85,13 @@ def fit_jointly(rows: DataFrame, lam: float = PENALTY, tolerance: float = 2e-3)
     if lam <= 0:
         raise ValueError("without a positive penalty the joint effects are not unique")
     start, cells = _centered_cells(rows, lam)
-    n, total = F.col("n"), F.col("total")
+    blocks, n, total = _in_blocks(cells), F.col("n"), F.col("total")
     best_year_effect = F.sum(total / (n + lam)) / (1 + F.sum(n / (n + lam)))
 
     def refit(tables: Sequence[DataFrame]) -> Sequence[DataFrame]:
         by_year = tables[0].groupBy("movie_year")
         years = materialize(by_year.agg(F.sum(n).alias("n"), best_year_effect.alias("effect")))
-        users, sums = _refit_movies_and_users(cells, tables[0], years, lam)
+        users, sums = _refit_movies_and_users(blocks, tables[0], years, start)
         return sums, users, years
 
     fits = iterate(rows.sparkSession, refit, [materialize(_movie_sums(cells))])
@@ -78,37 +102,84 @@ def fit_jointly(rows: DataFrame, lam: float = PENALTY, tolerance: float = 2e-3)
 
 
 def learning_curve(models: Sequence[EffectsModel], train: DataFrame, test: DataFrame) -> DataFrame:
-    """`[round, train_rmse, test_rmse, max_change]` for successive models, in one scan per side."""
-    spark, steps = train.sparkSession, range(len(models))
-    histories = materialize_all(*(_history(models, key) for key in EFFECT_KEYS))
+    """`[round, train_rmse, test_rmse, max_change]` for successive models, all scored together."""
+    are_passes = all(isinstance(model, Pass) and model.train is train for model in models)
+    alike = are_passes and len({model.lam for model in models}) == 1
+    train_rmse, test_rmse, *changes = (_score_passes if alike else _score_any)(models, train, test)
+    rows = []
+    for i in range(len(models)):
+        largest = max((each[i] for each in changes if i in each), default=None)
+        rows.append((i + 1, train_rmse.get(i), test_rmse.get(i), largest))
+    schema = "round INT, train_rmse DOUBLE, test_rmse DOUBLE, max_change DOUBLE"
+    return literal_table(train.sparkSession, rows, schema)
+
+
+def _score_any(models: Sequence[EffectsModel], train: DataFrame, test: DataFrame) -> list[BySteps]:
+    """The RMSE on either side and each key's largest change, from joins with all the effects."""
+    steps = range(len(models))
+    histories = materialize_all(*(_history([m.effects[k] for m in models], k) for k in EFFECT_KEYS))
     offsets = ", ".join(" + ".join(f"{key}_{i}" for key in EFFECT_KEYS) for i in steps)
 
-    def scores(rows: DataFrame) -> dict[int, float]:
+    def scores(rows: DataFrame) -> BySteps:
         attached = lookup_all(rows, map(Lookup, histories, EFFECT_KEYS))
         scored = attached.selectExpr("rating", f"posexplode(array({offsets})) AS (step, offset)")
         error = rmse(F.col("rating"), F.col("offset") + F.lit(models[0].mu))
         return dict(scored.groupBy("step").agg(error).collect())
 
-    def changes(history: DataFrame) -> DataFrame:
-        after = history.columns[1:]
-        moves = [f"abs({new} - {old})" for old, new in zip(["0", *after], after)]
-        return history.selectExpr(*moves).toDF(*map(str, steps))
+    errors = map_concurrently(train.sparkSession, scores, [train, test])
+    return [*errors, *map(_largest_changes, histories)]
 
-    train_rmse, test_rmse = map_concurrently(spark, scores, [train, test])
-    largest = append_rows(*map(changes, histories)).groupBy().max().first()
-    rows = [(i + 1, train_rmse.get(i), test_rmse.get(i), largest[i]) for i in steps]
-    schema = "round INT, train_rmse DOUBLE, test_rmse DOUBLE, max_change DOUBLE"
-    return literal_table(spark, rows, schema)
+
+def _score_passes(passes: Sequence[Pass], train: DataFrame, test: DataFrame) -> list[BySteps]:
+    """`_score_any` without tables of user effects: each block fits its users and takes them off."""
+    offsets, movies, years = materialize_all(
+        _history([each.offsets for each in passes], "movie_id"),
+        *(_history([each.effects[k] for each in passes], k) for k in ("movie_id", "movie_year")),
+    )
+    columns, mu = [*EFFECT_KEYS, F.col("rating").cast("double")], passes[0].mu or 0.0
+    sides = {True: train, False: test}.items()
+    rows = append_rows(*(side.select(*columns, F.lit(f).alias("fitted")) for f, side in sides))
+    blocks = UserBlocks(rows, width=len(passes))
+    fit = _user_fit(blocks, offsets, passes[0])
+    schema = f"movie_year {dict(rows.dtypes)['movie_year']}, {_MOMENTS}"
+    moments = blocks.visit(lambda block: _moments(block, fit(block), mu), schema, offsets)
+
+    # The years were refitted after the users, which moves all residuals of a year alike.
+    shifts = (each.year_shifts.withColumn("step", F.lit(i)) for i, each in enumerate(passes))
+    moments, shifts = materialize_all(moments, append_rows(*shifts))
+    error = F.expr("sqrt(sum(squares + n * pow(mean - nvl(shift, double('NaN')), 2)) / sum(n))")
+    scores = lookup(moments, shifts, ["movie_year", "step"]).groupBy("fitted", "step")
+    errors, of_users = {True: {}, False: {}}, {}
+    for fitted, step, score, change in scores.agg(error, F.max("change")).collect():
+        errors[fitted][step] = None if math.isnan(score) else score
+        if fitted:
+            of_users[step] = change
+    return [*errors.values(), of_users, *map(_largest_changes, (movies, years))]
+
+
+def _largest_changes(history: DataFrame) -> BySteps:
+    after = history.columns[1:]
+    moves = [f"max(abs({new} - {old}))" for old, new in zip(["0", *after], after)]
+    largest = history.selectExpr(*moves).first()
+    return {step: change for step, change in enumerate(largest) if change is not None}
 
 
 def _centered_cells(rows: DataFrame, lam: float) -> tuple[EffectsModel, DataFrame]:
     """The model of the mean alone, and the keys of the rows with what it leaves over."""
-    cells = materialize(spread(with_finite_label(rows, "rating").select(*EFFECT_KEYS, "rating")))
+    cells = with_finite_label(rows, "rating").select(*EFFECT_KEYS, "rating")
     mu, n = cells.agg(F.avg("rating"), F.count("*")).first()
     start = EffectsModel(mu, float(lam), n, {})
     return start, start.residuals(cells)
 
 
+def _in_blocks(cells: DataFrame) -> UserBlocks:
+    return UserBlocks(cells.select("user_id", "movie_id", "rating"), width=1)
+
+
+def _offsets(movies: DataFrame) -> DataFrame:
+    return movies.selectExpr("movie_id", "effect + year_effect AS effect")
+
+
 def _movie_sums(cells: DataFrame) -> DataFrame:
     return group_totals(cells, ["movie_id", "movie_year"], "residual")
 
@@ -118,25 +189,64 @@ def _movie_effect(lam: float) -> Column:
 
 
 def _refit_movies_and_users(
-    cells: DataFrame, sums: DataFrame, years: DataFrame, lam: float
+    blocks: UserBlocks, sums: DataFrame, years: DataFrame, start: EffectsModel
 ) -> tuple[DataFrame, DataFrame]:
     """Fit the movies from their `sums` and the `years`, then the users, then sum by movie again.
 
     Returns the user effects and the new sums: per movie, the `total` that the mean and the users
     leave over, beside the `effect` and `year_effect` that the users were fitted against.
     """
-    of_year = Lookup(years.toDF("movie_year", "year_n", "year_effect"), "movie_year", "year_n")
-    of_movie = Lookup(sums.select("movie_id", "n", "total"), "movie_id", "n")
-    left_by_movies = F.col("residual") - _movie_effect(lam) - F.col("year_effect")
-    for_users = lookup_all(cells, [of_movie, of_year]).withColumn("residual", left_by_movies)
-    users = materialize(group_effect(for_users, ["user_id"], lam))
-
-    with_users = lookup(cells, users, "user_id", counts="n")
-    for_movies = with_users.withColumn("residual", F.col("residual") - F.col("effect"))
-    movies = lookup(sums.drop("year_effect"), of_year.table, "movie_year").select(
-        "movie_id", _movie_effect(lam).alias("effect"), "year_effect"
-    )
-    return users, materialize(_movie_sums(for_movies).join(movies, "movie_id"))
+    of_year = years.selectExpr("movie_year", "effect AS year_effect")
+    movies = lookup(sums.drop("year_effect"), of_year, "movie_year")
+    movies = movies.withColumn("effect", _movie_effect(start.lam)).drop("total")
+    fit, mu = _user_fit(blocks, _offsets(movies), start), start.mu
+
+    def terms(rows: pa.RecordBatch, users: list, of_row: np.ndarray) -> Iterator[np.ndarray]:
+        return _left_over(mu, rows, users[1:], of_row)
+
+    totals = blocks.movie_values(_offsets(movies), fit, terms, list, ["total"])
+    sums = materialize(movies.join(totals, "movie_id"))
+    users = blocks.user_values(_offsets(sums), fit, ["n", "effect"])
+    return users.withColumn("n", F.col("n").cast("bigint")), sums
+
+
+def _user_fit(blocks: UserBlocks, offsets: DataFrame, model: EffectsModel) -> UserFit:
+    """Gives each user's number of fitted rows, and then their effect against each offset."""
+    mu, lam = model.mu or 0.0, model.lam
+
+    def terms(rows: pa.RecordBatch, values: list, of_row: np.ndarray) -> Iterator[np.ndarray]:
+        is_marked = "fitted" in rows.column_names
+        fitted = np.asarray(rows["fitted"]) if is_marked else np.ones(len(rows), bool)
+        yield fitted
+        yield from (np.where(fitted, left, 0.0) for left in _left_over(mu, rows, values, of_row))
+
+    def solve(sums: list[np.ndarray]) -> list[np.ndarray]:
+        shrunk_n = np.where(sums[0] > 0, sums[0], np.nan) + lam
+        return [sums[0], *(total / shrunk_n for total in sums[1:])]
+
+    return blocks.user_fit(offsets, terms, solve)
+
+
+def _left_over(
+    mu: float, rows: pa.RecordBatch, effects: list[np.ndarray], of_row: np.ndarray
+) -> Iterator[np.ndarray]:
+    centered = np.asarray(rows["rating"]) - mu
+    return (centered - effect[of_row] for effect in effects)
+
+
+def _moments(block: Block, users: list[np.ndarray], mu: float) -> Iterator[list]:
+    """By year, the `_MOMENTS` of what offsets and users leave over, with the users' top change."""
+    years = distinct(block.rows["movie_year"])
+    groups = distinct(pa.array(2 * years.of_row + np.asarray(block.rows["fitted"])))
+    (year, fitted), n = np.divmod(groups.ids.to_numpy(), 2), np.bincount(groups.of_row)
+    of_offsets = _left_over(mu, block.rows, numbers(block.movies.values), block.movies.of_row)
+    for step, (left, old, new) in enumerate(zip(of_offsets, [0.0, *users[1:]], users[1:])):
+        left -= new[block.users.of_row]
+        mean = np.bincount(groups.of_row, left) / n
+        squares = np.bincount(groups.of_row, np.square(left - mean[groups.of_row]))
+        change = np.fmax.reduce(np.abs(new - old), initial=0.0)
+        constants = [np.full(len(n), step), np.full(len(n), change)]
+        yield [years.ids.take(year), fitted == 1, n, mean, squares, *constants]
 
 
 def _year_effects(sums: DataFrame, lam: float, *also_by: str) -> DataFrame:
@@ -159,11 +269,9 @@ def _assemble(start: EffectsModel, *tables: DataFrame) -> EffectsModel:
     return dataclasses.replace(start, effects=effects)
 
 
-def _history(models: Sequence[EffectsModel], key: str) -> DataFrame:
-    """One row per value of `key`, with its effect in model i as the column `<key>_<i>`."""
-    stacked = append_rows(
-        *(model.effects[key].withColumn("step", F.lit(i)) for i, model in enumerate(models))
-    )
+def _history(tables: Sequence[DataFrame], key: str) -> DataFrame:
+    """One row per value of `key`, with its effect in table i as the column `<key>_<i>`."""
+    stacked = append_rows(*(table.withColumn("step", F.lit(i)) for i, table in enumerate(tables)))
     return stacked.groupBy(key).agg(
-        *(F.expr(f"max(if(step = {i}, effect, NULL)) AS {key}_{i}") for i in range(len(models)))
+        *(F.expr(f"max(if(step = {i}, effect, NULL)) AS {key}_{i}") for i in range(len(tables)))
     )
