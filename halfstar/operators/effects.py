@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import is_finite, rmse, shrunk_effect
+from halfstar.operators.blocks import lookup_by_user
 from halfstar.operators.joins import Lookup, lookup, lookup_all
 from halfstar.runtime import materialize
 
@@ -86,6 +87,11 @@ class EffectsModel:
         """Make the `lookups`. An unseen key gets nulls."""
         return lookup_all(rows, self.lookups(trained_on))
 
+    def attach_to(self, rows: DataFrame, *columns: str, trained_on: bool = False) -> DataFrame:
+        """`attach` for just the keys and some `columns`, which takes at most one narrow shuffle."""
+        narrow = rows.select(*dict.fromkeys([*self.effects, *columns]))
+        return lookup_by_user(narrow, self.lookups(trained_on))
+
     def prediction(self, cold_start: ColdStart = "null") -> Column:
         """The mean plus the attached effects. An unseen key gives null, or else counts as zero."""
         check_cold_start(cold_start)
@@ -123,7 +129,8 @@ class EffectsModel:
         if key == "movie_year" and tuple(self.effects) == EFFECT_KEYS[:2]:
             table = materialize(self._year_effects(train, label))
         else:
-            residuals = self.residuals(train, label, trained_on=True)
+            rows = self.attach_to(train, key, label, trained_on=True)
+            residuals = rows.withColumn("residual", F.col(label) - self.prediction())
             table = materialize(group_effect(residuals, [key], self.lam))
         return dataclasses.replace(self, effects={**self.effects, key: table})
 
@@ -137,7 +144,7 @@ class EffectsModel:
         left_over = F.col("total") - F.col("n") * self.truncated(1).prediction()
         movies = lookup(totals, of_movies.table, "movie_id")
         movies = movies.select("movie_year", "n", left_over.alias("total"))
-        users = lookup_all(train.select("user_id", "movie_year"), [of_users])
+        users = lookup_by_user(train.select("user_id", "movie_year"), [of_users])
         terms = movies.union(users.select("movie_year", F.lit(0), -effect_of("user_id")))
         effect = F.sum("total") / (F.sum("n") + self.lam)
         return terms.groupBy("movie_year").agg(F.sum("n").alias("n"), effect.alias("effect"))

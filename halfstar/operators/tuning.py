@@ -180,7 +180,7 @@ def compare_steps(
         keys, steps = sweep.trials.keys, sweep.trials.steps
     else:
         errors = [rmse(F.col(label), prediction) for prediction in build_steps(plain).values()]
-        keys, steps = list(plain.effects), plain.attach(test).agg(*errors).first()
+        keys, steps = list(plain.effects), plain.attach_to(test, label).agg(*errors).first()
     scores = [*steps, sweep.best_rmse]
     methods = [*_step_names(keys), "regularized"]
     penalties = [None, *[0.0] * len(keys), sweep.best_lam]

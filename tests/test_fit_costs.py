@@ -2,7 +2,7 @@
 
 from halfstar.operators.effects import EFFECT_KEYS, fit_effects, group_effect
 from tests.support import assert_same_rows
-from tests.test_scoring import rating_log
+from tests.test_scoring import bytes_moved, rating_log
 
 
 def test_the_year_effects_take_one_shuffle_of_the_ratings(spark, no_broadcast, task_metrics):
@@ -12,3 +12,14 @@ def test_the_year_effects_take_one_shuffle_of_the_ratings(spark, no_broadcast, t
         years = model.extended(rows, "movie_year").effects["movie_year"]
     assert sum(task.rows_shuffled for task in tasks) < 1.5 * rows.count()
     assert_same_rows(years, group_effect(model.residuals(rows), ["movie_year"], model.lam))
+
+
+def test_a_fit_moves_few_bytes_a_rating(spark, setting, task_metrics):
+    rows = rating_log(spark)
+    expected = fit_effects(rows)
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with task_metrics() as tasks:
+        model = fit_effects(rows)
+    assert bytes_moved(tasks) < 18 * rows.count()
+    for key in EFFECT_KEYS:
+        assert_same_rows(model.effects[key], expected.effects[key])
