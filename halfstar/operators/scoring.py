@@ -14,7 +14,7 @@ from __future__ import annotations
 import itertools
 import math
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -25,9 +25,10 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import sql_double
+from halfstar.operators.blocks import UserBlocks, count_users, is_one_of
 from halfstar.operators.effects import EFFECT_KEYS, ColdStart, check_cold_start, check_penalties
-from halfstar.operators.joins import KEY_BUCKETS, key_bucket, lookup
-from halfstar.runtime import materialize, shuffle_partitions
+from halfstar.operators.joins import KEY_BUCKETS, lookup
+from halfstar.runtime import fits_broadcast, materialize, shuffle_partitions
 
 # The task code below travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -104,13 +105,10 @@ def score_folds(
 
     busy = _busy_users(rows, n_rows)
     busy_effects = _fit_users(rows, busy, movies, means, lams)
-    # Salting by input partition also divides identical rows.
-    salt = F.when(_is_one_of(busy), F.spark_partition_id()).otherwise(0)
-    attached = lookup(rows, movies, "movie_id", counts="n_rows").drop("movie_id", "n_rows")
-    n_tasks = math.ceil(n_rows * len(attached.columns) / VALUES_PER_TASK)
-    n_tasks = max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism)
-    by_user = attached.withColumn("salt", salt).repartition(n_tasks, "user_id", "salt").drop("salt")
-    moments = by_user.sortWithinPartitions("user_id").mapInArrow(
+    moments = _map_by_user(
+        rows,
+        movies.drop("n_rows"),
+        (n_rows, busy),
         lambda batches: _moments(batches, means, lams, busy, busy_effects),
         f"movie_year {dict(rows.dtypes)['movie_year']}, {_MOMENTS}",
     )
@@ -139,16 +137,25 @@ def _totals(rows: DataFrame, folds: range, *keys: str) -> DataFrame:
 def _busy_users(rows: DataFrame, n_rows: int) -> list:
     """The users with too many rows for one task; at most an eighth of `KEY_BUCKETS`."""
     of_one_task = n_rows / (2 * shuffle_partitions(rows.sparkSession))
-    too_many = F.col("count") > max(min(of_one_task, ROWS_PER_USER), 8 * n_rows / KEY_BUCKETS)
-    bucket = key_bucket("user_id")
-    hot = [number for number, _ in rows.groupBy(bucket).count().where(too_many).collect()]
-    users = rows.where(bucket.isin(hot)).groupBy("user_id").count().where(too_many)
-    return [user for user, _ in users.collect()] if hot else []
-
-
-def _is_one_of(users: list) -> Column:
-    named = F.col("user_id").isin([user for user in users if user is not None])
-    return named | F.isnull("user_id") if None in users else named
+    most = max(min(of_one_task, ROWS_PER_USER), 8 * n_rows / KEY_BUCKETS)
+    return count_users(rows, lambda _: most)[1]
+
+
+def _map_by_user(
+    rows: DataFrame, movies: DataFrame, census: tuple[int, list], work: Callable, schema: str
+) -> DataFrame:
+    """Give `work` batches of the rows with their movie's totals, one user after another."""
+    if not fits_broadcast(movies):
+        blocks = UserBlocks(rows, len(movies.columns), census)
+        return blocks.visit(lambda block: (p.columns for p in work(block.joined())), schema, movies)
+    n_rows, busy = census
+    # Salting by input partition also divides identical rows.
+    salt = F.when(is_one_of(busy), F.spark_partition_id()).otherwise(0)
+    attached = lookup(rows, movies, "movie_id").drop("movie_id")
+    n_tasks = math.ceil(n_rows * len(attached.columns) / VALUES_PER_TASK)
+    n_tasks = max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism)
+    by_user = attached.withColumn("salt", salt).repartition(n_tasks, "user_id", "salt").drop("salt")
+    return by_user.sortWithinPartitions("user_id").mapInArrow(work, schema)
 
 
 def _fit_users(
@@ -156,7 +163,7 @@ def _fit_users(
 ) -> np.ndarray:
     """The effects of a few users by fold, model and user; NaN where a fold has not seen one."""
     folds = range(len(means))
-    pairs = materialize(_totals(rows.where(_is_one_of(users)), folds, "user_id", "movie_id"))
+    pairs = materialize(_totals(rows.where(is_one_of(users)), folds, "user_id", "movie_id"))
     pairs = pairs.toDF("user_id", "movie_id", *(f"own_{name}" for name in pairs.columns[2:]))
     by_fold = ", ".join(
         f"struct({i} AS fold, own_n_{i} AS own_n, n_{i} AS n, "

@@ -82,3 +82,14 @@ def test_a_sweep_moves_no_more_for_more_penalties(spark, task_metrics):
             sweep_penalty(rows, rows, grid)
         moved.append(bytes_moved(tasks))
     assert moved[1] < 1.5 * moved[0]
+
+
+def test_a_sweep_without_broadcasts_shuffles_packed_ratings_once(spark, setting, task_metrics):
+    rows = rating_log(spark).withColumn("user_id", F.when(F.col("ts") % 3 > 0, F.col("user_id")))
+    train, test = rows.where("ts % 10 > 0 AND movie_id > 0"), rows.where("ts % 10 = 0")
+    expected = sweep_penalty(train, test, [0, 5], cold_start="zero").trials.scores
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with task_metrics() as tasks:
+        scores = sweep_penalty(train, test, [0, 5], cold_start="zero").trials.scores
+    assert scores == pytest.approx(expected, 1e-12)
+    assert bytes_moved(tasks) < 12 * rows.count()
