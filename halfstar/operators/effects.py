@@ -114,7 +114,8 @@ class EffectsModel:
 
     def evaluate(self, rows: DataFrame, label: str = "rating") -> DataFrame:
         """One row: the `rmse` on `rows`, their number `n`, and the `n_missing` predictions."""
-        return self.predict(rows).agg(
+        predicted = self.attach_to(rows, label).withColumn("prediction", self.prediction())
+        return predicted.agg(
             rmse(F.col(label), F.col("prediction")).alias("rmse"),
             F.count("*").alias("n"),
             F.count_if(F.col("prediction").isNull()).alias("n_missing"),

@@ -23,3 +23,14 @@ def test_a_fit_moves_few_bytes_a_rating(spark, setting, task_metrics):
     assert bytes_moved(tasks) < 18 * rows.count()
     for key in EFFECT_KEYS:
         assert_same_rows(model.effects[key], expected.effects[key])
+
+
+def test_a_score_moves_few_bytes_a_rating(spark, setting, task_metrics):
+    rows = rating_log(spark)
+    model = fit_effects(rows.where("user_id > 0"), EFFECT_KEYS[:2])
+    sides = rows, rows.where("user_id > 0")
+    expected = [model.evaluate(side).first() for side in sides]
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with task_metrics() as tasks:
+        assert_same_rows([model.evaluate(side).first() for side in sides], expected)
+    assert bytes_moved(tasks) < 2 * 10 * rows.count()
