@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import sql_double
+from halfstar.operators.blocks import lookup_by_user
 from halfstar.operators.effects import (
     EFFECT_KEYS,
     ColdStart,
@@ -106,6 +107,12 @@ class ModelBank:
         counts = [self._count(i, largest) if trained_on else None for i in range(len(self.tables))]
         return list(map(Lookup, self.tables, self.keys, counts))
 
+    def _join(self, train: DataFrame, lookups: Sequence[Lookup], *columns: str) -> DataFrame:
+        """Make lookups for a fit that reads `columns`. A subset may read any other column too."""
+        if list(self.means) != ["true"]:
+            return lookup_all(train, lookups)
+        return lookup_by_user(train.select(*(each.on for each in lookups), *columns), lookups)
+
     def _excess(self, subset: str) -> str:
         return f"_excess_{list(self.means).index(subset)}"
 
@@ -148,7 +155,8 @@ class ModelBank:
         columns = [f"count_if({subset}) AS {self._count(stage, subset)}" for subset in self.means]
         for slot, (_, subset) in enumerate(self.variants):
             columns.append(f"sum(if({subset}, {self._residual(slot)}, NULL)) AS _sum_{slot}")
-        attached = self.attach(self._center(train, label), trained_on=True)
+        lookups = self._lookups(trained_on=True)
+        attached = self._join(self._center(train, label), lookups, self.keys[stage], "_centered")
         # Each task sums its own rows first, so a hot key reaches the shuffle as one row per task.
         return attached.groupBy(self.keys[stage]).agg(*map(F.expr, columns))
 
@@ -163,7 +171,7 @@ class ModelBank:
             later = "".join(f" - {self._effect(earlier, slot)}" for earlier in range(1, stage))
             of_totals.append(f"{self._excess(subset)} - {first} AS _sum_{slot}")
             of_rows.append(f"if({subset}, 0D{later}, NULL) AS _sum_{slot}")
-        attached = lookup_all(train, self._lookups(trained_on=True)[1:])
+        attached = self._join(train, self._lookups(trained_on=True)[1:], key)
         terms = totals.selectExpr(key, *of_totals).union(attached.selectExpr(key, *of_rows))
         sums = (F.expr(f"sum({name}) AS {name}") for name in terms.columns[1:])
         return terms.groupBy(key).agg(*sums)

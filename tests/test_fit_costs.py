@@ -1,6 +1,7 @@
 """What a fit shuffles when no table of effects can be broadcast."""
 
 from halfstar.operators.effects import EFFECT_KEYS, fit_effects, group_effect
+from halfstar.operators.variants import Variant, fit_variants
 from tests.support import assert_same_rows
 from tests.test_scoring import bytes_moved, rating_log
 
@@ -34,3 +35,14 @@ def test_a_score_moves_few_bytes_a_rating(spark, setting, task_metrics):
     with task_metrics() as tasks:
         assert_same_rows([model.evaluate(side).first() for side in sides], expected)
     assert bytes_moved(tasks) < 2 * 10 * rows.count()
+
+
+def test_the_refit_of_a_variant_moves_few_bytes_a_rating(spark, setting, task_metrics):
+    rows = rating_log(spark)
+    expected = fit_effects(rows, lam=2)
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with task_metrics() as tasks:
+        model = fit_variants(rows, [Variant((2, 2, 2))]).model(0)
+    assert bytes_moved(tasks) < 18 * rows.count()
+    for key in EFFECT_KEYS:
+        assert_same_rows(model.effects[key], expected.effects[key])
