@@ -36,6 +36,9 @@ _HEX_DIGITS_IN_A_DOUBLE = 13
 _CELLS_PER_DEVIATION = 1 << 13
 _DEVIATIONS_SEARCHED = 4
 
+# A stored number at a distance d from the sampled fraction is rounded in steps of d * d over this.
+_FINENESS = 16.0
+
 
 @dataclass(frozen=True)
 class Lottery:
@@ -76,9 +79,21 @@ class Bands:
         return sum(((label > cut).cast("int") for cut in self.inner_breaks), F.lit(0))
 
 
-def draw_numbers(rows: DataFrame, *lotteries: Lottery) -> DataFrame:
-    """Store the rows with their lottery numbers, so that later scans need not hash again."""
-    numbers = {lottery.column: lottery.number() for lottery in lotteries}
+def draw_numbers(
+    rows: DataFrame, *lotteries: Lottery, fraction: float = SAMPLE_FRACTION
+) -> DataFrame:
+    """Store the rows with their lottery numbers, so that later scans need not hash again.
+
+    The larger a band, the nearer to `fraction` its last winner lies, so numbers are rounded the
+    more the farther off they are, and compress well. Rounding never reverses their order, and
+    where it makes a tie that matters, the hashes settle it.
+    """
+
+    def rounded(number: Column) -> Column:
+        step = F.rint(F.try_divide(F.lit(_FINENESS), number - fraction))
+        return F.coalesce(_FINENESS / step, F.lit(0.0)) + fraction
+
+    numbers = {lottery.column: rounded(lottery.number()) for lottery in lotteries}
     return materialize(spread(rows).withColumns(numbers))
 
 
@@ -111,7 +126,8 @@ def stratified_sample(
     """
     if not 0 < fraction < 1:
         raise ValueError(f"the fraction to sample must lie between 0 and 1, not {fraction}")
-    drawn = rows if lottery.column in rows.columns else draw_numbers(rows, lottery)
+    is_drawn = lottery.column in rows.columns
+    drawn = rows if is_drawn else draw_numbers(rows, lottery, fraction=fraction)
     bands = quartile_bands(drawn, label, counted)
     banded = drawn.withColumn("stratum", bands.stratum(F.col(label)))
     number = F.col(lottery.column)

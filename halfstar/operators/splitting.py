@@ -98,7 +98,7 @@ def nested_split(
 ) -> Splits:
     """Split off the holdout, then split the rest again: by default about 81%, 9% and 10%."""
     outer, inner = Lottery(seed, "outer", row_key), Lottery(seed, "inner", row_key)
-    drawn = draw_numbers(rows, outer, inner)
+    drawn = draw_numbers(rows, outer, inner, fraction=fraction)
     counted = count_labels(drawn, label)
     first = covered_split(drawn, outer, keys, label, fraction, counted)
     # Scanning the small holdout is enough to know the labels of the large rest.
