@@ -94,7 +94,7 @@ def draw_numbers(
         return F.coalesce(_FINENESS / step, F.lit(0.0)) + fraction
 
     numbers = {lottery.column: rounded(lottery.number()) for lottery in lotteries}
-    return materialize(spread(rows).withColumns(numbers))
+    return materialize(spread(rows).withColumns(numbers), compact=True)
 
 
 def count_labels(rows: DataFrame, label: str = "rating") -> Cells:

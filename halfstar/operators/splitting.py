@@ -73,7 +73,7 @@ def covered_split(
     # Unseen keys are far fewer than seen ones, and only the picked rows are joined with them.
     flags = [f"_unseen_{key}" for key in keys]
     unseen = _unseen_keys(sampled, keys, flags)
-    judged = materialize(lookup_all(picked, map(Lookup, unseen, keys)))
+    judged = materialize(lookup_all(picked, map(Lookup, unseen, keys)), compact=True)
     held_out, returned = partition_rows(judged, F.coalesce(*flags, F.lit(False)))
     return CoveredSplit(unpicked, returned.drop(*flags), held_out.drop(*flags))
 

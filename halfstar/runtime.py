@@ -29,6 +29,12 @@ WORTH_SPREADING = 1 << 18
 BYTES_PER_GROUPING_TASK = 4 << 20
 UNKNOWN_BYTES = 2**63 - 1
 
+COMPACT_PARQUET = {
+    "parquet.writer.version": "v2",
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+}
+
 State = TypeVar("State")
 
 _application_scratch: dict[tuple[str, str], TemporaryFolder] = {}
@@ -103,16 +109,19 @@ def output_dir(spark: SparkSession, out_dir: str | None) -> str:
     return str(out_dir) if out_dir else scratch_dir(spark, "output")
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, compact: bool = False) -> DataFrame:
     """Compute `df` once into shared storage and return a scan of it.
 
     This cuts the lineage and survives the loss of any executor. Unlike an RDD checkpoint, the
     Parquet copy supports column pruning and has a true size, which `fits_broadcast` relies on.
+    `compact` suits tables of ratings: it packs integers into their bits, and expects few doubles.
     """
     path = scratch_dir(df.sparkSession, "stage")
-    # Ids, times and effects rarely repeat, so building dictionaries pays for texts only.
-    texts = {f"parquet.enable.dictionary#{name}": True for name, t in df.dtypes if t == "string"}
-    df.write.option("parquet.enable.dictionary", False).options(**texts).parquet(path)
+    # Ids, times and effects rarely repeat, so building dictionaries does not pay for them.
+    repeating = ("string", "double") if compact else ("string",)
+    options = {f"parquet.enable.dictionary#{name}": True for name, t in df.dtypes if t in repeating}
+    options |= COMPACT_PARQUET if compact else {}
+    df.write.option("parquet.enable.dictionary", False).options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

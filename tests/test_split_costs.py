@@ -23,3 +23,11 @@ def test_rounded_numbers_pick_the_first_hashes_even_where_they_tie(spark, fracti
     sampled = stratified_sample(draw_numbers(rows, lottery), lottery, fraction=fraction)
     first = rows.orderBy(lottery.digest()).limit(size)
     assert_same_rows(sampled.where("picked").select(*rows.columns), first)
+
+
+def test_ratings_with_two_lottery_numbers_take_under_thirteen_bytes(spark, task_metrics):
+    rows = rating_log(spark)
+    with task_metrics() as tasks:
+        drawn = draw_numbers(rows, Lottery(1), Lottery(2))
+    assert sum(task.bytes_written for task in tasks) < 13 * rows.count()
+    assert_same_rows(drawn.select(*rows.columns), rows)
