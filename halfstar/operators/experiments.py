@@ -11,20 +11,14 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.numbers import rmse
 from halfstar.functions.times import epoch_to_date
-from halfstar.operators.effects import (
-    PENALTY,
-    EffectsModel,
-    fit_effects,
-    group_effect,
-    with_finite_label,
-)
+from halfstar.operators.effects import PENALTY, EffectsModel, group_effect, with_finite_label
 from halfstar.operators.joins import lookup
-from halfstar.operators.sampling import Lottery, draw_numbers
+from halfstar.operators.sampling import Lottery
 from halfstar.operators.scoring import Fold, FoldErrors, score_folds
-from halfstar.operators.splitting import covered_split
+from halfstar.operators.splitting import covered_splits
 from halfstar.operators.tuning import GRID, VARIANTS_PER_FIT, first_minimum, try_variants
 from halfstar.operators.variants import Variant
-from halfstar.runtime import literal_table, map_concurrently, materialize, spread
+from halfstar.runtime import literal_table, materialize, spread
 from halfstar.sources.tables import PAIR
 
 FOLD_HEX_DIGITS = 8
@@ -67,15 +61,16 @@ def search_penalty_pairs(
 
 def scores_by_seed(rows: DataFrame, seeds: Sequence[int], lam: float = PENALTY) -> DataFrame:
     """`[seed, n_holdout, n_returned, rmse]`: the holdout score of one fresh split per seed."""
-    lotteries = [Lottery(seed) for seed in seeds]
-    drawn = draw_numbers(rows, *lotteries)
-
-    def score_split(lottery: Lottery) -> tuple:
-        split = covered_split(drawn.select(*rows.columns, lottery.column), lottery)
-        score = fit_effects(split.kept, lam=lam).evaluate(split.held_out).first()
-        return lottery.seed, score.n, split.returned.count(), score.rmse
-
-    scores = map_concurrently(rows.sparkSession, score_split, lotteries)
+    scores = []
+    for start in range(0, len(seeds), FOLDS_PER_FIT):
+        some = seeds[start : start + FOLDS_PER_FIT]
+        marked = covered_splits(rows, [Lottery(seed) for seed in some], ["movie_year", "rating"])
+        bits = [1 << i for i in range(len(some))]
+        sizes = marked.selectExpr(*(f"count_if((picked & {bit}) != 0)" for bit in bits)).first()
+        folds = [Fold(f"(held_out & {bit}) = 0", f"(held_out & {bit}) != 0") for bit in bits]
+        scored = score_folds(with_finite_label(marked, "rating"), folds, [(lam, lam, lam)])
+        for seed, size, errors in zip(some, sizes, scored):
+            scores.append((seed, errors.n_scored(), size - errors.n_scored(), errors.scores()[0]))
     schema = "seed INT, n_holdout BIGINT, n_returned BIGINT, rmse DOUBLE"
     return literal_table(rows.sparkSession, scores, schema)
 

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.blocks import lookup_by_user
 from halfstar.operators.joins import Lookup, lookup_all
 from halfstar.operators.quantiles import Cells, cells_without
 from halfstar.operators.rows import append_rows, partition_rows
@@ -88,6 +89,33 @@ def _unseen_keys(sampled: DataFrame, keys: Sequence[str], flags: Sequence[str])
     return tables if fits_broadcast(found) else materialize_all(*tables)
 
 
+def covered_splits(
+    rows: DataFrame, lotteries: Sequence[Lottery], columns: Sequence[str]
+) -> DataFrame:
+    """The `covered_split` of each of up to 63 lotteries, in one table of the keys and `columns`.
+
+    Bit i of a row's `picked` and `held_out` says what became of it in the split of lottery i.
+    """
+    keys, picked = COVERED_KEYS, F.col("picked")
+    sampled = draw_numbers(rows, *lotteries).withColumn("_picks", F.lit(0).cast("bigint"))
+    counted = count_labels(sampled)
+    for i, lottery in enumerate(lotteries):
+        picks = F.col("_picks") + F.shiftleft(picked.cast("bigint"), i)
+        sampled = stratified_sample(sampled, lottery, counted=counted)
+        sampled = sampled.withColumn("_picks", picks).drop("stratum", "picked")
+    sampled = sampled.select(*keys, *columns, F.col("_picks").alias("picked"))
+
+    marks = [(F.grouping(key) == 0).alias(f"_of_{key}") for key in keys]
+    grouped = sampled.groupingSets([[key] for key in keys], *keys)
+    found = materialize(grouped.agg(F.bit_and(picked).alias("picked"), *marks).where(picked != 0))
+    unseen = [found.where(f"_of_{key}").select(key, picked.alias(f"_new_{key}")) for key in keys]
+    never, ever = partition_rows(sampled, picked != 0)
+    judged = lookup_by_user(ever, list(map(Lookup, materialize_all(*unseen), keys)))
+    returned = " | ".join(f"nvl(_new_{key}, 0)" for key in keys)
+    judged = judged.select(*sampled.columns, F.expr(f"picked & ~({returned}) AS held_out"))
+    return never.withColumn("held_out", picked).unionByName(materialize(judged, compact=True))
+
+
 def nested_split(
     rows: DataFrame,
     seed: int = SEED,

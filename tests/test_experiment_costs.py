@@ -1,6 +1,10 @@
 """Experiments with many folds move the ratings once, and store nothing per user."""
 
 from halfstar.operators import experiments
+from halfstar.operators.effects import fit_effects
+from halfstar.operators.sampling import Lottery
+from halfstar.operators.splitting import covered_split
+from tests.support import assert_same_rows
 from tests.test_scoring import bytes_moved, rating_log
 
 
@@ -16,3 +20,15 @@ def test_a_backtest_stores_little_more_than_its_ratings(spark, task_metrics):
     with task_metrics() as tasks:
         assert experiments.backtest_by_year(rows).count() == 12
     assert sum(task.bytes_written for task in tasks) < 20 * rows.count()
+
+
+def test_five_seeds_share_their_shuffles(spark, setting, task_metrics):
+    user = "if(ts % 50 = 0, ts, user_id) AS user_id"
+    rows = rating_log(spark).selectExpr(user, "movie_id", "rating", "ts", "movie_year")
+    split = covered_split(rows, Lottery(4))
+    score = fit_effects(split.kept).evaluate(split.held_out).first()
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with task_metrics() as tasks:
+        scores = experiments.scores_by_seed(rows, range(1, 6))
+    assert bytes_moved(tasks) < 80 * rows.count()
+    assert_same_rows(scores.where("seed = 4"), [(4, score.n, split.returned.count(), score.rmse)])
