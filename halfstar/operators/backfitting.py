@@ -84,7 +84,8 @@ def fit_jointly(rows: DataFrame, lam: float = PENALTY, tolerance: float = 2e-3)
     """
     if lam <= 0:
         raise ValueError("without a positive penalty the joint effects are not unique")
-    start, cells = _centered_cells(rows, lam)
+    stored = materialize(rows.select(*EFFECT_KEYS, "rating"), compact=True)
+    start, cells = _centered_cells(stored, lam)
     blocks, n, total = _in_blocks(cells), F.col("n"), F.col("total")
     best_year_effect = F.sum(total / (n + lam)) / (1 + F.sum(n / (n + lam)))
 
@@ -95,9 +96,10 @@ def fit_jointly(rows: DataFrame, lam: float = PENALTY, tolerance: float = 2e-3)
         return sums, users, years
 
     fits = iterate(rows.sparkSession, refit, [materialize(_movie_sums(cells))])
-    for sums, users, years in itertools.islice(fits, MAX_ITERATIONS):
-        if _largest_gap(sums, lam) < tolerance:
-            return _assemble(start, sums, users, years)
+    with blocks.kept():
+        for sums, users, years in itertools.islice(fits, MAX_ITERATIONS):
+            if _largest_gap(sums, lam) < tolerance:
+                return _assemble(start, sums, materialize(users), years)
     raise RuntimeError(f"the joint fit did not converge in {MAX_ITERATIONS} iterations")
 
 

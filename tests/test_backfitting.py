@@ -2,7 +2,7 @@
 
 import itertools
 
-from halfstar.operators.backfitting import backfit, learning_curve
+from halfstar.operators.backfitting import backfit, fit_jointly, learning_curve
 from halfstar.operators.effects import fit_effects
 from halfstar.operators.serving import model_rows
 from tests.support import assert_same_rows
@@ -29,3 +29,10 @@ def test_a_learning_curve_moves_few_bytes_a_rating(spark, no_broadcast, task_met
     with task_metrics() as tasks:
         learning_curve(list(itertools.islice(backfit(rows), 3)), rows, rows.where("ts % 10 = 0"))
     assert bytes_moved(tasks) < 30 * rows.count()
+
+
+def test_a_joint_fit_moves_the_ratings_once(spark, no_broadcast, task_metrics):
+    rows = rating_log(spark)
+    with task_metrics() as tasks:
+        assert fit_jointly(rows, tolerance=1e-4).effects["user_id"].count() == 5000
+    assert bytes_moved(tasks) < 20 * rows.count()
