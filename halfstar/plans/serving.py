@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.numbers import SIGNIFICANT_DECIMALS, denoise
 from halfstar.operators.effects import PENALTY, TERMS, EffectsModel
 from halfstar.operators.facts import attach_catalogue, is_usable
-from halfstar.operators.joins import rows_not_in
+from halfstar.operators.joins import rows_in, rows_not_in
 from halfstar.operators.merging import current_catalogue, current_ratings
 from halfstar.operators.recommending import best_unseen
 from halfstar.operators.rows import append_rows, partition_rows
@@ -81,7 +81,10 @@ def run_site_update(
 
     ratings, movies = site.read_all(["ratings", "movies"]).values()
     model = _publish(spark, fit_on_log(ratings, movies), out_dir)
-    lists = attach_catalogue(materialize(best_unseen(model, ratings, movies, k)), movies, "title")
+    lists = best_unseen(model, ratings, movies, k)
+    # Most users are offered the same few movies, whose titles can then be broadcast.
+    offered = materialize(rows_in(movies, materialize(lists.select("movie_id").distinct())))
+    lists = attach_catalogue(lists, offered, "title")
     lists = lists.select("user_id", "rank", "movie_id", "title", "prediction")
     return Table(spark, f"{out_dir}/recommendations").replace(lists)
 

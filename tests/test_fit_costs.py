@@ -1,6 +1,7 @@
 """What a fit shuffles when no table of effects can be broadcast."""
 
 from halfstar.operators.effects import EFFECT_KEYS, fit_effects, group_effect
+from halfstar.operators.serving import fit_on_log
 from halfstar.operators.variants import Variant, fit_variants
 from tests.support import assert_same_rows
 from tests.test_scoring import bytes_moved, rating_log
@@ -46,3 +47,16 @@ def test_the_refit_of_a_variant_moves_few_bytes_a_rating(spark, setting, task_me
     assert bytes_moved(tasks) < 18 * rows.count()
     for key in EFFECT_KEYS:
         assert_same_rows(model.effects[key], expected.effects[key])
+
+
+def test_a_fit_on_the_log_joins_no_rating_with_the_catalogue(spark, setting, task_metrics):
+    rows = rating_log(spark).drop("movie_year")
+    title = "concat('Film (', 1990 + id % 20, ')') AS title"
+    movies = spark.range(190).selectExpr("id AS movie_id", title, "'' AS genres")
+    year = "if(movie_id < 190, string(1990 + movie_id % 20), NULL) AS movie_year"
+    expected = fit_effects(rows.selectExpr("*", year))
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with task_metrics() as tasks:
+        model = fit_on_log(rows, movies)
+    assert sum(task.rows_shuffled for task in tasks) < rows.count()
+    assert_same_rows(model.effects["movie_year"], expected.effects["movie_year"])
